@@ -59,7 +59,9 @@ def lane_price_stats(star: Star, outliers_modes: Sequence[str] = OUTLIER_MODES)
     series = {
         f"{mode}_{metric}": value for mode in outliers_modes for metric, value in _eligible_metrics(mode).items()
     }
-    stats = nonzero_stats(star.fact_load.select("load_id", "lane_id", *named(series)), "lane_id", list(series))
+    inputs = dict.fromkeys(name for column_and_flag in _METRICS.values() for name in column_and_flag)
+    fact = star.for_many_passes(star.fact_load.select("load_id", "lane_id", "price_analysis_exclude_flag", *inputs))
+    stats = nonzero_stats(fact.withColumns(series), "lane_id", list(series))
     columns = [f"{metric}_{statistic}" for metric in _METRICS for statistic in _STATISTICS]
     return stack(
         star.label(stats, ["lane"]),

@@ -1,7 +1,7 @@
 """Independent definitions of the queries in plain SQL, for checking results on a sample with DuckDB.
 
 Each ``sql/<name>.sql`` file lies beside the code that it checks. It may select from the input tables and from any
-other such file by name.
+other such file by name. ``<name>__on__<other>`` stands for the first file run on the second in place of ``raw_loads``.
 """
 
 import re
@@ -9,6 +9,9 @@ from functools import cache
 from graphlib import TopologicalSorter
 from pathlib import Path
 
+_RELATION = re.compile(r"(?<=FROM |JOIN )\w+")
+_ON = "__on__"
+
 
 @cache
 def definitions() -> dict[str, str]:
@@ -16,19 +19,25 @@ def definitions() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
+def _text(relation: str) -> str:
+    name, _, source = relation.partition(_ON)
+    renamed = {"raw_loads": source, **{other: other + _ON + source for other in definitions()}} if source else {}
+    return _RELATION.sub(lambda match: renamed.get(match[0], match[0]), definitions()[name])
+
+
 def _used_by(sql: str) -> list[str]:
-    return [name for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql) if name in definitions()]
+    return [relation for relation in _RELATION.findall(sql) if relation.partition(_ON)[0] in definitions()]
 
 
 def with_dependencies(sql: str) -> str:
     """A statement that runs on the input tables alone, with the files that it uses as common table expressions."""
     uses, pending = {}, _used_by(sql)
     while pending:
-        name = pending.pop()
-        if name not in uses:
-            uses[name] = _used_by(definitions()[name])
-            pending += uses[name]
-    tables = [f"{name} AS (\n{definitions()[name]})" for name in TopologicalSorter(uses).static_order()]
+        relation = pending.pop()
+        if relation not in uses:
+            uses[relation] = _used_by(_text(relation))
+            pending += uses[relation]
+    tables = [f"{relation} AS MATERIALIZED (\n{_text(relation)})" for relation in TopologicalSorter(uses).static_order()]
     return f"WITH {', '.join(tables)}\nSELECT * FROM (\n{sql})" if tables else sql
 
 

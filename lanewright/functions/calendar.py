@@ -36,8 +36,8 @@ def year_month(time: Column | str) -> Column:
 
 
 def month_name(month: Column, names: Sequence[str] = MONTH_NAMES) -> Column:
-    """The full name of a month numbered from 1."""
-    return F.element_at(F.lit(list(names)), month)
+    """The full name of a month numbered from 1, or null without a number."""
+    return F.get(F.lit(list(names)), month - 1)
 
 
 def month_label(month: Column, names: Sequence[str] = MONTH_NAMES) -> Column:

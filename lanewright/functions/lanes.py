@@ -11,6 +11,7 @@ from lanewright.functions.text import WHITE_SPACE, first_part, is_missing, secon
 SEPARATOR = " -> "
 _CITY = r"\A[^0-9]++\z"
 _STATE = r"\A[A-Z]{2}\z"
+_TIDY_PLACE = r"[A-Z][^,0-9>]*+,[A-Z][A-Z]"
 
 # The loose shape used in profiling: letters, white space, commas, full stops and hyphens around an arrow or a dash.
 # The dash is found by looking ahead, since it is an allowed character too and would make long texts backtrack.
@@ -30,10 +31,14 @@ def lane_parts(lane: str = "lane") -> dict[str, Column]:
 
 
 @cache
-def lane_is_invalid() -> Column:
-    """True unless both parsed cities are non-empty without digits and both parsed states are two letters."""
+def lane_is_invalid(lane: str | None = None) -> Column:
+    """True unless both parsed cities are non-empty without digits and both parsed states are two letters.
+
+    Naming the column that was parsed only saves time: a tidily written lane then passes without being taken apart.
+    """
     patterns = {"pickup_city": _CITY, "pickup_state": _STATE, "delivery_city": _CITY, "delivery_state": _STATE}
-    return ~holds(all_of(F.col(part).rlike(pattern) for part, pattern in patterns.items()))
+    valid = all_of(F.col(part).rlike(pattern) for part, pattern in patterns.items())
+    return ~holds(F.col(lane).rlike(rf"\A{_TIDY_PLACE}{SEPARATOR}{_TIDY_PLACE}\z") | valid if lane else valid)
 
 
 def lane_problem(lane: str) -> Column:

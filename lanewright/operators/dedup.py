@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.functions.text import quoted
+from lanewright.operators.joins import BROADCAST_BYTES, Lookup
+from lanewright.sources.filesystem import estimated_bytes, materialize
+
+SMALL_INPUT_BYTES = 128 * 1024 * 1024
 
 
 def drop_blank_ids(df: DataFrame, key: str = "load_id") -> DataFrame:
@@ -33,15 +37,31 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def count_id_copies(unique: DataFrame, original: DataFrame, key: str = "load_id") -> DataFrame:
-    """Add ``dup_id_copies`` and ``dup_id_flag``: how often each key occurred before deduplication.
+def collapse_copies(
+    df: DataFrame,
+    key: str = "load_id",
+    reusable: bool = False,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    small_input_bytes: int = SMALL_INPUT_BYTES,
+) -> DataFrame:
+    """The row that :func:`dedupe_by_id` keeps for each non-null key, with the key's number of ``copies``.
+
+    Usually few keys repeat, and counting them reads the key column alone. If their list is small enough to broadcast,
+    only their rows are shuffled, and all others stream from the scan with just the columns that a query asks for.
+    Otherwise all rows are shuffled once. So is a small input, whose few file splits would leave cores idle.
 
-    Counting in the deduplication window would drag every copy through one task. A separate count reads only the
-    key, and Spark drops the join altogether from queries that use neither column.
+    ``reusable`` writes the outcome of the shuffle to shared storage, for callers that pass over it several times.
     """
-    repeated = repeated_keys(original, key).withColumnRenamed("copies", "dup_id_copies")
-    copies = F.coalesce("dup_id_copies", F.lit(1))
-    return unique.join(repeated, key, "left").withColumns({"dup_id_copies": copies, "dup_id_flag": copies > 1})
+    settle = materialize if reusable else lambda rows: rows
+    counts = repeated_keys(df, key)
+    if estimated_bytes(df) > small_input_bytes:
+        counts = materialize(counts)
+        repeated = Lookup(counts, key, broadcast_bytes)
+        if repeated.fits_broadcast:
+            single = repeated.join(df, "left_anti").withColumn("copies", F.lit(1).cast("bigint"))
+            return single.unionByName(settle(dedupe_by_id(repeated.join(df, "inner"), key)))
+    # Counting in the window would drag every copy through one task. Spark drops this join if the count is not used.
+    return settle(dedupe_by_id(df, key)).join(counts, key, "left").fillna({"copies": 1})
 
 
 def row_locator(df: DataFrame) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from lanewright.functions.logic import all_of
 from lanewright.operators.joins import Lookup
 from lanewright.operators.reshape import named, stack
 from lanewright.sources.filesystem import materialize
@@ -30,7 +31,8 @@ _LARGEST_PLACED = 1e300
 def _band(dropped_bits: int) -> Column:
     value = F.col("value").cast("double")
     logarithm = F.signum(value) * F.log1p(F.least(F.abs(value), F.lit(_LARGEST_PLACED)) * 100)
-    return F.shiftright(F.floor(logarithm * _STEPS_PER_LOG_UNIT), dropped_bits)
+    # A join key that may be null would put a filter under one pass only, and the passes could not share a shuffle.
+    return F.coalesce(F.shiftright(F.floor(logarithm * _STEPS_PER_LOG_UNIT), dropped_bits), F.lit(0))
 
 
 def _touches(probability: Column, slack: int = 0) -> Column:
@@ -39,12 +41,16 @@ def _touches(probability: Column, slack: int = 0) -> Column:
     return (offset > -1 - slack) & (offset < F.col("weight") + slack)
 
 
-def _rank_cells(values: DataFrame, by: Sequence[str], cell: Column) -> DataFrame:
-    """Count the values per cell, and how many of the group's values lie below each cell."""
-    inside_bands = "band" in values.columns
-    carried = ["band", "n", "below"] if inside_bands else []
-    cells = values.groupBy(*by, *carried, cell.alias("cell")).agg(F.sum("weight").alias("weight"))
-    siblings = Window.partitionBy(*by, *carried)
+def _count_cells(values: DataFrame, cell: Column) -> DataFrame:
+    """Merge the values of each group and band into cells."""
+    context = [name for name in values.columns if name not in ("value", "weight")]
+    return values.groupBy(*context, cell.alias("cell")).agg(F.sum("weight").alias("weight"))
+
+
+def _rank_cells(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each cell its group's size ``n`` and the number of the group's values ``below`` it."""
+    inside_bands = "band" in cells.columns
+    siblings = Window.partitionBy(*by, "band") if inside_bands else Window.partitionBy(*by)
     earlier = F.sum("weight").over(siblings.orderBy("cell")) - F.col("weight")
     if inside_bands:
         return cells.withColumn("below", F.col("below") + earlier)
@@ -56,12 +62,13 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group and probability: its ``index`` in the list, the group's size ``n`` and the ``quantile``.
 
-    Nulls are skipped, and the grouping columns must not be null. Decimals are interpolated without any error.
+    Null values and null groups are skipped. Decimals are interpolated without any error.
     ``fixed_groups`` promises that the number of groups does not grow with the data, which allows the two bands per
     group and probability to be broadcast.
     """
     levels = F.expr(f"CAST(array({', '.join(f'{level:.9f}' for level in probabilities)}) AS ARRAY<DECIMAL(12,9)>)")
-    values = df.select(*by, F.col(column).alias("value"), F.lit(1).alias("weight")).where("value IS NOT NULL")
+    values = df.select(*by, F.col(column).alias("value"), F.lit(1).alias("weight"))
+    values = values.where(all_of(map(F.isnotnull, [*by, "value"])))
     data_type = df.schema[column].dataType
     is_money = isinstance(data_type, DecimalType) and data_type.scale <= 2
     if is_money:
@@ -73,13 +80,14 @@ def exact_quantiles(
     candidates = values
     for dropped_bits in _DROPPED_BITS_FOR_MONEY if is_money else _DROPPED_BITS_OTHERWISE:
         band = _band(dropped_bits)
-        wanted = _rank_cells(candidates, by, band).where(is_wanted)
+        wanted = _rank_cells(_count_cells(candidates, band), by).where(is_wanted)
         wanted = wanted.select(*by, F.col("cell").alias("band"), "n", "below")
         wanted = F.broadcast(wanted) if fixed_groups else wanted
         candidates = values.withColumn("band", band).join(wanted, [*by, "band"])
 
+    distinct = candidates.withColumnRenamed("value", "cell") if is_money else _count_cells(candidates, F.col("value"))
     neighbours = (
-        _rank_cells(candidates, by, F.col("value"))
+        _rank_cells(distinct, by)
         .select("*", F.posexplode(levels).alias("index", "probability"))
         .where(_touches(F.col("probability")))
     )

@@ -8,6 +8,7 @@ from lanewright.operators.dedup import dedupe_by_id, drop_blank_ids
 from lanewright.operators.joins import Lookup
 from lanewright.schema import RAW_COLUMNS, UPDATE_SCHEMA
 from lanewright.sources.tables import Output
+from lanewright.warehouse.staging import unique_loads
 
 # Which of a load's states is the newest. The state from the raw table has neither column and comes last.
 NEWEST_FIRST = ("changed_at DESC NULLS LAST", "update_id DESC NULLS LAST")
@@ -32,7 +33,7 @@ class CurrentLoads:
 
     def start_from(self, raw: DataFrame) -> None:
         """Replace the table with the row that staging keeps for each id."""
-        kept = dedupe_by_id(drop_blank_ids(raw.selectExpr(*RAW_COLUMNS)))
+        kept = unique_loads(raw).selectExpr(*RAW_COLUMNS)
         unversioned = {name: F.lit(None).cast(UPDATE_SCHEMA[name].dataType) for name in ("update_id", "changed_at")}
         self._table.replace(kept.withColumns({"in_raw": F.lit(True), **unversioned, "pending": F.lit(False)}))
 

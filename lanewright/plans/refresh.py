@@ -44,7 +44,7 @@ def refresh_star(warehouse: Warehouse, updates: DataFrame, base: StoredStar | No
         history = newest_states(old.stored[_APPLIED].unionByName(winners)) if _APPLIED in old.stored else winners
         restaged = scratch.keep(stage_with_keys(updated.join(draft.keep(_APPLIED, history), "left_semi")))
 
-        staged = updated.join(old.stg_loads, "left_anti").unionByName(restaged)
+        staged = draft.keep("stg_loads", updated.join(old.stg_loads, "left_anti").unionByName(restaged))
         new = DerivedStar(staged, old.state_names, warehouse.settings, draft.keep)
         left_or_joined = updated.join(old.stg_loads, "left_semi").select("lane_id").union(restaged.select("lane_id"))
         touched = Lookup(scratch.keep(left_or_joined.distinct()), "lane_id")

@@ -21,7 +21,7 @@ from lanewright.warehouse.star import Star
 Filters = Mapping[str, Sequence[Any]]
 
 NO_AXIS = "none"
-# The axes that a user can choose, grouped so that the axes of one group come from one pass over the loads.
+# The axes that a user can choose, grouped so that one aggregate of the loads serves all the axes of a group.
 _AXIS_GROUPS = (
     (NO_AXIS, "equipment_type", "year", "month"),
     ("lane", "pickup_state", "pickup_city", "delivery_state", "delivery_city"),
@@ -51,8 +51,11 @@ def slice_star(star: Star, filters: Filters | None = None) -> DataFrame:
 
 
 def _sums_by(star: Star, axes: Sequence[str], filters: Filters | None) -> DataFrame:
-    loads = slice_star(star, filters)
-    return star.totals(loads.withColumn(NO_AXIS, F.lit("all")) if NO_AXIS in axes else loads, axes, measures.sums())
+    return star.totals(slice_star(star, filters).withColumn(NO_AXIS, F.lit("all")), axes, measures.sums())
+
+
+def _sums_by_each(star: Star, groupings: Sequence[Sequence[str]], filters: Filters | None) -> list[DataFrame]:
+    return star.totals_by_each(slice_star(star, filters).withColumn(NO_AXIS, F.lit("all")), groupings, measures.sums())
 
 
 def busiest_name(star: Star, axis: str) -> Column:
@@ -72,12 +75,12 @@ def kpi_cards(star: Star, selections: Mapping[str, Filters]) -> DataFrame:
 def kpi_by_axis(star: Star, axes: Sequence[str] = AXES, filters: Filters | None = None) -> DataFrame:
     """The measures per ``axis`` and ``axis_value``. Null is a value, so every axis covers every load once."""
     _require(axes, AXES)
+    groupings = [chosen for group in _AXIS_GROUPS if (chosen := [axis for axis in group if axis in axes])]
     parts = []
-    for group in _AXIS_GROUPS:
-        if chosen := [axis for axis in group if axis in axes]:
-            values = ({"axis": axis, "axis_value": F.col(axis).cast("string")} for axis in chosen)
-            part = stack(_sums_by(star, chosen, filters), values, keep=measures.SUMS)
-            parts.append(part.groupBy("axis", "axis_value").agg(*measures.added_up()) if len(chosen) > 1 else part)
+    for chosen, sums in zip(groupings, _sums_by_each(star, groupings, filters)):
+        values = ({"axis": axis, "axis_value": F.col(axis).cast("string")} for axis in chosen)
+        part = stack(sums, values, keep=measures.SUMS)
+        parts.append(part.groupBy("axis", "axis_value").agg(*measures.added_up()) if len(chosen) > 1 else part)
     return measures.finish(union_all(parts), ["axis", "axis_value"])
 
 
@@ -129,10 +132,9 @@ def kpi_leaderboards(
     _require(entities, list(ENTITIES))
     order = [F.asc_nulls_last(measure) if ascending else F.desc_nulls_last(measure), F.asc_nulls_last("name")]
     boards = []
-    for entity in entities:
+    for entity, sums in zip(entities, _sums_by_each(star, [[ENTITIES[entity]] for entity in entities], filters)):
         keys = [F.lit(entity).alias("entity"), F.col(ENTITIES[entity]).alias("name")]
-        board = measures.finish(_sums_by(star, [ENTITIES[entity]], filters), keys)
-        boards.append(board.where(F.col("delivered_loads") >= min_loads))
+        boards.append(measures.finish(sums, keys).where(F.col("delivered_loads") >= min_loads))
     if k is None:
         ranked = rank_rows(union_all(boards), ["entity"], order)
     else:
@@ -140,10 +142,15 @@ def kpi_leaderboards(
     return ranked.select("entity", "name", F.col("position").cast("bigint"), *measures.MEASURES)
 
 
+def _across_all(axis: str) -> str:
+    """The name of the flag that marks totals across an axis, such as ``all_years``."""
+    return f"all_{axis[:-1]}ies" if axis.endswith("y") else f"all_{axis}s"
+
+
 def kpi_matrix(star: Star, row_axes: Sequence[str], column_axis: str, filters: Filters | None = None) -> DataFrame:
     """Cross one or two row axes with a column axis, with subtotals and totals, one row per cell.
 
-    ``row_level`` and ``all_<column axis>s`` tell a total from a cell whose value is null.
+    ``row_level`` and a flag such as ``all_years`` tell a total from a cell whose value is null.
     """
     axes = [*row_axes, column_axis]
     _require(axes, AXES)
@@ -152,7 +159,7 @@ def kpi_matrix(star: Star, row_axes: Sequence[str], column_axis: str, filters: F
     sets = [[*row_axes[:depth], *across] for depth in range(len(row_axes) + 1) for across in ([column_axis], [])]
     subtotal = row_axes[0].removeprefix("pickup_").removeprefix("delivery_").split("_")[0] + "_total"
     level = F.when(F.grouping(row_axes[0]) == 1, "grand_total").when(F.grouping(row_axes[-1]) == 1, subtotal)
-    across_all = f"all_{column_axis}s"
+    across_all = _across_all(column_axis)
     cells = (
         _sums_by(star, axes, filters)
         .groupingSets(sets, *axes)
@@ -173,7 +180,7 @@ def widen_matrix(
     Spark refuses an axis with more than ``spark.sql.pivotMaxValues`` values; the long form has no such limit.
     """
     value = F.coalesce(F.concat(F.lit(f"{column_axis}_"), F.col(column_axis).cast("string")), F.lit(f"no_{column_axis}"))
-    heading = F.when(F.col(f"all_{column_axis}s"), "total").otherwise(value)
+    heading = F.when(F.col(_across_all(column_axis)), "total").otherwise(value)
     wide = matrix.withColumn("_heading", heading).groupBy("row_level", *row_axes).pivot("_heading").agg(F.max(measure))
     if "total" not in wide.columns:
         return wide.withColumn("total", F.lit(None).cast(matrix.schema[measure].dataType))

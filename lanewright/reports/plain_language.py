@@ -38,7 +38,9 @@ class _Question:
     """The words of a question, from which each phrase is removed once it is understood."""
 
     def __init__(self, text: str):
-        self._words = " ".join(re.findall(r"\w+", text.lower()))
+        self._words = " ".join(re.findall(r"\w+", text.lower())).replace("cities", "city")
+        if not self._words:
+            raise ValueError("The question is empty.")
 
     def take(self, pattern: str) -> re.Match | None:
         match = re.search(rf"\b(?:{pattern})\b", self._words)
@@ -65,7 +67,7 @@ def _measure(question: _Question) -> tuple[str, str]:
         return f"try_divide(100 * count_if({flag}), count(*))", f"{status}_pct"
     amount = question.take_column(amount=True)
     if amount and question.take("average|mean"):
-        return f"avg(nullif({amount}, 0))", f"avg_{amount}"
+        return f"avg(double(nullif({amount}, 0)))", f"avg_{amount}"
     question.take("total")
     return (f"sum({amount})", f"total_{amount}") if amount else ("count(*)", "loads")
 

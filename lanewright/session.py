@@ -16,6 +16,9 @@ _OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Jobs share many generated classes, and nobody reads the long form of each re-planned stage.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression doubles the time spent on building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

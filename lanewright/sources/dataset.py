@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewright.schema import RAW_SCHEMA, UPDATE_SCHEMA
 from lanewright.sources.exports import restore_files
 from lanewright.sources.filesystem import scratch_path
 from lanewright.sources.tables import read_table
@@ -9,7 +10,7 @@ from lanewright.sources.tables import read_table
 
 def raw_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed raw table: one row per export row, copies included."""
-    return read_table(spark, f"{data_dir}/raw_loads.parquet")
+    return read_table(spark, f"{data_dir}/raw_loads.parquet", RAW_SCHEMA)
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,7 @@ def export_folder(spark: SparkSession, data_dir: str) -> str:
 
 def load_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections and new loads exported after the raw table was taken."""
-    return read_table(spark, f"{data_dir}/load_updates.parquet")
+    return read_table(spark, f"{data_dir}/load_updates.parquet", UPDATE_SCHEMA)
 
 
 def state_names(spark: SparkSession, data_dir: str) -> DataFrame:

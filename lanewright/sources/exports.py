@@ -8,26 +8,23 @@ into pieces below ``file_id=<n>/first_line=<k>``; only the piece that starts at
 """
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
-from lanewright.functions.fields import has_fields, read_as, says_true, split_fields, unquote
+from lanewright.functions.fields import has_fields, has_typed_fields, read_as, says_true, split_fields
 from lanewright.functions.logic import add_up, any_of
 from lanewright.functions.text import quoted
 from lanewright.operators.ranking import number_across_slices
-from lanewright.schema import FLAG, RAW_SCHEMA, TEXT
+from lanewright.schema import FLAG, RAW_SCHEMA, TIME
 from lanewright.sources.filesystem import Scratch
 
 BAD_STRUCTURE = "structure"
 BAD_VALUE = "value"
 LINES_PER_PIECE = 250_000
 
-_Layout = tuple[tuple[str, DataType], ...]
-
 
 def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write archived lines back as files in a new folder. Long files are cut into pieces, one task's work each."""
@@ -68,28 +65,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return number_lines(scan_files(spark.read, folder), Scratch(spark))
 
 
-def _layout(schema: StructType) -> _Layout:
-    return tuple((field.name, field.dataType) for field in schema)
-
-
-@cache
-def _field_texts(names: tuple[str, ...]) -> dict[str, Column]:
-    return {name: unquote(F.col("_fields")[position]) for position, name in enumerate(names)}
-
-
-def _with_field_texts(lines: DataFrame, names: tuple[str, ...], fields: Column) -> DataFrame:
-    return lines.withColumn("_fields", fields).withColumns(_field_texts(names))
-
-
-@cache
-def _typed_values(layout: _Layout) -> tuple[dict[str, Column], Column]:
-    typed, unreadable = {}, []
-    for position, (name, data_type) in enumerate(layout):
-        text = F.col(f"_text_{position}")
-        typed[name] = read_as(text, data_type)
-        if data_type != TEXT:
-            unreadable.append(text.isNotNull() & F.col(quoted(name)).isNull())
-    return typed, any_of(unreadable)
+def _field(position: int) -> Column:
+    return F.expr(f"_fields._{position}")
 
 
 def parse_records(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
@@ -98,12 +75,19 @@ def parse_records(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFram
     The fault is ``structure`` for broken quoting or a wrong number of fields, and ``value`` for an unreadable time,
     number or flag. ``line`` is kept for faulty records only.
     """
-    texts = tuple(f"_text_{position}" for position in range(len(schema)))
-    typed, unreadable = _typed_values(_layout(schema))
-    fields = F.when(has_fields(F.col("line"), len(schema)), split_fields(F.col("line")))
-    fault = F.when(F.col("_fields").isNull(), BAD_STRUCTURE).when(unreadable, BAD_VALUE)
-    judged = _with_field_texts(lines, texts, fields).withColumns(typed).withColumn("fault", fault)
-    return judged.withColumn("line", F.when(F.col("fault").isNotNull(), F.col("line"))).drop("_fields", *texts)
+    line = F.col("line")
+    fields = F.when(has_typed_fields(line, [field.dataType for field in schema]), split_fields(line, len(schema)))
+    typed = {field.name: _field(position).try_cast(field.dataType) for position, field in enumerate(schema)}
+    # A time can be well written and still not exist.
+    impossible_time = any_of(
+        _field(position).isNotNull() & F.isnull(quoted(field.name))
+        for position, field in enumerate(schema)
+        if field.dataType == TIME
+    )
+    kind = F.when(has_fields(line, len(schema)), BAD_VALUE).otherwise(BAD_STRUCTURE)
+    faulty = F.isnull("_fields") | impossible_time
+    records = lines.withColumn("_fields", fields).withColumns(typed)
+    return records.withColumns({"fault": F.when(faulty, kind), "line": F.when(faulty, line)}).drop("_fields")
 
 
 def read_records(scanned: DataFrame, scratch: Scratch, schema: StructType = RAW_SCHEMA) -> DataFrame:
@@ -129,7 +113,8 @@ def read_loads_csv(spark: SparkSession, folder: str, schema: StructType = RAW_SC
 def text_records(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
     """The records with a sound structure, each field as untrimmed text under its column's name."""
     sound = lines.where((F.col("line_no") != 1) & has_fields(F.col("line"), len(schema)))
-    return _with_field_texts(sound, tuple(schema.names), split_fields(F.col("line"))).drop("_fields")
+    texts = {name: _field(position) for position, name in enumerate(schema.names)}
+    return sound.withColumn("_fields", split_fields(F.col("line"), len(schema))).withColumns(texts).drop("_fields")
 
 
 def coerce_types(df: DataFrame, types: Mapping[str, DataType]) -> DataFrame:

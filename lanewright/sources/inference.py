@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
-from lanewright.functions.fields import has_fields, read_time, split_fields, unquote
+from lanewright.functions.fields import has_fields, read_as, split_fields
 from lanewright.functions.logic import first_label
 from lanewright.functions.text import blank_to_null, quoted
 from lanewright.schema import FLAG, TEXT, TIME
@@ -33,13 +33,14 @@ def _header(lines: DataFrame) -> str | None:
 
 
 def _fitting_types(value: Column) -> Column:
+    """The bits of the types that a value fits. Cheap tests come first, so that it meets one pattern at most."""
     number = F.when(value.contains("."), _BITS["decimal"]).otherwise(_BITS["integer"] | _BITS["decimal"])
-    return (
-        F.when(value.rlike(r"(?i)\A(?:true|false)\z"), _BITS["boolean"])
-        .when(value.rlike(r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"), number)
-        .when(read_time(value).isNotNull(), _BITS["timestamp"])
-        .otherwise(0)
+    fits = (
+        F.when(F.ascii(value) > ord("9"), F.when(F.lower(value).isin("true", "false"), _BITS["boolean"]))
+        .when(value.contains(":"), F.when(read_as(value, TIME).isNotNull(), _BITS["timestamp"]))
+        .when(value.rlike(r"\A[+-]?\d++(?:\.\d++)?\z"), number)
     )
+    return F.coalesce(fits, F.lit(0))
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:
@@ -49,10 +50,10 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     """
     header = _header(lines)
     names = [] if header is None else unique_names(next(csv.reader([header])) or [""])
-    line = F.col("line")
-    records = lines.where((F.col("line_no") != 1) & (line != F.lit(header)) & has_fields(line, max(len(names), 1)))
-    texts = F.transform(split_fields(line), lambda field: F.trim(unquote(field)))
-    values = records.select(F.posexplode(texts).alias("index", "value")).where("value <> ''")
+    line, count = F.col("line"), max(len(names), 1)
+    records = lines.where((F.col("line_no") != 1) & (line != F.lit(header)) & has_fields(line, count))
+    texts = records.select(split_fields(line, count).alias("fields")).select(F.posexplode(F.array("fields.*")))
+    values = texts.select(F.col("pos").alias("index"), F.trim("col").alias("value")).where("value <> ''")
     seen = values.groupBy("index").agg(F.bit_and(_fitting_types(F.col("value"))).alias("fits"), F.count("*").alias("n"))
 
     fields = lines.sparkSession.tvf.posexplode(F.lit(names).cast("array<string>")).toDF("index", "column_name")

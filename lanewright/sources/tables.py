@@ -123,11 +123,12 @@ def write_table(df: DataFrame, location: str) -> DataFrame:
     return Output(df.sparkSession, location).replace(df)
 
 
-def read_table(spark: SparkSession, source: str) -> DataFrame:
+def read_table(spark: SparkSession, source: str, schema: StructType | None = None) -> DataFrame:
     """Read a table by catalog name or, if ``source`` holds a slash, by location.
 
-    A location may hold plain Parquet files or a table written by this library.
+    A location may hold plain Parquet files or a table written by this library. Giving its schema saves a job.
     """
     if "/" not in source:
         return spark.table(source)
-    return spark.read.parquet(*(Output(spark, source).live_folders() or [source]))
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*(Output(spark, source).live_folders() or [source]))

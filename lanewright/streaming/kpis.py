@@ -16,7 +16,6 @@ from lanewright.streaming import runner
 from lanewright.warehouse.enrichment import tag_exclusions
 from lanewright.warehouse.staging import flag_loads, stage, standardize
 
-BATCHES_PER_COMPACTION = 100
 _GROUP = ("month", "shipper_name")
 _VERSION = ("changed_at", "update_id")
 _SUMS = ("loads", *measures.SUMS, *(f"{total}_values" for total in measures.MONEY))
@@ -29,11 +28,10 @@ class MonthlyShipperKpis:
     earlier contributions off their groups and adds the new ones, so the loads are never aggregated again.
     """
 
-    def __init__(self, spark: SparkSession, location: str, batches_per_compaction: int = BATCHES_PER_COMPACTION):
+    def __init__(self, spark: SparkSession, location: str):
         self._location = location
         self._states = Output(spark, f"{location}/load_contributions")
         self._groups = Output(spark, f"{location}/monthly_measures")
-        self._batches_per_compaction = batches_per_compaction
 
     def start_from(self, raw: DataFrame) -> None:
         """Fill both tables from the raw table, unless that has been done at this location before."""
@@ -54,7 +52,7 @@ class MonthlyShipperKpis:
         newest = _newest(known.unionByName(arrived))
         moves = known.withColumn("sign", F.lit(-1)).unionByName(newest.withColumn("sign", F.lit(1)))
         self._groups.replace(_net_groups(self._groups.read(before=number).unionByName(_signed_sums(moves))), number)
-        if number % self._batches_per_compaction == 0:
+        if runner.compaction_is_due(number):
             self._states.compact(_newest)
 
     def read(self) -> DataFrame:

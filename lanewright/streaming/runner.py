@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their source of updates and how they are started."""
+"""What the streaming jobs share: their source of updates, how they are started, and how they skip re-sent rows."""
 
 from collections.abc import Callable
 
@@ -11,6 +11,7 @@ from lanewright.sources.filesystem import Scratch
 from lanewright.sources.tables import Output
 
 FILES_PER_BATCH = 1000
+BATCHES_PER_COMPACTION = 100
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -36,6 +37,11 @@ def start(
     return writer.option("checkpointLocation", f"{location}/progress").start()
 
 
+def compaction_is_due(number: int) -> bool:
+    """Whether a table that every batch reads should now have its many small batches folded into one."""
+    return number % BATCHES_PER_COMPACTION == 0
+
+
 def append_unseen(rows: DataFrame, table: Output, number: int) -> DataFrame:
     """Append the distinct rows of the updates that no earlier batch has put in the table, and return those rows.
 
@@ -45,4 +51,7 @@ def append_unseen(rows: DataFrame, table: Output, number: int) -> DataFrame:
         distinct = scratch.keep(rows.distinct())
         lowest, highest = distinct.agg(F.min("update_id"), F.max("update_id")).first()
         seen = table.read(rows.schema, before=number).where(F.col("update_id").between(lowest, highest))
-        return table.append(distinct.join(seen.select("update_id"), "update_id", "left_anti"), number)
+        unseen = table.append(distinct.join(seen.select("update_id"), "update_id", "left_anti"), number)
+    if compaction_is_due(number):
+        table.compact()
+    return unseen

@@ -11,6 +11,7 @@ from lanewright.functions.lanes import lane_type
 from lanewright.operators.reshape import aggregate_rows, named
 from lanewright.schema import LANE_PARTS, MILESTONE_DATES
 from lanewright.warehouse.enrichment import KEY_SOURCES, usable
+from lanewright.warehouse.staging import parse_lane
 
 LANE_ATTRIBUTES = (
     "lane",
@@ -33,16 +34,12 @@ def with_state_name(df: DataFrame, states: DataFrame, code: str) -> DataFrame:
     return df.join(F.broadcast(names), code, "left")
 
 
-def lane_labels(staged: DataFrame) -> DataFrame:
-    """One row per lane of the fact: its parts, key and type, labelled with the least of its spellings."""
-    lanes = usable(staged).groupBy(*LANE_PARTS).agg(F.min("lane").alias("lane"))
-    return lanes.withColumns({"lane_id": surrogate_key(*LANE_PARTS), "lane_type": lane_type()})
-
-
-def dim_lane(labels: DataFrame, states: DataFrame) -> DataFrame:
-    """The labelled lanes with the names of both states."""
-    with_names = with_state_name(with_state_name(labels, states, "pickup_state"), states, "delivery_state")
-    return with_names.select("lane_id", *LANE_ATTRIBUTES)
+def dim_lane(staged: DataFrame, states: DataFrame) -> DataFrame:
+    """One row per lane of the fact, labelled with the least of its spellings. Only the lane's text is read."""
+    spellings = parse_lane(usable(staged).select("lane").distinct())
+    lanes = spellings.groupBy(*LANE_PARTS).agg(F.min("lane").alias("lane")).withColumn("lane_type", lane_type())
+    with_names = with_state_name(with_state_name(lanes, states, "pickup_state"), states, "delivery_state")
+    return with_names.select(surrogate_key(*LANE_PARTS).alias("lane_id"), *LANE_ATTRIBUTES)
 
 
 def _members(loads: DataFrame, key: str) -> DataFrame:

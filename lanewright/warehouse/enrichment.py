@@ -9,7 +9,7 @@ from lanewright.functions.keys import surrogate_key
 from lanewright.functions.loads import is_active
 from lanewright.functions.logic import all_labels, any_of
 from lanewright.operators.joins import Lookup
-from lanewright.operators.quantiles import group_medians
+from lanewright.operators.quantiles import exact_quantiles
 from lanewright.schema import LANE_PARTS, NUMBER
 
 # Each dimension key and the staged columns that it stands for.
@@ -56,8 +56,8 @@ def usable(df: DataFrame) -> DataFrame:
 def lane_median_mileage(df: DataFrame) -> DataFrame:
     """The median positive mileage of each lane's active loads, those excluded from the fact too."""
     measured = df.where("NOT load_was_cancelled AND mileage > 0")
-    medians = group_medians(measured, "lane_id", ["mileage"])
-    return medians.select("lane_id", F.col("mileage_median").cast(NUMBER).alias("lane_median_mileage"))
+    medians = exact_quantiles(measured, ["lane_id"], "mileage", [0.5])
+    return medians.select("lane_id", F.col("quantile").cast(NUMBER).alias("lane_median_mileage"))
 
 
 def impute_mileage(df: DataFrame, medians: DataFrame) -> DataFrame:

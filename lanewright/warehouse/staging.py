@@ -10,14 +10,19 @@ from lanewright.functions.lanes import lane_is_invalid, lane_parts
 from lanewright.functions.loads import date_order_failures, is_active, is_cancelled
 from lanewright.functions.logic import add_up, any_of, holds
 from lanewright.functions.text import blank_to_null
-from lanewright.operators.dedup import count_id_copies, dedupe_by_id, drop_blank_ids
+from lanewright.operators.dedup import collapse_copies, drop_blank_ids
 from lanewright.schema import PRICE_METRICS, RAW_COLUMNS, ZERO_CHECKED
 
 
-def stage(raw: DataFrame) -> DataFrame:
-    """Keep one row per non-blank load id, then clean and flag it. The rows are shuffled once, by id."""
-    identified = drop_blank_ids(raw.selectExpr(*RAW_COLUMNS))
-    return flag_loads(count_id_copies(standardize(dedupe_by_id(identified)), identified))
+def stage(raw: DataFrame, reusable: bool = False) -> DataFrame:
+    """Keep one row per non-blank load id, then clean and flag it. ``reusable`` makes further passes cheap."""
+    return unique_loads(raw, reusable).transform(standardize).transform(flag_loads)
+
+
+def unique_loads(raw: DataFrame, reusable: bool = False) -> DataFrame:
+    """One uncleaned row per trimmed, non-blank load id, with ``dup_id_copies`` and ``dup_id_flag``."""
+    unique = collapse_copies(drop_blank_ids(raw.selectExpr(*RAW_COLUMNS)), reusable=reusable)
+    return unique.withColumn("dup_id_flag", F.col("copies") > 1).withColumnRenamed("copies", "dup_id_copies")
 
 
 def standardize(raw: DataFrame) -> DataFrame:
@@ -35,9 +40,9 @@ def parse_lane(df: DataFrame, lane: str = "lane") -> DataFrame:
     return df.withColumns(lane_parts(lane))
 
 
-def flag_invalid_lane(df: DataFrame) -> DataFrame:
+def flag_invalid_lane(df: DataFrame, lane: str = "lane") -> DataFrame:
     """Flag the rows whose parsed lane is not two places. A state need not be a known one."""
-    return df.withColumn("lane_format_invalid_flag", lane_is_invalid())
+    return df.withColumn("lane_format_invalid_flag", lane_is_invalid(lane))
 
 
 def clean_loads(raw: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Reports, audits and checks take a :class:`Star` and do not care which kind they get.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -15,11 +15,11 @@ from lanewright.operators.joins import Lookup
 from lanewright.operators.reshape import named
 from lanewright.session import concurrently
 from lanewright.settings import DEFAULTS, Settings
-from lanewright.sources.filesystem import Scratch
+from lanewright.sources.filesystem import materialize, scratch_path
 from lanewright.sources.states import north_american_states
 from lanewright.sources.tables import TableSet
 from lanewright.warehouse import dimensions, enrichment, outliers, staging
-from lanewright.warehouse.fact import fact_load
+from lanewright.warehouse.fact import derive_load_measures, fact_load
 
 DIMENSION_TABLES = ("dim_lane", "dim_shipper", "dim_carrier", "dim_equipment", "dim_date")
 ANALYTICS_TABLES = ("fact_load", *DIMENSION_TABLES)
@@ -47,6 +47,7 @@ class Star:
         int_loads_unique: The same rows with imputed mileage.
         loads: The fact's rows, without promising the columns that depend on other loads (imputed mileage and outlier
             flags). Reports prefer it, since a derived star can then skip the medians and bounds.
+        measured_loads: The same rows with imputed mileage.
     """
 
     state_names: DataFrame
@@ -54,6 +55,7 @@ class Star:
     lane_medians: DataFrame
     int_price_outlier_bounds: DataFrame
     loads: DataFrame
+    measured_loads: DataFrame
     fact_load: DataFrame
     dim_lane: DataFrame
     dim_shipper: DataFrame
@@ -74,6 +76,10 @@ class Star:
         """The named relations."""
         return {name: getattr(self, name) for name in names}
 
+    def for_many_passes(self, rows: DataFrame) -> DataFrame:
+        """Some columns of one of this star's relations, in a form that is cheap to read again and again."""
+        return rows
+
     def attach(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
         """Add attributes to fact rows, joining only the dimensions that are needed. No row is lost or repeated."""
         rows = _with_calendar(rows, attributes)
@@ -97,9 +103,24 @@ class Star:
         The rows are aggregated by dimension key before any join, so a busy lane or shipper reaches it as one row.
         """
         rows = _with_calendar(rows, by)
-        grain = list(dict.fromkeys(name if name in rows.columns else _KEY_OF[name] for name in by))
-        groups = rows.groupBy(*grain).agg(*named(sums))
-        if set(grain) == set(by):
+        return self._regroup(rows.groupBy(*_grain(rows, by)).agg(*named(sums)), by, sums)
+
+    def totals_by_each(
+        self, rows: DataFrame, groupings: Sequence[Sequence[str]], sums: Mapping[str, Column]
+    ) -> list[DataFrame]:
+        """The :meth:`totals` for each of several groupings that share no dimension, from one pass over the rows."""
+        rows = _with_calendar(rows, [name for by in groupings for name in by])
+        grains = [_grain(rows, by) for by in groupings]
+        which = F.coalesce(*(F.when(F.grouping(grain[0]) == 0, number) for number, grain in enumerate(grains)))
+        sets = rows.groupingSets(grains, *(name for grain in grains for name in grain))
+        groups = materialize(sets.agg(which.alias("_grouping"), *named(sums)))
+        return [
+            self._regroup(groups.where(F.col("_grouping") == number).select(*grain, *sums), by, sums)
+            for number, (by, grain) in enumerate(zip(groupings, grains))
+        ]
+
+    def _regroup(self, groups: DataFrame, by: Sequence[str], sums: Iterable[str]) -> DataFrame:
+        if set(by) <= set(groups.columns):
             return groups
         return self.label(groups, by).groupBy(*by).agg(*(F.sum(name).alias(name) for name in sums))
 
@@ -111,6 +132,11 @@ class Star:
         return {key: getattr(self, _DIMENSIONS[key][0]).select(key, *names) for key, names in missing.items()}
 
 
+def _grain(rows: DataFrame, attributes: Sequence[str]) -> list[str]:
+    """The attributes that the rows carry, and the keys that lead to the others."""
+    return list(dict.fromkeys(name if name in rows.columns else _KEY_OF[name] for name in attributes))
+
+
 def _with_calendar(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
     wanted = [name for name in attributes if name in _CALENDAR and name not in rows.columns]
     return rows.withColumns({name: _CALENDAR[name]("delivery_date") for name in wanted}) if wanted else rows
@@ -131,11 +157,13 @@ class StoredStar(Star):
     def loads(self) -> DataFrame:
         return self.fact_load
 
+    measured_loads = loads
+
 
 class DerivedStar(Star):
     """A star computed from staged loads. Each relation is only built when it is first asked for.
 
-    ``keep`` is given the name and rows of each relation that others are built on, and may write it.
+    ``keep`` is given the name and rows of each dimension and yardstick, and may write it.
     """
 
     def __init__(
@@ -145,7 +173,7 @@ class DerivedStar(Star):
         settings: Settings,
         keep: Callable[[str, DataFrame], DataFrame],
     ):
-        self.stg_loads = keep("stg_loads", staged)
+        self.stg_loads = staged
         self._states = states
         self._settings = settings
         self._keep = keep
@@ -157,6 +185,9 @@ class DerivedStar(Star):
         concurrently(self.stg_loads.sparkSession, lambda name: getattr(self, name), independent)
         return super().tables(names)
 
+    def for_many_passes(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows)
+
     @cached_property
     def state_names(self) -> DataFrame:
         return north_american_states(self.stg_loads.sparkSession) if self._states is None else self._states
@@ -174,6 +205,10 @@ class DerivedStar(Star):
         # The staged lane is one load's spelling. Dropping it leaves the name to the dimension's label.
         return enrichment.usable(self.stg_loads).drop("lane").withColumn("lane_type", lane_type())
 
+    @cached_property
+    def measured_loads(self) -> DataFrame:
+        return derive_load_measures(enrichment.impute_mileage(self.loads, self.lane_medians))
+
     @cached_property
     def fact_load(self) -> DataFrame:
         bounds = self.tables(YARDSTICK_TABLES)["int_price_outlier_bounds"]
@@ -181,7 +216,7 @@ class DerivedStar(Star):
 
     @cached_property
     def dim_lane(self) -> DataFrame:
-        return self._keep("dim_lane", dimensions.dim_lane(dimensions.lane_labels(self.stg_loads), self.state_names))
+        return self._keep("dim_lane", dimensions.dim_lane(self.stg_loads, self.state_names))
 
     @cached_property
     def dim_shipper(self) -> DataFrame:
@@ -200,23 +235,17 @@ class DerivedStar(Star):
         return self._keep("dim_date", dimensions.dim_date(self.loads))
 
 
-def stage_with_keys(raw: DataFrame) -> DataFrame:
+def stage_with_keys(raw: DataFrame, reusable: bool = False) -> DataFrame:
     """Everything that can be said about a load without looking at other loads."""
-    return staging.stage(raw).transform(enrichment.add_surrogate_keys).transform(enrichment.tag_exclusions)
+    return staging.stage(raw, reusable).transform(enrichment.add_surrogate_keys).transform(enrichment.tag_exclusions)
 
 
 def derive_star(raw: DataFrame, states: DataFrame | None = None, settings: Settings = DEFAULTS) -> Star:
-    """A star as a plan over the raw rows, for a single report that passes over the loads once or twice."""
+    """A star as a plan over the raw rows, for a report that takes one query."""
     return DerivedStar(stage_with_keys(raw), states, settings, keep=lambda _, rows: rows)
 
 
-def build_star(
-    raw: DataFrame, states: DataFrame | None = None, settings: Settings = DEFAULTS, into: TableSet | None = None
-) -> Star:
-    """A star on top of written staged loads, for work that passes over them several times.
-
-    The shared relations are written ``into`` the given set of tables, or else to scratch space.
-    """
-    spark = raw.sparkSession
-    tables = into or TableSet(spark, Scratch(spark).path)
-    return DerivedStar(stage_with_keys(raw), states, settings, tables.keep)
+def build_star(raw: DataFrame, states: DataFrame | None = None, settings: Settings = DEFAULTS) -> Star:
+    """A star whose dimensions, medians and bounds are written to scratch space, for work that takes several queries."""
+    scratch = TableSet(raw.sparkSession, scratch_path(raw.sparkSession))
+    return DerivedStar(stage_with_keys(raw, reusable=True), states, settings, scratch.keep)
