@@ -1 +1 @@
-"""Audits that a person reads to judge the data and the effect of cleaning it."""
+"""Audits that a person reads to assess the data and the effect of cleaning it."""

@@ -8,7 +8,6 @@ from lanewright.functions.text import is_missing
 from lanewright.operators.reshape import aggregate_rows, named, stack
 from lanewright.schema import DATE_RULES, PRICE_METRICS, ZERO_CHECKED
 from lanewright.warehouse.enrichment import EXCLUSION_RULES, usable
-from lanewright.warehouse.star import Star
 
 ANY_REASON = "any reason (distinct loads)"
 OUTCOMES = ("blank_id", "surplus_copy", *EXCLUSION_RULES, "both_reasons", "in_fact")

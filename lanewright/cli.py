@@ -89,7 +89,8 @@ def _publish(spark: SparkSession, args: Arguments) -> int:
 
 def _refresh(spark: SparkSession, args: Arguments) -> int:
     """Apply a table of load updates to the published star."""
-    refresh = refresh_star(Warehouse(spark, args.warehouse, args.prefix, _settings(args)), read_table(spark, args.source))
+    warehouse = Warehouse(spark, args.warehouse, args.prefix, _settings(args))
+    refresh = refresh_star(warehouse, read_table(spark, args.source))
     _show(refresh.changes.groupBy("change", "has_update").count())
     return _verdict(refresh.release)
 

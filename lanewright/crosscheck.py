@@ -37,7 +37,7 @@ def with_dependencies(sql: str) -> str:
         if relation not in uses:
             uses[relation] = _used_by(_text(relation))
             pending += uses[relation]
-    tables = [f"{relation} AS MATERIALIZED (\n{_text(relation)})" for relation in TopologicalSorter(uses).static_order()]
+    tables = [f"{name} AS MATERIALIZED (\n{_text(name)})" for name in TopologicalSorter(uses).static_order()]
     return f"WITH {', '.join(tables)}\nSELECT * FROM (\n{sql})" if tables else sql
 
 

@@ -34,8 +34,8 @@ def _features() -> dict[str, Column]:
 def expected_book_prices(enriched: DataFrame, hold_out_from: str, suspect_factor: float = 3) -> DataFrame:
     """An ``expected_price`` for every delivered, priced load, and whether its own is off by more than the factor.
 
-    The logarithm of the rate per mile is modelled from distance, season and pricing terms, then corrected for equipment,
-    states and lane. Only loads picked up before ``hold_out_from`` are learned from.
+    The logarithm of the rate per mile is modelled from distance, season and pricing terms, then corrected for
+    equipment, states and lane. Only loads picked up before ``hold_out_from`` are learned from.
     """
     loads = derive_load_measures(usable(enriched))
     rows = materialize(

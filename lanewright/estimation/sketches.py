@@ -37,4 +37,5 @@ def approx_lane_medians(staged: DataFrame, rank_error: float = 0.01) -> DataFram
         for name in ("mileage", "book_price")
     )
     lanes = usable(staged).groupBy(*LANE_PARTS)
-    return lanes.agg(F.min("lane").alias("lane"), F.count_if(priced).alias("n"), *medians).where("n > 0").drop(*LANE_PARTS)
+    estimates = lanes.agg(F.min("lane").alias("lane"), F.count_if(priced).alias("n"), *medians)
+    return estimates.where("n > 0").drop(*LANE_PARTS)

@@ -21,9 +21,6 @@ MONTH_NAMES = (
     "dezembro",
 )
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
-
 
 def month_start(time: Column | str) -> Column:
     """The first day of the month."""
@@ -45,11 +42,19 @@ def month_label(month: Column, names: Sequence[str] = MONTH_NAMES) -> Column:
     return month_name(month, [name[:3].capitalize() for name in names])
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
-    """End minus start in microseconds on the wall clock."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+def hours(count: int) -> Column:
+    """A span of hours, to compare the difference of two times with."""
+    return F.make_dt_interval(hours=F.lit(count))
+
+
+def seconds_between(start: str, end: str) -> Column:
+    """End minus start in unrounded seconds on the wall clock.
+
+    ``timestamp_diff`` would place both times in the session's zone first, which moves those that its clocks skip.
+    """
+    return (F.col(end) - F.col(start)).cast("decimal(18,6)").cast("double")
 
 
-def hours_between(start: Column | str, end: Column | str) -> Column:
+def hours_between(start: str, end: str) -> Column:
     """End minus start in unrounded hours on the wall clock."""
-    return micros_between(start, end) / MICROS_PER_HOUR
+    return seconds_between(start, end) / 3600

@@ -28,11 +28,6 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def count_true(flags: Iterable[str]) -> Column:
-    """Count the named flags that are set in a row."""
-    return add_up(F.col(flag).cast("int") for flag in flags)
-
-
 def first_label(cases: Mapping[str, Column]) -> Column:
     """The first label whose condition is true, or null."""
     return F.coalesce(*(F.when(condition, label) for label, condition in cases.items()))

@@ -14,6 +14,7 @@ from lanewright.operators.joins import Lookup
 from lanewright.operators.reshape import named
 from lanewright.plans.merge import newest_states
 from lanewright.plans.publish import Release, Warehouse
+from lanewright.schema import RAW_COLUMNS
 from lanewright.sources.filesystem import Scratch
 from lanewright.warehouse.enrichment import impute_mileage, lane_median_mileage
 from lanewright.warehouse.fact import FACT_COLUMNS, derive_load_measures, fact_load
@@ -55,10 +56,11 @@ def refresh_star(warehouse: Warehouse, updates: DataFrame, base: StoredStar | No
 
         carried = _rescore(updated.join(old.fact_load, "left_anti"), medians, new.int_price_outlier_bounds)
         fresh = fact_load(impute_mileage(restaged, medians), new.int_price_outlier_bounds)
-        replaced = _packed(updated.join(old.fact_load, "left_semi"), "old").join(_packed(fresh, "new"), "load_id", "full")
-        changes = _changes(carried, has_update=False).unionByName(_changes(replaced, has_update=True))
+        replaced = _packed(updated.join(old.fact_load, "left_semi"), "old")
+        pairs = replaced.join(_packed(fresh, "new"), "load_id", "full")
+        changes = _changes(carried, has_update=False).unionByName(_changes(pairs, has_update=True))
         draft.keep_all({"fact_load": carried.select("new.*").unionByName(fresh), "fact_changes": changes})
-    return Refresh(warehouse.offer(draft, updates.drop("update_id", "changed_at", "exported_at")), draft["fact_changes"])
+    return Refresh(warehouse.offer(draft, updates.select(*RAW_COLUMNS)), draft["fact_changes"])
 
 
 def _fact_row() -> Column:

@@ -57,7 +57,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def iqr_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
-    """Per column: fences ``k`` interquartile ranges beyond the quartiles of its non-zero values, and what lies outside."""
+    """Per column: how many of its non-zero values lie over ``k`` interquartile ranges beyond their quartiles."""
     values = df.select(*named({name: non_zero(_in_smallest_steps(df, name)) for name in columns}))
     quartiles = quantile_row(values, {name: F.col(name) for name in columns}, {"q1": 0.25, "q3": 0.75})
 
@@ -100,9 +100,12 @@ def distribution_shape(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             "excess_kurtosis": F.when(varies, F.kurtosis(name)),
         }
 
-    skew = _label(F.col("skewness"), "approximately symmetric", "right-skewed", "left-skewed")
-    tails = _label(F.col("excess_kurtosis"), "close to normal", "heavier tails than normal", "lighter tails than normal")
-    return aggregate_rows(df, map(moments, columns)).withColumns({"skew_label": skew, "tail_label": tails})
+    skewness, kurtosis = F.col("skewness"), F.col("excess_kurtosis")
+    labels = {
+        "skew_label": _label(skewness, "approximately symmetric", "right-skewed", "left-skewed"),
+        "tail_label": _label(kurtosis, "close to normal", "heavier tails than normal", "lighter tails than normal"),
+    }
+    return aggregate_rows(df, map(moments, columns)).withColumns(labels)
 
 
 def normality_test(df: DataFrame, columns: Sequence[str], alpha: float = 0.05) -> DataFrame:

@@ -43,9 +43,8 @@ def pnl_tolerance_audit(raw: DataFrame, absolute: float = 0.01, relative: float
     error = F.abs(F.col("book_price") - F.col("source_price") - F.col("pnl"))
     too_large = error > exact(absolute) + exact(relative) * F.abs("pnl")
     mismatch = F.isnotnull("book_price") & F.isnotnull("pnl") & (F.isnull("source_price") | too_large)
-    totals = raw.agg(
-        F.count_if(mismatch).alias("mismatch_rows"), percent(F.count_if(mismatch), F.count("*"), 1).alias("mismatch_pct")
-    )
+    count = F.count_if(mismatch)
+    totals = raw.agg(count.alias("mismatch_rows"), percent(count, F.count("*"), 1).alias("mismatch_pct"))
     return with_summary(raw.where(mismatch).select("load_id", *PRICE_METRICS), totals)
 
 

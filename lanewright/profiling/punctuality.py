@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.functions.calendar import MICROS_PER_HOUR, hours_between, micros_between
+from lanewright.functions.calendar import hours, hours_between
 from lanewright.functions.logic import holds
 from lanewright.functions.numbers import percent
 from lanewright.operators.reshape import aggregate_rows, stack
@@ -39,12 +39,12 @@ def _audits() -> dict[str, tuple[_Leg, Column]]:
     return {**audits, "overall": (overall, holds(overall.stored_flag & a_leg_is_late))}
 
 
-def _pickup_within(hours: int) -> Column:
-    return holds(F.abs(micros_between("pickup_appointment_time", "pickup_date")) <= hours * MICROS_PER_HOUR)
+def _pickup_within(tolerance: int) -> Column:
+    return holds(F.abs(F.col("pickup_date") - F.col("pickup_appointment_time")) <= hours(tolerance))
 
 
-def _contradicts_tolerance(hours: int) -> Column:
-    return ~_pickup_within(hours).eqNullSafe(F.col("carrier_on_time_to_pickup"))
+def _contradicts_tolerance(tolerance: int) -> Column:
+    return ~_pickup_within(tolerance).eqNullSafe(F.col("carrier_on_time_to_pickup"))
 
 
 def on_time_audit(raw: DataFrame) -> DataFrame:
@@ -75,15 +75,15 @@ def tolerance_sweep(raw: DataFrame, tolerance_hours: Sequence[int] = TOLERANCE_H
     """How well each tolerance around the appointment, early or late, explains the stored pickup flag."""
     stored = F.col("carrier_on_time_to_pickup")
 
-    def fit(hours: int) -> dict:
-        within = _pickup_within(hours)
+    def fit(tolerance: int) -> dict:
+        within = _pickup_within(tolerance)
         return {
-            "tolerance_hours": hours,
+            "tolerance_hours": tolerance,
             "rows_within": F.count_if(within),
             "within_pct": percent(F.count_if(within), F.count("*"), 2),
             "flag_true_within": F.count_if(within & stored),
             "flag_false_within": F.count_if(within & ~stored),
-            "mismatches": F.count_if(_contradicts_tolerance(hours)),
+            "mismatches": F.count_if(_contradicts_tolerance(tolerance)),
         }
 
     return aggregate_rows(raw, map(fit, tolerance_hours))

@@ -179,8 +179,8 @@ def widen_matrix(
 
     Spark refuses an axis with more than ``spark.sql.pivotMaxValues`` values; the long form has no such limit.
     """
-    value = F.coalesce(F.concat(F.lit(f"{column_axis}_"), F.col(column_axis).cast("string")), F.lit(f"no_{column_axis}"))
-    heading = F.when(F.col(_across_all(column_axis)), "total").otherwise(value)
+    value = F.concat(F.lit(f"{column_axis}_"), F.col(column_axis).cast("string"))
+    heading = F.coalesce(F.when(F.col(_across_all(column_axis)), "total"), value, F.lit(f"no_{column_axis}"))
     wide = matrix.withColumn("_heading", heading).groupBy("row_level", *row_axes).pivot("_heading").agg(F.max(measure))
     if "total" not in wide.columns:
         return wide.withColumn("total", F.lit(None).cast(matrix.schema[measure].dataType))

@@ -124,7 +124,8 @@ def translate(text: str) -> str:
         rows += f" AND {group} IN (SELECT {group} FROM ({ranking}))"
     keys, series = (f"{group}, ", f"PARTITION BY {group} ") if group else ("", "")
     months = f"SELECT {keys}{_MONTH} AS month, {value} AS {name} {rows} AND delivery_date IS NOT NULL GROUP BY ALL"
-    return f"SELECT *, {name} - lag({name}) OVER ({series}ORDER BY month) AS change FROM ({months}) ORDER BY {keys}month"
+    change = f"{name} - lag({name}) OVER ({series}ORDER BY month)"
+    return f"SELECT *, {change} AS change FROM ({months}) ORDER BY {keys}month"
 
 
 def answer_questions(star: Star, questions: Sequence[str], translator: Callable[[str], str] = translate) -> DataFrame:

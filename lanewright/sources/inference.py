@@ -15,7 +15,7 @@ from lanewright.sources.exports import text_records
 
 # The types that can be inferred, narrowest first, with the bit that stands for each.
 _BITS = {"boolean": 1, "integer": 2, "decimal": 4, "timestamp": 8}
-_SPARK_TYPES = {"boolean": FLAG, "integer": DecimalType(38, 0), "decimal": DoubleType(), "timestamp": TIME, "text": TEXT}
+_SPARK_TYPES = {"boolean": FLAG, "integer": DecimalType(38, 0), "decimal": DoubleType(), "timestamp": TIME}
 
 
 def unique_names(names: list[str]) -> list[str]:
@@ -69,6 +69,6 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 def read_csv_inferred(lines: DataFrame) -> DataFrame:
     """The soundly built records with inferred names and types. Empty values are null."""
     columns = sorted(infer_columns(lines).collect())
-    schema = StructType([StructField(column.column_name, _SPARK_TYPES[column.inferred_type]) for column in columns])
+    schema = StructType([StructField(name, _SPARK_TYPES.get(kind, TEXT)) for _, name, kind, _ in columns])
     records = text_records(lines.where(F.col("line") != F.lit(_header(lines))), schema)
     return records.select(*(blank_to_null(quoted(f.name)).try_cast(f.dataType).alias(f.name) for f in schema))

@@ -17,7 +17,6 @@ from lanewright.sources.filesystem import find, touch, write_parquet
 VERSION = "version"
 BATCH = "batch"
 _MARKER = "_COMMITTED"
-_CONCURRENT_WRITES = 6
 
 
 class Output:
@@ -74,7 +73,7 @@ class Output:
         return self.spark.read.parquet(*folders)
 
     def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """Fold the batches so far into one version. It takes the last batch's number, so numbering goes on as before."""
+        """Fold the batches so far into one version. It takes the last batch's number, so later numbers stay free."""
         last = max(self.committed("*"))
         return self.replace(fold(self.read(before=last + 1)), last)
 

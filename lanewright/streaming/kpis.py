@@ -63,7 +63,8 @@ class MonthlyShipperKpis:
 def _contributions(staged: DataFrame) -> DataFrame:
     known = {f"{total}_values": F.isnotnull(column).cast("int") for total, column in measures.MONEY.items()}
     columns = {"month": year_month("delivery_date"), "loads": F.lit(1), **measures.contributions(), **known}
-    return tag_exclusions(staged).select("load_id", *_VERSION, "exclude_from_fact_flag", "shipper_name", *named(columns))
+    tagged = tag_exclusions(staged)
+    return tagged.select("load_id", *_VERSION, "exclude_from_fact_flag", "shipper_name", *named(columns))
 
 
 def _newest(states: DataFrame) -> DataFrame:

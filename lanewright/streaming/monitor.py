@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
-from lanewright.functions.calendar import MICROS_PER_HOUR, micros_between
+from lanewright.functions.calendar import hours
 from lanewright.functions.text import is_missing
 from lanewright.operators.reshape import named
 from lanewright.reports.measures import added_up
@@ -18,7 +18,7 @@ LATE_AFTER_HOURS = 24
 
 def _faults() -> dict[str, Column]:
     return {
-        "late_updates": micros_between("changed_at", "exported_at") > LATE_AFTER_HOURS * MICROS_PER_HOUR,
+        "late_updates": F.col("exported_at") - F.col("changed_at") > hours(LATE_AFTER_HOURS),
         "blank_ids": is_missing("load_id"),
         "invalid_lanes": F.col("lane_format_invalid_flag"),
         "pickup_after_delivery": F.col("pickup_after_delivery_flag"),

@@ -69,7 +69,8 @@ def test_routed_mileage_equals_dijkstra(spark, awkward_dir):
 
 
 def test_expected_prices_beat_a_flat_rate_per_mile_on_held_out_loads(enriched):
-    rows = expected_book_prices(enriched, CUTOFF).join(enriched.select("load_id", "mileage_final"), "load_id").toPandas()
+    mileages = enriched.select("load_id", "mileage_final")
+    rows = expected_book_prices(enriched, CUTOFF).join(mileages, "load_id").toPandas()
     price, miles, later = rows.book_price.astype(float), rows.mileage_final.astype(float), rows.held_out
     flat = miles * (price / miles)[~later].median()
     assert later.sum() >= 1000

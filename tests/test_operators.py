@@ -51,7 +51,7 @@ def test_copies_are_thinned_out_before_the_shuffle(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_joins_like_a_plain_join(spark, how):
-    rows = spark.range(600).selectExpr("id AS load_id", "CASE WHEN id < 250 THEN 1 WHEN id > 400 THEN id % 9 END AS key")
+    rows = spark.range(600).selectExpr("id AS load_id", "IF(id < 250, 1, IF(id > 400, id % 9, NULL)) AS key")
     table = frame(spark, "key bigint, label string", [(1, "hot"), (2, "two"), (50, "unused"), (None, "none")])
     lookup = Lookup(table, "key", broadcast_bytes=0, rows_per_task=20)
     assert not lookup.fits_broadcast
@@ -99,10 +99,14 @@ def test_quantiles_of_money_read_their_input_once(spark):
 def test_group_medians_do_not_depend_on_which_groups_count_as_large(spark, small_group_rows):
     chance = random.Random(2)
     sizes = {"hot": 400, "odd": 7, "even": 4, "one": 1}
-    groups = {key: [(Decimal(chance.randrange(-999, 9999)) / 100, chance.random()) for _ in range(n)] for key, n in sizes.items()}
+    groups = {
+        key: [(Decimal(chance.randrange(-999, 9999)) / 100, chance.random()) for _ in range(size)]
+        for key, size in sizes.items()
+    }
     rows = [(key, *pair) for key, pairs in groups.items() for pair in pairs] + [("empty", None, None)] * 20
     df = frame(spark, "key string, money decimal(18,2), rate double", rows)
-    medians = by_key(group_medians(df, "key", ["money", "rate"], "rate", small_group_rows), "key", "money_median", "rate_median")
+    result = group_medians(df, "key", ["money", "rate"], "rate", small_group_rows)
+    medians = by_key(result, "key", "money_median", "rate_median")
     assert medians.pop("empty") == (None, None)
     for key, pairs in groups.items():
         money, rates = zip(*pairs)
@@ -144,9 +148,8 @@ def test_shortest_paths_equal_dijkstra(spark, longest):
     links += [(40, 41, longest), (41, 42, longest)]
     pairs = [(chance.randrange(20), chance.randrange(20)) for _ in range(30)]
     pairs += [(30, 37), (37, 30), (42, 40), (5, 5), (1, 40), (1, 99)]
-    found = shortest_paths(
-        frame(spark, "a int, b int, length decimal(18,2)", links), frame(spark, "a int, b int", pairs), links_per_shard=4
-    )
+    graph = frame(spark, "a int, b int, length decimal(18,2)", links)
+    found = shortest_paths(graph, frame(spark, "a int, b int", pairs), links_per_shard=4)
     expected = {(a, b, *dijkstra(links, a)[b]) for a, b in pairs if b in dijkstra(links, a)}
     assert rows_of(found) == sorted(expected)
 

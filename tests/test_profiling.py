@@ -38,7 +38,8 @@ def test_profiles_read_the_table_once_and_only_the_columns_they_need(spark, smal
 
 def test_distinct_estimates_are_within_five_percent_and_exact_when_tiny(spark, medium_dir):
     sql = "SELECT column_name, count(value) AS n, count(DISTINCT value) AS different FROM raw_cells GROUP BY ALL"
-    estimates = by_key(queries.approx_distinct_profile(spark, medium_dir), "column_name", "non_null_count", "approx_distinct")
+    profile = queries.approx_distinct_profile(spark, medium_dir)
+    estimates = by_key(profile, "column_name", "non_null_count", "approx_distinct")
     for truth in duck(medium_dir, crosscheck.with_dependencies(sql)):
         assert estimates.pop(truth["column_name"]) == (truth["n"], pytest.approx(truth["different"], rel=0.05))
     assert not estimates

@@ -96,7 +96,8 @@ def test_the_wide_matrix_holds_the_cells_of_the_long_one(spark, awkward_dir):
     assert len(wide) == sum(cell["all_years"] for cell in cells)
     for cell in cells:
         heading = "total" if cell["all_years"] else f"year_{cell['year']}" if cell["year"] else "no_year"
-        assert wide[cell["row_level"], cell["pickup_state"], cell["equipment_type"]][heading] == cell["total_book_price"]
+        row = wide[cell["row_level"], cell["pickup_state"], cell["equipment_type"]]
+        assert row[heading] == cell["total_book_price"]
 
 
 def test_the_deliveries_file_has_a_header_and_is_in_delivery_order(spark, star, tmp_path):

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from lanewright.schema import FLAG, NUMBER, TIME
 from lanewright.sources import database, exports

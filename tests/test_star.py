@@ -13,7 +13,8 @@ BACKWARDS = {"delivery_date": "2024-01-01 23:00:00"}
 
 
 def test_keys_tell_apart_null_empty_and_shifted_parts(spark):
-    pairs = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("null", "a"), ("a|1:b", "c"), ("a", "b|1:c"), (None, None)]
+    pairs = [(None, "a"), ("a", None), ("", "a"), ("a", ""), (None, None)]
+    pairs += [("null", "a"), ("a|1:b", "c"), ("a", "b|1:c")]
     keys = frame(spark, "x string, y string", pairs).select(surrogate_key("x", "y"))
     assert keys.dropna().distinct().count() == len(pairs)
 
@@ -48,7 +49,8 @@ def test_zero_mileage_takes_the_median_of_its_lanes_active_loads(spark):
 def test_only_non_zero_prices_strictly_outside_the_bounds_are_outliers(spark):
     untrusted = [{"book_price": 0}, {"book_price": None}, {"book_price": 5000, "load_was_cancelled": True}]
     star = build_star(loads(spark, *({"book_price": price} for price in range(1, 102)), *untrusted))
-    assert rows_of(star.int_price_outlier_bounds, "book_price_n", "book_price_lower", "book_price_upper") == [(101, 2, 100)]
+    bounds = rows_of(star.int_price_outlier_bounds, "book_price_n", "book_price_lower", "book_price_upper")
+    assert bounds == [(101, 2, 100)]
     assert rows_of(star.fact_load.where("book_price_outlier_flag"), "book_price") == [(1,), (101,), (5000,)]
 
 
@@ -85,4 +87,5 @@ def test_the_calendar_has_no_gaps_and_starts_weeks_on_sunday(spark):
 
 def test_the_glossary_describes_exactly_the_analytics_columns(spark):
     tables = derive_star(loads(spark, {})).tables(ANALYTICS_TABLES)
-    assert {name: table.columns for name, table in tables.items()} == {name: [*terms] for name, terms in GLOSSARY.items()}
+    columns = {name: table.columns for name, table in tables.items()}
+    assert columns == {name: [*terms] for name, terms in GLOSSARY.items()}

@@ -75,7 +75,8 @@ def test_a_correction_withdraws_the_earlier_state(spark, tmp_path, run_with_cras
         tmp_path,
         [moved, {"update_id": 2, "load_id": "L9"}],
         [moved, {"update_id": 3, "load_id": "L1", "shipper_name": "Unpriced", "book_price": None}],
-        [{"update_id": 4, **LONG_AGO}, {"update_id": 5, "load_id": "L2"}, {"update_id": 6, "load_id": "L9", "lane": ""}],
+        [{"update_id": 4, **LONG_AGO}, {"update_id": 5, "load_id": "L2"}],
+        [{"update_id": 6, "load_id": "L9", "lane": ""}],
     )
     run_with_crashes(lambda: kpis.start(stream))
     measures = by_key(kpis.read(), "shipper_name", "delivered_loads", "total_book_price", "total_source_price")
