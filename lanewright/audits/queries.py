@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewright.audits import cleaning, mileage, prices, problems
+from lanewright.schema import PRICE_METRICS
 from lanewright.sources import dataset
 from lanewright.sources.filesystem import scratch_path
 from lanewright.warehouse.star import build_star, stage_with_keys
@@ -31,7 +32,7 @@ def reconcile_raw_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lane_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero entries, imputed mileage and dates out of order per lane."""
-    return cleaning.lane_quality_summary(build_star(dataset.raw_loads(spark, data_dir)).int_loads_unique)
+    return cleaning.lane_quality_summary(build_star(dataset.raw_loads(spark, data_dir)).imputed_loads)
 
 
 def lane_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +64,9 @@ def export_lane_mileage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV exports' lanes whose mileage varies widely, also written as CSV to scratch space."""
     report = mileage.export_lane_mileage_spread(dataset.export_lines(spark, data_dir))
     return mileage.write_spread_report(report, scratch_path(spark))
+
+
+def masked_price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact row's prices as statistics without outliers see them."""
+    masked = prices.mask_price_metrics(build_star(dataset.raw_loads(spark, data_dir)).fact_load, "exclude")
+    return masked.select("load_id", *PRICE_METRICS, "book_price_per_mile")

@@ -130,6 +130,12 @@ def _ask(spark: SparkSession, args: Arguments) -> None:
     answers.show(len(args.questions), truncate=False, vertical=True)
 
 
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """List the superseded folders of a table, export or warehouse. Nothing is deleted."""
+    for folder in Output(spark, args.location).unused_folders():
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lanewright", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -164,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     command("extract", _extract, "warehouse", "output")
     command("sql", _sql, "warehouse", "statement").add_argument("--limit", type=int, default=adhoc.ROW_CAP)
     command("ask", _ask, "warehouse", "output").add_argument("questions", nargs="+")
+    command("unused", _unused, "location")
     return parser
 
 

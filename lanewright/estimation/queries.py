@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewright.estimation import lateness_model, price_model, routes, sketches
 from lanewright.sources import dataset
-from lanewright.warehouse.star import build_star, stage_with_keys
+from lanewright.warehouse.star import Star, build_star, stage_with_keys
 
 HOLD_OUT_FROM = "2024-12-01"
 
 
-def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_star(dataset.raw_loads(spark, data_dir)).int_loads_unique
+def _star(spark: SparkSession, data_dir: str) -> Star:
+    return build_star(dataset.raw_loads(spark, data_dir))
 
 
 def approx_price_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,14 +25,14 @@ def approx_lane_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_unresolved_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest chain of known lanes for each lane without a mileage."""
-    return routes.route_unresolved_mileage(_enriched(spark, data_dir))
+    return routes.route_unresolved_mileage(_star(spark, data_dir).int_loads_unique)
 
 
 def expected_book_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's expected price, and whether its own looks miskeyed."""
-    return price_model.expected_book_prices(_enriched(spark, data_dir), HOLD_OUT_FROM)
+    return price_model.expected_book_prices(_star(spark, data_dir).imputed_loads, HOLD_OUT_FROM)
 
 
 def late_delivery_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load's risk of missing its delivery appointment."""
-    return lateness_model.late_delivery_risks(_enriched(spark, data_dir), HOLD_OUT_FROM)
+    return lateness_model.late_delivery_risks(_star(spark, data_dir).imputed_loads, HOLD_OUT_FROM)

@@ -1,10 +1,12 @@
-"""Surrogate keys that depend on content only, so that builds and refreshes agree without a lookup."""
+"""Keys that depend on content only, so that builds and refreshes agree without a lookup."""
 
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lanewright.functions.text import quoted
+
 
 @cache
 def surrogate_key(*columns: str) -> Column:
@@ -17,3 +19,9 @@ def surrogate_key(*columns: str) -> Column:
         for column in columns
     )
     return F.md5(F.concat_ws("|", *parts))
+
+
+def fingerprint(*columns: str) -> list[Column]:
+    """Two 64-bit hashes of the named columns of any type. Hashing skips nulls, so their places are hashed too."""
+    parts = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, columns))
+    return [F.expr(f"xxhash64({seed}, {parts})").alias(f"_fingerprint_{seed}") for seed in (1, 2)]

@@ -6,11 +6,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewright.functions.keys import fingerprint
 from lanewright.functions.text import quoted
-from lanewright.operators.joins import BROADCAST_BYTES, Lookup
+from lanewright.operators.joins import Lookup
 from lanewright.sources.filesystem import estimated_bytes, materialize
-
-SMALL_INPUT_BYTES = 128 * 1024 * 1024
+from lanewright.tuning import SMALL_INPUT_BYTES
 
 
 def drop_blank_ids(df: DataFrame, key: str = "load_id") -> DataFrame:
@@ -37,13 +37,15 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def collapse_copies(
-    df: DataFrame,
-    key: str = "load_id",
-    reusable: bool = False,
-    broadcast_bytes: int = BROADCAST_BYTES,
-    small_input_bytes: int = SMALL_INPUT_BYTES,
-) -> DataFrame:
+def count_versions(df: DataFrame, shown: Sequence[Column | str]) -> DataFrame:
+    """One row per distinct row, with the ``shown`` columns and its number of ``twins``, itself included.
+
+    The other columns are shuffled as a fingerprint, which for a wide table is a fraction of their size.
+    """
+    return df.groupBy(*shown, *fingerprint(*df.columns)).agg(F.count("*").alias("twins"))
+
+
+def collapse_copies(df: DataFrame, key: str = "load_id", reusable: bool = False) -> DataFrame:
     """The row that :func:`dedupe_by_id` keeps for each non-null key, with the key's number of ``copies``.
 
     Usually few keys repeat, and counting them reads the key column alone. If their list is small enough to broadcast,
@@ -54,9 +56,8 @@ def collapse_copies(
     """
     settle = materialize if reusable else lambda rows: rows
     counts = repeated_keys(df, key)
-    if estimated_bytes(df) > small_input_bytes:
-        counts = materialize(counts)
-        repeated = Lookup(counts, key, broadcast_bytes)
+    if estimated_bytes(df) > SMALL_INPUT_BYTES.of(df):
+        repeated = Lookup(materialize(counts), key)
         if repeated.fits_broadcast:
             single = repeated.join(df, "left_anti").withColumn("copies", F.lit(1).cast("bigint"))
             return single.unionByName(settle(dedupe_by_id(repeated.join(df, "inner"), key)))

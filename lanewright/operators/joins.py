@@ -11,9 +11,8 @@ from lanewright.functions.logic import add_up
 from lanewright.functions.text import quoted
 from lanewright.schema import kind_of
 from lanewright.sources.filesystem import materialize
+from lanewright.tuning import BROADCAST_BYTES, ROWS_PER_TASK
 
-BROADCAST_BYTES = 64 * 1024 * 1024
-ROWS_PER_TASK = 250_000
 _HOT_KEYS = 100_000
 _BYTES_PER_VALUE = 16
 
@@ -33,26 +32,18 @@ def size_in_bytes(df: DataFrame) -> int:
 class Lookup:
     """The smaller side of a join, measured once and then joined in the way that its size allows.
 
-    Up to ``broadcast_bytes`` it is broadcast. Beyond that both sides are shuffled, with every busy key of the large
+    Up to ``BROADCAST_BYTES`` it is broadcast. Beyond that both sides are shuffled, with every busy key of the large
     side spread over as many tasks as its rows need. The table is read more than once, so it should be cheap to read.
     """
 
-    def __init__(
-        self,
-        table: DataFrame,
-        on: str | Sequence[str],
-        broadcast_bytes: int = BROADCAST_BYTES,
-        rows_per_task: int = ROWS_PER_TASK,
-    ):
+    def __init__(self, table: DataFrame, on: str | Sequence[str]):
         self.table = table
         self.on = [on] if isinstance(on, str) else list(on)
-        self._broadcast_bytes = broadcast_bytes
-        self._rows_per_task = rows_per_task
 
     @cached_property
     def fits_broadcast(self) -> bool:
         """Whether the measured size is within the limit."""
-        return size_in_bytes(self.table) <= self._broadcast_bytes
+        return size_in_bytes(self.table) <= BROADCAST_BYTES.of(self.table)
 
     def join(self, rows: DataFrame, how: str = "left", spread_by: str = "load_id") -> DataFrame:
         """Join ``rows`` to the lookup: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -77,6 +68,7 @@ class Lookup:
 
         A key beyond those holds a negligible share of the rows, and joins unsalted like any other.
         """
+        per_task = ROWS_PER_TASK.of(rows)
         counts = rows.groupBy(F.xxhash64(*self.on).alias("_key_hash")).count()
-        busiest = counts.where(F.col("count") > self._rows_per_task).orderBy(F.desc("count")).limit(_HOT_KEYS)
-        return materialize(busiest.select("_key_hash", F.ceil(F.col("count") / self._rows_per_task).alias("_shares")))
+        busiest = counts.where(F.col("count") > per_task).orderBy(F.desc("count")).limit(_HOT_KEYS)
+        return materialize(busiest.select("_key_hash", F.ceil(F.col("count") / per_task).alias("_shares")))

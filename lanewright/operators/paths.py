@@ -7,11 +7,10 @@ from lanewright.operators.joins import Lookup
 from lanewright.operators.reshape import stack
 from lanewright.schema import TOTAL
 from lanewright.sources.filesystem import Scratch, materialize
+from lanewright.tuning import LINKS_PER_SHARD
 
-LINKS_PER_SHARD = 2_000
 
-
-def shortest_paths(links: DataFrame, pairs: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> DataFrame:
+def shortest_paths(links: DataFrame, pairs: DataFrame) -> DataFrame:
     """The least total ``length`` between ``a`` and ``b`` of each pair, and the fewest ``legs`` at that length.
 
     ``links`` has ``a``, ``b`` and a positive ``length`` with two decimals. Pairs without a path, and pairs of a node
@@ -19,8 +18,8 @@ def shortest_paths(links: DataFrame, pairs: DataFrame, links_per_shard: int = LI
 
     All ends search outwards together, one leg per pass, and an end that several pairs share searches once. When two
     searches have met, neither needs to go on from beyond half of the best path found so far. That keeps each search
-    to the neighbourhood of its pairs. Every pass is written to shared storage, so plans stay short and a lost
-    executor repeats at most one pass.
+    to the neighbourhood of its pairs, and a pair is settled once nothing within those halves improves. Every pass is
+    written to shared storage, so plans stay short and a lost executor repeats at most one pass.
     """
     with Scratch(links.sparkSession) as scratch:
         edges = scratch.keep(_both_directions(links))
@@ -29,21 +28,19 @@ def shortest_paths(links: DataFrame, pairs: DataFrame, links_per_shard: int = LI
         unit = 2 * edge_count + 1
         cost_type = "bigint" if (total_length or 0) * 100 * unit < 2**61 else "decimal(38,0)"
         cost = (F.col("length") * 100).cast(cost_type) * unit + 1
-        edges, shards = _shard(edges.withColumn("step", cost).drop("length"), links_per_shard, scratch)
+        edges, shards = _shard(edges.withColumn("step", cost).drop("length"), scratch)
 
-        open_pairs = pairs.select("a", "b").where("a <> b").distinct()
-        open_pairs = scratch.keep(open_pairs.withColumn("best", F.lit(None).cast(cost_type)))
-        origins = _limits(open_pairs).select("origin", F.col("origin").alias("node")).join(shards, "node")
+        unmet = {"best": F.lit(None).cast(cost_type), "open": F.lit(True)}
+        searches = scratch.keep(pairs.select("a", "b").where("a <> b").distinct().withColumns(unmet))
+        origins = _limits(searches).select("origin", F.col("origin").alias("node")).join(shards, "node")
         reached = origins.withColumns({"cost": F.lit(0).cast(cost_type), "fresh": F.lit(True)})
-        while True:
-            reached = scratch.keep(_extend(reached, edges, _limits(open_pairs)))
-            if reached.where("fresh").isEmpty():
-                break
-            open_pairs = scratch.keep(_meet(open_pairs, reached))
+        while not searches.where("open").isEmpty():
+            reached = scratch.keep(_extend(reached, edges, _limits(searches)))
+            searches = scratch.keep(_meet(searches, reached))
 
         legs = F.col("best") % unit
         length = F.expr(f"(best - best % {unit}) / CAST({unit * 100} AS DECIMAL(18,0))")
-        found = open_pairs.where("best IS NOT NULL")
+        found = searches.where("best IS NOT NULL")
         return materialize(found.select("a", "b", length.cast(TOTAL).alias("length"), legs.cast("int").alias("legs")))
 
 
@@ -53,28 +50,28 @@ def _both_directions(links: DataFrame) -> DataFrame:
     return edges.groupBy("node", "next").agg(F.min("length").alias("length"))
 
 
-def _shard(edges: DataFrame, links_per_shard: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def _shard(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Split the edges of a hub into shards, so that following them is the work of many tasks."""
-    shards = scratch.keep(edges.groupBy("node").agg(F.ceil(F.count("*") / links_per_shard).alias("shards")))
+    shards = scratch.keep(edges.groupBy("node").agg(F.ceil(F.count("*") / LINKS_PER_SHARD.of(edges)).alias("shards")))
     sharded = Lookup(shards, "node").join(edges, "inner", spread_by="next")
     sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("next"), F.col("shards"))).drop("shards")
     sharded = Lookup(shards.toDF("next", "next_shards"), "next").join(sharded, "inner", spread_by="node")
     return scratch.keep(sharded), shards
 
 
-def _limits(pairs: DataFrame) -> DataFrame:
+def _limits(searches: DataFrame) -> DataFrame:
     """How far each end still has to look: the worst best cost among its pairs, or null while one has not met."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("origin"), "best")
+    ends = searches.where("open").select(F.explode(F.array("a", "b")).alias("origin"), "best")
     return ends.groupBy("origin").agg(F.when(F.count("best") == F.count("*"), F.max("best")).alias("limit"))
 
 
 def _extend(reached: DataFrame, edges: DataFrame, limits: DataFrame) -> DataFrame:
     """Go one leg further from the freshly improved nodes, and mark the nodes that this improves."""
     tasks = int(reached.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    useful = reached.join(limits, "origin").where("limit IS NULL OR cost <= limit")
-    frontier = useful.where("fresh AND (limit IS NULL OR cost * 2 <= limit)").repartition(tasks, "origin")
+    useful = reached.join(limits, "origin").where("limit IS NULL OR cost * 2 <= limit").repartition(tasks, "origin")
     offers = (
-        frontier.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        useful.where("fresh")
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         .join(edges, ["node", "shard"])
         .where("limit IS NULL OR cost + step <= limit")
         .selectExpr("origin", "next AS node", "next_shards AS shards", "cost + step AS cost")
@@ -85,12 +82,23 @@ def _extend(reached: DataFrame, edges: DataFrame, limits: DataFrame) -> DataFram
     return merged.agg(F.min("cost").alias("cost"), fresh.alias("fresh"))
 
 
-def _meet(pairs: DataFrame, reached: DataFrame) -> DataFrame:
-    """The best cost of each pair so far. A pair is given up when one of its searches has ended without a meeting."""
-    from_a = reached.selectExpr("origin AS a", "node", "cost AS cost_from_a")
-    from_b = reached.selectExpr("origin AS b", "node", "cost AS cost_from_b")
-    meetings = pairs.select("a", "b").join(from_a, "a").join(from_b, ["b", "node"])
-    best = meetings.groupBy("a", "b").agg(F.min(F.col("cost_from_a") + F.col("cost_from_b")).alias("best"))
-    searching = reached.where("fresh").select("origin").distinct()
-    hopeful = pairs.join(searching.toDF("a"), "a", "left_semi").join(searching.toDF("b"), "b", "left_semi")
-    return best.unionByName(hopeful).groupBy("a", "b").agg(F.min("best").alias("best"))
+def _meet(searches: DataFrame, reached: DataFrame) -> DataFrame:
+    """Improve each open pair where one end has just arrived in the other's half, and decide whether it stays open.
+
+    A pair that has not met is given up as soon as either search has nowhere left to go.
+    """
+    sides = ({"origin": F.col("a"), "other": F.col("b")}, {"origin": F.col("b"), "other": F.col("a")})
+    ends = stack(searches.where("open"), sides, keep=["a", "b", "best"])
+    halves = ends.join(reached, "origin").where("best IS NULL OR cost * 2 <= best")
+    arrivals = reached.where("fresh").selectExpr("origin AS other", "node", "cost AS rest")
+    progress = (
+        halves.join(arrivals, ["other", "node"], "left")
+        .groupBy("a", "b")
+        .agg(
+            F.expr("min(least(best, cost + rest)) AS best"),
+            F.expr("min(cost) FILTER (WHERE fresh) AS nearest_fresh"),
+            F.expr("bool_or(fresh AND origin = a) AND bool_or(fresh AND origin = b) AS both_go_on"),
+        )
+    )
+    judged = progress.selectExpr("a", "b", "best", "IF(best IS NULL, both_go_on, nearest_fresh * 2 <= best) AS open")
+    return judged.fillna({"open": False}).unionByName(searches.where("NOT open"))

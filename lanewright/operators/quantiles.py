@@ -17,8 +17,7 @@ from lanewright.functions.logic import all_of
 from lanewright.operators.joins import Lookup
 from lanewright.operators.reshape import named, stack
 from lanewright.sources.filesystem import materialize
-
-SMALL_GROUP_ROWS = 50_000
+from lanewright.tuning import SMALL_GROUP_ROWS
 
 # A value's place on the scale is the signed logarithm of its cents, in steps of 2^-26. Dropping 16 bits gives bands
 # about 0.1% wide, which hold few distinct amounts of money. Other numbers are narrowed once more, to single steps.
@@ -113,19 +112,13 @@ def quantile_row(df: DataFrame, columns: Mapping[str, Column], probabilities: Ma
     return column_quantiles(df, columns, list(probabilities.values())).agg(*named(cells))
 
 
-def group_medians(
-    df: DataFrame,
-    key: str,
-    columns: Sequence[str],
-    spread_by: str = "load_id",
-    small_group_rows: int = SMALL_GROUP_ROWS,
-) -> DataFrame:
+def group_medians(df: DataFrame, key: str, columns: Sequence[str], spread_by: str = "load_id") -> DataFrame:
     """One row per non-null key with the exact ``<column>_median`` of each column; null for a column without values.
 
     Groups are counted first. Small ones, usually nearly all, are sorted in place after a single shuffle. Only the
     large ones take the banded route. The input is read more than once, so it should be cheap to read.
     """
-    large = materialize(df.groupBy(key).count().where(F.col("count") > small_group_rows).select(key))
+    large = materialize(df.groupBy(key).count().where(F.col("count") > SMALL_GROUP_ROWS.of(df)).select(key))
     if large.isEmpty():
         return _small_group_medians(df, key, columns)
     large_groups = Lookup(large, key)

@@ -1,11 +1,13 @@
 """Moving between wide and long tables, and putting summaries beside rows, without extra scans or cross joins."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def named(columns: Mapping[str, Any]) -> list[Column]:
@@ -27,6 +29,13 @@ def aggregate_rows(df: DataFrame, rows: Iterable[Mapping[str, Any]], by: Sequenc
     return df.groupBy(*by).agg(packed.alias("_rows")).select(*by, F.inline("_rows"))
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A few rows of text and numbers as a constant of the plan, which needs no Python worker to be read."""
+    fields = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(fields))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -33,7 +33,7 @@ def close_month(
     If the checks refuse the star, the earlier export and report stay in place, and the returned report is a preview
     of the refused build.
     """
-    raw = ingest_exports(folder, RawZone(spark, f"{location}/raw")).drop("file_id")
+    raw = ingest_exports(folder, RawZone(spark, f"{location}/raw"))
     release = Warehouse(spark, f"{location}/star", prefix, settings).publish(raw, states)
     report = kpi_monthly_by_lane_type(release.star)
     if release.published:

@@ -57,3 +57,10 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, scratch_path(spark), TRIAL_PREFIX)
     first = warehouse.publish(dataset.raw_loads(spark, data_dir), dataset.state_names(spark, data_dir))
     return refresh_star(warehouse, dataset.load_updates(spark, data_dir), first.star).changes
+
+
+def rejected_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that loading the CSV exports sets aside, with their file, fault and text."""
+    zone = RawZone(spark, scratch_path(spark))
+    ingest_exports(dataset.export_folder(spark, data_dir), zone)
+    return zone.rejects.read().select("file_id", "fault", "line")

@@ -14,10 +14,9 @@ from lanewright.operators.joins import Lookup
 from lanewright.operators.reshape import named
 from lanewright.plans.merge import newest_states
 from lanewright.plans.publish import Release, Warehouse
-from lanewright.schema import RAW_COLUMNS
 from lanewright.sources.filesystem import Scratch
 from lanewright.warehouse.enrichment import impute_mileage, lane_median_mileage
-from lanewright.warehouse.fact import FACT_COLUMNS, derive_load_measures, fact_load
+from lanewright.warehouse.fact import FACT_COLUMNS, derive_load_measures, fact_load, in_delivery_order
 from lanewright.warehouse.outliers import OUTLIER_FLAGS, flag_price_outliers
 from lanewright.warehouse.star import DIMENSION_TABLES, DerivedStar, StoredStar, stage_with_keys
 
@@ -36,7 +35,7 @@ def refresh_star(warehouse: Warehouse, updates: DataFrame, base: StoredStar | No
     """Apply updates to ``base``, by default the current star, and offer the result through the usual checks.
 
     A release remembers the newest update of each load. An older state that arrives later therefore changes nothing,
-    and neither does repeating a refresh.
+    and neither does repeating a refresh. The checks on raw rows look at the updates.
     """
     old, draft = base or warehouse.current(), warehouse.draft()
     with Scratch(warehouse.spark) as scratch:
@@ -44,23 +43,34 @@ def refresh_star(warehouse: Warehouse, updates: DataFrame, base: StoredStar | No
         updated = Lookup(winners.select("load_id"), "load_id")
         history = newest_states(old.stored[_APPLIED].unionByName(winners)) if _APPLIED in old.stored else winners
         restaged = scratch.keep(stage_with_keys(updated.join(draft.keep(_APPLIED, history), "left_semi")))
-
         staged = draft.keep("stg_loads", updated.join(old.stg_loads, "left_anti").unionByName(restaged))
-        new = DerivedStar(staged, old.state_names, warehouse.settings, draft.keep)
-        left_or_joined = updated.join(old.stg_loads, "left_semi").select("lane_id").union(restaged.select("lane_id"))
-        touched = Lookup(scratch.keep(left_or_joined.distinct()), "lane_id")
-        recomputed = lane_median_mileage(touched.join(new.stg_loads, "left_semi"))
-        untouched = touched.join(old.lane_medians, "left_anti", spread_by="lane_id")
-        medians = draft.keep("lane_medians", untouched.unionByName(recomputed))
-        draft.keep_all(new.tables(["state_names", "int_price_outlier_bounds", *DIMENSION_TABLES]))
-
-        carried = _rescore(updated.join(old.fact_load, "left_anti"), medians, new.int_price_outlier_bounds)
-        fresh = fact_load(impute_mileage(restaged, medians), new.int_price_outlier_bounds)
-        replaced = _packed(updated.join(old.fact_load, "left_semi"), "old")
-        pairs = replaced.join(_packed(fresh, "new"), "load_id", "full")
-        changes = _changes(carried, has_update=False).unionByName(_changes(pairs, has_update=True))
-        draft.keep_all({"fact_load": carried.select("new.*").unionByName(fresh), "fact_changes": changes})
-    return Refresh(warehouse.offer(draft, updates.select(*RAW_COLUMNS)), draft["fact_changes"])
+
+        lanes = updated.join(old.stg_loads, "left_semi").select("lane_id").union(restaged.select("lane_id"))
+        medians = draft.keep("lane_medians", _renew_medians(old.lane_medians, staged, scratch.keep(lanes.distinct())))
+        rebuilt = DerivedStar(staged, old.state_names, warehouse.settings, draft.keep)
+        draft.keep_all(rebuilt.tables(["state_names", "int_price_outlier_bounds", *DIMENSION_TABLES]))
+        draft.keep_all(_renew_fact(old.fact_load, updated, restaged, medians, rebuilt.int_price_outlier_bounds))
+    return Refresh(warehouse.offer(draft, updates), draft["fact_changes"])
+
+
+def _renew_medians(medians: DataFrame, staged: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Recompute the medians of the lanes that a load has left or joined, and keep all others."""
+    touched = Lookup(lanes, "lane_id")
+    kept = touched.join(medians, "left_anti", spread_by="lane_id")
+    return kept.unionByName(lane_median_mileage(touched.join(staged, "left_semi")))
+
+
+def _renew_fact(
+    fact: DataFrame, updated: Lookup, restaged: DataFrame, medians: DataFrame, bounds: DataFrame
+) -> dict[str, DataFrame]:
+    """The new fact and its differences from the old. Only the updated loads are matched by a join."""
+    carried = _rescore(updated.join(fact, "left_anti"), medians, bounds)
+    fresh = fact_load(impute_mileage(restaged, medians), bounds)
+    replaced = _packed(updated.join(fact, "left_semi"), "old").join(_packed(fresh, "new"), "load_id", "full")
+    return {
+        "fact_load": in_delivery_order(carried.select("new.*").unionByName(fresh)),
+        "fact_changes": _changes(carried, has_update=False).unionByName(_changes(replaced, has_update=True)),
+    }
 
 
 def _fact_row() -> Column:

@@ -106,7 +106,9 @@ def approx_distinct_values(df: DataFrame) -> DataFrame:
         else:
             # Hashing lets the sketch take any type, and empty text, which it would otherwise skip.
             hashed = F.when(value.isNotNull(), F.xxhash64(value))
-            distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
+            sketch = F.hll_sketch_agg(hashed, _SKETCH_BITS)
+            # A union's estimate depends on the set of values alone, not on the order in which they were added.
+            distinct = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
         return {"column_name": field.name, "non_null_count": F.count(value), "approx_distinct": distinct}
 
     return aggregate_rows(df, map(measurements, df.schema))

@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.functions.text import quoted
-from lanewright.operators.dedup import repeated_keys, row_locator
+from lanewright.operators.dedup import count_versions, repeated_keys, row_locator
 from lanewright.operators.joins import Lookup
 from lanewright.sources.filesystem import materialize
 
 
 def duplicate_summary(df: DataFrame, key: str = "load_id") -> DataFrame:
     """One row: how many rows and ids are surplus, and whether every row of a repeated id has an identical twin."""
-    versions = df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_rows"))
-    ids = versions.groupBy(key).agg(
-        F.sum("_rows").alias("copies"), F.count("*").alias("versions"), F.min("_rows").alias("rarest")
+    ids = count_versions(df, [key]).groupBy(key).agg(
+        F.sum("twins").alias("copies"), F.count("*").alias("versions"), F.min("twins").alias("rarest")
     )
     return ids.selectExpr(
         "coalesce(sum(copies), 0) AS total_rows",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewright.quality import rules, suite
+from lanewright.quality import assertions, rules, suite
 from lanewright.sources import dataset
 from lanewright.warehouse.outliers import flag_price_outliers
 from lanewright.warehouse.star import build_star, derive_star
@@ -11,15 +11,15 @@ from lanewright.warehouse.star import build_star, derive_star
 def column_checks_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations and status of the 37 column checks."""
     raw = dataset.raw_loads(spark, data_dir)
-    report = suite.quality_report(suite.column_checks(build_star(raw, dataset.state_names(spark, data_dir)), raw))
-    return report.drop("check_name")
+    checks = suite.column_checks(build_star(raw, dataset.state_names(spark, data_dir)), raw)
+    return suite.quality_report(spark, checks).drop("check_name")
 
 
 def rule_checks_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations and status of the eleven business rules."""
     raw = dataset.raw_loads(spark, data_dir)
-    report = suite.quality_report(suite.rule_checks(build_star(raw, dataset.state_names(spark, data_dir)), raw))
-    return report.select("check_name", "severity", "violations", "status")
+    checks = suite.rule_checks(build_star(raw, dataset.state_names(spark, data_dir)), raw)
+    return suite.quality_report(spark, checks).select("check_name", "severity", "violations", "status")
 
 
 def conflicting_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +56,11 @@ def outlier_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def lane_mileage_spread_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lanes behind the mileage-spread warning."""
     return rules.check_lane_mileage_spread(build_star(dataset.raw_loads(spark, data_dir)))
+
+
+def fact_unknown_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows behind the warning that a load has no member in the equipment dimension."""
+    star = build_star(dataset.raw_loads(spark, data_dir))
+    keys = star.loads.select("load_id", "lane_id", "shipper_id", "equipment_id")
+    orphans = assertions.check_relationship(keys, "equipment_id", star.dim_equipment, "equipment_id")
+    return star.attach(orphans, ["lane", "shipper_name"]).select("load_id", "lane", "shipper_name")

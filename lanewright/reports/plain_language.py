@@ -9,12 +9,12 @@ import json
 import re
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lanewright.functions.text import sql_string
-from lanewright.operators.reshape import stack
+from lanewright.operators.reshape import literal_rows
 from lanewright.reports.adhoc import expose_star, run_query
 from lanewright.schema import ZERO_CHECKED
 from lanewright.session import concurrently
@@ -136,14 +136,14 @@ def answer_questions(star: Star, questions: Sequence[str], translator: Callable[
     spark = star.fact_load.sparkSession
     expose_star(star)
 
-    def answer(question: str) -> dict:
-        row = {"question": question, "statement": None, "answer": None, "error": None}
+    def answer(question: str) -> tuple[str | None, ...]:
+        statement = None
         try:
-            row["statement"] = translator(question)
-            result = [record.asDict() for record in run_query(spark, row["statement"]).collect()]
-            row["answer"] = json.dumps(result, default=str, ensure_ascii=False)
-        except (ValueError, OSError, PySparkException) as error:
-            row["error"] = str(error)
-        return {name: F.lit(value).cast("string") for name, value in row.items()}
-
-    return stack(spark.range(1, numPartitions=1), concurrently(spark, answer, questions))
+            statement = translator(question)
+            rows = [row.asDict() for row in run_query(spark, statement).collect()]
+        except (ValueError, OSError, PySparkException, Py4JJavaError) as error:
+            return question, statement, None, str(error)
+        return question, statement, json.dumps(rows, default=str, ensure_ascii=False), None
+
+    answers = concurrently(spark, answer, questions)
+    return literal_rows(spark, answers, "question STRING, statement STRING, answer STRING, error STRING")

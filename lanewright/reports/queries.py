@@ -1,8 +1,10 @@
 """The reports, run on a star derived from a data folder. Anything that they write goes to scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewright.reports import adhoc, extracts, kpis, periods, plain_language, questions
+from lanewright.schema import TOTAL
 from lanewright.sources import dataset
 from lanewright.sources.csv_output import write_csv
 from lanewright.sources.filesystem import scratch_path
@@ -193,3 +195,8 @@ def answer_plain_language_questions(spark: SparkSession, data_dir: str) -> DataF
     answers = plain_language.answer_questions(star, STANDING_QUESTIONS)
     write_csv(answers, scratch_path(spark))
     return answers
+
+
+def shipper_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shipper's monthly revenue from deliveries and its change."""
+    return periods.monthly_trend(_star(spark, data_dir), ["shipper_name"], "revenue", F.sum("book_price").cast(TOTAL))

@@ -114,7 +114,7 @@ def carrier_scorecard(star: Star, min_loads: int = 10) -> DataFrame:
         "timed": F.count(delivered_on_time()),
         "on_time": F.count_if(delivered_on_time()),
     }
-    loads = usable(star.int_loads_unique).where("is_delivered AND carrier_name <> ''")
+    loads = usable(star.imputed_loads).where("is_delivered AND carrier_name <> ''")
     per_lane = loads.groupBy("carrier_name", "lane_id").agg(*named(sums))
     carriers = per_lane.groupBy("carrier_name").agg(F.count("*").alias("lanes"), *added_up(list(sums)))
     cards = carriers.where(F.col("delivered_loads") >= min_loads).select(

@@ -20,15 +20,15 @@ from lanewright.functions.text import quoted
 from lanewright.operators.ranking import number_across_slices
 from lanewright.schema import FLAG, RAW_SCHEMA, TIME
 from lanewright.sources.filesystem import Scratch
+from lanewright.tuning import LINES_PER_PIECE
 
 BAD_STRUCTURE = "structure"
 BAD_VALUE = "value"
-LINES_PER_PIECE = 250_000
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_files(lines: DataFrame, folder: str) -> None:
     """Write archived lines back as files in a new folder. Long files are cut into pieces, one task's work each."""
-    piece = Window.partitionBy("file_id", F.floor((F.col("line_no") - 1) / lines_per_piece))
+    piece = Window.partitionBy("file_id", F.floor((F.col("line_no") - 1) / LINES_PER_PIECE.of(lines)))
     pieces = lines.withColumn("first_line", F.first("line_no").over(piece.orderBy("line_no")))
     ordered = pieces.sortWithinPartitions("file_id", "first_line", "line_no").select("file_id", "first_line", "line")
     ordered.write.partitionBy("file_id", "first_line").text(folder, lineSep="\n")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewright.schema import MILESTONE_DATES, RAW_SCHEMA, ZERO_CHECKED
 from lanewright.sources import dataset, exports
-from lanewright.sources.inference import infer_columns
+from lanewright.sources.inference import infer_columns, read_csv_inferred
 
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +17,8 @@ def coerce_export_values(spark: SparkSession, data_dir: str) -> DataFrame:
     types = {name: RAW_SCHEMA[name].dataType for name in (*MILESTONE_DATES, *ZERO_CHECKED, "load_was_cancelled")}
     records = exports.coerce_types(exports.text_records(dataset.export_lines(spark, data_dir)), types)
     return records.select("file_id", "line_no", "load_id", *types, "n_unreadable")
+
+
+def read_export_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The soundly built records of the export files, with inferred names and types."""
+    return read_csv_inferred(exports.read_lines(spark, dataset.export_folder(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewright.functions.text import sql_string
+from lanewright.operators.reshape import literal_rows
 
 # Postal codes and names of the US states, the District of Columbia and the inhabited US territories.
 _UNITED_STATES = """
@@ -31,5 +31,4 @@ def north_american_states(spark: SparkSession) -> DataFrame:
         for country, entries in (("US", _UNITED_STATES), ("CA", _CANADA))
         for entry in entries.split(",")
     ]
-    values = ", ".join(f"({', '.join(map(sql_string, row))})" for row in rows)
-    return spark.sql(f"SELECT * FROM VALUES {values} AS states(state_code, state_name, country)")
+    return literal_rows(spark, rows, "state_code STRING, state_name STRING, country STRING")

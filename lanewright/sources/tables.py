@@ -19,6 +19,10 @@ BATCH = "batch"
 _MARKER = "_COMMITTED"
 
 
+def _number(folder_name: str) -> int:
+    return int(folder_name.split("-")[1])
+
+
 class Output:
     """A location that holds the committed versions and batches of one table, export or report."""
 
@@ -29,7 +33,7 @@ class Output:
     def committed(self, kind: str) -> dict[int, str]:
         """The committed folders of one kind by number, lowest first."""
         names = (path.split("/")[0] for path in find(self.spark, self.location, f"{kind}-*/{_MARKER}"))
-        return {int(name.split("-")[1]): f"{self.location}/{name}" for name in names}
+        return {_number(name): f"{self.location}/{name}" for name in names}
 
     def latest(self) -> str:
         """The folder of the newest committed version."""
@@ -45,6 +49,12 @@ class Output:
         batches = [path for number, path in self.committed(BATCH).items() if newest < number < before]
         return [versions[newest], *batches] if versions else batches
 
+    def unused_folders(self) -> list[str]:
+        """The folders that a newer version has superseded, committed or not, for a retention job to remove."""
+        newest = max(self.committed(VERSION), default=-1)
+        names = (name for kind in (BATCH, VERSION) for name in find(self.spark, self.location, f"{kind}-[0-9]*-*"))
+        return [f"{self.location}/{name}" for name in names if _number(name) < newest]
+
     def begin(self, kind: str = VERSION, number: int | None = None) -> str:
         """Name a folder to write to, by default with the next free number. Readers ignore it until it is committed."""
         if number is None:

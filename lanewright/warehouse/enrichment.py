@@ -60,7 +60,17 @@ def lane_median_mileage(df: DataFrame) -> DataFrame:
     return medians.select("lane_id", F.col("quantile").cast(NUMBER).alias("lane_median_mileage"))
 
 
-def impute_mileage(df: DataFrame, medians: DataFrame) -> DataFrame:
-    """Give active loads with mileage 0 their lane's median, or flag them as unresolved. Null is not imputed."""
-    with_median = Lookup(medians, "lane_id").join(df)
-    return with_median.withColumns({name: F.expr(sql) for name, sql in IMPUTED_MILEAGE.items()})
+def impute_mileage(df: DataFrame, medians: DataFrame, show_median: bool = False) -> DataFrame:
+    """Give active loads with mileage 0 their lane's median, or flag them as unresolved. Null is not imputed.
+
+    ``show_median`` leaves ``lane_median_mileage`` on every row. Without it, medians that are too many to broadcast are
+    joined only to the few loads that need one, and the others are not shuffled.
+    """
+    lookup = Lookup(medians, "lane_id")
+    if show_median or lookup.fits_broadcast:
+        joined = lookup.join(df)
+    else:
+        needs_median = F.col("zero_mileage_active_flag")
+        joined = lookup.join(df.where(needs_median)).unionByName(df.where(~needs_median), allowMissingColumns=True)
+    imputed = joined.withColumns({name: F.expr(sql) for name, sql in IMPUTED_MILEAGE.items()})
+    return imputed if show_median else imputed.drop("lane_median_mileage")

@@ -41,3 +41,8 @@ def derive_load_measures(enriched: DataFrame) -> DataFrame:
 def fact_load(enriched: DataFrame, bounds: DataFrame) -> DataFrame:
     """The fact's columns for the enriched loads that are not excluded. Cancelled and undated loads stay."""
     return flag_price_outliers(derive_load_measures(usable(enriched)), bounds).selectExpr(*FACT_COLUMNS)
+
+
+def in_delivery_order(fact: DataFrame) -> DataFrame:
+    """Order each task's rows for writing. It costs no shuffle, and lets a query on a period skip most of each file."""
+    return fact.sortWithinPartitions("delivery_date")

@@ -86,3 +86,8 @@ def build_name_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written date dimension."""
     return write_table(derive_star(dataset.raw_loads(spark, data_dir)).dim_date, f"{scratch_path(spark)}/dim_date")
+
+
+def lane_median_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median mileage of every lane that has one, by lane key."""
+    return derive_star(dataset.raw_loads(spark, data_dir)).lane_medians

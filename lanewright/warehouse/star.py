@@ -44,7 +44,8 @@ class Star:
 
     Attributes:
         stg_loads: One row per load with its flags, dimension keys and exclusion reasons.
-        int_loads_unique: The same rows with imputed mileage.
+        imputed_loads: The same rows with imputed mileage.
+        int_loads_unique: The same again, each beside its lane's median.
         loads: The fact's rows, without promising the columns that depend on other loads (imputed mileage and outlier
             flags). Reports prefer it, since a derived star can then skip the medians and bounds.
         measured_loads: The same rows with imputed mileage.
@@ -64,9 +65,13 @@ class Star:
     dim_date: DataFrame
 
     @cached_property
-    def int_loads_unique(self) -> DataFrame:
+    def imputed_loads(self) -> DataFrame:
         return enrichment.impute_mileage(self.stg_loads, self.lane_medians)
 
+    @cached_property
+    def int_loads_unique(self) -> DataFrame:
+        return enrichment.impute_mileage(self.stg_loads, self.lane_medians, show_median=True)
+
     @property
     def delivered(self) -> DataFrame:
         """The loads that were not cancelled, with or without a delivery date."""
@@ -212,7 +217,7 @@ class DerivedStar(Star):
     @cached_property
     def fact_load(self) -> DataFrame:
         bounds = self.tables(YARDSTICK_TABLES)["int_price_outlier_bounds"]
-        return fact_load(self.int_loads_unique, bounds)
+        return fact_load(self.imputed_loads, bounds)
 
     @cached_property
     def dim_lane(self) -> DataFrame:

@@ -4,7 +4,8 @@ import heapq
 import inspect
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from importlib import import_module
@@ -150,6 +151,22 @@ def library_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
+@contextmanager
+def settings(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan; for a frame that has been collected, the plan as it was run."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -5,12 +5,30 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from lanewright import crosscheck
-from tests.support import INPUT_TABLES, assert_matches_sql, library_queries, plan_of
+from lanewright import crosscheck, tuning
+from tests.support import INPUT_TABLES, assert_matches_sql, library_queries, plan_of, settings
 
 QUERIES = library_queries()
 STATED_IN_SQL = sorted(set(QUERIES) & set(crosscheck.definitions()))
 
+# Limits under which the small test tables are treated as a very large table would be.
+AS_IF_HUGE = {
+    tuning.BROADCAST_BYTES.key: "0",
+    tuning.SMALL_INPUT_BYTES.key: "0",
+    tuning.ROWS_PER_TASK.key: "20",
+    tuning.SMALL_GROUP_ROWS.key: "20",
+    tuning.LINES_PER_PIECE.key: "50",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+CHANGE_METHOD_WHEN_HUGE = [
+    "duplicate_id_rows",
+    "enrich_loads",
+    "ingest_load_export",
+    "lane_price_stats",
+    "merge_load_updates",
+    "refresh_report_extract",
+]
+
 # Reports whose rows are there even without any data.
 FIXED_ROWS = {
     "cancellation_rate": 1,
@@ -48,6 +66,12 @@ def test_query_matches_its_sql(spark, awkward_dir, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
 
 
+@pytest.mark.parametrize("name", CHANGE_METHOD_WHEN_HUGE)
+def test_methods_for_huge_tables_give_the_same_rows(spark, awkward_dir, name):
+    with settings(spark, AS_IF_HUGE):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, crosscheck.statement(name))
+
+
 @pytest.mark.parametrize("name", FIXED_ROWS)
 def test_report_keeps_its_rows_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)

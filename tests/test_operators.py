@@ -9,41 +9,52 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lanewright import tuning
 from lanewright.operators.batches import split_by_range
-from lanewright.operators.dedup import collapse_copies, row_locator
+from lanewright.operators.dedup import collapse_copies, count_versions, row_locator
 from lanewright.operators.joins import Lookup, size_in_bytes
 from lanewright.operators.paths import shortest_paths
 from lanewright.operators.quantiles import exact_quantiles, group_medians
 from lanewright.operators.ranking import rank_rows, top_rows
 from lanewright.operators.sampling import seeded_sample
 from lanewright.sources.filesystem import materialize
-from tests.support import by_key, dijkstra, frame, plan_of, rows_of
+from tests.support import by_key, dijkstra, frame, plan_of, rows_of, settings
+
+LARGE_INPUT = {tuning.SMALL_INPUT_BYTES.key: "0"}
+NO_BROADCAST = {tuning.BROADCAST_BYTES.key: "0"}
 
 
 @pytest.fixture
 def fully_distributed(spark):
     """Keep Spark from merging small partitions or broadcasting small tables by itself."""
     options = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    yield
-    for key in options:
-        spark.conf.unset(key)
+    with settings(spark, options):
+        yield
 
 
 @pytest.mark.parametrize("reusable", [False, True])
 @pytest.mark.parametrize(
-    "limits",
-    [{}, {"small_input_bytes": 0}, {"small_input_bytes": 0, "broadcast_bytes": 0}],
-    ids=["small input", "few repeats", "many repeats"],
+    "limits", [{}, LARGE_INPUT, LARGE_INPUT | NO_BROADCAST], ids=["small input", "few repeats", "many repeats"]
 )
 def test_every_route_collapses_copies_alike(spark, limits, reusable):
     rows = [("a", 2, "x"), ("a", None, "a"), ("a", 2, None), ("b", None, None), *[("hot", 1, "z")] * 500]
     df = frame(spark, "load_id string, n int, text string", rows)
-    collapsed = collapse_copies(df, reusable=reusable, **limits)
+    with settings(spark, limits):
+        collapsed = collapse_copies(df, reusable=reusable)
     assert rows_of(collapsed) == [("a", 2, "x", 3), ("b", None, None, 1), ("hot", 1, "z", 500)]
 
 
+def test_the_count_of_copies_costs_nothing_where_it_is_not_used(spark):
+    df = spark.range(1000).selectExpr("id % 900 AS load_id", "id % 7 AS n")
+    with settings(spark, LARGE_INPUT | NO_BROADCAST):
+        assert "Join" not in plan_of(collapse_copies(df).drop("copies"))
+
+
+def test_versions_differ_by_where_their_nulls_are(spark):
+    df = frame(spark, "key int, a string, b string", [(1, "x", None), (1, None, "x"), (1, "", "x"), (1, "x", None)])
+    assert rows_of(count_versions(df, ["key"]), "key", "twins") == [(1, 1), (1, 1), (1, 2)]
+
+
 def test_copies_are_thinned_out_before_the_shuffle(spark):
     df = spark.range(1000, numPartitions=4).selectExpr("IF(id < 900, 0, id) AS load_id", "id % 7 AS n")
     assert "row_number(), 1, Partial" in plan_of(collapse_copies(df))
@@ -53,15 +64,17 @@ def test_copies_are_thinned_out_before_the_shuffle(spark):
 def test_a_lookup_too_large_to_broadcast_joins_like_a_plain_join(spark, how):
     rows = spark.range(600).selectExpr("id AS load_id", "IF(id < 250, 1, IF(id > 400, id % 9, NULL)) AS key")
     table = frame(spark, "key bigint, label string", [(1, "hot"), (2, "two"), (50, "unused"), (None, "none")])
-    lookup = Lookup(table, "key", broadcast_bytes=0, rows_per_task=20)
-    assert not lookup.fits_broadcast
-    assert rows_of(lookup.join(rows, how)) == rows_of(rows.join(table, "key", how))
+    lookup = Lookup(table, "key")
+    with settings(spark, NO_BROADCAST | {tuning.ROWS_PER_TASK.key: "20"}):
+        assert not lookup.fits_broadcast
+        assert rows_of(lookup.join(rows, how)) == rows_of(rows.join(table, "key", how))
 
 
 @pytest.mark.usefixtures("fully_distributed")
 def test_a_hot_key_is_spread_over_tasks(spark):
     rows = spark.range(4000).selectExpr("id AS load_id", "IF(id < 3600, 0, id) AS key")
-    joined = Lookup(spark.range(4000).toDF("key"), "key", broadcast_bytes=0, rows_per_task=50).join(rows)
+    with settings(spark, NO_BROADCAST | {tuning.ROWS_PER_TASK.key: "50"}):
+        joined = Lookup(spark.range(4000).toDF("key"), "key").join(rows)
     tasks = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
     assert max(tasks.values()) < 1600
 
@@ -105,7 +118,8 @@ def test_group_medians_do_not_depend_on_which_groups_count_as_large(spark, small
     }
     rows = [(key, *pair) for key, pairs in groups.items() for pair in pairs] + [("empty", None, None)] * 20
     df = frame(spark, "key string, money decimal(18,2), rate double", rows)
-    result = group_medians(df, "key", ["money", "rate"], "rate", small_group_rows)
+    with settings(spark, {tuning.SMALL_GROUP_ROWS.key: str(small_group_rows)}):
+        result = group_medians(df, "key", ["money", "rate"], "rate")
     medians = by_key(result, "key", "money_median", "rate_median")
     assert medians.pop("empty") == (None, None)
     for key, pairs in groups.items():
@@ -149,7 +163,8 @@ def test_shortest_paths_equal_dijkstra(spark, longest):
     pairs = [(chance.randrange(20), chance.randrange(20)) for _ in range(30)]
     pairs += [(30, 37), (37, 30), (42, 40), (5, 5), (1, 40), (1, 99)]
     graph = frame(spark, "a int, b int, length decimal(18,2)", links)
-    found = shortest_paths(graph, frame(spark, "a int, b int", pairs), links_per_shard=4)
+    with settings(spark, {tuning.LINKS_PER_SHARD.key: "4"}):
+        found = shortest_paths(graph, frame(spark, "a int, b int", pairs))
     expected = {(a, b, *dijkstra(links, a)[b]) for a, b in pairs if b in dijkstra(links, a)}
     assert rows_of(found) == sorted(expected)
 

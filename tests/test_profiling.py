@@ -46,6 +46,13 @@ def test_distinct_estimates_are_within_five_percent_and_exact_when_tiny(spark, m
     assert rows_of(columns.approx_distinct_values(numbers(spark, ["", " ", "", None], "string"))) == [("x", 3, 2)]
 
 
+def test_distinct_estimates_ignore_repetition_and_order(spark):
+    values = spark.range(60_000, numPartitions=1).selectExpr("id", "id % 1500 AS some", "id % 9000 AS many")
+    repeated = values.union(values).repartition(5)
+    once = rows_of(columns.approx_distinct_values(values))
+    assert rows_of(columns.approx_distinct_values(repeated)) == [(name, 2 * n, distinct) for name, n, distinct in once]
+
+
 def test_fences_leave_out_zero_and_null(spark):
     values = numbers(spark, [1, 2, 3, 4, 100, 0, None], "decimal(18,2)")
     assert rows_of(distributions.iqr_outliers(values, ["x"])) == [("x", 5, 2, -1, 7, 1, 20)]

@@ -14,8 +14,9 @@ from lanewright.sources.filesystem import Scratch, shared_root
 from lanewright.sources.inference import infer_columns, read_csv_inferred
 from lanewright.sources.states import north_american_states
 from lanewright.sources.tables import Output, read_table, write_table
+from lanewright.tuning import LINES_PER_PIECE
 from tests.awkward import VALUES
-from tests.support import HEADER, by_key, frame, loads, record, rows_of
+from tests.support import HEADER, by_key, frame, loads, record, rows_of, settings
 
 LINES = "file_id bigint, line_no bigint, line string"
 
@@ -28,6 +29,8 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     assert read_table(spark, location).count() == 3
     write_table(spark.range(2), location)
     assert read_table(spark, location).count() == 2
+    table = Output(spark, location)
+    assert table.unused_folders() == [table.committed("version")[0]]
 
 
 def test_replacing_a_table_leaves_other_files_alone(spark, tmp_path):
@@ -95,12 +98,9 @@ def test_text_fields_keep_padding_quotes_and_emptiness(spark):
 
 def test_lines_keep_their_numbers_when_files_are_cut_and_split(spark, tmp_path):
     rows = [(7, n, "" if n % 50 == 0 else f"line {n}") for n in range(1, 1001)] + [(8, 1, "alone"), (9, 2, "headless")]
-    exports.restore_files(frame(spark, LINES, rows[::-1]), str(tmp_path / "files"), lines_per_piece=400)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    try:
+    with settings(spark, {LINES_PER_PIECE.key: "400", "spark.sql.files.maxPartitionBytes": "700"}):
+        exports.restore_files(frame(spark, LINES, rows[::-1]), str(tmp_path / "files"))
         assert rows_of(exports.read_lines(spark, str(tmp_path / "files")), "file_id", "line_no", "line") == rows
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_ordinary_files_lose_only_their_first_line(spark, tmp_path):
