@@ -5,6 +5,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewright.audits import mileage
@@ -19,7 +20,7 @@ from lanewright.schema import RAW_COLUMNS
 from lanewright.session import create_session
 from lanewright.settings import DEFAULTS, Settings
 from lanewright.sources.csv_output import write_csv
-from lanewright.sources.database import import_table
+from lanewright.sources.database import IncompleteCopy, import_table
 from lanewright.sources.exports import read_lines, read_loads_csv
 from lanewright.sources.tables import Output, read_table, write_table
 
@@ -113,14 +114,9 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
     print(Output(spark, args.output).latest())
 
 
-def _sql(spark: SparkSession, args: Arguments) -> int:
+def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run one read-only statement on the published star."""
-    try:
-        _show(adhoc.query_star(Warehouse(spark, args.warehouse).current(), args.statement, args.limit), args.limit)
-    except adhoc.StatementError as error:
-        print(error, file=sys.stderr)
-        return REFUSED
-    return 0
+    _show(adhoc.query_star(Warehouse(spark, args.warehouse).current(), args.statement, args.limit), args.limit)
 
 
 def _ask(spark: SparkSession, args: Arguments) -> None:
@@ -177,4 +173,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(arguments)
-    return args.run(create_session(), args) or 0
+    try:
+        return args.run(create_session(), args) or 0
+    except (adhoc.StatementError, AnalysisException, FileNotFoundError, IncompleteCopy) as error:
+        print(f"lanewright: {error}", file=sys.stderr)
+        return REFUSED

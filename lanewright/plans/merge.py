@@ -1,13 +1,13 @@
 """A table of current loads that later exports are merged into."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewright.functions.text import is_missing
 from lanewright.operators.dedup import dedupe_by_id, drop_blank_ids
-from lanewright.operators.joins import Lookup
 from lanewright.schema import RAW_COLUMNS, UPDATE_SCHEMA
 from lanewright.sources.tables import Output
+from lanewright.sources.upserts import UpsertTable
 from lanewright.warehouse.staging import unique_loads
 
 # Which of a load's states is the newest. The state from the raw table has neither column and comes last.
@@ -19,53 +19,42 @@ def newest_states(updates: DataFrame) -> DataFrame:
     return dedupe_by_id(drop_blank_ids(updates), order_by=NEWEST_FIRST)
 
 
-class CurrentLoads:
-    """One uncleaned row per load id in its newest state.
+def as_oldest_state(loads: DataFrame) -> DataFrame:
+    """Give rows from the raw table the empty version columns that every update beats."""
+    versions = ("update_id", "changed_at")
+    return loads.withColumns({name: F.lit(None).cast(UPDATE_SCHEMA[name].dataType) for name in versions})
+
 
-    Merging appends a batch's winners and rewrites nothing, so it costs as much as the batch and not as much as the
-    table. Reading picks each id's newest state, which makes the result the same for any order and repetition of
-    batches. :meth:`compact` writes that result down from time to time.
-    """
+class CurrentLoads:
+    """One uncleaned row per load id in its newest state, whatever the order and repetition of the merged batches."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = Output(spark, f"{location}/current_loads")
+        self._table = UpsertTable(spark, f"{location}/current_loads", "load_id", NEWEST_FIRST, sticky=["in_raw"])
         self._set_aside = Output(spark, f"{location}/updates_without_id")
 
     def start_from(self, raw: DataFrame) -> None:
         """Replace the table with the row that staging keeps for each id."""
-        kept = unique_loads(raw).selectExpr(*RAW_COLUMNS)
-        unversioned = {name: F.lit(None).cast(UPDATE_SCHEMA[name].dataType) for name in ("update_id", "changed_at")}
-        self._table.replace(kept.withColumns({"in_raw": F.lit(True), **unversioned, "pending": F.lit(False)}))
+        self._table.start_from(as_oldest_state(unique_loads(raw).selectExpr(*RAW_COLUMNS, "true AS in_raw")))
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert a batch of updates, and set aside those without an id."""
         self._set_aside.append(updates.where(is_missing("load_id")))
-        columns = (*RAW_COLUMNS, "false AS in_raw", "update_id", "changed_at", "true AS pending")
-        self._table.append(newest_states(updates).selectExpr(*columns))
+        winners = newest_states(updates)
+        self._table.upsert(winners.selectExpr(*RAW_COLUMNS, "false AS in_raw", "update_id", "changed_at"))
 
     def compact(self) -> DataFrame:
         """Fold the merged batches into the table, and return it as :meth:`read` would."""
-        return _with_origin(self._table.compact(_resolve))
+        return _with_origin(self._table.compact())
 
     def read(self) -> DataFrame:
         """The raw columns with ``origin`` (kept, updated or inserted) and the winning update's id and time."""
-        return _with_origin(_resolve(self._table.read()))
+        return _with_origin(self._table.read())
 
     def updates_without_id(self) -> DataFrame:
         """The updates that were set aside, each once."""
         return self._set_aside.read(UPDATE_SCHEMA).distinct()
 
 
-def _resolve(rows: DataFrame) -> DataFrame:
-    """Reduce the ids that have pending states to their newest. All other rows pass through without a sort."""
-    touched = Lookup(rows.where("pending").select("load_id"), "load_id")
-    settled = rows.where("NOT pending")
-    contested = touched.join(settled, "left_semi").unionByName(rows.where("pending"))
-    remembered = contested.withColumn("in_raw", F.max("in_raw").over(Window.partitionBy("load_id")))
-    winners = dedupe_by_id(remembered, order_by=NEWEST_FIRST).withColumn("pending", F.lit(False))
-    return touched.join(settled, "left_anti").unionByName(winners)
-
-
 def _with_origin(rows: DataFrame) -> DataFrame:
     origin = "CASE WHEN update_id IS NULL THEN 'kept' WHEN in_raw THEN 'updated' ELSE 'inserted' END AS origin"
     return rows.selectExpr(*RAW_COLUMNS, origin, "update_id", "changed_at")

@@ -55,6 +55,11 @@ def _equals_base_column(field: StructField, schema: StructType) -> Column:
 def _measurements(field: StructField, schema: StructType) -> dict[str, Any]:
     kind = kind_of(field.dataType)
     value = _value(field).cast("string") if kind == "other" else _value(field)
+    least, greatest = F.min(value), F.max(value)
+    if kind == "boolean":
+        # One aggregate in place of two keeps a table of this width within reach of Spark's code generation.
+        trues = F.sum(value.cast("int"))
+        least, greatest = trues == F.count(value), trues > 0
     return {
         "column_name": field.name,
         "data_type": kind,
@@ -62,8 +67,8 @@ def _measurements(field: StructField, schema: StructType) -> dict[str, Any]:
         "non_missing_count": F.count(value),
         "blank_string_count": F.count_if(is_white_space(value)) if kind == "text" else 0,
         "zero_count": F.count_if(value == 0) if kind == "number" else 0,
-        "is_constant": F.min(value).eqNullSafe(F.max(value)),
-        "least_value": F.min(value).cast("string"),
+        "is_constant": least.eqNullSafe(greatest),
+        "least_value": least.cast("string"),
         "equals_base_column": _equals_base_column(field, schema),
     }
 

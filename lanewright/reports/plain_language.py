@@ -7,7 +7,8 @@ can pass its own, and give it :func:`lanewright.warehouse.glossary.describe_star
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -34,11 +35,15 @@ _LAST_FULL_MONTH = (
 )
 
 
+def _words(text: str) -> str:
+    return " ".join(re.findall(r"\w+", text.lower())).replace("cities", "city")
+
+
 class _Question:
     """The words of a question, from which each phrase is removed once it is understood."""
 
     def __init__(self, text: str):
-        self._words = " ".join(re.findall(r"\w+", text.lower())).replace("cities", "city")
+        self._words = _words(text)
         if not self._words:
             raise ValueError("The question is empty.")
 
@@ -72,7 +77,7 @@ def _measure(question: _Question) -> tuple[str, str]:
     return (f"sum({amount})", f"total_{amount}") if amount else ("count(*)", "loads")
 
 
-def _conditions(question: _Question) -> list[str]:
+def _conditions(question: _Question, states: Mapping[str, str]) -> list[str]:
     conditions = []
     for words, condition in {
         "delivered|moved|hauled": "is_delivered",
@@ -83,9 +88,11 @@ def _conditions(question: _Question) -> list[str]:
             conditions.append(condition)
     if year := question.take(r"in (\d{4})"):
         conditions.append(f"year(delivery_date) = {year[1]}")
+    codes = {_words(phrase): code for code, name in states.items() for phrase in (code, name)}
+    places = "|".join([*sorted(codes, key=len, reverse=True), "[a-z]{2}"])
     for words, side in {"from|out of": "pickup", "into|to": "delivery"}.items():
-        if place := question.take(rf"(?:{words}) (\w+(?: \w+)*?)(?= (?:from|out|into|to|in|by|for|with|had)\b| ;|$)"):
-            conditions.append(f"{sql_string(place[1])} IN (lower({side}_state), lower({side}_state_name))")
+        if place := question.take(f"(?:{words}) ({places})"):
+            conditions.append(f"{side}_state = {sql_string(codes.get(place[1], place[1].upper()))}")
     return conditions
 
 
@@ -99,8 +106,11 @@ def _tables(sql: str) -> str:
     return " LEFT JOIN ".join(joins)
 
 
-def translate(text: str) -> str:
-    """SQL for a count, total, average or share: overall, by an attribute, as a ranking, or month by month."""
+def translate(text: str, states: Mapping[str, str]) -> str:
+    """SQL for a count, total, average or share: overall, by an attribute, as a ranking, or month by month.
+
+    ``states`` gives the name for each code, so that a question can use either.
+    """
     question = _Question(text)
     minimum = question.take(r"at least (\d+)")
     size = question.take(r"(?:top|which) (\d+)")
@@ -109,7 +119,7 @@ def translate(text: str) -> str:
     monthly = question.take("monthly|(?:by|per) month")
     value, name = _measure(question)
     group = question.take_column(amount=False)
-    conditions = " AND ".join(_conditions(question)) or "TRUE"
+    conditions = " AND ".join(_conditions(question, states)) or "TRUE"
     question.require_understood()
     if (ranked or minimum) and not group:
         raise ValueError("A ranking needs something to rank, such as shippers or lanes.")
@@ -121,20 +131,22 @@ def translate(text: str) -> str:
     if not monthly:
         return ranking if group else f"SELECT {value} AS {name} {rows}"
     if ranked or minimum:
-        rows += f" AND {group} IN (SELECT {group} FROM ({ranking}))"
+        rows += f" AND EXISTS (SELECT 1 FROM ({ranking}) AS chosen(member, value) WHERE member <=> {group})"
     keys, series = (f"{group}, ", f"PARTITION BY {group} ") if group else ("", "")
     months = f"SELECT {keys}{_MONTH} AS month, {value} AS {name} {rows} AND delivery_date IS NOT NULL GROUP BY ALL"
     change = f"{name} - lag({name}) OVER ({series}ORDER BY month)"
     return f"SELECT *, {change} AS change FROM ({months}) ORDER BY {keys}month"
 
 
-def answer_questions(star: Star, questions: Sequence[str], translator: Callable[[str], str] = translate) -> DataFrame:
+def answer_questions(star: Star, questions: Sequence[str], translator: Callable[[str], str] | None = None) -> DataFrame:
     """One row per question: its ``statement``, and its first 200 rows as a JSON ``answer`` or else the ``error``.
 
     Statements are read-only, and one that fails does not stop the others.
     """
     spark = star.fact_load.sparkSession
     expose_star(star)
+    if translator is None:
+        translator = partial(translate, states=dict(star.state_names.select("state_code", "state_name").collect()))
 
     def answer(question: str) -> tuple[str | None, ...]:
         statement = None

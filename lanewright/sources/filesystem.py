@@ -12,6 +12,12 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and all its parents. A catalog resolves a relative one against its own home."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, relative to it and sorted."""
     literal_folder = "".join(f"\\{char}" if char in "*?[]{}\\" else char for char in folder)

@@ -17,6 +17,11 @@ from lanewright.sources.filesystem import find, touch, write_parquet
 VERSION = "version"
 BATCH = "batch"
 _MARKER = "_COMMITTED"
+_DIGITS = 10
+
+
+def _pattern(kind: str) -> str:
+    return f"{kind}-{'[0-9]' * _DIGITS}-*"
 
 
 def _number(folder_name: str) -> int:
@@ -32,7 +37,7 @@ class Output:
 
     def committed(self, kind: str) -> dict[int, str]:
         """The committed folders of one kind by number, lowest first."""
-        names = (path.split("/")[0] for path in find(self.spark, self.location, f"{kind}-*/{_MARKER}"))
+        names = (path.split("/")[0] for path in find(self.spark, self.location, f"{_pattern(kind)}/{_MARKER}"))
         return {_number(name): f"{self.location}/{name}" for name in names}
 
     def latest(self) -> str:
@@ -49,17 +54,23 @@ class Output:
         batches = [path for number, path in self.committed(BATCH).items() if newest < number < before]
         return [versions[newest], *batches] if versions else batches
 
-    def unused_folders(self) -> list[str]:
-        """The folders that a newer version has superseded, committed or not, for a retention job to remove."""
-        newest = max(self.committed(VERSION), default=-1)
-        names = (name for kind in (BATCH, VERSION) for name in find(self.spark, self.location, f"{kind}-[0-9]*-*"))
-        return [f"{self.location}/{name}" for name in names if _number(name) < newest]
+    def unused_folders(self, versions_to_keep: int = 2) -> list[str]:
+        """Superseded and abandoned folders, for a retention job to remove.
+
+        Keeping the version before the newest protects readers that started on it, and a batch that is repeated.
+        """
+        versions = self.committed(VERSION)
+        kept = sorted(versions)[-versions_to_keep:] or [-1]
+        older = [name for name in find(self.spark, self.location, _pattern(BATCH)) if _number(name) < kept[0]]
+        older += [name for name in find(self.spark, self.location, _pattern(VERSION)) if _number(name) <= kept[-1]]
+        in_use = {versions.get(number) for number in kept}
+        return [folder for name in older if (folder := f"{self.location}/{name}") not in in_use]
 
     def begin(self, kind: str = VERSION, number: int | None = None) -> str:
         """Name a folder to write to, by default with the next free number. Readers ignore it until it is committed."""
         if number is None:
             number = max(self.committed("*"), default=-1) + 1
-        return f"{self.location}/{kind}-{number:010d}-{uuid.uuid4().hex[:12]}"
+        return f"{self.location}/{kind}-{number:0{_DIGITS}d}-{uuid.uuid4().hex[:12]}"
 
     def commit(self, folder: str) -> None:
         """Make a completely written folder visible to readers."""

@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lanewright.functions.calendar import year_month
-from lanewright.operators.dedup import dedupe_by_id
-from lanewright.operators.joins import Lookup
+from lanewright.functions.keys import surrogate_key
 from lanewright.operators.reshape import named
-from lanewright.plans.merge import NEWEST_FIRST, newest_states
+from lanewright.plans.merge import NEWEST_FIRST, as_oldest_state, newest_states
 from lanewright.reports import measures
-from lanewright.schema import UPDATE_SCHEMA
-from lanewright.sources.tables import Output
+from lanewright.sources.filesystem import Scratch
+from lanewright.sources.upserts import UpsertTable
 from lanewright.streaming import runner
 from lanewright.warehouse.enrichment import tag_exclusions
 from lanewright.warehouse.staging import flag_loads, stage, standardize
 
 _GROUP = ("month", "shipper_name")
-_VERSION = ("changed_at", "update_id")
-_SUMS = ("loads", *measures.SUMS, *(f"{total}_values" for total in measures.MONEY))
+# Counting the values behind each money total lets it become null again when all of them have been withdrawn.
+_VALUE_COUNTS = {total: f"{total}_values" for total in measures.MONEY}
+_SUMS = ("loads", *measures.SUMS, *_VALUE_COUNTS.values())
 
 
 class MonthlyShipperKpis:
@@ -30,14 +30,15 @@ class MonthlyShipperKpis:
 
     def __init__(self, spark: SparkSession, location: str):
         self._location = location
-        self._states = Output(spark, f"{location}/load_contributions")
-        self._groups = Output(spark, f"{location}/monthly_measures")
+        self._loads = UpsertTable(spark, f"{location}/load_contributions", "load_id", NEWEST_FIRST)
+        self._groups = UpsertTable(
+            spark, f"{location}/monthly_measures", "group_id", ["batch DESC"], removed_when="loads = 0"
+        )
 
     def start_from(self, raw: DataFrame) -> None:
         """Fill both tables from the raw table, unless that has been done at this location before."""
-        unversioned = {name: F.lit(None).cast(UPDATE_SCHEMA[name].dataType) for name in _VERSION}
-        states = self._states.replace(_contributions(stage(raw).withColumns(unversioned)), number=0)
-        self._groups.replace(_net_groups(_signed_sums(states.withColumn("sign", F.lit(1)))), number=0)
+        loads = self._loads.start_from(_contributions(as_oldest_state(stage(raw))), number=0)
+        self._groups.start_from(_sum_by_group(_signed(loads, 1)).withColumn("batch", F.lit(0)), number=0)
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Keep the measures current from a stream of updates."""
@@ -45,38 +46,36 @@ class MonthlyShipperKpis:
 
     def apply(self, updates: DataFrame, number: int) -> None:
         """Upsert the groups that one numbered batch changes, and remove those that it empties."""
-        arrived = self._states.append(_contributions(flag_loads(standardize(newest_states(updates)))), number)
-        states = self._states.read(arrived.schema, before=number)
-        known = _newest(Lookup(arrived.select("load_id"), "load_id").join(states, "left_semi"))
+        arrived = self._loads.upsert(_contributions(flag_loads(standardize(newest_states(updates)))), number)
+        known = self._loads.rows_for(arrived, before=number)
         # The known state is withdrawn and the newest is added, which cancels out where the arrival is stale.
-        newest = _newest(known.unionByName(arrived))
-        moves = known.withColumn("sign", F.lit(-1)).unionByName(newest.withColumn("sign", F.lit(1)))
-        self._groups.replace(_net_groups(self._groups.read(before=number).unionByName(_signed_sums(moves))), number)
+        moves = _signed(known, -1).unionByName(_signed(newest_states(known.unionByName(arrived)), 1))
+        with Scratch(updates.sparkSession) as scratch:
+            changes = scratch.keep(_sum_by_group(moves))
+            parts = self._groups.rows_for(changes, before=number).drop("batch").unionByName(changes)
+            changed = parts.groupBy("group_id", *_GROUP).agg(*measures.added_up(_SUMS))
+            self._groups.upsert(changed.withColumn("batch", F.lit(number)), number)
         if runner.compaction_is_due(number):
-            self._states.compact(_newest)
+            self._loads.compact()
+            self._groups.compact()
 
     def read(self) -> DataFrame:
-        """The measures so far."""
-        return measures.finish(self._groups.read(), _GROUP)
+        """The measures of the groups that still have loads."""
+        totals = {total: F.when(F.col(count) > 0, F.col(total)) for total, count in _VALUE_COUNTS.items()}
+        return measures.finish(self._groups.read().withColumns(totals), _GROUP)
 
 
 def _contributions(staged: DataFrame) -> DataFrame:
-    known = {f"{total}_values": F.isnotnull(column).cast("int") for total, column in measures.MONEY.items()}
+    known = {count: F.isnotnull(measures.MONEY[total]).cast("int") for total, count in _VALUE_COUNTS.items()}
     columns = {"month": year_month("delivery_date"), "loads": F.lit(1), **measures.contributions(), **known}
-    tagged = tag_exclusions(staged)
-    return tagged.select("load_id", *_VERSION, "exclude_from_fact_flag", "shipper_name", *named(columns))
+    carried = ("load_id", "changed_at", "update_id", "exclude_from_fact_flag", "shipper_name")
+    return tag_exclusions(staged).select(*carried, *named(columns))
 
 
-def _newest(states: DataFrame) -> DataFrame:
-    return dedupe_by_id(states, order_by=NEWEST_FIRST)
+def _signed(contributions: DataFrame, sign: int) -> DataFrame:
+    return contributions.where("NOT exclude_from_fact_flag").withColumn("sign", F.lit(sign))
 
 
-def _signed_sums(moves: DataFrame) -> DataFrame:
-    sums = {name: F.sum(F.col(name) * F.col("sign")) for name in _SUMS}
-    return moves.where("NOT exclude_from_fact_flag").groupBy(*_GROUP).agg(*named(sums))
-
-
-def _net_groups(sums: DataFrame) -> DataFrame:
-    """Add up each group. A money total is null again once all the values in it have been withdrawn."""
-    groups = sums.groupBy(*_GROUP).agg(*measures.added_up(_SUMS)).where("loads > 0")
-    return groups.withColumns({total: F.when(F.col(f"{total}_values") > 0, F.col(total)) for total in measures.MONEY})
+def _sum_by_group(moves: DataFrame) -> DataFrame:
+    sums = moves.groupBy(*_GROUP).agg(*named({name: F.sum(F.col(name) * F.col("sign")) for name in _SUMS}))
+    return sums.select(surrogate_key(*_GROUP).alias("group_id"), "*")

@@ -170,22 +170,25 @@ def test_standing_questions_get_the_answers_of_the_dedicated_reports(star, awkwa
 @pytest.mark.parametrize(
     ("question", "fragment"),
     [
-        ("How many loads moved from New Salnalia to TX in 2024?", "'new salnalia' IN (lower(pickup_state)"),
+        ("How many loads moved from New Salnalia to TX in 2024?", "pickup_state = 'SI' AND delivery_state = 'TX'"),
         ("How does the mean cost compare between interstate and intrastate loads?", "GROUP BY lane_type"),
         ("What is the total margin per month?", "sum(pnl)"),
         ("Which 3 origin cities had the fewest cancelled loads?", "GROUP BY pickup_city"),
     ],
 )
 def test_other_wordings_are_understood(star, question, fragment):
-    statement = plain_language.translate(question)
+    statement = plain_language.translate(question, by_key(star.state_names, "state_code", "state_name"))
     assert fragment in statement
     assert adhoc.query_star(star, statement).count() > 0
 
 
-@pytest.mark.parametrize("question", ["How many loads were not delivered?", "What is the highest price?", ""])
+@pytest.mark.parametrize(
+    "question",
+    ["How many loads were not delivered?", "How many loads from January to March?", "What is the highest price?", ""],
+)
 def test_a_question_is_refused_rather_than_misread(question):
     with pytest.raises(ValueError):
-        plain_language.translate(question)
+        plain_language.translate(question, {})
 
 
 def test_another_translator_is_held_to_read_only_statements(star):

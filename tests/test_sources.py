@@ -1,11 +1,14 @@
 """Tables, CSV in both directions, and the database import."""
 
+import random
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql.types import StructType
 
 from lanewright.schema import FLAG, NUMBER, TIME
 from lanewright.sources import database, exports
@@ -30,7 +33,8 @@ def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     write_table(spark.range(2), location)
     assert read_table(spark, location).count() == 2
     table = Output(spark, location)
-    assert table.unused_folders() == [table.committed("version")[0]]
+    assert table.committed("version")[0] in table.unused_folders(versions_to_keep=1)
+    assert not set(table.committed("version").values()) & set(table.unused_folders())
 
 
 def test_replacing_a_table_leaves_other_files_alone(spark, tmp_path):
@@ -96,6 +100,22 @@ def test_text_fields_keep_padding_quotes_and_emptiness(spark):
     assert parsed == {number: (text, text) for number, text in enumerate(texts.values())}
 
 
+def test_random_lines_are_split_as_a_strict_hand_parser_splits_them(spark):
+    def by_hand(line):
+        fields, rest = [], line + ","
+        while match := re.match(r'"((?:[^"]|"")*)",|([^",]*),', rest):
+            fields.append(match[1].replace('""', '"') if match[1] is not None else match[2] or None)
+            rest = rest[match.end() :]
+        return (None, *fields) if not rest and len(fields) == 3 else ("structure", None, None, None)
+
+    chance = random.Random(5)
+    pieces = [",", ",", '"', '"', '""', '","', "a", " ", "\\", "\t", "\r", "#", "\0", "é", "😀"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(20_000)]
+    lines = frame(spark, LINES, ((1, number, text) for number, text in enumerate(texts)))
+    parsed = exports.parse_records(lines, StructType.fromDDL("a string, b string, c string"))
+    assert by_key(parsed, "line_no", "fault", "a", "b", "c") == dict(enumerate(map(by_hand, texts)))
+
+
 def test_lines_keep_their_numbers_when_files_are_cut_and_split(spark, tmp_path):
     rows = [(7, n, "" if n % 50 == 0 else f"line {n}") for n in range(1, 1001)] + [(8, 1, "alone"), (9, 2, "headless")]
     with settings(spark, {LINES_PER_PIECE.key: "400", "spark.sql.files.maxPartitionBytes": "700"}):
@@ -136,7 +156,8 @@ def test_one_unfit_value_rules_a_type_out(spark):
 
 
 def test_csv_output_survives_reading_back_and_is_replaced_by_a_rerun(spark, tmp_path):
-    rows = [(text, "2024-03-10 02:30:00.000001", Decimal("-0.50")) for text in [*VALUES["text"], "a\\", "a\r\nb"]]
+    texts = [*VALUES["text"], "a\\", "a\r\nb", '""', ',\0"']
+    rows = [(text, "2024-03-10 02:30:00.000001", Decimal("-0.50")) for text in texts]
     df = frame(spark, "text string, time timestamp_ntz, amount decimal(18,2)", rows)
     write_csv(df.limit(1), str(tmp_path))
     write_csv(df, str(tmp_path))
