@@ -11,13 +11,13 @@ masked AS (
 )
 SELECT outliers_mode, lane, count(*) AS loads_total,
     count(b) AS book_price_n, min(b) AS book_price_min, max(b) AS book_price_max,
-    avg(b)::DECIMAL(30,8)::DECIMAL(18,2) AS book_price_avg,
+    (((sum(b) * 1000)::HUGEINT // count(b))::DECIMAL(30,0) * 0.001)::DECIMAL(18,2) AS book_price_avg,
     median(b::DECIMAL(24,4))::DECIMAL(18,2) AS book_price_median,
     count(s) AS source_price_n, min(s) AS source_price_min, max(s) AS source_price_max,
-    avg(s)::DECIMAL(30,8)::DECIMAL(18,2) AS source_price_avg,
+    (((sum(s) * 1000)::HUGEINT // count(s))::DECIMAL(30,0) * 0.001)::DECIMAL(18,2) AS source_price_avg,
     median(s::DECIMAL(24,4))::DECIMAL(18,2) AS source_price_median,
     count(p) AS pnl_n, min(p) AS pnl_min, max(p) AS pnl_max,
-    avg(p)::DECIMAL(30,8)::DECIMAL(18,2) AS pnl_avg,
+    (((sum(p) * 1000)::HUGEINT // count(p))::DECIMAL(30,0) * 0.001)::DECIMAL(18,2) AS pnl_avg,
     median(p::DECIMAL(24,4))::DECIMAL(18,2) AS pnl_median,
     count(r) AS book_per_mile_n, min(r) AS book_per_mile_min, max(r) AS book_per_mile_max,
     avg(r)::DECIMAL(30,10)::DECIMAL(18,2) AS book_per_mile_avg,

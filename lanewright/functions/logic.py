@@ -35,4 +35,4 @@ def first_label(cases: Mapping[str, Column]) -> Column:
 
 def all_labels(cases: Mapping[str, Column]) -> Column:
     """The labels whose conditions are true, as an array in the given order."""
-    return F.array_compact(F.array(*(F.when(condition, label) for label, condition in cases.items())))
+    return F.array_remove(F.array(*(F.when(condition, label).otherwise("") for label, condition in cases.items())), "")

@@ -6,7 +6,7 @@ lie, because a moved median or outlier bound can change them too. The result equ
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.functions.logic import add_up
@@ -21,6 +21,8 @@ from lanewright.warehouse.outliers import OUTLIER_FLAGS, flag_price_outliers
 from lanewright.warehouse.star import DIMENSION_TABLES, DerivedStar, StoredStar, stage_with_keys
 
 _APPLIED = "applied_updates"
+# What decides whether a load without an update has changed. Its price per mile follows from the first two.
+_RESCORED = ("book_price", "mileage", "mileage_imputed_flag", "mileage_unresolved_flag", *OUTLIER_FLAGS)
 
 
 @dataclass(frozen=True)
@@ -68,29 +70,25 @@ def _renew_fact(
     fresh = fact_load(impute_mileage(restaged, medians), bounds)
     replaced = _packed(updated.join(fact, "left_semi"), "old").join(_packed(fresh, "new"), "load_id", "full")
     return {
-        "fact_load": in_delivery_order(carried.select("new.*").unionByName(fresh)),
+        "fact_load": in_delivery_order(carried.selectExpr(*FACT_COLUMNS).unionByName(fresh)),
         "fact_changes": _changes(carried, has_update=False).unionByName(_changes(replaced, has_update=True)),
     }
 
 
-def _fact_row() -> Column:
-    return F.expr(f"struct({', '.join(FACT_COLUMNS)})")
-
-
 def _packed(fact: DataFrame, name: str) -> DataFrame:
-    return fact.select("load_id", _fact_row().alias(name))
+    return fact.select("load_id", F.struct(*FACT_COLUMNS).alias(name))
 
 
 def _rescore(fact: DataFrame, medians: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Each fact row as it was (``old``) and as it is under other medians and bounds (``new``)."""
+    """The fact rows under other medians and bounds, with what can move as it was (``old``) and is (``new``)."""
     was_filled = F.col("mileage_imputed_flag")
     as_exported = {
-        "old": _fact_row(),
+        "old": F.struct(*_RESCORED),
         "mileage": F.when(was_filled, 0).otherwise(F.col("mileage")),
         "zero_mileage_active_flag": was_filled | F.col("mileage_unresolved_flag"),
     }
     rescored = flag_price_outliers(derive_load_measures(impute_mileage(fact.withColumns(as_exported), medians)), bounds)
-    return rescored.select("load_id", "old", _fact_row().alias("new"))
+    return rescored.withColumn("new", F.struct(*_RESCORED))
 
 
 def _changes(pairs: DataFrame, has_update: bool) -> DataFrame:

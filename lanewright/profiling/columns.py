@@ -1,4 +1,4 @@
-"""Profiles of the columns of any table. Each takes one scan, however many columns there are."""
+"""Profiles of the columns of any table. Each reads every column once."""
 
 import re
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 from lanewright.functions.logic import any_of
 from lanewright.functions.numbers import percent
 from lanewright.functions.text import is_white_space, quoted
-from lanewright.operators.reshape import aggregate_rows, named, stack
+from lanewright.operators.reshape import aggregate_rows, named, stack, union_all
 from lanewright.schema import kind_of
 
 CATEGORICAL_COLUMNS = (
@@ -55,11 +55,6 @@ def _equals_base_column(field: StructField, schema: StructType) -> Column:
 def _measurements(field: StructField, schema: StructType) -> dict[str, Any]:
     kind = kind_of(field.dataType)
     value = _value(field).cast("string") if kind == "other" else _value(field)
-    least, greatest = F.min(value), F.max(value)
-    if kind == "boolean":
-        # One aggregate in place of two keeps a table of this width within reach of Spark's code generation.
-        trues = F.sum(value.cast("int"))
-        least, greatest = trues == F.count(value), trues > 0
     return {
         "column_name": field.name,
         "data_type": kind,
@@ -67,8 +62,8 @@ def _measurements(field: StructField, schema: StructType) -> dict[str, Any]:
         "non_missing_count": F.count(value),
         "blank_string_count": F.count_if(is_white_space(value)) if kind == "text" else 0,
         "zero_count": F.count_if(value == 0) if kind == "number" else 0,
-        "is_constant": least.eqNullSafe(greatest),
-        "least_value": least.cast("string"),
+        "is_constant": F.min(value).eqNullSafe(F.max(value)),
+        "least_value": F.min(value).cast("string"),
         "equals_base_column": _equals_base_column(field, schema),
     }
 
@@ -78,7 +73,11 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     A column named like another plus ``_1`` or ``_2`` is taken for a repeated header and compared with it row by row.
     """
-    measured = aggregate_rows(df, (_measurements(field, df.schema) for field in df.schema))
+    # One aggregate over all columns is too wide for Spark to compile, and takes far longer than one per kind.
+    measured = union_all(
+        aggregate_rows(df, (_measurements(field, df.schema) for field in df.schema if kind_of(field.dataType) == kind))
+        for kind in dict.fromkeys(kind_of(field.dataType) for field in df.schema)
+    )
     rows, blanks, zeros = (F.col(name).cast("bigint") for name in ("row_count", "blank_string_count", "zero_count"))
     missing = rows - F.col("non_missing_count")
     empty_like = missing + blanks + zeros

@@ -12,9 +12,12 @@ class StatementError(ValueError):
     """The statement is not a single valid query."""
 
 
-def expose_star(star: Star) -> None:
+def expose_star(star: Star, for_many_queries: bool = False) -> None:
     """Make the six analytics tables addressable by their plain names in the star's session."""
-    for name, table in star.tables(ANALYTICS_TABLES).items():
+    tables = star.tables(ANALYTICS_TABLES)
+    if for_many_queries:
+        tables["fact_load"] = star.for_many_passes(tables["fact_load"])
+    for name, table in tables.items():
         table.createOrReplaceTempView(name)
 
 

@@ -19,6 +19,7 @@ from lanewright.operators.reshape import literal_rows
 from lanewright.reports.adhoc import expose_star, run_query
 from lanewright.schema import ZERO_CHECKED
 from lanewright.session import concurrently
+from lanewright.sources.states import names_by_code
 from lanewright.warehouse.glossary import GLOSSARY
 from lanewright.warehouse.star import Star
 
@@ -143,10 +144,10 @@ def answer_questions(star: Star, questions: Sequence[str], translator: Callable[
 
     Statements are read-only, and one that fails does not stop the others.
     """
-    spark = star.fact_load.sparkSession
-    expose_star(star)
+    spark = star.state_names.sparkSession
+    expose_star(star, for_many_queries=True)
     if translator is None:
-        translator = partial(translate, states=dict(star.state_names.select("state_code", "state_name").collect()))
+        translator = partial(translate, states=dict(names_by_code(star.state_names).collect()))
 
     def answer(question: str) -> tuple[str | None, ...]:
         statement = None

@@ -13,6 +13,13 @@ from lanewright.schema import TOTAL
 from lanewright.warehouse.enrichment import usable
 from lanewright.warehouse.star import Star
 
+# The three meanings of "average price", as the loads that each counts.
+PRICE_POLICIES = {
+    "all": "true",
+    "non_zero": "book_price <> 0",
+    "trusted": "book_price <> 0 AND NOT price_analysis_exclude_flag",
+}
+
 
 def rank_entities(
     star: Star, loads: DataFrame, by: str, metric: str, total: Column, k: int, ascending: bool = False
@@ -44,26 +51,27 @@ def top_carrier_into_state(star: Star, state: str, k: int = 1) -> DataFrame:
     return rank_entities(star, arrivals, "carrier_name", "total_loads", F.count("*"), k).drop("position")
 
 
-def _mean_book_price(star: Star, loads: DataFrame, by: str, skip_zeros: bool) -> DataFrame:
-    price = non_zero(F.col("book_price")) if skip_zeros else F.col("book_price")
+def mean_book_price(star: Star, loads: DataFrame, by: str, price_policy: str) -> DataFrame:
+    """The number and mean of the book prices that one of the ``PRICE_POLICIES`` admits, per value of an attribute."""
+    price = F.when(F.expr(PRICE_POLICIES[price_policy]), F.col("book_price"))
     sums = star.totals(loads, [by], {"revenue": F.sum(price), "priced_loads": F.count(price)})
     return sums.select(by, "priced_loads", ratio(F.col("revenue"), F.col("priced_loads")).alias("avg_book_price"))
 
 
-def avg_price_by_pickup_state(star: Star) -> DataFrame:
-    """The mean non-zero book price per pickup state, over loads of any status."""
-    return _mean_book_price(star, star.loads, "pickup_state", skip_zeros=True).drop("priced_loads")
+def avg_price_by_pickup_state(star: Star, price_policy: str = "non_zero") -> DataFrame:
+    """The mean book price per pickup state, over loads of any status."""
+    return mean_book_price(star, star.loads, "pickup_state", price_policy).drop("priced_loads")
 
 
-def avg_price_by_lane_type(star: Star) -> DataFrame:
-    """The mean book price, zeros included, of intrastate and interstate loads. A mean of 0 is shown as null."""
-    means = _mean_book_price(star, star.loads, "lane_type", skip_zeros=False)
+def avg_price_by_lane_type(star: Star, price_policy: str = "all") -> DataFrame:
+    """The mean book price of intrastate and interstate loads. A mean of 0 is shown as null."""
+    means = mean_book_price(star, star.loads, "lane_type", price_policy)
     return means.select("lane_type", non_zero(F.col("avg_book_price")).alias("avg_book_price"))
 
 
-def priciest_busy_lane(star: Star, min_loads: int = 10) -> DataFrame:
-    """The lane with the highest mean book price among those with enough delivered loads at a non-zero price."""
-    busy = _mean_book_price(star, star.delivered, "lane", skip_zeros=True).where(F.col("priced_loads") >= min_loads)
+def priciest_busy_lane(star: Star, min_loads: int = 10, price_policy: str = "non_zero") -> DataFrame:
+    """The lane with the highest mean book price among those with enough delivered loads whose price counts."""
+    busy = mean_book_price(star, star.delivered, "lane", price_policy).where(F.col("priced_loads") >= min_loads)
     return busy.orderBy(F.desc_nulls_last("avg_book_price"), "lane").limit(1)
 
 

@@ -24,11 +24,14 @@ from lanewright.tuning import LINES_PER_PIECE
 
 BAD_STRUCTURE = "structure"
 BAD_VALUE = "value"
+_SHORTEST_PIECE = 1000
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
-    """Write archived lines back as files in a new folder. Long files are cut into pieces, one task's work each."""
-    piece = Window.partitionBy("file_id", F.floor((F.col("line_no") - 1) / LINES_PER_PIECE.of(lines)))
+    """Write archived lines back as files in a new folder. Long files are cut into pieces that all cores can share."""
+    fair_share = lines.count() // (2 * lines.sparkSession.sparkContext.defaultParallelism)
+    length = min(max(fair_share, _SHORTEST_PIECE), LINES_PER_PIECE.of(lines))
+    piece = Window.partitionBy("file_id", F.floor((F.col("line_no") - 1) / length))
     pieces = lines.withColumn("first_line", F.first("line_no").over(piece.orderBy("line_no")))
     ordered = pieces.sortWithinPartitions("file_id", "first_line", "line_no").select("file_id", "first_line", "line")
     ordered.write.partitionBy("file_id", "first_line").text(folder, lineSep="\n")
@@ -52,12 +55,14 @@ def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 def number_lines(scanned: DataFrame, scratch: Scratch) -> DataFrame:
     """Give the rows of :func:`scan_files` their ``file_id`` and ``line_no``, without shuffling them."""
-    counted = scratch.keep(scanned.withColumn("_counter", F.monotonically_increasing_id()))
+    # The hash stands in for the path in the table of offsets, which keeps it broadcastable for a million splits.
+    marks = {"_file": F.xxhash64("source_file"), "_counter": F.monotonically_increasing_id()}
+    counted = scratch.keep(scanned.withColumns(marks))
     places = {
-        "file_id": F.coalesce(_number_in_path("file_id"), F.xxhash64("source_file")),
+        "file_id": F.coalesce(_number_in_path("file_id"), F.col("_file")),
         "line_no": F.coalesce(_number_in_path("first_line"), F.lit(1)) + F.col("position") - 1,
     }
-    return number_across_slices(counted, ["source_file"]).withColumns(places).drop("position")
+    return number_across_slices(counted, ["_file"]).withColumns(places).drop("_file", "position")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The built-in state lookup, for deployments that do not bring their own."""
+"""The state lookup, which has one row per code, and a built-in one for deployments that bring none."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +32,8 @@ def north_american_states(spark: SparkSession) -> DataFrame:
         for entry in entries.split(",")
     ]
     return literal_rows(spark, rows, "state_code STRING, state_name STRING, country STRING")
+
+
+def names_by_code(states: DataFrame) -> DataFrame:
+    """Code and name of the states that a lane can name."""
+    return states.where("state_code RLIKE '^[A-Z]{2}$'").select("state_code", "state_name")

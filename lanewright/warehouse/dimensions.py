@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from lanewright.functions.calendar import MONTH_NAMES, month_label, month_name, year_month
 from lanewright.functions.keys import surrogate_key
 from lanewright.functions.lanes import lane_type
+from lanewright.operators.dedup import dedupe_by_id
 from lanewright.operators.reshape import aggregate_rows, named
 from lanewright.schema import LANE_PARTS, MILESTONE_DATES
+from lanewright.sources.states import names_by_code
 from lanewright.warehouse.enrichment import KEY_SOURCES, usable
-from lanewright.warehouse.staging import parse_lane
 
 LANE_ATTRIBUTES = (
     "lane",
@@ -28,18 +29,17 @@ LANE_ATTRIBUTES = (
 def with_state_name(df: DataFrame, states: DataFrame, code: str) -> DataFrame:
     """Add ``<code>_name`` from the state lookup; an unknown code gives null.
 
-    Two-letter codes allow at most 676 states, so the lookup is broadcast.
+    Only the at most 676 two-letter codes can match a valid lane, so those are broadcast.
     """
-    names = states.select(F.col("state_code").alias(code), F.col("state_name").alias(f"{code}_name"))
-    return df.join(F.broadcast(names), code, "left")
+    return df.join(F.broadcast(names_by_code(states).toDF(code, f"{code}_name")), code, "left")
 
 
 def dim_lane(staged: DataFrame, states: DataFrame) -> DataFrame:
-    """One row per lane of the fact, labelled with the least of its spellings. Only the lane's text is read."""
-    spellings = parse_lane(usable(staged).select("lane").distinct())
-    lanes = spellings.groupBy(*LANE_PARTS).agg(F.min("lane").alias("lane")).withColumn("lane_type", lane_type())
+    """One row per lane of the fact, labelled with the least of its spellings."""
+    spellings = usable(staged).select("lane", *LANE_PARTS).distinct().withColumn("lane_id", surrogate_key(*LANE_PARTS))
+    lanes = dedupe_by_id(spellings, "lane_id", order_by=["lane"]).withColumn("lane_type", lane_type())
     with_names = with_state_name(with_state_name(lanes, states, "pickup_state"), states, "delivery_state")
-    return with_names.select(surrogate_key(*LANE_PARTS).alias("lane_id"), *LANE_ATTRIBUTES)
+    return with_names.select("lane_id", *LANE_ATTRIBUTES)
 
 
 def _members(loads: DataFrame, key: str) -> DataFrame:

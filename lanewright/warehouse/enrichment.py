@@ -54,10 +54,11 @@ def usable(df: DataFrame) -> DataFrame:
 
 
 def lane_median_mileage(df: DataFrame) -> DataFrame:
-    """The median positive mileage of each lane's active loads, those excluded from the fact too."""
+    """The median positive mileage of each lane's active loads, excluded ones too, and how many it rests on."""
     measured = df.where("NOT load_was_cancelled AND mileage > 0")
     medians = exact_quantiles(measured, ["lane_id"], "mileage", [0.5])
-    return medians.select("lane_id", F.col("quantile").cast(NUMBER).alias("lane_median_mileage"))
+    median = F.col("quantile").cast(NUMBER).alias("lane_median_mileage")
+    return medians.select("lane_id", median, F.col("n").alias("lane_nonzero_mileage_count"))
 
 
 def impute_mileage(df: DataFrame, medians: DataFrame, show_median: bool = False) -> DataFrame:
@@ -66,7 +67,7 @@ def impute_mileage(df: DataFrame, medians: DataFrame, show_median: bool = False)
     ``show_median`` leaves ``lane_median_mileage`` on every row. Without it, medians that are too many to broadcast are
     joined only to the few loads that need one, and the others are not shuffled.
     """
-    lookup = Lookup(medians, "lane_id")
+    lookup = Lookup(medians.select("lane_id", "lane_median_mileage"), "lane_id")
     if show_median or lookup.fits_broadcast:
         joined = lookup.join(df)
     else:

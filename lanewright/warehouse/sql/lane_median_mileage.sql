@@ -1 +1,4 @@
-SELECT DISTINCT lane_id, lane_median_mileage FROM enrich_loads WHERE lane_median_mileage IS NOT NULL
+SELECT lane_id, lane_median_mileage, count(*) AS lane_nonzero_mileage_count
+FROM stage_loads JOIN enrich_loads USING (load_id)
+WHERE NOT load_was_cancelled AND mileage > 0
+GROUP BY ALL

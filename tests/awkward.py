@@ -22,6 +22,8 @@ LANES = [
     " Aby , tx  ->  Bel,tx ",
     "Aby,TX -> Bel,TX",
     "Aby,TX -> Aby,TX",
+    "Aby,TX -> Cor,ME -> ",
+    " -> Aby,TX -> Dal,ME",
     "aby,TX -> Bel,TX",
     "Aby,TX,dock 4 -> Bel,TX -> Cor,ME",
     "Aby,TX -> Bel,TX\n",

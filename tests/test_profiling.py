@@ -1,5 +1,8 @@
 """Profiles and audits on values whose outcome is known, and on tables other than the raw one."""
 
+import re
+from bisect import bisect
+from collections import Counter
 from decimal import Decimal
 from statistics import NormalDist
 
@@ -10,6 +13,7 @@ from lanewright import crosscheck
 from lanewright.audits.prices import mask_price_metrics, nonzero_stats
 from lanewright.audits.problems import problem_rows
 from lanewright.profiling import columns, dates, distributions, prices, queries
+from lanewright.schema import RAW_COLUMNS
 from tests.support import by_key, duck, frame, loads, plan_of, rows_of
 
 
@@ -17,7 +21,7 @@ def numbers(spark, values, data_type="double"):
     return frame(spark, f"x {data_type}", [(value,) for value in values])
 
 
-def test_any_table_is_profiled_in_one_scan(spark):
+def test_any_table_can_be_profiled(spark):
     rows = [(float("nan"), " \t", 1, 1, [1]), (0.0, "a", None, None, None)]
     profile = columns.profile_columns(frame(spark, "rate double, `a b` string, n int, n_1 int, list array<int>", rows))
     assert by_key(profile, "column_name", "empty_like_total", "constant_value", "equals_base_column") == {
@@ -29,8 +33,10 @@ def test_any_table_is_profiled_in_one_scan(spark):
     }
 
 
-def test_profiles_read_the_table_once_and_only_the_columns_they_need(spark, small_dir):
-    assert plan_of(queries.profile_raw_loads(spark, small_dir)).count("FileScan") == 1
+def test_profiles_read_each_column_once_and_only_if_they_need_it(spark, small_dir):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(queries.profile_raw_loads(spark, small_dir)))
+    assert len(scans) == 4
+    assert sorted(re.findall(r"(\w+)#", ",".join(scans))) == sorted(RAW_COLUMNS)
     crossings = plan_of(queries.period_crossings(spark, small_dir))
     assert "ReadSchema: struct<pickup_date:timestamp_ntz,delivery_date:timestamp_ntz>" in crossings
     assert "PushedFilters: [IsNotNull(pickup_date), IsNotNull(delivery_date)]" in crossings
@@ -100,6 +106,19 @@ def test_a_constant_has_a_flat_quantile_plot_without_correlation(spark):
     assert set(rows_of(points, "sample_quantile", "slope", "intercept", "correlation")) == {(2.3, 0, 2.3, None)}
 
 
+def test_the_sample_of_priced_rows_follows_their_distribution(spark, medium_dir):
+    sample = queries.seeded_load_sample(spark, medium_dir)
+    drawn = rows_of(sample)
+    priced = duck(medium_dir, crosscheck.statement("priced_rows"))
+    population = [tuple(row[name] for name in sample.columns) for row in priced]
+    assert len(drawn) == 5000
+    assert Counter(drawn) <= Counter(population)
+    for index in map(sample.columns.index, ["book_price", "pickup_date"]):
+        part, whole = (sorted(row[index] for row in rows if row[index] is not None) for rows in (drawn, population))
+        gaps = (abs(bisect(part, cut) / len(drawn) - bisect(whole, cut) / len(population)) for cut in whole)
+        assert max(gaps) < 0.03
+
+
 def test_one_cent_is_within_the_margin_tolerance(spark):
     raw = loads(spark, {"pnl": 200.01}, {"pnl": 200.02}, {"source_price": None}, {"pnl": None})
     audit = prices.pnl_tolerance_audit(raw)

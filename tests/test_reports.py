@@ -66,6 +66,12 @@ def test_a_trend_skips_an_empty_month_and_growth_shows_it(spark):
     assert growth == {"2024-01": (40, None), "2024-02": (0, -100), "2024-03": (1, None)}
 
 
+@pytest.mark.parametrize(("price_policy", "mean"), [("all", 400), ("non_zero", 600), ("trusted", 1000)])
+def test_the_price_policy_decides_which_prices_a_mean_counts(spark, price_policy, mean):
+    mixed = derive_star(loads(spark, {}, {"book_price": 0}, {"book_price": 200, "load_was_cancelled": True}))
+    assert rows_of(questions.avg_price_by_pickup_state(mixed, price_policy)) == [("TX", mean)]
+
+
 def test_slicers_combine_across_dimensions_and_can_select_null(star, awkward_dir):
     filters = {"year": [2024, None], "delivery_state": ["TX", "ME"], "equipment_type": ["VAN", None]}
     sql = """SELECT load_id FROM usable_loads WHERE coalesce(year(delivery_date), 2024) = 2024
