@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewright.audits import mileage
 from lanewright.plans.exploration import explore
 from lanewright.plans.ingest import RawZone, ingest_exports, ingest_whole_files
+from lanewright.plans.merge import CurrentLoads
 from lanewright.plans.monthly_close import close_month
 from lanewright.plans.publish import Release, Warehouse
 from lanewright.plans.refresh import refresh_star
@@ -23,6 +24,11 @@ from lanewright.sources.csv_output import write_csv
 from lanewright.sources.database import IncompleteCopy, import_table
 from lanewright.sources.exports import read_lines, read_loads_csv
 from lanewright.sources.tables import Output, read_table, write_table
+from lanewright.streaming.ingest import start_export_ingest
+from lanewright.streaming.kpis import MonthlyShipperKpis
+from lanewright.streaming.monitor import QualityMonitor
+from lanewright.streaming.runner import read_updates
+from lanewright.streaming.screening import Screening
 
 REFUSED = 1
 
@@ -126,6 +132,41 @@ def _ask(spark: SparkSession, args: Arguments) -> None:
     answers.show(len(args.questions), truncate=False, vertical=True)
 
 
+def _merge(spark: SparkSession, args: Arguments) -> None:
+    """Upsert a table of load updates into a table of current loads."""
+    loads = CurrentLoads(spark, args.location)
+    if args.start_from:
+        loads.start_from(_raw(spark, args.start_from))
+    loads.merge(read_table(spark, args.source))
+    _show((loads.compact() if args.compact else loads.read()).groupBy("origin").count())
+
+
+def _stream_exports(spark: SparkSession, args: Arguments) -> None:
+    """Append the CSV exports that arrive in a folder to the raw table."""
+    start_export_ingest(args.folder, RawZone(spark, args.location), args.every).awaitTermination()
+
+
+def _stream_faults(spark: SparkSession, args: Arguments) -> None:
+    """Keep daily counts of the faults in the load updates that arrive in a folder."""
+    monitor = QualityMonitor(spark, args.location)
+    monitor.start(read_updates(spark, args.folder), args.every).awaitTermination()
+    _show(monitor.daily_counts().orderBy("day", ascending=False))
+
+
+def _stream_measures(spark: SparkSession, args: Arguments) -> None:
+    """Keep the raw table's monthly measures per shipper current under the updates that arrive in a folder."""
+    kpis = MonthlyShipperKpis(spark, args.location)
+    kpis.start_from(_raw(spark, args.source))
+    kpis.start(read_updates(spark, args.folder), args.every).awaitTermination()
+
+
+def _stream_alerts(spark: SparkSession, args: Arguments) -> None:
+    """Screen the load updates that arrive in a folder against the published star."""
+    screening = Screening(Warehouse(spark, args.warehouse).current(), args.location)
+    screening.start(read_updates(spark, args.folder), args.every).awaitTermination()
+    _show(screening.alerts().groupBy("alert").count())
+
+
 def _unused(spark: SparkSession, args: Arguments) -> None:
     """List the superseded folders of a table, export or warehouse. Nothing is deleted."""
     for folder in Output(spark, args.location).unused_folders():
@@ -166,6 +207,17 @@ def _parser() -> argparse.ArgumentParser:
     command("extract", _extract, "warehouse", "output")
     command("sql", _sql, "warehouse", "statement").add_argument("--limit", type=int, default=adhoc.ROW_CAP)
     command("ask", _ask, "warehouse", "output").add_argument("questions", nargs="+")
+
+    merge = command("merge", _merge, "source", "location")
+    merge.add_argument("--start-from", metavar="SOURCE", help="first replace the current loads with this raw table")
+    merge.add_argument("--compact", action="store_true", help="afterwards fold all merged batches into the table")
+    for stream in (
+        command("stream-exports", _stream_exports, "folder", "location"),
+        command("stream-faults", _stream_faults, "folder", "location"),
+        command("stream-measures", _stream_measures, "source", "folder", "location"),
+        command("stream-alerts", _stream_alerts, "warehouse", "folder", "location"),
+    ):
+        stream.add_argument("--every", help='keep running at an interval such as "1 hour"; else stop when caught up')
     command("unused", _unused, "location")
     return parser
 

@@ -34,6 +34,10 @@ class UpsertTable:
         self._sticky = sticky
         self._removed_when = removed_when
 
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self._output.live_folders())
+
     def start_from(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Replace the table with rows whose keys are unique and not null, and return them as read back."""
         return self._output.replace(rows.withColumn("_pending", F.lit(False)), number).drop("_pending")

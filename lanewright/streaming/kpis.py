@@ -37,6 +37,8 @@ class MonthlyShipperKpis:
 
     def start_from(self, raw: DataFrame) -> None:
         """Fill both tables from the raw table, unless that has been done at this location before."""
+        if self._groups.exists():
+            return
         loads = self._loads.start_from(_contributions(as_oldest_state(stage(raw))), number=0)
         self._groups.start_from(_sum_by_group(_signed(loads, 1)).withColumn("batch", F.lit(0)), number=0)
 
