@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from lanewright.operators.joins import Lookup
 from lanewright.operators.reshape import stack
 from lanewright.schema import TOTAL
-from lanewright.sources.filesystem import Scratch, materialize
+from lanewright.sources.filesystem import Scratch, estimated_bytes, materialize
 from lanewright.tuning import LINKS_PER_SHARD
 
+_BYTES_PER_TASK = 16 * 1024 * 1024
+
 
 def shortest_paths(links: DataFrame, pairs: DataFrame) -> DataFrame:
     """The least total ``length`` between ``a`` and ``b`` of each pair, and the fewest ``legs`` at that length.
@@ -33,7 +35,7 @@ def shortest_paths(links: DataFrame, pairs: DataFrame) -> DataFrame:
         unmet = {"best": F.lit(None).cast(cost_type), "open": F.lit(True)}
         searches = scratch.keep(pairs.select("a", "b").where("a <> b").distinct().withColumns(unmet))
         origins = _limits(searches).select("origin", F.col("origin").alias("node")).join(shards, "node")
-        reached = origins.withColumns({"cost": F.lit(0).cast(cost_type), "fresh": F.lit(True)})
+        reached = scratch.keep(origins.withColumns({"cost": F.lit(0).cast(cost_type), "fresh": F.lit(True)}))
         while not searches.where("open").isEmpty():
             reached = scratch.keep(_extend(reached, edges, _limits(searches)))
             searches = scratch.keep(_meet(searches, reached))
@@ -67,7 +69,9 @@ def _limits(searches: DataFrame) -> DataFrame:
 
 def _extend(reached: DataFrame, edges: DataFrame, limits: DataFrame) -> DataFrame:
     """Go one leg further from the freshly improved nodes, and mark the nodes that this improves."""
-    tasks = int(reached.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The join multiplies its input, so even a small one is spread over all cores.
+    cores = reached.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (1 + estimated_bytes(reached) // (cores * _BYTES_PER_TASK))
     useful = reached.join(limits, "origin").where("limit IS NULL OR cost * 2 <= limit").repartition(tasks, "origin")
     offers = (
         useful.where("fresh")

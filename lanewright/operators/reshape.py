@@ -29,6 +29,11 @@ def aggregate_rows(df: DataFrame, rows: Iterable[Mapping[str, Any]], by: Sequenc
     return df.groupBy(*by).agg(packed.alias("_rows")).select(*by, F.inline("_rows"))
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, behind a step that Spark moves no filter past, so that no filter repeats their costly columns."""
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows of text and numbers as a constant of the plan, which needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)

@@ -29,6 +29,7 @@ _FILLER = frozenset(
     "a across all among and are available between by change compare covered data did do does each every for had has "
     "have how in is load loads many number of over per period the there volume was were what which with".split()
 )
+_STATUSES = {"delivered|moved|hauled": "is_delivered", "cancell?ed": "load_was_cancelled"}
 _MONTH = "date_format(to_date(delivery_date), 'yyyy-MM')"
 _LAST_FULL_MONTH = (
     "trunc(to_date(delivery_date), 'month') = (SELECT add_months(trunc(to_date(max(delivery_date)) + 1, 'month'), -1) "
@@ -54,9 +55,9 @@ class _Question:
             self._words = f"{self._words[: match.start()]};{self._words[match.end() :]}"
         return match
 
-    def take_column(self, amount: bool) -> str | None:
+    def take_column(self, amount: bool, after: str = "") -> str | None:
         phrases = [phrase for phrase, name in _PHRASES.items() if (name in _AMOUNTS) == amount]
-        match = self.take(f"({'|'.join(sorted(phrases, key=len, reverse=True))})s?")
+        match = self.take(f"{after}({'|'.join(sorted(phrases, key=len, reverse=True))})s?")
         return _PHRASES[match[1]] if match else None
 
     def require_understood(self) -> None:
@@ -65,28 +66,24 @@ class _Question:
 
 
 def _measure(question: _Question) -> tuple[str, str]:
+    """The aggregate that is asked for, and a name for it."""
     if question.take("percentage|percent|share"):
-        status = "cancelled" if question.take("cancell?ed") else question.take("delivered") and "delivered"
-        if not status:
-            raise ValueError("Only the share of cancelled or of delivered loads can be asked for.")
-        flag = "load_was_cancelled" if status == "cancelled" else "is_delivered"
-        return f"try_divide(100 * count_if({flag}), count(*))", f"{status}_pct"
+        for words, flag in _STATUSES.items():
+            if question.take(f"(?:was|were|is|are) (?:{words})"):
+                return f"try_divide(100 * count_if({flag}), count(*))", "percent_of_loads"
+        raise ValueError("Only the share of loads that were cancelled or delivered can be asked for.")
+    if counted := question.take_column(amount=False, after="how many "):
+        return f"count(DISTINCT {counted})", f"{counted}_count"
     amount = question.take_column(amount=True)
-    if amount and question.take("average|mean"):
+    if amount and question.take("average|mean|per load"):
         return f"avg(double(nullif({amount}, 0)))", f"avg_{amount}"
     question.take("total")
     return (f"sum({amount})", f"total_{amount}") if amount else ("count(*)", "loads")
 
 
 def _conditions(question: _Question, states: Mapping[str, str]) -> list[str]:
-    conditions = []
-    for words, condition in {
-        "delivered|moved|hauled": "is_delivered",
-        "cancell?ed": "load_was_cancelled",
-        "last full month": _LAST_FULL_MONTH,
-    }.items():
-        if question.take(words):
-            conditions.append(condition)
+    phrases = {**_STATUSES, "last full month": _LAST_FULL_MONTH}
+    conditions = [condition for words, condition in phrases.items() if question.take(words)]
     if year := question.take(r"in (\d{4})"):
         conditions.append(f"year(delivery_date) = {year[1]}")
     codes = {_words(phrase): code for code, name in states.items() for phrase in (code, name)}
@@ -125,7 +122,7 @@ def translate(text: str, states: Mapping[str, str]) -> str:
     if (ranked or minimum) and not group:
         raise ValueError("A ranking needs something to rank, such as shippers or lanes.")
 
-    rows = f"FROM {_tables(f'{group} {conditions}')} WHERE {conditions}"
+    rows = f"FROM {_tables(f'{group} {value} {conditions}')} WHERE {conditions}"
     grouping = f"GROUP BY {group}" + (f" HAVING count(*) >= {minimum[1]}" if minimum else "")
     ranking = f"SELECT {group}, {value} AS {name} {rows} {grouping} ORDER BY 2 {direction} NULLS LAST, 1 NULLS LAST"
     ranking += f" LIMIT {size[1] if size else 1}" if ranked else ""

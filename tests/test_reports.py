@@ -178,6 +178,8 @@ def test_standing_questions_get_the_answers_of_the_dedicated_reports(star, awkwa
     [
         ("How many loads moved from New Salnalia to TX in 2024?", "pickup_state = 'SI' AND delivery_state = 'TX'"),
         ("How does the mean cost compare between interstate and intrastate loads?", "GROUP BY lane_type"),
+        ("How many carriers moved loads out of Torvex?", "count(DISTINCT carrier_name)"),
+        ("What is the revenue per load by trailer?", "avg("),
         ("What is the total margin per month?", "sum(pnl)"),
         ("Which 3 origin cities had the fewest cancelled loads?", "GROUP BY pickup_city"),
     ],
