@@ -37,17 +37,17 @@ def _require(chosen: Sequence[str], known: Sequence[str]) -> None:
         raise ValueError(f"Unknown choice {unknown}; choose from {list(known)}.")
 
 
-def _selected(filters: Filters) -> Column:
+def _conditions(filters: Filters) -> dict[str, Column]:
     def has_one_of(axis: str, values: Sequence[Any]) -> Column:
         listed = F.col(axis).isin([value for value in values if value is not None])
         return listed | F.isnull(axis) if any(value is None for value in values) else listed
 
-    return all_of(has_one_of(axis, values) for axis, values in filters.items())
+    return {axis: has_one_of(axis, values) for axis, values in filters.items()}
 
 
 def slice_star(star: Star, filters: Filters | None = None) -> DataFrame:
     """The loads that a slicer selection leaves. ``None`` in a list selects the loads without a value."""
-    return star.attach(star.loads, list(filters)).where(_selected(filters)) if filters else star.loads
+    return star.restrict(star.loads, _conditions(filters)) if filters else star.loads
 
 
 def _sums_by(star: Star, axes: Sequence[str], filters: Filters | None) -> DataFrame:
@@ -67,7 +67,7 @@ def busiest_name(star: Star, axis: str) -> Column:
 def kpi_cards(star: Star, selections: Mapping[str, Filters]) -> DataFrame:
     """The measures under each named selection, all from one pass."""
     loads = star.attach(star.loads, [axis for filters in selections.values() for axis in filters])
-    marks = {f"_in_{number}": _selected(filters) for number, filters in enumerate(selections.values())}
+    marks = {f"_in_{n}": all_of(_conditions(filters).values()) for n, filters in enumerate(selections.values())}
     cards = ({"selection": name, **measures.sums(F.col(mark))} for name, mark in zip(selections, marks))
     return measures.finish(aggregate_rows(loads.withColumns(marks), cards), ["selection"])
 

@@ -47,7 +47,7 @@ def top_lanes_by_volume(star: Star, k: int = 5) -> DataFrame:
 
 def top_carrier_into_state(star: Star, state: str, k: int = 1) -> DataFrame:
     """The carriers with the most loads delivered in the state with the given code."""
-    arrivals = star.attach(star.delivered, ["delivery_state"]).where(F.col("delivery_state") == state.upper())
+    arrivals = star.restrict(star.delivered, {"delivery_state": F.col("delivery_state") == state.upper()})
     return rank_entities(star, arrivals, "carrier_name", "total_loads", F.count("*"), k).drop("position")
 
 

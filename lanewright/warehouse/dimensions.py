@@ -62,6 +62,12 @@ def dim_equipment(staged: DataFrame) -> DataFrame:
     return _members(usable(staged).where("equipment_type IS NOT NULL"), "equipment_id")
 
 
+def with_unknown_member(members: DataFrame, key: str) -> DataFrame:
+    """Add a row without attributes under the key of a null value, which the equipment dimension does not hold."""
+    no_value = members.sparkSession.range(1, numPartitions=1).selectExpr("CAST(NULL AS STRING) AS value")
+    return members.unionByName(no_value.select(surrogate_key("value").alias(key)), allowMissingColumns=True)
+
+
 def dim_date(loads: DataFrame) -> DataFrame:
     """Every day from the earliest milestone of the given loads to the latest. Sunday is day 0 of the week."""
     first, last = F.to_date(F.min(F.least(*MILESTONE_DATES))), F.to_date(F.max(F.greatest(*MILESTONE_DATES)))

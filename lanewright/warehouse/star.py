@@ -5,12 +5,14 @@ Reports, audits and checks take a :class:`Star` and do not care which kind they
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.functions.calendar import year_month
 from lanewright.functions.lanes import lane_type
+from lanewright.functions.logic import all_of
 from lanewright.operators.joins import Lookup
 from lanewright.operators.reshape import named
 from lanewright.session import concurrently
@@ -26,21 +28,28 @@ ANALYTICS_TABLES = ("fact_load", *DIMENSION_TABLES)
 YARDSTICK_TABLES = ("lane_medians", "int_price_outlier_bounds")
 STORED_TABLES = (*ANALYTICS_TABLES, *YARDSTICK_TABLES, "state_names", "stg_loads")
 
-# Each dimension key, with its table and the attributes that it leads to.
+
+class _Dimension(NamedTuple):
+    """A dimension's table and its attributes, of which the first is as unique as its key."""
+
+    table: str
+    attributes: Sequence[str]
+
+
 _DIMENSIONS = {
-    "lane_id": ("dim_lane", dimensions.LANE_ATTRIBUTES),
-    "shipper_id": ("dim_shipper", ("shipper_name",)),
-    "carrier_id": ("dim_carrier", ("carrier_name",)),
-    "equipment_id": ("dim_equipment", ("equipment_type",)),
+    "lane_id": _Dimension("dim_lane", dimensions.LANE_ATTRIBUTES),
+    "shipper_id": _Dimension("dim_shipper", ["shipper_name"]),
+    "carrier_id": _Dimension("dim_carrier", ["carrier_name"]),
+    "equipment_id": _Dimension("dim_equipment", ["equipment_type"]),
 }
-_KEY_OF = {attribute: key for key, (_, attributes) in _DIMENSIONS.items() for attribute in attributes}
+_KEY_OF = {attribute: key for key, dimension in _DIMENSIONS.items() for attribute in dimension.attributes}
 
 # Attributes of the delivery date, which are cheaper to compute than to look up.
 _CALENDAR = {"year": F.year, "month": F.month, "year_month": year_month}
 
 
 class Star:
-    """The relations of the warehouse, and two ways of reaching dimension attributes from fact rows.
+    """The relations of the warehouse, and the ways of reaching dimension attributes from fact rows.
 
     Attributes:
         stg_loads: One row per load with its flags, dimension keys and exclusion reasons.
@@ -92,6 +101,19 @@ class Star:
             rows = Lookup(members, key).join(rows)
         return rows
 
+    def restrict(self, rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+        """The fact rows whose attributes meet a condition each.
+
+        A dimension is filtered before it is joined, so a narrow selection is broadcast however large the dimension is.
+        """
+        rows = _with_calendar(rows, list(conditions))
+        rows = rows.where(all_of(condition for name, condition in conditions.items() if name in rows.columns))
+        for key, members in self._lookups(rows, list(conditions)).items():
+            wanted = all_of(conditions[name] for name in members.columns if name != key)
+            chosen = dimensions.with_unknown_member(members, key).where(wanted)
+            rows = Lookup(chosen.select(key), key).join(rows, "left_semi")
+        return rows
+
     def attach_calendar(self, rows: DataFrame, role: str = "delivery_date") -> DataFrame:
         """Join fact rows to the date dimension through any of their five dates."""
         return Lookup(self.dim_date, "date_day").join(rows.withColumn("date_day", F.to_date(role)))
@@ -125,16 +147,18 @@ class Star:
         ]
 
     def _regroup(self, groups: DataFrame, by: Sequence[str], sums: Iterable[str]) -> DataFrame:
-        if set(by) <= set(groups.columns):
-            return groups
-        return self.label(groups, by).groupBy(*by).agg(*(F.sum(name).alias(name) for name in sums))
+        labelled = self.label(groups, by)
+        keys = {_KEY_OF[name] for name in by if name not in groups.columns}
+        if all(_DIMENSIONS[key].attributes[0] in by for key in keys):
+            return labelled.select(*by, *sums)
+        return labelled.groupBy(*by).agg(*(F.sum(name).alias(name) for name in sums))
 
     def _lookups(self, rows: DataFrame, attributes: Sequence[str]) -> dict[str, DataFrame]:
         missing: dict[str, list[str]] = {}
         for name in dict.fromkeys(attributes):
             if name not in rows.columns:
                 missing.setdefault(_KEY_OF[name], []).append(name)
-        return {key: getattr(self, _DIMENSIONS[key][0]).select(key, *names) for key, names in missing.items()}
+        return {key: getattr(self, _DIMENSIONS[key].table).select(key, *names) for key, names in missing.items()}
 
 
 def _grain(rows: DataFrame, attributes: Sequence[str]) -> list[str]:
