@@ -10,7 +10,6 @@ from pyspark.sql.types import StructField
 from lanewright.functions.logic import add_up
 from lanewright.functions.text import quoted
 from lanewright.schema import kind_of
-from lanewright.sources.filesystem import materialize
 from lanewright.tuning import BROADCAST_BYTES, ROWS_PER_TASK
 
 _HOT_KEYS = 100_000
@@ -29,11 +28,36 @@ def size_in_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, spread_by: str, rows_per_task: int
+) -> DataFrame:
+    """Shuffle both sides, with every busy key of ``rows`` spread over as many tasks as its rows need.
+
+    ``spread_by`` names a column of ``rows`` that varies within a key. Salting by it rather than at random sends each
+    row to the same task again when lost work is repeated. Two numbers are broadcast for each of a fixed number of the
+    busiest keys; a key beyond those holds a negligible share of the rows, and joins unsalted like any other.
+    """
+    counts = rows.groupBy(F.xxhash64(*on).alias("_key_hash")).count()
+    busiest = counts.where(F.col("count") > rows_per_task).orderBy(F.desc("count")).limit(_HOT_KEYS)
+    measured = busiest.select("_key_hash", F.ceil(F.col("count") / rows_per_task).alias("_shares")).toArrow()
+    if not measured.num_rows:
+        return rows.join(table, list(on), how)
+    shares = F.broadcast(rows.sparkSession.createDataFrame(measured))
+
+    def with_shares(df: DataFrame) -> DataFrame:
+        marked = df.withColumn("_key_hash", F.xxhash64(*on)).join(shares, "_key_hash", "left")
+        return marked.withColumn("_shares", F.coalesce("_shares", F.lit(1))).drop("_key_hash")
+
+    salted = with_shares(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.col("_shares")))
+    copied = with_shares(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    return salted.drop("_shares").join(copied.drop("_shares"), [*on, "_salt"], how).drop("_salt")
+
+
 class Lookup:
     """The smaller side of a join, measured once and then joined in the way that its size allows.
 
-    Up to ``BROADCAST_BYTES`` it is broadcast. Beyond that both sides are shuffled, with every busy key of the large
-    side spread over as many tasks as its rows need. The table is read more than once, so it should be cheap to read.
+    Up to ``BROADCAST_BYTES`` it is broadcast, and beyond that both sides are shuffled. The table is read more than
+    once, so it should be cheap to read.
     """
 
     def __init__(self, table: DataFrame, on: str | Sequence[str]):
@@ -48,27 +72,11 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "left", spread_by: str = "load_id") -> DataFrame:
         """Join ``rows`` to the lookup: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-        ``spread_by`` names a column of ``rows`` that varies within a key. Salting by it rather than at random sends
-        each row to the same task again when lost work is repeated.
+        ``spread_by`` names the column that tells ``rows`` apart, by which a shuffle spreads the rows of a busy key.
+        If it is part of the key, no key is busy, and the keys are not counted.
         """
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.on, how)
-        shares = F.broadcast(self._shares_of_busy_keys(rows))
-
-        def with_shares(df: DataFrame) -> DataFrame:
-            marked = df.withColumn("_key_hash", F.xxhash64(*self.on)).join(shares, "_key_hash", "left")
-            return marked.withColumn("_shares", F.coalesce("_shares", F.lit(1))).drop("_key_hash")
-
-        salted = with_shares(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.col("_shares")))
-        copied = with_shares(self.table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
-        return salted.drop("_shares").join(copied.drop("_shares"), [*self.on, "_salt"], how).drop("_salt")
-
-    def _shares_of_busy_keys(self, rows: DataFrame) -> DataFrame:
-        """The number of tasks for each of the busiest keys: two numbers per key, for a fixed number of keys.
-
-        A key beyond those holds a negligible share of the rows, and joins unsalted like any other.
-        """
-        per_task = ROWS_PER_TASK.of(rows)
-        counts = rows.groupBy(F.xxhash64(*self.on).alias("_key_hash")).count()
-        busiest = counts.where(F.col("count") > per_task).orderBy(F.desc("count")).limit(_HOT_KEYS)
-        return materialize(busiest.select("_key_hash", F.ceil(F.col("count") / per_task).alias("_shares")))
+        if spread_by in self.on:
+            return rows.join(self.table, self.on, how)
+        return salted_join(rows, self.table, self.on, how, spread_by, ROWS_PER_TASK.of(rows))
