@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(target)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    system, target = _resolve(spark, path)
+    with closing(system.create(target, False)) as stream:
+        stream.write(content)
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write to a path that does not exist yet and return the rows as read from there."""
     df.write.parquet(path)
