@@ -1,6 +1,6 @@
 """A linear-chain conditional random field that is trained and decoded on many sequences at a time."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import Self
 
@@ -52,24 +52,35 @@ class Crf:
     Attributes:
         emissions: The weight of each shift within the window, feature and label.
         transitions: The weight of each label and the label after it.
+        priors: What is added to each label's score at every position.
     """
 
     emissions: np.ndarray
     transitions: np.ndarray
+    priors: np.ndarray | float = 0
 
     @classmethod
     def fit(cls, chains: Chains, labels: np.ndarray, n_labels: int, penalty: float = 0.1, rounds: int = 60) -> Self:
-        """Maximise the conditional likelihood of the labels, less a quadratic penalty, by AdaGrad."""
+        """Maximise the conditional likelihood of the labels, less a quadratic penalty, by resilient propagation.
+
+        Each weight has a step of its own, which grows while its gradient keeps its sign and shrinks when that turns.
+        """
         crf = cls(np.zeros((len(_SHIFTS), chains.features.max() + 1, n_labels)), np.zeros((n_labels, n_labels)))
         parameters = crf.emissions, crf.transitions
-        squares = [np.ones_like(weights) for weights in parameters]
+        states = [(weights, np.full_like(weights, 0.05), np.zeros_like(weights)) for weights in parameters]
         for _ in range(rounds):
-            for weights, gradient, square in zip(parameters, crf.gradients(chains, labels), squares):
-                gradient -= penalty * weights
-                square += gradient**2
-                weights += gradient / np.sqrt(square)
+            for (weights, step, direction), gradient in zip(states, crf.gradients(chains, labels)):
+                uphill = np.sign(gradient - penalty * weights)
+                agreement = uphill * direction
+                step *= np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1)
+                direction[:] = uphill * (agreement >= 0)
+                weights += step * direction
         return crf
 
+    def favouring(self, label: int, amount: float) -> Self:
+        """The same field with one label made likelier at every position."""
+        return replace(self, priors=amount * (np.arange(len(self.transitions)) == label))
+
     def decode(self, chains: Chains) -> np.ndarray:
         """The most likely label of each position, by the Viterbi algorithm. Ties go to the lower label."""
         best = np.ascontiguousarray(self._scores(chains, np.float32).T)
@@ -110,7 +121,7 @@ class Crf:
         return by_emission, by_transition
 
     def _scores(self, chains: Chains, precision: type) -> np.ndarray:
-        scores = np.zeros((len(chains.positions), len(self.transitions)), precision)
+        scores = np.full((len(chains.positions), len(self.transitions)), self.priors, precision)
         for weights, kinds in zip(self.emissions, chains.neighbours):
             scores += weights[chains.features].sum(axis=1).astype(precision).take(kinds, axis=0)
         return scores

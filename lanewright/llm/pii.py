@@ -53,27 +53,37 @@ def _chains(words: Words, cues: pd.Index, features: dict[Feature, int]) -> Chain
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained field with the kinds that it marks, the cue words that it knows and the numbers of its features."""
+    """A trained field with the kinds that it marks, the cue words that it knows and the numbers of its features.
+
+    A chain has no sense of length, so a heading can pass for one endless address. ``max_words``, a little more than the
+    longest span in training, tells such a run from a finding.
+    """
 
     kinds: list[str]
     cues: pd.Index
     features: dict[Feature, int]
     crf: Crf
+    max_words: int
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_rows: int = 2_000, max_text_bytes: int = 8 << 10) -> Self:
+    def fit(
+        cls, labelled: DataFrame, max_rows: int = 2_000, max_text_bytes: int = 8 << 10, caution: float = 0.75
+    ) -> Self:
         """Train on a table of ``text`` and ``spans``, each with ``kind``, ``start`` and ``end`` in code points.
 
         At most ``max_rows`` distinct examples of at most ``max_text_bytes`` each are drawn. Null spans mean a clean
         text, and a span with a null field is ignored. Words that recur in or near spans become cues. A tagger that has
-        seen no span marks nothing.
+        seen no span marks nothing. ``caution`` is added to each word's log-odds of being harmless, since personal data
+        is far rarer in a corpus than in a table of examples.
         """
         spans = F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
         whole = F.filter(spans, lambda span: span["kind"].isNotNull() & span["start"].between(0, span["end"] - 1))
         rows = labelled.select(text_of("text").alias("text"), F.coalesce(whole, F.array()).alias("spans"))
         short = rows.where(F.octet_length("text") <= max_text_bytes).distinct()
-        examples = short.orderBy(lot("text"), "spans").limit(max_rows).toArrow()
+        return cls._train(short.orderBy(lot("text"), "spans").limit(max_rows).toArrow(), caution)
 
+    @classmethod
+    def _train(cls, examples: pa.Table, caution: float) -> Self:
         texts = Texts.of(examples["text"])
         words = Words(texts)
         kinds = sorted({span["kind"] for found in examples["spans"].to_pylist() for span in found})
@@ -81,9 +91,11 @@ class Tagger:
         near = np.unique(np.add.outer(np.flatnonzero(labels), np.arange(-WINDOW, WINDOW + 1)).clip(0, len(labels) - 1))
         spellings, counts = np.unique(words.spellings[near], return_counts=True)
         cues = pd.Index(spellings[counts >= _MIN_CUE_COUNT])
-        seen = dict.fromkeys(feature for word in words.describe(cues)[1] for feature in word)
+        seen = dict.fromkeys(feature for word in words.describe(cues)[1] for feature in word if feature)
         features = {feature: number for number, feature in enumerate(seen, FIRST_FEATURE)}
-        return cls(kinds, cues, features, Crf.fit(_chains(words, cues, features), labels, 2 * len(kinds) + 1))
+        crf = Crf.fit(_chains(words, cues, features), labels, 2 * len(kinds) + 1)
+        longest = np.bincount(np.cumsum(labels % 2)[labels > 0]).max(initial=0)
+        return cls(kinds, cues, features, crf.favouring(0, caution), int(longest) + WINDOW)
 
     def tag(self, texts: Texts) -> dict[int, list[Span]]:
         """The marked byte ranges of each text that has any, without the punctuation around them."""
@@ -99,7 +111,7 @@ class Tagger:
         for first, last, text in zip(firsts, lasts, np.searchsorted(words.text_offsets, firsts, "right") - 1):
             covered = texts.data[words.starts[first] : words.ends[last]].lstrip(_LEADING_MARKS)
             start = int(words.ends[last] - texts.offsets[text]) - len(covered)
-            if length := len(covered.rstrip(_TRAILING_MARKS)):
+            if (length := len(covered.rstrip(_TRAILING_MARKS))) and last - first < self.max_words:
                 found[text].append(Span(self.kinds[(labels[first] - 1) // 2], start, start + length, by_pattern=False))
         return found
 

@@ -16,7 +16,8 @@ from lanewright.llm.pii import SPAN_FIELDS, find_personal_data
 from lanewright.llm.pii_patterns import Span
 from lanewright.llm.training import sample_per_class
 
-# How each kind is written. # is a digit, ~ a made-up word, ^ a capitalised one, and {a|b} one of its choices.
+# How each kind is written. # is a digit, ~ a made-up word, ^ and * such a word with one or all capitals, and
+# {a|b} one of its choices.
 _FORMS = {
     "name": ("^ ^", "^ ^", "^ {A|J|M|R}. ^", "^ ^-^"),
     "address": ("{#|##|###|####} {^|^|^ ^} {Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Court}",),
@@ -44,6 +45,9 @@ _LOOKALIKES = (
     "{in|at|~} {#|##|###|####} {^|^ ^|~ ~}",
     "{the|a|this} {street|road|lane|drive|court|name|patient|phone|call|number|contact|dot} {is|was|of|~}",
     "{born in|signed|dear|name is|at|write to|regards} ~",
+    "{^|^|^|^,|At|By|Is|Of|On|The|To} " * 12,
+    "{^.|^.|^.|^,|^|^!|A.|At.|By.|Is.|To.} " * 10,
+    "{*|*|*!|*!!|*,|*.|*Ä*|A|IS|~?|~...|(~)|[~]|-|/|=} " * 10,
 )
 _FILLER = "{~|~|~|~,|~.|^|the|of|and|to|is|on|by|at|a}"
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
@@ -55,11 +59,11 @@ def _fill(form: str, chance: random.Random) -> str:
         if mark[0] == "#":
             return str(chance.randrange(10))
         word = "".join(chance.choices(_SYLLABLES, k=3))
-        return word.title() if mark[0] == "^" else word
+        return {"~": word, "^": word.title(), "*": word.upper()}[mark[0]]
 
     while "{" in form:
         form = _CHOICE.sub(lambda choices: chance.choice(choices[1].split("|")), form)
-    return re.sub("[#~^]", value, form)
+    return re.sub("[#~^*]", value, form)
 
 
 def _sentences(per_kind: int, chance: random.Random) -> Iterator[dict]:
@@ -78,7 +82,7 @@ def _sentences(per_kind: int, chance: random.Random) -> Iterator[dict]:
             yield {"text": f"{filler()} {_fill(form, chance)}{ending()}", "spans": []}
 
 
-def starter_examples(spark: SparkSession, per_kind: int = 120, seed: int = 0) -> DataFrame:
+def starter_examples(spark: SparkSession, per_kind: int = 100, seed: int = 0) -> DataFrame:
     """Short lines with English cues: ``per_kind`` for each kind of personal data, and for each sort of look-alike."""
     rows = pa.Table.from_pylist(list(_sentences(per_kind, random.Random(seed))))
     return spark.createDataFrame(rows, f"text string, spans array<struct<{SPAN_FIELDS}>>")

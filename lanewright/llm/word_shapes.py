@@ -9,7 +9,8 @@ import pandas as pd
 
 from lanewright.llm.arrays import NOT_SPACE, Texts, hash_ranges, leading_bytes
 
-Feature = tuple[str, bytes | int]
+# None stands for a feature that a word lacks. It has no weight, just like one that training has not seen.
+Feature = tuple | None
 
 _LOWER, _UPPER, _MARKS = string.ascii_lowercase.encode(), string.ascii_uppercase.encode(), string.punctuation.encode()
 # Bytes beyond ASCII count as small letters.
@@ -27,8 +28,8 @@ def _shape_features(shape: bytes) -> tuple[Feature, ...]:
         ("bias", b""),
         ("exact", re.sub(rb"(?<=a)a+|(?<=AA)A+", b"", core)),
         ("rough", re.sub(rb"(.)\1+", rb"\1", core)),
-        ("opens", shape[:1].strip(b"Aa9")),
-        ("closes", shape[-1:].strip(b"Aa9")),
+        ("opens", shape[:1]) if shape[:1].strip(b"Aa9") else None,
+        ("closes", shape[-1:]) if shape[-1:].strip(b"Aa9") else None,
     )
 
 
@@ -43,7 +44,7 @@ class Words:
         spellings: Each word's first eight bytes, in lower case and without closing punctuation, as a number.
     """
 
-    FEATURES_PER_WORD = 6
+    FEATURES_PER_WORD = 7
 
     def __init__(self, texts: Texts):
         self.starts, self.ends, self.text_offsets = texts.runs(NOT_SPACE)
@@ -61,5 +62,6 @@ class Words:
         described = []
         for start, end, number in zip(*(values[example].tolist() for values in (self.starts, self.ends, cue))):
             shape = self._shapes[start:end] if end - start <= _LONGEST_SHAPE else b""
-            described.append((*_shape_features(shape), ("cue", number)))
+            as_cue = (("cue", number), ("cue", number, shape)) if number >= 0 else (None, None)
+            described.append((*_shape_features(shape), *as_cue))
         return kinds, described
