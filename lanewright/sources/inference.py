@@ -3,19 +3,18 @@
 import csv
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType
 
 from lanewright.functions.fields import has_fields, read_as, split_fields
 from lanewright.functions.logic import first_label
-from lanewright.functions.text import blank_to_null, quoted
+from lanewright.functions.text import blank_to_null
 from lanewright.schema import FLAG, TEXT, TIME
-from lanewright.sources.exports import text_records
 
 # The types that can be inferred, narrowest first, with the bit that stands for each.
 _BITS = {"boolean": 1, "integer": 2, "decimal": 4, "timestamp": 8}
-_SPARK_TYPES = {"boolean": FLAG, "integer": DecimalType(38, 0), "decimal": DoubleType(), "timestamp": TIME}
+_MAX_DIGITS = 38
 
 
 def unique_names(names: list[str]) -> list[str]:
@@ -43,32 +42,67 @@ def _fitting_types(value: Column) -> Column:
     return F.coalesce(fits, F.lit(0))
 
 
-def infer_columns(lines: DataFrame) -> DataFrame:
-    """One row per field of the first file's header: ``position``, ``column_name``, type and number of values.
-
-    A type must fit every value of every soundly built record; nothing is sampled.
-    """
+def _records(lines: DataFrame) -> tuple[list[str], DataFrame]:
+    """The header's names, and the sound records with as many fields, as the columns ``_0``, ``_1`` and so on."""
     header = _header(lines)
     names = [] if header is None else unique_names(next(csv.reader([header])) or [""])
     line, count = F.col("line"), max(len(names), 1)
     records = lines.where((F.col("line_no") != 1) & (line != F.lit(header)) & has_fields(line, count))
-    texts = records.select(split_fields(line, count).alias("fields")).select(F.posexplode(F.array("fields.*")))
-    values = texts.select(F.col("pos").alias("index"), F.trim("col").alias("value")).where("value <> ''")
-    seen = values.groupBy("index").agg(F.bit_and(_fitting_types(F.col("value"))).alias("fits"), F.count("*").alias("n"))
+    return names, records.select(split_fields(line, count).alias("fields")).select("fields.*")
 
-    fields = lines.sparkSession.tvf.posexplode(F.lit(names).cast("array<string>")).toDF("index", "column_name")
+
+def _describe(names: list[str], records: DataFrame) -> DataFrame:
+    texts = records.select(F.posexplode(F.array("*")))
+    values = texts.select(F.col("pos").alias("index"), F.trim("col").alias("value")).where("value <> ''")
+    whole_part = F.substring_index("value", ".", 1)
+    seen = values.groupBy("index").agg(
+        F.bit_and(_fitting_types(F.col("value"))).alias("fits"),
+        F.count("*").alias("n"),
+        F.max(F.octet_length(F.ltrim(whole_part, F.lit("+-")))).alias("whole_digits"),
+        F.greatest(F.max(F.octet_length("value") - F.octet_length(whole_part)) - 1, F.lit(0)).alias("decimals"),
+    )
+    fields = records.sparkSession.tvf.posexplode(F.lit(names).cast("array<string>")).toDF("index", "column_name")
     narrowest = first_label({name: F.col("fits").bitwiseAND(bit) != 0 for name, bit in _BITS.items()})
     return fields.join(seen, "index", "left").select(
         (F.col("index") + 1).alias("position"),
         "column_name",
         F.coalesce(narrowest, F.lit("text")).alias("inferred_type"),
         F.coalesce("n", F.lit(0)).alias("non_missing_count"),
+        "whole_digits",
+        "decimals",
     )
 
 
+def _lossless_type(column: Row) -> DataType:
+    if column.inferred_type in ("integer", "decimal") and column.whole_digits + column.decimals <= _MAX_DIGITS:
+        return DecimalType(column.whole_digits + column.decimals, column.decimals)
+    return {"boolean": FLAG, "timestamp": TIME}.get(column.inferred_type, TEXT)
+
+
+def _usable_names(names: list[str]) -> list[str]:
+    """Add underscores to a name until it differs from the earlier ones in more than case, as Spark requires."""
+    taken: dict[str, str] = {}
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return list(taken.values())
+
+
+def infer_columns(lines: DataFrame) -> DataFrame:
+    """One row per field of the first file's header: ``position``, ``column_name``, type and number of values.
+
+    A type must fit every value of every soundly built record; nothing is sampled.
+    """
+    return _describe(*_records(lines)).drop("whole_digits", "decimals")
+
+
 def read_csv_inferred(lines: DataFrame) -> DataFrame:
-    """The soundly built records with inferred names and types. Empty values are null."""
-    columns = sorted(infer_columns(lines).collect())
-    schema = StructType([StructField(name, _SPARK_TYPES.get(kind, TEXT)) for _, name, kind, _ in columns])
-    records = text_records(lines.where(F.col("line") != F.lit(_header(lines))), schema)
-    return records.select(*(blank_to_null(quoted(f.name)).try_cast(f.dataType).alias(f.name) for f in schema))
+    """The soundly built records with inferred names and types. Empty values are null, and no other value is lost.
+
+    Numbers become exact decimals with as many digits as their column needs, or stay text if that is more than 38.
+    """
+    names, records = _records(lines)
+    columns = zip(records.columns, sorted(_describe(names, records).collect()))
+    typed = records.select(*(blank_to_null(field).cast(_lossless_type(column)) for field, column in columns))
+    return typed.toDF(*_usable_names(names))
