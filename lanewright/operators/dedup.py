@@ -57,7 +57,8 @@ def collapse_copies(df: DataFrame, key: str = "load_id", reusable: bool = False)
     settle = materialize if reusable else lambda rows: rows
     counts = repeated_keys(df, key)
     if estimated_bytes(df) > SMALL_INPUT_BYTES.of(df):
-        repeated = Lookup(materialize(counts), key)
+        counts = materialize(counts)
+        repeated = Lookup(counts, key)
         if repeated.fits_broadcast:
             single = repeated.join(df, "left_anti").withColumn("copies", F.lit(1).cast("bigint"))
             return single.unionByName(settle(dedupe_by_id(repeated.join(df, "inner"), key)))

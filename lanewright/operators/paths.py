@@ -1,27 +1,33 @@
-"""Shortest paths between given pairs of nodes in an undirected graph, as a sequence of joins."""
+"""Shortest paths between given pairs of nodes in an undirected graph, as a sequence of joins.
 
-from pyspark.sql import DataFrame
+Every node first learns its distance to a fixed number of *hubs*, the nodes with the most links. That work is in
+proportion to the graph. It tells which pairs are connected, and gives each of those a first path, through a hub.
+Each pair then searches for a better one, and drops a node as soon as the triangle inequality over the hubs shows that
+no better path leads through it (Goldberg and Harrelson, 2005). Every pass is written to shared storage, so plans stay
+short and a lost executor repeats at most one pass.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.operators.joins import Lookup
-from lanewright.operators.reshape import stack
+from lanewright.operators.ranking import top_rows
+from lanewright.operators.reshape import stack, union_all
 from lanewright.schema import TOTAL
-from lanewright.sources.filesystem import Scratch, estimated_bytes, materialize
-from lanewright.tuning import LINKS_PER_SHARD
+from lanewright.sources.filesystem import Scratch, materialize
+from lanewright.tuning import LINKS_PER_SHARD, ROUTING_HUBS
 
-_BYTES_PER_TASK = 16 * 1024 * 1024
+# Once the hubs reach fewer nodes than this each, the parts of the graph that are left need none.
+_SMALL_PART = 8
 
 
 def shortest_paths(links: DataFrame, pairs: DataFrame) -> DataFrame:
     """The least total ``length`` between ``a`` and ``b`` of each pair, and the fewest ``legs`` at that length.
 
     ``links`` has ``a``, ``b`` and a positive ``length`` with two decimals. Pairs without a path, and pairs of a node
-    with itself, get no row. There is no limit on the number of legs.
-
-    All ends search outwards together, one leg per pass, and an end that several pairs share searches once. When two
-    searches have met, neither needs to go on from beyond half of the best path found so far. That keeps each search
-    to the neighbourhood of its pairs, and a pair is settled once nothing within those halves improves. Every pass is
-    written to shared storage, so plans stay short and a lost executor repeats at most one pass.
+    with itself, get no row. The result is exact, and there is no limit on the number of legs.
     """
     with Scratch(links.sparkSession) as scratch:
         edges = scratch.keep(_both_directions(links))
@@ -29,21 +35,11 @@ def shortest_paths(links: DataFrame, pairs: DataFrame) -> DataFrame:
         # A cost is cents * unit + legs, so that a plain minimum prefers the shorter path and then the fewer legs.
         unit = 2 * edge_count + 1
         cost_type = "bigint" if (total_length or 0) * 100 * unit < 2**61 else "decimal(38,0)"
-        cost = (F.col("length") * 100).cast(cost_type) * unit + 1
-        edges, shards = _shard(edges.withColumn("step", cost).drop("length"), scratch)
+        step = (F.col("length") * 100).cast(cost_type) * unit + 1
+        found = _Graph(edges.withColumn("step", step).drop("length"), cost_type, scratch).least_costs(pairs)
 
-        unmet = {"best": F.lit(None).cast(cost_type), "open": F.lit(True)}
-        searches = scratch.keep(pairs.select("a", "b").where("a <> b").distinct().withColumns(unmet))
-        origins = _limits(searches).select("origin", F.col("origin").alias("node")).join(shards, "node")
-        reached = scratch.keep(origins.withColumns({"cost": F.lit(0).cast(cost_type), "fresh": F.lit(True)}))
-        while not searches.where("open").isEmpty():
-            reached = scratch.keep(_extend(reached, edges, _limits(searches)))
-            searches = scratch.keep(_meet(searches, reached))
-
-        legs = F.col("best") % unit
-        length = F.expr(f"(best - best % {unit}) / CAST({unit * 100} AS DECIMAL(18,0))")
-        found = searches.where("best IS NOT NULL")
-        return materialize(found.select("a", "b", length.cast(TOTAL).alias("length"), legs.cast("int").alias("legs")))
+        length = F.expr(f"(cost - cost % {unit}) / CAST({unit * 100} AS DECIMAL(18,0))").cast(TOTAL)
+        return materialize(found.select("a", "b", length.alias("length"), (F.col("cost") % unit).cast("int").alias("legs")))
 
 
 def _both_directions(links: DataFrame) -> DataFrame:
@@ -52,57 +48,89 @@ def _both_directions(links: DataFrame) -> DataFrame:
     return edges.groupBy("node", "next").agg(F.min("length").alias("length"))
 
 
-def _shard(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Split the edges of a hub into shards, so that following them is the work of many tasks."""
-    shards = scratch.keep(edges.groupBy("node").agg(F.ceil(F.count("*") / LINKS_PER_SHARD.of(edges)).alias("shards")))
-    sharded = Lookup(shards, "node").join(edges, "inner", spread_by="next")
-    sharded = sharded.withColumn("shard", F.pmod(F.xxhash64("next"), F.col("shards"))).drop("shards")
-    sharded = Lookup(shards.toDF("next", "next_shards"), "next").join(sharded, "inner", spread_by="node")
-    return scratch.keep(sharded), shards
-
-
-def _limits(searches: DataFrame) -> DataFrame:
-    """How far each end still has to look: the worst best cost among its pairs, or null while one has not met."""
-    ends = searches.where("open").select(F.explode(F.array("a", "b")).alias("origin"), "best")
-    return ends.groupBy("origin").agg(F.when(F.count("best") == F.count("*"), F.max("best")).alias("limit"))
-
-
-def _extend(reached: DataFrame, edges: DataFrame, limits: DataFrame) -> DataFrame:
-    """Go one leg further from the freshly improved nodes, and mark the nodes that this improves."""
-    # The join multiplies its input, so even a small one is spread over all cores.
-    cores = reached.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * (1 + estimated_bytes(reached) // (cores * _BYTES_PER_TASK))
-    useful = reached.join(limits, "origin").where("limit IS NULL OR cost * 2 <= limit").repartition(tasks, "origin")
-    offers = (
-        useful.where("fresh")
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .join(edges, ["node", "shard"])
-        .where("limit IS NULL OR cost + step <= limit")
-        .selectExpr("origin", "next AS node", "next_shards AS shards", "cost + step AS cost")
-    )
-    known = useful.selectExpr("origin", "node", "shards", "cost", "cost AS known_cost")
-    fresh = ~F.min("cost").eqNullSafe(F.min("known_cost"))
-    merged = known.unionByName(offers, allowMissingColumns=True).groupBy("origin", "node", "shards")
-    return merged.agg(F.min("cost").alias("cost"), fresh.alias("fresh"))
-
-
-def _meet(searches: DataFrame, reached: DataFrame) -> DataFrame:
-    """Improve each open pair where one end has just arrived in the other's half, and decide whether it stays open.
-
-    A pair that has not met is given up as soon as either search has nowhere left to go.
-    """
-    sides = ({"origin": F.col("a"), "other": F.col("b")}, {"origin": F.col("b"), "other": F.col("a")})
-    ends = stack(searches.where("open"), sides, keep=["a", "b", "best"])
-    halves = ends.join(reached, "origin").where("best IS NULL OR cost * 2 <= best")
-    arrivals = reached.where("fresh").selectExpr("origin AS other", "node", "cost AS rest")
-    progress = (
-        halves.join(arrivals, ["other", "node"], "left")
-        .groupBy("a", "b")
-        .agg(
-            F.expr("min(least(best, cost + rest)) AS best"),
-            F.expr("min(cost) FILTER (WHERE fresh) AS nearest_fresh"),
-            F.expr("bool_or(fresh AND origin = a) AND bool_or(fresh AND origin = b) AS both_go_on"),
+class _Graph:
+    """Stored nodes and edges. The edges of a busy node are split into shards, so that many tasks follow them."""
+
+    def __init__(self, edges: DataFrame, cost_type: str, scratch: Scratch):
+        self._keep, self._zero, self._hubs = scratch.keep, F.lit(0).cast(cost_type), ROUTING_HUBS.of(edges)
+        shards = F.ceil(F.count("*") / LINKS_PER_SHARD.of(edges))
+        self._nodes = self._keep(edges.groupBy("node").agg(F.count("*").alias("degree"), shards.alias("shards")))
+        sharded = Lookup(self._nodes, "node").join(edges, "inner", spread_by="next")
+        self._edges = self._keep(sharded.select(*edges.columns, F.pmod(F.xxhash64("next"), "shards").alias("shard")))
+
+    def least_costs(self, pairs: DataFrame) -> DataFrame:
+        """The ``cost`` of each connected pair. Large parts of the graph that no hub reaches get hubs of their own."""
+        for end in "ab":
+            pairs = pairs.join(self._nodes.selectExpr(f"node AS {end}", f"degree AS {end}_degree"), end)
+        ends = "IF(a_degree <= b_degree, a, b) AS origin", "IF(a_degree <= b_degree, b, a) AS goal"
+        pairs, nodes, found = pairs.where("a <> b").selectExpr("a", "b", *ends).distinct(), self._nodes, []
+        while not (pairs := self._keep(pairs)).isEmpty():
+            reached = self._hub_distances(nodes)
+            for end in ("origin", "goal"):
+                pairs = pairs.join(reached.selectExpr(f"node AS {end}", f"hubs AS {end}_hubs"), end, "left")
+            bounded = pairs.withColumn("best", F.array_min(F.zip_with("origin_hubs", "goal_hubs", lambda x, y: x + y)))
+            found.append(self._search(self._keep(bounded.where("best IS NOT NULL").drop("origin_hubs")), reached))
+
+            pairs = pairs.where("origin_hubs IS NULL AND goal_hubs IS NULL")
+            nodes = nodes.join(reached, "node", "left_anti")
+            if reached.count() < _SMALL_PART * self._hubs:
+                unbounded = self._keep(pairs.withColumn("best", F.get("goal_hubs", 0)))
+                found.append(self._search(unbounded, nodes.unionByName(reached.limit(0), allowMissingColumns=True)))
+                break
+            pairs = pairs.drop("origin_hubs", "goal_hubs")
+        return union_all(found or [pairs.withColumn("cost", self._zero)])
+
+    def _hub_distances(self, nodes: DataFrame) -> DataFrame:
+        """The nodes that the busiest of ``nodes`` reach, with their cost to each of those ``hubs``, or null."""
+        places = range(self._hubs)
+
+        def relax(known: DataFrame) -> DataFrame:
+            offers = self._steps_from(known).selectExpr("next AS node", "transform(hubs, cost -> cost + step) AS hubs")
+            before = known.select("node", "hubs", _digest(F.col("hubs")).alias("before"))
+            nearest = F.array(*(F.min(F.col("hubs")[place]) for place in places))
+            merged = before.unionByName(offers, allowMissingColumns=True).groupBy("node")
+            improved = merged.agg(nearest.alias("hubs"), F.min("before").alias("before")).join(self._nodes, "node")
+            return improved.withColumn("fresh", ~_digest(F.col("hubs")).eqNullSafe(F.col("before")))
+
+        own = F.array(*(F.when(F.col("position") == place + 1, self._zero) for place in places))
+        hubs = top_rows(nodes, [F.desc("degree"), F.col("node")], self._hubs)
+        return self._until_settled(hubs.withColumns({"hubs": own, "fresh": F.lit(True)}), relax)
+
+    def _search(self, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Improve on each pair's ``best`` from its end with fewer links. The row of its goal holds the best so far."""
+        goals = pairs.select("a", "b", "goal_hubs")
+        at_least = F.array_max(F.zip_with("hubs", "goal_hubs", lambda here, there: F.abs(here - there)))
+        hopeless = F.col("cost") + F.coalesce(at_least, self._zero) >= F.col("best")
+
+        def relax(known: DataFrame) -> DataFrame:
+            steps = self._steps_from(known).selectExpr("a", "b", "goal", "next AS node", "cost + step AS cost")
+            before = known.selectExpr("a", "b", "goal", "node", "cost", "cost AS before")
+            merged = before.unionByName(steps, allowMissingColumns=True).groupBy("a", "b", "goal", "node")
+            return (
+                merged.agg(F.min("cost").alias("cost"), F.expr("node <> goal AND NOT min(cost) <=> min(before) AS fresh"))
+                .join(known.where("node = goal").selectExpr("a", "b", "cost AS best").join(goals, ["a", "b"]), ["a", "b"])
+                .join(nodes.select("node", "shards", "hubs"), "node")
+                .where((F.col("node") == F.col("goal")) | ~hopeless.eqNullSafe(True))
+                .drop("best", "hubs", "goal_hubs")
+            )
+
+        ends = (
+            {"node": F.col("origin"), "cost": self._zero, "fresh": True},
+            {"node": F.col("goal"), "cost": F.col("best"), "fresh": False},
         )
-    )
-    judged = progress.selectExpr("a", "b", "best", "IF(best IS NULL, both_go_on, nearest_fresh * 2 <= best) AS open")
-    return judged.fillna({"open": False}).unionByName(searches.where("NOT open"))
+        start = stack(pairs, ends, keep=["a", "b", "goal"]).join(self._nodes, "node")
+        return self._until_settled(start, relax).where("node = goal AND cost IS NOT NULL").select("a", "b", "cost")
+
+    def _steps_from(self, rows: DataFrame) -> DataFrame:
+        shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        return rows.where("fresh").withColumn("shard", shard).join(self._edges, ["node", "shard"])
+
+    def _until_settled(self, rows: DataFrame, relax: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        while not (rows := self._keep(rows)).where("fresh").isEmpty():
+            rows = relax(rows)
+        return rows
+
+
+def _digest(costs: Column) -> Column:
+    """A number that changes when any cost does. Unlike the array, it fits the buffer of a hash aggregate."""
+    return F.xxhash64(costs)

@@ -34,5 +34,8 @@ SMALL_GROUP_ROWS = Limit("spark.lanewright.smallGroupRows", 50_000)
 # How many links of one node a task of the shortest-path search follows.
 LINKS_PER_SHARD = Limit("spark.lanewright.linksPerShard", 2_000)
 
+# To how many hubs the shortest-path search keeps each node's distance. More hubs prune more, in wider rows.
+ROUTING_HUBS = Limit("spark.lanewright.routingHubs", 64)
+
 # The most lines of an archived export that are restored into one file.
 LINES_PER_PIECE = Limit("spark.lanewright.linesPerPiece", 250_000)

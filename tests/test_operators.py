@@ -17,7 +17,7 @@ from lanewright.operators.paths import shortest_paths
 from lanewright.operators.quantiles import exact_quantiles, group_medians
 from lanewright.operators.ranking import rank_rows, top_rows
 from lanewright.operators.sampling import seeded_sample
-from lanewright.sources.filesystem import materialize
+from lanewright.sources.filesystem import Scratch, materialize
 from tests.support import by_key, dijkstra, frame, plan_of, rows_of, settings
 
 LARGE_INPUT = {tuning.SMALL_INPUT_BYTES.key: "0"}
@@ -50,6 +50,18 @@ def test_the_count_of_copies_costs_nothing_where_it_is_not_used(spark):
         assert "Join" not in plan_of(collapse_copies(df).drop("copies"))
 
 
+def test_many_repeated_keys_are_counted_only_once(spark):
+    df = spark.range(1000).selectExpr("id % 900 AS load_id", "id % 7 AS n")
+    with settings(spark, LARGE_INPUT | NO_BROADCAST):
+        assert plan_of(collapse_copies(df)).count("Range (") == 1
+
+
+def test_a_join_on_the_rows_own_key_does_not_scan_them_for_busy_keys(spark):
+    unreadable = spark.range(9).selectExpr("IF(id < 0, id, raise_error('scanned')) AS load_id")
+    with settings(spark, NO_BROADCAST):
+        assert "_salt" not in plan_of(Lookup(spark.range(9).toDF("load_id"), "load_id").join(unreadable))
+
+
 def test_versions_differ_by_where_their_nulls_are(spark):
     df = frame(spark, "key int, a string, b string", [(1, "x", None), (1, None, "x"), (1, "", "x"), (1, "x", None)])
     assert rows_of(count_versions(df, ["key"]), "key", "twins") == [(1, 1), (1, 1), (1, 2)]
@@ -153,8 +165,8 @@ def test_a_sample_larger_than_the_population_is_the_population(spark):
     assert rows_of(seeded_sample(population, 10)) == rows_of(population)
 
 
-@pytest.mark.parametrize("longest", [Decimal(500), Decimal("9999999999999999.99")])
-def test_shortest_paths_equal_dijkstra(spark, longest):
+@pytest.mark.parametrize(("longest", "hubs"), [(Decimal(500), 64), (Decimal("9999999999999999.99"), 2)])
+def test_shortest_paths_equal_dijkstra(spark, longest, hubs):
     chance = random.Random(3)
     links = [(chance.randrange(20), chance.randrange(20), Decimal(chance.randrange(1, 5))) for _ in range(45)]
     links += [(0, node, Decimal(6)) for node in range(20)]
@@ -163,12 +175,29 @@ def test_shortest_paths_equal_dijkstra(spark, longest):
     pairs = [(chance.randrange(20), chance.randrange(20)) for _ in range(30)]
     pairs += [(30, 37), (37, 30), (42, 40), (5, 5), (1, 40), (1, 99)]
     graph = frame(spark, "a int, b int, length decimal(18,2)", links)
-    with settings(spark, {tuning.LINKS_PER_SHARD.key: "4"}):
+    with settings(spark, {tuning.LINKS_PER_SHARD.key: "4", tuning.ROUTING_HUBS.key: str(hubs)}):
         found = shortest_paths(graph, frame(spark, "a int, b int", pairs))
     expected = {(a, b, *dijkstra(links, a)[b]) for a, b in pairs if b in dijkstra(links, a)}
     assert rows_of(found) == sorted(expected)
 
 
+def test_neither_a_hub_nor_an_unreachable_goal_floods_the_search(spark, monkeypatch):
+    links = [(hub, hub + n, 5) for hub, size in ((0, 400), (1000, 300)) for n in range(1, size)]
+    links += [(node, node + 1, 7) for _, node, _ in links if node % 2 == 0]
+    pairs = [(a + n, b + n) for a, b in ((0, 1), (0, 1000), (1000, 1001)) for n in range(1, 200)]
+    keep, stored = Scratch.keep, []
+
+    def keep_and_count(scratch, df):
+        stored.append((kept := keep(scratch, df)).count())
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", keep_and_count)
+    with settings(spark, {tuning.ROUTING_HUBS.key: "1"}):
+        found = shortest_paths(frame(spark, "a int, b int, length decimal(18,2)", links), frame(spark, "a int, b int", pairs))
+    assert rows_of(found) == [(a, b, *((10, 2) if a % 2 else (7, 1))) for a, b in sorted(pairs) if b == a + 1]
+    assert max(stored) <= 2 * len(links)
+
+
 def test_ranges_hold_every_row_once(spark):
     times = frame(spark, "at timestamp_ntz", [(f"2024-03-10 0{hour}:30:00.000001",) for hour in range(7)])
     parts = [rows_of(part) for part in split_by_range(times, "at")]
