@@ -1,41 +1,69 @@
 """An analyst's own SQL over the star."""
 
-from pyspark.errors import AnalysisException, ParseException
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewright.warehouse.star import ANALYTICS_TABLES, Star
 
 ROW_CAP = 200
 
+# In a parsed plan: calls of Java methods, scripts, and names that are computed and so could hide either.
+_RUNS_CODE = re.compile(
+    r'"nameParts":"\[(?:[^"]*, )?(?:reflect|try_reflect|java_method)\]","arguments"'
+    r'|"class":"[\w.]*(?:ScriptTransformation|WithUnresolvedIdentifier)"',
+    re.IGNORECASE,
+)
+_QUOTED_OR_SEMICOLON = re.compile(r"""('(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/)|;""", re.DOTALL)
 
-class StatementError(ValueError):
-    """The statement is not a single valid query."""
-
-
-def expose_star(star: Star, for_many_queries: bool = False) -> None:
-    """Make the six analytics tables addressable by their plain names in the star's session."""
-    tables = star.tables(ANALYTICS_TABLES)
-    if for_many_queries:
-        tables["fact_load"] = star.for_many_passes(tables["fact_load"])
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
 
+class StatementError(ValueError):
+    """The statement is not a single read-only query, or it failed."""
 
-def run_query(spark: SparkSession, statement: str, limit: int = ROW_CAP) -> DataFrame:
-    """The first rows of one read-only statement, in its own order. The cap is part of the plan.
 
-    The statement runs in parentheses, where Spark's grammar admits queries only. That stops anything that would change
-    data or settings; it is no substitute for access control on what can be read.
-    """
+@contextmanager
+def reporting_errors() -> Iterator[None]:
+    """Turn whatever goes wrong while a statement is parsed, analysed or run into a :class:`StatementError`."""
     try:
-        return spark.sql(f"(\n{statement.strip().rstrip(';')}\n)").limit(limit)
+        yield
     except ParseException as error:
         raise StatementError(f"Not a single read-only query: {error.getMessage()}") from error
-    except AnalysisException as error:
+    except PySparkException as error:
         raise StatementError(error.getMessage()) from error
+    except Py4JJavaError as error:
+        raise StatementError(error.java_exception.getMessage()) from error
+
+
+def expose_star(star: Star, names: Sequence[str] = ANALYTICS_TABLES, for_many_queries: bool = False) -> None:
+    """Make analytics tables addressable by their plain names in the star's session."""
+    for name, table in star.tables(names).items():
+        (star.for_many_passes(table) if for_many_queries and name == "fact_load" else table).createOrReplaceTempView(name)
+
+
+def prepare_query(spark: SparkSession, statement: str) -> DataFrame:
+    """The plan of one read-only statement, not yet run.
+
+    The text must parse as one statement that runs no outside code. It is then put in parentheses, where Spark's grammar
+    admits queries only. That stops changes to data or settings; it is no substitute for access control on reading.
+    """
+    with reporting_errors():
+        parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+        if _RUNS_CODE.search(parsed.toJSON()):
+            raise StatementError("Not a read-only query: it calls Java, runs a script or computes a name.")
+        return spark.sql("(\n" + _QUOTED_OR_SEMICOLON.sub(lambda match: match[1] or " ", statement) + "\n)")
 
 
 def query_star(star: Star, statement: str, limit: int = ROW_CAP) -> DataFrame:
-    """Run one read-only statement that names the star's tables without a schema."""
-    expose_star(star)
-    return run_query(star.fact_load.sparkSession, statement, limit)
+    """Run one read-only statement that names the star's tables without a schema, and return its first rows in order.
+
+    The cap is part of the plan, and only the tables that the statement names are built.
+    """
+    spark = star.stg_loads.sparkSession
+    expose_star(star, [name for name in ANALYTICS_TABLES if name in statement.lower()])
+    with reporting_errors():
+        capped = prepare_query(spark, statement).limit(limit)
+        return spark.createDataFrame(capped.toArrow(), capped.schema)

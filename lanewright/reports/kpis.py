@@ -13,7 +13,6 @@ from lanewright.functions.logic import all_of, any_of
 from lanewright.operators.ranking import rank_rows, top_rows
 from lanewright.operators.reshape import aggregate_rows, stack, union_all, with_overall
 from lanewright.reports import measures
-from lanewright.sources.tables import Output, TableSet
 from lanewright.warehouse.dimensions import with_state_name
 from lanewright.warehouse.outliers import OUTLIER_FLAGS
 from lanewright.warehouse.star import Star
@@ -142,7 +141,7 @@ def kpi_leaderboards(
     return ranked.select("entity", "name", F.col("position").cast("bigint"), *measures.MEASURES)
 
 
-def _across_all(axis: str) -> str:
+def across_all(axis: str) -> str:
     """The name of the flag that marks totals across an axis, such as ``all_years``."""
     return f"all_{axis[:-1]}ies" if axis.endswith("y") else f"all_{axis}s"
 
@@ -159,46 +158,14 @@ def kpi_matrix(star: Star, row_axes: Sequence[str], column_axis: str, filters: F
     sets = [[*row_axes[:depth], *across] for depth in range(len(row_axes) + 1) for across in ([column_axis], [])]
     subtotal = row_axes[0].removeprefix("pickup_").removeprefix("delivery_").split("_")[0] + "_total"
     level = F.when(F.grouping(row_axes[0]) == 1, "grand_total").when(F.grouping(row_axes[-1]) == 1, subtotal)
-    across_all = _across_all(column_axis)
+    is_total = across_all(column_axis)
     cells = (
         _sums_by(star, axes, filters)
         .groupingSets(sets, *axes)
         .agg(
             level.otherwise("detail").alias("row_level"),
-            (F.grouping(column_axis) == 1).alias(across_all),
+            (F.grouping(column_axis) == 1).alias(is_total),
             *measures.added_up(),
         )
     )
-    return measures.finish(cells, ["row_level", *row_axes, across_all, column_axis])
-
-
-def widen_matrix(
-    matrix: DataFrame, row_axes: Sequence[str], column_axis: str, measure: str = "total_book_price"
-) -> DataFrame:
-    """One measure of a matrix with a column per value of the column axis, and ``total``.
-
-    Spark refuses an axis with more than ``spark.sql.pivotMaxValues`` values; the long form has no such limit.
-    """
-    value = F.concat(F.lit(f"{column_axis}_"), F.col(column_axis).cast("string"))
-    heading = F.coalesce(F.when(F.col(_across_all(column_axis)), "total"), value, F.lit(f"no_{column_axis}"))
-    wide = matrix.withColumn("_heading", heading).groupBy("row_level", *row_axes).pivot("_heading").agg(F.max(measure))
-    if "total" not in wide.columns:
-        return wide.withColumn("total", F.lit(None).cast(matrix.schema[measure].dataType))
-    return wide.selectExpr("* EXCEPT (total)", "total")
-
-
-def write_matrix(
-    star: Star,
-    row_axes: Sequence[str],
-    column_axis: str,
-    location: str,
-    measure: str = "total_book_price",
-    filters: Filters | None = None,
-) -> TableSet:
-    """Replace the matrix at a location, as the tables ``cells`` with all measures and ``wide`` with one."""
-    output = Output(star.loads.sparkSession, location)
-    tables = TableSet(output.spark, output.begin())
-    cells = tables.keep("cells", kpi_matrix(star, row_axes, column_axis, filters))
-    tables.keep("wide", widen_matrix(cells, row_axes, column_axis, measure))
-    output.commit(tables.folder)
-    return tables
+    return measures.finish(cells, ["row_level", *row_axes, is_total, column_axis])

@@ -1,159 +1,62 @@
 """Answering plain-language questions about the star.
 
-A *translator* is any function from a question to SQL. The built-in one matches the glossary's phrases and refuses a
-question with a word that it cannot place, since a wrong answer is worse than none. A team with a text-to-SQL service
-can pass its own, and give it :func:`lanewright.warehouse.glossary.describe_star` as context.
+A *translator* is any function from a question to SQL. The built-in one is :func:`lanewright.reports.wording.translate`.
+A team with a text-to-SQL service can pass its own, and give it :func:`lanewright.warehouse.glossary.describe_star` as
+context.
 """
 
-import json
-import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lanewright.functions.text import sql_string
+from lanewright.operators.ranking import number_across_slices
 from lanewright.operators.reshape import literal_rows
-from lanewright.reports.adhoc import expose_star, run_query
-from lanewright.schema import ZERO_CHECKED
+from lanewright.reports.adhoc import expose_star, prepare_query, reporting_errors
+from lanewright.reports.wording import translate
 from lanewright.session import concurrently
+from lanewright.sources.filesystem import scratch_path
 from lanewright.sources.states import names_by_code
-from lanewright.warehouse.glossary import GLOSSARY
 from lanewright.warehouse.star import Star
 
-_PHRASES = {phrase: name for terms in GLOSSARY.values() for name, term in terms.items() for phrase in term.phrases}
-_AMOUNTS = (*ZERO_CHECKED, "book_price_per_mile")
-_FILLER = frozenset(
-    "a across all among and are available between by change compare covered data did do does each every for had has "
-    "have how in is load loads many number of over per period the there volume was were what which with".split()
-)
-_STATUSES = {"delivered|moved|hauled": "is_delivered", "cancell?ed": "load_was_cancelled"}
-_MONTH = "date_format(to_date(delivery_date), 'yyyy-MM')"
-_LAST_FULL_MONTH = (
-    "trunc(to_date(delivery_date), 'month') = (SELECT add_months(trunc(to_date(max(delivery_date)) + 1, 'month'), -1) "
-    "FROM fact_load WHERE is_delivered)"
-)
+_OUTCOME = "question_id BIGINT, question STRING, statement STRING, error STRING"
+_ANSWER_ROW = "question_id BIGINT, answer STRING, _slice INT, _counter BIGINT"
 
 
-def _words(text: str) -> str:
-    return " ".join(re.findall(r"\w+", text.lower())).replace("cities", "city")
-
-
-class _Question:
-    """The words of a question, from which each phrase is removed once it is understood."""
-
-    def __init__(self, text: str):
-        self._words = _words(text)
-        if not self._words:
-            raise ValueError("The question is empty.")
-
-    def take(self, pattern: str) -> re.Match | None:
-        match = re.search(rf"\b(?:{pattern})\b", self._words)
-        if match:
-            self._words = f"{self._words[: match.start()]};{self._words[match.end() :]}"
-        return match
-
-    def take_column(self, amount: bool, after: str = "") -> str | None:
-        phrases = [phrase for phrase, name in _PHRASES.items() if (name in _AMOUNTS) == amount]
-        match = self.take(f"{after}({'|'.join(sorted(phrases, key=len, reverse=True))})s?")
-        return _PHRASES[match[1]] if match else None
-
-    def require_understood(self) -> None:
-        if unknown := [word for word in re.findall(r"\w+", self._words) if word not in _FILLER]:
-            raise ValueError(f"The star's glossary has nothing for: {' '.join(unknown)}")
-
-
-def _measure(question: _Question) -> tuple[str, str]:
-    """The aggregate that is asked for, and a name for it."""
-    if question.take("percentage|percent|share"):
-        for words, flag in _STATUSES.items():
-            if question.take(f"(?:was|were|is|are) (?:{words})"):
-                return f"try_divide(100 * count_if({flag}), count(*))", "percent_of_loads"
-        raise ValueError("Only the share of loads that were cancelled or delivered can be asked for.")
-    if counted := question.take_column(amount=False, after="how many "):
-        return f"count(DISTINCT {counted})", f"{counted}_count"
-    amount = question.take_column(amount=True)
-    if amount and question.take("average|mean|per load"):
-        return f"avg(double(nullif({amount}, 0)))", f"avg_{amount}"
-    question.take("total")
-    return (f"sum({amount})", f"total_{amount}") if amount else ("count(*)", "loads")
-
-
-def _conditions(question: _Question, states: Mapping[str, str]) -> list[str]:
-    phrases = {**_STATUSES, "last full month": _LAST_FULL_MONTH}
-    conditions = [condition for words, condition in phrases.items() if question.take(words)]
-    if year := question.take(r"in (\d{4})"):
-        conditions.append(f"year(delivery_date) = {year[1]}")
-    codes = {_words(phrase): code for code, name in states.items() for phrase in (code, name)}
-    places = "|".join([*sorted(codes, key=len, reverse=True), "[a-z]{2}"])
-    for words, side in {"from|out of": "pickup", "into|to": "delivery"}.items():
-        if place := question.take(f"(?:{words}) ({places})"):
-            conditions.append(f"{side}_state = {sql_string(codes.get(place[1], place[1].upper()))}")
-    return conditions
-
-
-def _tables(sql: str) -> str:
-    """The fact, joined to the dimensions whose attributes the SQL names."""
-    joins = ["fact_load"]
-    for table in ("dim_lane", "dim_shipper", "dim_carrier", "dim_equipment"):
-        key, *attributes = GLOSSARY[table]
-        if re.search(rf"\b(?:{'|'.join(attributes)})\b", sql):
-            joins.append(f"{table} USING ({key})")
-    return " LEFT JOIN ".join(joins)
-
-
-def translate(text: str, states: Mapping[str, str]) -> str:
-    """SQL for a count, total, average or share: overall, by an attribute, as a ranking, or month by month.
-
-    ``states`` gives the name for each code, so that a question can use either.
-    """
-    question = _Question(text)
-    minimum = question.take(r"at least (\d+)")
-    size = question.take(r"(?:top|which) (\d+)")
-    direction = "ASC" if question.take("least|lowest|fewest") else "DESC"
-    ranked = direction == "ASC" or question.take("most|highest|top") or size
-    monthly = question.take("monthly|(?:by|per) month")
-    value, name = _measure(question)
-    group = question.take_column(amount=False)
-    conditions = " AND ".join(_conditions(question, states)) or "TRUE"
-    question.require_understood()
-    if (ranked or minimum) and not group:
-        raise ValueError("A ranking needs something to rank, such as shippers or lanes.")
-
-    rows = f"FROM {_tables(f'{group} {value} {conditions}')} WHERE {conditions}"
-    grouping = f"GROUP BY {group}" + (f" HAVING count(*) >= {minimum[1]}" if minimum else "")
-    ranking = f"SELECT {group}, {value} AS {name} {rows} {grouping} ORDER BY 2 {direction} NULLS LAST, 1 NULLS LAST"
-    ranking += f" LIMIT {size[1] if size else 1}" if ranked else ""
-    if not monthly:
-        return ranking if group else f"SELECT {value} AS {name} {rows}"
-    if ranked or minimum:
-        rows += f" AND EXISTS (SELECT 1 FROM ({ranking}) AS chosen(member, value) WHERE member <=> {group})"
-    keys, series = (f"{group}, ", f"PARTITION BY {group} ") if group else ("", "")
-    months = f"SELECT {keys}{_MONTH} AS month, {value} AS {name} {rows} AND delivery_date IS NOT NULL GROUP BY ALL"
-    change = f"{name} - lag({name}) OVER ({series}ORDER BY month)"
-    return f"SELECT *, {change} AS change FROM ({months}) ORDER BY {keys}month"
-
-
-def answer_questions(star: Star, questions: Sequence[str], translator: Callable[[str], str] | None = None) -> DataFrame:
-    """One row per question: its ``statement``, and its first 200 rows as a JSON ``answer`` or else the ``error``.
+def answer_questions(
+    star: Star, questions: Mapping[int, str], translator: Callable[[str], str] | None = None
+) -> DataFrame:
+    """Answer numbered questions in full: one row per row of each answer, however many there are.
 
+    The columns are ``question_id``, ``question``, ``statement``, ``row_no`` from 1 in the statement's order, ``answer``
+    (that row as JSON) and ``error``. A question that fails, or whose answer has no rows, has one row without a number.
     Statements are read-only, and one that fails does not stop the others.
     """
     spark = star.state_names.sparkSession
     expose_star(star, for_many_queries=True)
-    if translator is None:
-        translator = partial(translate, states=dict(names_by_code(star.state_names).collect()))
+    translator = translator or partial(translate, states=dict(names_by_code(star.state_names).collect()))
+    folder = scratch_path(spark)
 
-    def answer(question: str) -> tuple[str | None, ...]:
+    def write_answer(number: int) -> tuple[int, str, str | None, str | None]:
         statement = None
         try:
-            statement = translator(question)
-            rows = [row.asDict() for row in run_query(spark, statement).collect()]
-        except (ValueError, OSError, PySparkException, Py4JJavaError) as error:
-            return question, statement, None, str(error)
-        return question, statement, json.dumps(rows, default=str, ensure_ascii=False), None
-
-    answers = concurrently(spark, answer, questions)
-    return literal_rows(spark, answers, "question STRING, statement STRING, answer STRING, error STRING")
+            statement = translator(questions[number])
+            with reporting_errors():
+                prepare_query(spark, statement).select(
+                    F.lit(number).cast("long").alias("question_id"),
+                    F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("answer"),
+                    F.spark_partition_id().alias("_slice"),
+                    F.monotonically_increasing_id().alias("_counter"),
+                ).write.parquet(f"{folder}/{number}")
+        except (ValueError, OSError) as error:
+            return number, questions[number], statement, str(error)
+        return number, questions[number], statement, None
+
+    outcomes = concurrently(spark, write_answer, questions)
+    written = spark.read.schema(_ANSWER_ROW).parquet(*(f"{folder}/{n}" for n, *_, error in outcomes if error is None))
+    asked = literal_rows(spark, outcomes, _OUTCOME)
+    answered = number_across_slices(written, ["question_id"]).join(F.broadcast(asked), "question_id")
+    unanswered = asked.join(written.select("question_id").distinct(), "question_id", "left_anti")
+    rows = answered.unionByName(unanswered, allowMissingColumns=True).withColumnRenamed("position", "row_no")
+    return rows.select("question_id", "question", "statement", "row_no", "answer", "error").orderBy("question_id", "row_no")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewright.reports import adhoc, extracts, kpis, periods, plain_language, questions
+from lanewright.reports.wide_matrix import write_matrix
 from lanewright.schema import TOTAL
 from lanewright.sources import dataset
 from lanewright.sources.csv_output import write_csv
@@ -13,29 +14,18 @@ from lanewright.warehouse import dimensions
 from lanewright.warehouse.star import Star, build_star, derive_star
 
 SHIPPERS_BY_DESTINATION = """
-    SELECT shipper_name, delivery_state_name, count(*) AS loads,
-           CAST(sum(book_price) AS DECIMAL(38,2)) AS total_book_price
-    FROM fact_load JOIN dim_shipper USING (shipper_id) JOIN dim_lane USING (lane_id)
-    WHERE is_delivered
-    GROUP BY shipper_name, delivery_state_name
+    WITH by_key AS (
+        SELECT shipper_id, lane_id, count(*) AS loads, sum(book_price) AS book_price
+        FROM fact_load WHERE is_delivered GROUP BY ALL
+    ), by_state AS (
+        SELECT shipper_id, delivery_state_name, sum(loads) AS loads, sum(book_price) AS book_price
+        FROM by_key JOIN dim_lane USING (lane_id) GROUP BY ALL
+    )
+    SELECT shipper_name, delivery_state_name, loads, CAST(book_price AS DECIMAL(38,2)) AS total_book_price
+    FROM by_state JOIN dim_shipper USING (shipper_id)
     ORDER BY loads DESC, shipper_name NULLS LAST, delivery_state_name NULLS LAST
 """
 
-# What the business asks most often. The fact holds no on-time columns, so the last one is answered with an error.
-STANDING_QUESTIONS = (
-    "How many loads were delivered in the last full month?",
-    "Which shipper has the highest total revenue?",
-    "What is the average book price by pickup state?",
-    "What are the top 5 lanes by delivered loads?",
-    "Which carrier hauled the most loads into TX?",
-    "What is the average price by lane type?",
-    "What is the monthly volume of the shipper with the most delivered loads?",
-    "Which lane with at least 10 delivered loads has the highest average price?",
-    "What share of loads was cancelled?",
-    "Which 5 shippers have the lowest margin over delivered loads?",
-    "What share of loads was delivered on time?",
-)
-
 _MATRIX_ROWS = ("pickup_state", "equipment_type")
 
 
@@ -163,12 +153,12 @@ def kpi_by_axis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup state and equipment against delivery year, with totals. The wide form is written beside it."""
-    return kpis.write_matrix(_star(spark, data_dir), _MATRIX_ROWS, "year", scratch_path(spark))["cells"]
+    return write_matrix(_star(spark, data_dir), _MATRIX_ROWS, "year", scratch_path(spark))["cells"]
 
 
 def kpi_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total book price by pickup state and equipment, with one column per delivery year."""
-    return kpis.write_matrix(_star(spark, data_dir), _MATRIX_ROWS, "year", scratch_path(spark))["wide"]
+    return write_matrix(_star(spark, data_dir), _MATRIX_ROWS, "year", scratch_path(spark))["wide"]
 
 
 def export_latest_month_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,9 +180,9 @@ def adhoc_star_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_plain_language_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standing questions with their SQL and answers, also written as CSV."""
+    """The analysts' questions with their SQL and whole answers, also written as CSV."""
     star = build_star(dataset.raw_loads(spark, data_dir), dataset.state_names(spark, data_dir))
-    answers = plain_language.answer_questions(star, STANDING_QUESTIONS)
+    answers = plain_language.answer_questions(star, dict(dataset.analyst_questions(spark, data_dir).collect()))
     write_csv(answers, scratch_path(spark))
     return answers
 

@@ -33,3 +33,8 @@ def load_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state lookup: ``state_code``, ``state_name`` and ``country``."""
     return read_table(spark, f"{data_dir}/state_names.parquet")
+
+
+def analyst_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The short list of what analysts ask: ``question_id`` and ``question``."""
+    return read_table(spark, f"{data_dir}/analyst_questions.parquet").select("question_id", "question")

@@ -21,6 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -40,3 +42,10 @@ def awkward_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(Path(small_dir), folder)
     return str(folder)
+
+
+@pytest.fixture
+def database_url(spark: SparkSession, tmp_path: Path) -> str:
+    """A new, empty database. Derby runs inside the session's own process, without a server or a port."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{tmp_path.name};create=true"

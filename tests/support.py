@@ -9,7 +9,6 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from importlib import import_module
-from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -18,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
-import lanewright
 from lanewright.schema import RAW_SCHEMA, TIME, UPDATE_SCHEMA
 
 INPUT_TABLES = ("raw_loads", "export_lines", "load_updates", "state_names")
+QUERY_PACKAGES = "audits estimation plans profiling quality reports sources streaming warehouse".split()
 
 # A faultless, delivered load. The firms and places are made up.
 VALID_LOAD = {
@@ -141,10 +140,10 @@ def dijkstra(links: Iterable[tuple], start: Any) -> dict:
 
 
 def library_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function that runs on a data folder, by name."""
+    """Every freight job that runs on a data folder, by name."""
     found = {}
-    for path in sorted(Path(lanewright.__file__).parent.glob("*/queries.py")):
-        module = import_module(f"lanewright.{path.parent.name}.queries")
+    for package in QUERY_PACKAGES:
+        module = import_module(f"lanewright.{package}.queries")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             if function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from lanewright import crosscheck
 from lanewright.audits import mileage, prices
 from lanewright.reports import adhoc, extracts, kpis, periods, plain_language, queries, questions
+from lanewright.reports.wide_matrix import write_matrix
 from lanewright.sources import dataset
 from lanewright.sources.tables import Output, TableSet
 from lanewright.warehouse.star import StoredStar, build_star, derive_star
-from tests.support import assert_matches_sql, by_key, duck, loads, rows_of
+from tests.support import assert_matches_sql, by_key, duck, loads, rows_of, settings
 
 # On a written star these reach their attributes through joins, which a derived star does not need.
 JOINING_REPORTS = {
@@ -106,6 +107,27 @@ def test_the_wide_matrix_holds_the_cells_of_the_long_one(spark, awkward_dir):
         assert row[heading] == cell["total_book_price"]
 
 
+@pytest.mark.parametrize("axis", kpis.AXES)
+def test_the_pages_of_a_wide_matrix_hold_every_cell_of_any_column_axis(spark, tmp_path, axis):
+    rows = [
+        {"lane": f"{name},TX -> {name},{state}", "delivery_date": day, "book_price": 2**number}
+        | dict.fromkeys(["equipment_type", "shipper_name", "carrier_name"], name)
+        for number, (name, state, day) in enumerate(
+            [("van", "ME", None), ("VAN", "TX", "2024-02-01"), ("total", "OH", "2025-03-01"), (None, "ME", "2026-04-01")]
+        )
+    ]
+    row_axis = "year" if axis == "delivery_state" else "delivery_state"
+    with settings(spark, {"spark.sql.pivotMaxValues": "2"}):
+        tables = write_matrix(derive_star(loads(spark, *rows)), [row_axis], axis, str(tmp_path), page_width=3)
+    places = by_key(tables["headings"], "value", "page", "heading")
+    wide = {(*row[:2], row.page): row for row in tables["wide"].collect()}
+    for level, member, is_total, value, amount in rows_of(tables["cells"], *tables["cells"].columns[:4], "total_book_price"):
+        if is_total:
+            assert {row.total for key, row in wide.items() if key[:2] == (level, member)} == {amount}
+        else:
+            assert wide[level, member, places[value][0]][places[value][1]] == amount
+
+
 def test_the_deliveries_file_has_a_header_and_is_in_delivery_order(spark, star, tmp_path):
     exported = extracts.export_latest_month(star, str(tmp_path))
     written = []
@@ -133,6 +155,13 @@ def test_a_statement_keeps_its_order_under_the_cap(star):
         "FROM dim_date INSERT INTO dim_date SELECT *",
         "SELECT 1); DROP VIEW fact_load; (SELECT 1",
         "SET spark.sql.ansi.enabled = false",
+        "SELECT 1) UNION ALL (SELECT 2",
+        "SELECT reflect('java.lang.System', 'setProperty', 'a', 'b')",
+        "WITH t AS (SELECT (SELECT `Java_Method`('java.lang.System', 'gc'))) SELECT * FROM t",
+        "VALUES (try_reflect /* hidden */ ('java.lang.System', 'gc'))",
+        "SELECT IDENTIFIER('ref' || 'lect')('java.lang.System', 'gc')",
+        "SELECT IDENTIFIER('reflect')('java.lang.System', 'gc')",
+        "SELECT TRANSFORM (year) USING 'cat' FROM dim_date",
     ],
 )
 def test_a_statement_that_would_change_something_is_refused(star, statement):
@@ -143,65 +172,39 @@ def test_a_statement_that_would_change_something_is_refused(star, statement):
 def test_a_failing_statement_reports_its_error(star):
     with pytest.raises(adhoc.StatementError, match="no_such_column"):
         adhoc.query_star(star, "SELECT no_such_column FROM fact_load")
+    with pytest.raises(adhoc.StatementError, match="DIVIDE_BY_ZERO"):
+        adhoc.query_star(star, "SELECT 1 / day_of_week FROM dim_date")
 
 
-def test_standing_questions_get_the_answers_of_the_dedicated_reports(star, awkward_dir):
-    def truth(name, *columns):
-        return {tuple(row[column] for column in columns) for row in duck(awkward_dir, crosscheck.statement(name))}
-
-    def plain(rows):
-        return {tuple(f"{value:.9g}" if isinstance(value, float) else str(value) for value in row) for row in rows}
-
-    by_type = "SELECT lane_type, avg(nullif(book_price, 0)) FROM usable_loads GROUP BY ALL"
-    expected = [
-        truth("delivered_last_full_month", "loads"),
-        truth("top_shipper_by_revenue", "shipper_name", "total_book_price"),
-        truth("avg_price_by_pickup_state", "pickup_state", "avg_book_price"),
-        truth("top_lanes_by_volume", "lane", "delivered_loads"),
-        truth("top_carrier_into_state", "carrier_name", "total_loads"),
-        [row.values() for row in duck(awkward_dir, crosscheck.with_dependencies(by_type))],
-        truth("top_shipper_monthly_volume", "shipper_name", "month", "volume", "change"),
-        truth("priciest_busy_lane", "lane", "avg_book_price"),
-        truth("cancellation_rate", "cancelled_pct"),
-        truth("least_profitable_shippers", "shipper_name", "total_pnl"),
-    ]
-    *answered, on_time = plain_language.answer_questions(star, queries.STANDING_QUESTIONS).collect()
-    for row, rows in zip(answered, expected, strict=True):
-        assert row.error is None
-        assert plain(record.values() for record in json.loads(row.answer)) == plain(rows), row.question
-    assert on_time.answer is None
-    assert "on time" in on_time.error
+def test_a_harmless_statement_is_not_mistaken_for_another(star):
+    assert rows_of(adhoc.query_star(star, "SELECT 'reflect(; --' AS reflect; -- it's done")) == [("reflect(; --",)]
 
 
-@pytest.mark.parametrize(
-    ("question", "fragment"),
-    [
-        ("How many loads moved from New Salnalia to TX in 2024?", "pickup_state = 'SI' AND delivery_state = 'TX'"),
-        ("How does the mean cost compare between interstate and intrastate loads?", "GROUP BY lane_type"),
-        ("How many carriers moved loads out of Torvex?", "count(DISTINCT carrier_name)"),
-        ("What is the revenue per load by trailer?", "avg("),
-        ("What is the total margin per month?", "sum(pnl)"),
-        ("Which 3 origin cities had the fewest cancelled loads?", "GROUP BY pickup_city"),
-    ],
-)
-def test_other_wordings_are_understood(star, question, fragment):
-    statement = plain_language.translate(question, by_key(star.state_names, "state_code", "state_name"))
-    assert fragment in statement
-    assert adhoc.query_star(star, statement).count() > 0
-
-
-@pytest.mark.parametrize(
-    "question",
-    ["How many loads were not delivered?", "How many loads from January to March?", "What is the highest price?", ""],
-)
-def test_a_question_is_refused_rather_than_misread(question):
-    with pytest.raises(ValueError):
-        plain_language.translate(question, {})
-
-
-def test_another_translator_is_held_to_read_only_statements(star):
-    answers = plain_language.answer_questions(star, ["SELECT 1 AS one", "DROP VIEW dim_date", "SELECT 1 / 0"], str)
-    first, second, third = answers.collect()
-    assert json.loads(first.answer) == [{"one": 1}]
-    assert "read-only" in second.error
-    assert "DIVIDE_BY_ZERO" in third.error
+def test_standing_questions_get_the_answers_of_the_dedicated_reports(star, awkward_dir):
+    def plain(rows):
+        return {tuple(value if isinstance(value, str | None) else f"{float(value):.12g}" for value in row) for row in rows}
+
+    mean = "avg(nullif(book_price, 0)) FILTER (NOT price_analysis_exclude_flag)"
+    priced = "FROM build_fact_load JOIN build_dim_lane USING (lane_id) GROUP BY 1"
+    statements = {
+        "How many loads were delivered in the last full month?": "SELECT loads FROM delivered_last_full_month",
+        "Which shipper has the highest total revenue?": "SELECT shipper_name, total_book_price FROM top_shipper_by_revenue",
+        "What is the average book price by pickup state?": f"SELECT pickup_state, {mean} {priced}",
+        "What are the top 5 lanes by delivered loads?": "SELECT lane, delivered_loads FROM top_lanes_by_volume",
+        "Which carrier hauled the most loads into TX?": "SELECT carrier_name, total_loads FROM top_carrier_into_state",
+        "What is the average price by lane type?": f"SELECT lane_type, {mean} {priced}",
+        "How did the monthly delivered volume change for the shipper with the most delivered loads?": (
+            "SELECT shipper_name, month, volume, change FROM top_shipper_monthly_volume"
+        ),
+        "Which lane with at least 10 delivered loads has the highest average price?": (
+            f"SELECT lane, {mean} {priced} HAVING count_if(is_delivered) >= 10 ORDER BY 2 DESC LIMIT 1"
+        ),
+        "What share of loads was cancelled?": "SELECT cancelled_pct FROM cancellation_rate",
+        "Which 5 shippers have the lowest margin over delivered loads?": (
+            "SELECT shipper_name, total_pnl FROM least_profitable_shippers"
+        ),
+    }
+    answers = plain_language.answer_questions(star, dict(enumerate(statements))).collect()
+    for question, sql in statements.items():
+        given = (json.loads(row.answer).values() for row in answers if row.question == question)
+        assert plain(given) == plain(row.values() for row in duck(awkward_dir, crosscheck.with_dependencies(sql))), question
