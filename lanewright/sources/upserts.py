@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lanewright.functions.logic import any_of
 from lanewright.operators.dedup import dedupe_by_id
 from lanewright.operators.joins import Lookup
 from lanewright.sources.tables import Output
 
+_KEY_RANGES = 64
+
 
 class UpsertTable:
     """A table with one row per key, of which a batch changes few.
@@ -16,7 +19,8 @@ class UpsertTable:
     An upsert appends its rows and rewrites nothing, so it costs as much as the batch and not as much as the table.
     Reading picks each key's first row by ``newest_first``, and :meth:`compact` writes that outcome down from time to
     time. The ``sticky`` flags stay true once any row of the key has had them. A key is removed by a newest row that
-    meets the SQL condition ``removed_when``.
+    meets the SQL condition ``removed_when``. A ``clustered`` table is kept in key order, so that :meth:`rows_for` skips
+    the files and row groups that lie outside the ranges of its keys.
     """
 
     def __init__(
@@ -27,12 +31,14 @@ class UpsertTable:
         newest_first: Sequence[str],
         sticky: Sequence[str] = (),
         removed_when: str = "false",
+        clustered: bool = False,
     ):
         self._output = Output(spark, location)
         self._key = key
         self._newest_first = newest_first
         self._sticky = sticky
         self._removed_when = removed_when
+        self._clustered = clustered
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -40,7 +46,7 @@ class UpsertTable:
 
     def start_from(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Replace the table with rows whose keys are unique and not null, and return them as read back."""
-        return self._output.replace(rows.withColumn("_pending", F.lit(False)), number).drop("_pending")
+        return self._output.replace(self._arranged(rows).withColumn("_pending", F.lit(False)), number).drop("_pending")
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add a batch with one row per key, and return it as read back."""
@@ -49,6 +55,8 @@ class UpsertTable:
     def rows_for(self, keys: DataFrame, before: int) -> DataFrame:
         """The rows of the given keys as they stood before a numbered batch."""
         stored = self._output.read(before=before).drop("_pending")
+        if self._clustered:
+            stored = stored.where(self._within_ranges_of(keys))
         return self._newest(Lookup(keys.select(self._key), self._key).join(stored, "left_semi", self._key))
 
     def read(self) -> DataFrame:
@@ -57,7 +65,16 @@ class UpsertTable:
 
     def compact(self) -> DataFrame:
         """Fold the batches into the table, and return its rows as read back."""
-        return self._output.compact(self._resolve).drop("_pending")
+        return self._output.compact(lambda stored: self._arranged(self._resolve(stored))).drop("_pending")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self._key) if self._clustered else rows
+
+    def _within_ranges_of(self, keys: DataFrame) -> Column:
+        """A fixed number of ranges that cover the keys, as a condition that reaches the Parquet reader."""
+        parts = keys.select(self._key).repartitionByRange(_KEY_RANGES, self._key).groupBy(F.spark_partition_id())
+        ranges = parts.agg(F.min(self._key), F.max(self._key)).collect()
+        return any_of([F.lit(False), *(F.col(self._key).between(low, high) for _, low, high in ranges)])
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
         """Only keys with pending rows are sorted out. All other rows pass through."""

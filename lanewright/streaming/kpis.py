@@ -30,7 +30,7 @@ class MonthlyShipperKpis:
 
     def __init__(self, spark: SparkSession, location: str):
         self._location = location
-        self._loads = UpsertTable(spark, f"{location}/load_contributions", "load_id", NEWEST_FIRST)
+        self._loads = UpsertTable(spark, f"{location}/load_contributions", "load_id", NEWEST_FIRST, clustered=True)
         self._groups = UpsertTable(
             spark, f"{location}/monthly_measures", "group_id", ["batch DESC"], removed_when="loads = 0"
         )

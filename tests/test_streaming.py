@@ -2,18 +2,20 @@
 
 import itertools
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lanewright.plans.ingest import RawZone
 from lanewright.sources.tables import Output
+from lanewright.sources.upserts import UpsertTable
 from lanewright.streaming import runner
 from lanewright.streaming.ingest import ingest_totals, start_export_ingest
 from lanewright.streaming.kpis import MonthlyShipperKpis
 from lanewright.streaming.monitor import QualityMonitor
 from lanewright.streaming.screening import Screening
 from lanewright.warehouse.star import build_star
-from tests.support import HEADER, by_key, loads, record, rows_of, updates
+from tests.support import HEADER, by_key, loads, plan_of, record, rows_of, updates
 
 LONG_AGO = {"changed_at": "2020-01-01 00:00:00"}
 
@@ -83,6 +85,16 @@ def test_a_correction_withdraws_the_earlier_state(spark, tmp_path, run_with_cras
     assert measures == {"Shipper": (2, 1010, 1600), "Unpriced": (1, None, 800)}
 
 
+def test_a_batch_reads_only_the_key_ranges_that_it_touches(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key", ["version DESC"], clustered=True)
+    table.start_from(spark.range(1000).selectExpr("id * 7 % 1000 AS key", "0 AS version"), number=0)
+    found = table.rows_for(spark.range(500, 502).toDF("key"), before=1)
+    assert rows_of(found) == [(500, 0), (501, 0)]
+    assert "GreaterThanOrEqual(key,50" in plan_of(found)
+    for path in tmp_path.rglob("*.parquet"):
+        assert (keys := pq.read_table(path)["key"].to_pylist()) == sorted(keys)
+
+
 def test_an_alert_is_raised_once(spark, tmp_path, run_with_crashes):
     screening = Screening(build_star(loads(spark, {}, {})), str(tmp_path / "screening"))
     odd = {"update_id": 1, "book_price": 1000.01, "mileage": 350.01}
