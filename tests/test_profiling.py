@@ -76,6 +76,12 @@ def test_shape_uses_population_moments_and_the_test_needs_eight_values(spark):
     assert rows_of(distributions.normality_test(numbers(spark, [0.1] * 9), ["x"])) == [("x", 9, *[None] * 7)]
 
 
+def test_the_omnibus_statistic_of_a_textbook_sample(spark):
+    # The weights of eleven men, from Shapiro and Wilk (1965).
+    weights = numbers(spark, [148, 154, 158, 160, 161, 162, 166, 170, 182, 195, 236])
+    assert distributions.normality_test(weights, ["x"]).first().k2 == pytest.approx(13.034263, abs=1e-6)
+
+
 def test_normality_is_rejected_for_a_uniform_sample_only(spark):
     grid = [(n + 0.5) / 500 for n in range(500)]
     df = frame(spark, "bell double, flat double", [(NormalDist().inv_cdf(level), level) for level in grid])
