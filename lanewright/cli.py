@@ -3,25 +3,29 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewright.audits import mileage
+from lanewright.audits.prices import OUTLIER_MODES
+from lanewright.audits.report import audit_star
 from lanewright.plans.exploration import explore
 from lanewright.plans.ingest import RawZone, ingest_exports, ingest_whole_files
 from lanewright.plans.merge import CurrentLoads
 from lanewright.plans.monthly_close import close_month
+from lanewright.plans.on_database import run_on_database
 from lanewright.plans.publish import Release, Warehouse
 from lanewright.plans.refresh import refresh_star
+from lanewright.quality.inspection import inspect_star
 from lanewright.reports import adhoc, extracts
 from lanewright.reports.plain_language import answer_questions
 from lanewright.schema import RAW_COLUMNS
 from lanewright.session import create_session
 from lanewright.settings import DEFAULTS, Settings
 from lanewright.sources.csv_output import write_csv
-from lanewright.sources.database import IncompleteCopy, import_table
+from lanewright.sources.database import DEFAULT_CONNECTIONS, DEFAULT_SPLIT, IncompleteCopy, import_table, read_database
 from lanewright.sources.exports import read_lines, read_loads_csv
 from lanewright.sources.tables import Output, read_table, write_table
 from lanewright.streaming.ingest import start_export_ingest
@@ -43,8 +47,9 @@ def _states(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return read_table(spark, args.states) if args.states else None
 
 
-def _settings(args: Arguments) -> Settings:
-    return Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
+def _settings(args: Arguments, defaults: Settings = DEFAULTS) -> Settings:
+    given = {field.name: getattr(args, field.name, None) for field in fields(Settings)}
+    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
 def _show(df: DataFrame, rows: int = adhoc.ROW_CAP) -> None:
@@ -61,16 +66,26 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of CSV exports into the raw table."""
     zone = RawZone(spark, args.zone)
     if args.whole_files:
-        lines = read_lines(spark, args.folder)
-        paths = lines.where("line_no = 1").select("file_id", "source_file")
-        _show(ingest_whole_files(lines, zone).where("NOT accepted").join(paths, "file_id", "left"))
+        refused = ingest_whole_files(read_lines(spark, args.folder), zone).where("NOT accepted")
+        _show(refused)
+        print(refused.count(), "files refused; every verdict is in", zone.file_verdicts.latest())
     else:
         print(ingest_exports(args.folder, zone).count(), "rows loaded,", zone.rejects.read().count(), "set aside")
 
 
 def _import(spark: SparkSession, args: Arguments) -> None:
     """Copy the raw table out of a relational database."""
-    print(import_table(spark, args.url, args.table, args.output).count(), "rows copied")
+    copy = import_table(spark, args.url, args.table, args.output, split_on=args.split_on, connections=args.connections)
+    print(copy.count(), "rows copied")
+
+
+def _publish_database(spark: SparkSession, args: Arguments) -> int:
+    """Audit a database's raw table, build and check its star, and write the star back into the database."""
+    warehouse = Warehouse(spark, f"{args.output}/star", args.prefix, _settings(args))
+    places = args.url, args.table, args.schema, args.output
+    run = run_on_database(warehouse, *places, _states(spark, args), args.split_on, args.connections)
+    _show(run.totals())
+    return _verdict(run.release)
 
 
 def _explore(spark: SparkSession, args: Arguments) -> None:
@@ -83,6 +98,9 @@ def _audit_mileage(spark: SparkSession, args: Arguments) -> None:
     """Write the lanes whose uncleaned mileages disagree as CSV."""
     if args.csv:
         report = mileage.export_lane_mileage_spread(read_lines(spark, args.source), args.threshold)
+    elif args.url:
+        rows = read_database(spark, args.url, args.source, split_on=args.split_on, connections=args.connections)
+        report = mileage.raw_lane_mileage_spread(rows, args.threshold)
     else:
         report = mileage.raw_lane_mileage_spread(_raw(spark, args.source), args.threshold)
     print(mileage.write_spread_report(report, args.output).count(), "lanes in", Output(spark, args.output).latest())
@@ -95,13 +113,30 @@ def _publish(spark: SparkSession, args: Arguments) -> int:
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> int:
-    """Apply a table of load updates to the published star."""
-    warehouse = Warehouse(spark, args.warehouse, args.prefix, _settings(args))
-    refresh = refresh_star(warehouse, read_table(spark, args.source))
+    """Apply a table of load updates to the published star, under the settings that it was built with."""
+    refresh = refresh_star(Warehouse(spark, args.warehouse, args.prefix), read_table(spark, args.source))
     _show(refresh.changes.groupBy("change", "has_update").count())
     return _verdict(refresh.release)
 
 
+def _check(spark: SparkSession, args: Arguments) -> int:
+    """Run the checks on the published star and its raw table, and write every violating row."""
+    star = Warehouse(spark, args.warehouse).current()
+    inspection = inspect_star(star, _raw(spark, args.source), args.output, args.only, _settings(args, star.settings))
+    _show(inspection.tables["report"].select("check_name", "status", "violations").orderBy("status", "check_name"))
+    print("Violating rows are in", inspection.tables.folder)
+    return 0 if inspection.passed else REFUSED
+
+
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Write the audits of the published star and its raw table."""
+    star = Warehouse(spark, args.warehouse).current()
+    threshold = _settings(args, star.settings).mileage_spread_threshold
+    report = audit_star(star, _raw(spark, args.source), args.output, args.only, args.outliers_mode, threshold)
+    _show(report["summary"])
+    print("The audits are in", report.folder)
+
+
 def _close_month(spark: SparkSession, args: Arguments) -> int:
     """Go from a folder of CSV exports to a published star and the monthly report."""
     result = close_month(spark, args.folder, args.output, _states(spark, args), args.prefix, _settings(args))
@@ -127,9 +162,9 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 def _ask(spark: SparkSession, args: Arguments) -> None:
     """Answer plain-language questions about the published star, and write the answers as CSV."""
-    answers = answer_questions(Warehouse(spark, args.warehouse).current(), args.questions)
-    write_csv(answers, args.output)
-    answers.show(len(args.questions), truncate=False, vertical=True)
+    answers = answer_questions(Warehouse(spark, args.warehouse).current(), dict(enumerate(args.questions, 1)))
+    _show(answers.drop("statement"))
+    print("The statements and whole answers are in", write_csv(answers, args.output))
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
@@ -186,22 +221,36 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = command("ingest", _ingest, "folder", "zone")
     ingest.add_argument("--whole-files", action="store_true", help="refuse a file that has any malformed record")
-    command("import", _import, "url", "table", "output")
+    copy = command("import", _import, "url", "table", "output")
     exploration = command("explore", _explore, "source", "output")
-    audit = command("audit-mileage", _audit_mileage, "source", "output")
-    audit.add_argument("--threshold", type=float, default=DEFAULTS.mileage_spread_threshold)
-    for reader in (exploration, audit):
+    spread = command("audit-mileage", _audit_mileage, "source", "output")
+    spread.add_argument("--threshold", type=float, default=DEFAULTS.mileage_spread_threshold)
+    spread.add_argument("--url", help="the source is a table of the database at this JDBC URL")
+    for reader in (exploration, spread):
         reader.add_argument("--csv", action="store_true", help="the source is a folder of CSV exports")
 
     publish = command("publish", _publish, "source", "warehouse")
+    write_back = command("publish-database", _publish_database, "url", "table", "schema", "output")
     refresh = command("refresh", _refresh, "source", "warehouse")
     close = command("close-month", _close_month, "folder", "output")
-    for build in (publish, close):
-        build.add_argument("--states", help="source of the state lookup; by default the United States and Canada")
-    for build in (publish, refresh, close):
+    for build in (publish, write_back, refresh, close):
         build.add_argument("--prefix", help="goes before the names of the schemas")
+    for build in (publish, write_back, close):
+        build.add_argument("--states", help="source of the state lookup; by default the United States and Canada")
         for field in fields(Settings):
-            build.add_argument(f"--{field.name.replace('_', '-')}", type=float, default=field.default)
+            build.add_argument(f"--{field.name.replace('_', '-')}", type=float, help=f"by default {field.default}")
+    for reader in (copy, spread, write_back):
+        reader.add_argument("--split-on", default=DEFAULT_SPLIT, help="a time, in the database's SQL, to split the read")
+        reader.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS)
+
+    check = command("check", _check, "source", "warehouse", "output")
+    check.add_argument("--only", nargs="+", default=(), metavar="NAME", help="names of checks or of relations")
+    check.add_argument("--outlier-rate-warn-max", type=float, help="by default as the star was built")
+    audit = command("audit", _audit, "source", "warehouse", "output")
+    audit.add_argument("--only", nargs="+", default=(), metavar="NAME", help="names of audits")
+    audit.add_argument("--outliers-mode", choices=OUTLIER_MODES, default="include")
+    for review in (check, audit):
+        review.add_argument("--mileage-spread-threshold", type=float, help="by default as the star was built")
 
     command("export-deliveries", _export_deliveries, "warehouse", "output")
     command("extract", _extract, "warehouse", "output")
@@ -227,6 +276,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     try:
         return args.run(create_session(), args) or 0
-    except (adhoc.StatementError, AnalysisException, FileNotFoundError, IncompleteCopy) as error:
+    except (ValueError, AnalysisException, FileNotFoundError, IncompleteCopy) as error:
         print(f"lanewright: {error}", file=sys.stderr)
         return REFUSED

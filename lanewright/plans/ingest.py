@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lanewright.operators.joins import Lookup
 from lanewright.sources import exports
-from lanewright.sources.filesystem import Scratch, materialize
+from lanewright.sources.filesystem import Scratch
 from lanewright.sources.tables import Output
 
 
@@ -17,6 +17,7 @@ class RawZone:
         self.location = location
         self.loads = Output(spark, f"{location}/raw_loads")
         self.rejects = Output(spark, f"{location}/rejected_records")
+        self.file_verdicts = Output(spark, f"{location}/file_verdicts")
 
 
 def ingest_exports(folder: str, zone: RawZone) -> DataFrame:
@@ -31,13 +32,14 @@ def ingest_exports(folder: str, zone: RawZone) -> DataFrame:
 
 
 def ingest_whole_files(lines: DataFrame, zone: RawZone) -> DataFrame:
-    """Replace the raw table with the files that have no malformed record, and report on every file."""
+    """Replace the raw table with the files that have no malformed record, and keep a verdict on every file."""
     is_record = F.col("line_no") != 1
     fault = F.when(is_record, F.col("fault"))
     with Scratch(zone.spark) as scratch:
         parsed = scratch.keep(exports.parse_records(lines).drop("line"))
-        verdicts = materialize(
+        verdicts = scratch.keep(
             parsed.groupBy("file_id").agg(
+                *(F.min(name).alias(name) for name in lines.columns if name == "source_file"),
                 F.count_if(is_record).alias("records"),
                 F.count_if(fault == exports.BAD_STRUCTURE).alias("bad_structure"),
                 F.count_if(fault == exports.BAD_VALUE).alias("bad_values"),
@@ -48,5 +50,5 @@ def ingest_whole_files(lines: DataFrame, zone: RawZone) -> DataFrame:
         accepted = Lookup(verdicts.where("accepted").select("file_id"), "file_id")
         records = accepted.join(parsed.where(is_record), "left_semi", spread_by="line_no")
         raw = zone.loads.replace(exports.well_formed(records))
-    loaded = raw.groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
-    return verdicts.join(loaded, "file_id", "left").fillna({"rows_loaded": 0})
+        loaded = raw.groupBy("file_id").agg(F.count("*").alias("rows_loaded"))
+        return zone.file_verdicts.replace(verdicts.join(loaded, "file_id", "left").fillna({"rows_loaded": 0}))

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewright.plans.ingest import RawZone, ingest_exports
 from lanewright.plans.publish import Release, Warehouse
@@ -30,12 +31,12 @@ def close_month(
 ) -> MonthlyClose:
     """Run the whole chain into ``location``. Every step replaces its output at once, so a stopped run is just rerun.
 
-    If the checks refuse the star, the earlier export and report stay in place, and the returned report is a preview
-    of the refused build.
+    If the checks refuse the star, the earlier export and report stay in place, and the returned report describes
+    the refused build, with ``published`` false. The release then names the ``failed_checks``.
     """
     raw = ingest_exports(folder, RawZone(spark, f"{location}/raw"))
     release = Warehouse(spark, f"{location}/star", prefix, settings).publish(raw, states)
-    report = kpi_monthly_by_lane_type(release.star)
+    report = kpi_monthly_by_lane_type(release.star).withColumn("published", F.lit(release.published))
     if release.published:
         export_latest_month(release.star, f"{location}/latest_month_deliveries")
         report = write_table(report, f"{location}/monthly_kpis")

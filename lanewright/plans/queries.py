@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewright.audits.report import audit_star
 from lanewright.operators.batches import split_by_range
 from lanewright.plans.exploration import explore_exports
 from lanewright.plans.ingest import RawZone, ingest_exports, ingest_whole_files
 from lanewright.plans.merge import CurrentLoads
 from lanewright.plans.monthly_close import close_month
-from lanewright.plans.publish import Warehouse
+from lanewright.plans.publish import Release, Warehouse
 from lanewright.plans.refresh import refresh_star
+from lanewright.quality.inspection import inspect_star
 from lanewright.sources import dataset
 from lanewright.sources.filesystem import scratch_path
 
@@ -30,13 +32,30 @@ def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore_exports(spark, dataset.export_folder(spark, data_dir), scratch_path(spark))["findings"]
 
 
+def _publish(spark: SparkSession, data_dir: str) -> tuple[Warehouse, Release]:
+    warehouse = Warehouse(spark, scratch_path(spark), TRIAL_PREFIX)
+    return warehouse, warehouse.publish(dataset.raw_loads(spark, data_dir), dataset.state_names(spark, data_dir))
+
+
 def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, check and publish the warehouse, and count the rows of each relation."""
-    warehouse = Warehouse(spark, scratch_path(spark), TRIAL_PREFIX)
-    release = warehouse.publish(dataset.raw_loads(spark, data_dir), dataset.state_names(spark, data_dir))
+    warehouse, release = _publish(spark, data_dir)
     return warehouse.inventory(release)
 
 
+def check_published_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every violation behind the warnings and errors of a stored star, as read back from the written findings."""
+    _, release = _publish(spark, data_dir)
+    return inspect_star(release.star, dataset.raw_loads(spark, data_dir), scratch_path(spark)).subjects()
+
+
+def audit_published_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and control total of each of a stored star's seven written audits, with outliers left out of prices."""
+    _, release = _publish(spark, data_dir)
+    raw = dataset.raw_loads(spark, data_dir)
+    return audit_star(release.star, raw, scratch_path(spark), outliers_mode="exclude")["summary"]
+
+
 def export_files_to_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly report of a star published from the CSV exports alone."""
     folder, states = dataset.export_folder(spark, data_dir), dataset.state_names(spark, data_dir)
@@ -54,13 +73,12 @@ def merge_load_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that change when the updates are applied to the published star, knock-on changes included."""
-    warehouse = Warehouse(spark, scratch_path(spark), TRIAL_PREFIX)
-    first = warehouse.publish(dataset.raw_loads(spark, data_dir), dataset.state_names(spark, data_dir))
+    warehouse, first = _publish(spark, data_dir)
     return refresh_star(warehouse, dataset.load_updates(spark, data_dir), first.star).changes
 
 
 def rejected_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that loading the CSV exports sets aside, with their file, fault and text."""
+    """The records that loading the CSV exports sets aside, with their file, line number, fault and text."""
     zone = RawZone(spark, scratch_path(spark))
     ingest_exports(dataset.export_folder(spark, data_dir), zone)
-    return zone.rejects.read().select("file_id", "fault", "line")
+    return zone.rejects.read().select("file_id", "line_no", "fault", "line")

@@ -1,10 +1,12 @@
 """Bringing a built star up to date with later exports, without going back to the raw table.
 
-Only updated loads are staged again, and only their lanes get new medians. The other fact rows are rescored where they
-lie, because a moved median or outlier bound can change them too. The result equals a full rebuild.
+Only updated loads are staged again, and only the lanes and firms that they leave or join are worked out anew. The other
+fact rows are rescored once, because a moved median or outlier bound can change them too. The result equals a rebuild.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +16,14 @@ from lanewright.operators.joins import Lookup
 from lanewright.operators.reshape import named
 from lanewright.plans.merge import newest_states
 from lanewright.plans.publish import Release, Warehouse
+from lanewright.quality.suite import all_checks, quality_report, update_checks
+from lanewright.session import concurrently
 from lanewright.sources.filesystem import Scratch
-from lanewright.warehouse.enrichment import impute_mileage, lane_median_mileage
+from lanewright.warehouse import dimensions
+from lanewright.warehouse.enrichment import KEY_SOURCES, impute_mileage, lane_median_mileage, usable
 from lanewright.warehouse.fact import FACT_COLUMNS, derive_load_measures, fact_load, in_delivery_order
-from lanewright.warehouse.outliers import OUTLIER_FLAGS, flag_price_outliers
-from lanewright.warehouse.star import DIMENSION_TABLES, DerivedStar, StoredStar, stage_with_keys
+from lanewright.warehouse.outliers import OUTLIER_FLAGS, flag_price_outliers, price_outlier_bounds
+from lanewright.warehouse.star import StoredStar, stage_with_keys
 
 _APPLIED = "applied_updates"
 # What decides whether a load without an update has changed. Its price per mile follows from the first two.
@@ -34,44 +39,59 @@ class Refresh:
 
 
 def refresh_star(warehouse: Warehouse, updates: DataFrame, base: StoredStar | None = None) -> Refresh:
-    """Apply updates to ``base``, by default the current star, and offer the result through the usual checks.
+    """Apply updates to ``base``, by default the current star, under the settings that it was built with.
 
     A release remembers the newest update of each load. An older state that arrives later therefore changes nothing,
-    and neither does repeating a refresh. The checks on raw rows look at the updates.
+    and neither does repeating a refresh. The new tables go through the usual checks. The raw table has not changed, so
+    its counts are carried over, and the faults of the updates are reported under the relation ``load_updates``.
     """
-    old, draft = base or warehouse.current(), warehouse.draft()
-    with Scratch(warehouse.spark) as scratch:
+    spark, old, draft = warehouse.spark, base or warehouse.current(), warehouse.draft()
+    with Scratch(spark) as scratch:
         winners = scratch.keep(newest_states(updates))
         updated = Lookup(winners.select("load_id"), "load_id")
         history = newest_states(old.stored[_APPLIED].unionByName(winners)) if _APPLIED in old.stored else winners
         restaged = scratch.keep(stage_with_keys(updated.join(draft.keep(_APPLIED, history), "left_semi")))
-        staged = draft.keep("stg_loads", updated.join(old.stg_loads, "left_anti").unionByName(restaged))
-
-        lanes = updated.join(old.stg_loads, "left_semi").select("lane_id").union(restaged.select("lane_id"))
-        medians = draft.keep("lane_medians", _renew_medians(old.lane_medians, staged, scratch.keep(lanes.distinct())))
-        rebuilt = DerivedStar(staged, old.state_names, warehouse.settings, draft.keep)
-        draft.keep_all(rebuilt.tables(["state_names", "int_price_outlier_bounds", *DIMENSION_TABLES]))
-        draft.keep_all(_renew_fact(old.fact_load, updated, restaged, medians, rebuilt.int_price_outlier_bounds))
-    return Refresh(warehouse.offer(draft, updates), draft["fact_changes"])
-
-
-def _renew_medians(medians: DataFrame, staged: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Recompute the medians of the lanes that a load has left or joined, and keep all others."""
-    touched = Lookup(lanes, "lane_id")
-    kept = touched.join(medians, "left_anti", spread_by="lane_id")
-    return kept.unionByName(lane_median_mileage(touched.join(staged, "left_semi")))
+        staged = updated.join(old.stg_loads, "left_anti").unionByName(restaged)
+        touched = scratch.keep(updated.join(old.stg_loads, "left_semi").unionByName(restaged).select(*KEY_SOURCES))
+
+        def renewed(name: str, key: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            members = Lookup(touched.select(key).distinct(), key)
+            kept = members.join(old.stored[name], "left_anti", spread_by=key)
+            return kept.unionByName(build(members.join(staged, "left_semi")))
+
+        tables = {
+            "stg_loads": lambda: staged,
+            "int_price_outlier_bounds": lambda: price_outlier_bounds(staged, old.settings),
+            "lane_medians": lambda: renewed("lane_medians", "lane_id", lane_median_mileage),
+            "dim_lane": lambda: renewed("dim_lane", "lane_id", partial(dimensions.dim_lane, states=old.state_names)),
+            "dim_shipper": lambda: renewed("dim_shipper", "shipper_id", dimensions.dim_shipper),
+            "dim_carrier": lambda: renewed("dim_carrier", "carrier_id", dimensions.dim_carrier),
+            "dim_equipment": lambda: dimensions.dim_equipment(staged),
+            "dim_date": lambda: dimensions.dim_date(usable(staged)),
+            "state_names": lambda: old.state_names,
+        }
+        concurrently(spark, lambda name: draft.keep(name, tables[name]()), tables)
+        medians, bounds = draft["lane_medians"], draft["int_price_outlier_bounds"]
+        draft.keep_all(_renew_fact(old.fact_load, updated, restaged, medians, bounds, scratch))
+
+    checks = [check for check in all_checks(StoredStar(draft), updates, old.settings) if check.relation != "raw_loads"]
+    carried = old.stored["quality_report"].where("relation = 'raw_loads'")
+    report = quality_report(spark, checks + update_checks(updates)).unionByName(carried)
+    return Refresh(warehouse.decide(draft, report, old.settings), draft["fact_changes"])
 
 
 def _renew_fact(
-    fact: DataFrame, updated: Lookup, restaged: DataFrame, medians: DataFrame, bounds: DataFrame
+    fact: DataFrame, updated: Lookup, restaged: DataFrame, medians: DataFrame, bounds: DataFrame, scratch: Scratch
 ) -> dict[str, DataFrame]:
-    """The new fact and its differences from the old. Only the updated loads are matched by a join."""
-    carried = _rescore(updated.join(fact, "left_anti"), medians, bounds)
+    """The new fact and its differences from the old. Rows that neither an update nor rescoring changes are copied."""
+    rescored = _rescore(updated.join(fact, "left_anti"), medians, bounds)
+    moved = scratch.keep(rescored.where("NOT old <=> new").select(*FACT_COLUMNS, "old", "new"))
     fresh = fact_load(impute_mileage(restaged, medians), bounds)
+    unchanged = Lookup(updated.table.union(moved.select("load_id")), "load_id").join(fact, "left_anti")
     replaced = _packed(updated.join(fact, "left_semi"), "old").join(_packed(fresh, "new"), "load_id", "full")
     return {
-        "fact_load": in_delivery_order(carried.selectExpr(*FACT_COLUMNS).unionByName(fresh)),
-        "fact_changes": _changes(carried, has_update=False).unionByName(_changes(replaced, has_update=True)),
+        "fact_load": unchanged.unionByName(in_delivery_order(moved.select(*FACT_COLUMNS).unionByName(fresh))),
+        "fact_changes": _changes(moved, has_update=False).unionByName(_changes(replaced, has_update=True)),
     }
 
 

@@ -1 +1 @@
-SELECT file_id, fault, line FROM export_records WHERE fault IS NOT NULL
+SELECT file_id, line_no, fault, line FROM export_records WHERE fault IS NOT NULL

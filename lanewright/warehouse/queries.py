@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from lanewright.operators.reshape import union_all
 from lanewright.schema import DATE_RULES, LANE_PARTS, RAW_COLUMNS, ZERO_CHECKED
+from lanewright.session import concurrently
 from lanewright.sources import dataset
 from lanewright.sources.filesystem import scratch_path
 from lanewright.sources.tables import write_table
+from lanewright.warehouse.dimensions import dim_carrier, dim_equipment, dim_shipper
 from lanewright.warehouse.enrichment import KEY_SOURCES
 from lanewright.warehouse.outliers import BOUND_COLUMNS
 from lanewright.warehouse.staging import stage
-from lanewright.warehouse.star import build_star, derive_star
+from lanewright.warehouse.star import build_star, derive_star, stage_with_keys
 
 
 def stage_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +78,14 @@ def build_dim_lane(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_name_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the written shipper, carrier and equipment dimensions."""
-    tables = build_star(dataset.raw_loads(spark, data_dir)).tables(["dim_shipper", "dim_carrier", "dim_equipment"])
-    return union_all(
-        table.toDF("member_id", "member_name").select(F.lit(name.removeprefix("dim_")).alias("dimension"), "*")
-        for name, table in tables.items()
-    )
+    staged, location = stage_with_keys(dataset.raw_loads(spark, data_dir), reusable=True), scratch_path(spark)
+    builders = {"shipper": dim_shipper, "carrier": dim_carrier, "equipment": dim_equipment}
+
+    def members(name: str) -> DataFrame:
+        written = write_table(builders[name](staged), f"{location}/dim_{name}")
+        return written.toDF("member_id", "member_name").select(F.lit(name).alias("dimension"), "*")
+
+    return union_all(concurrently(spark, members, builders))
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,5 +94,6 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lane_median_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median mileage of every lane that has one, by lane key."""
-    return derive_star(dataset.raw_loads(spark, data_dir)).lane_medians
+    """The median mileage of every lane that has one. A lane without a load in the fact has no label."""
+    star = derive_star(dataset.raw_loads(spark, data_dir))
+    return star.label(star.lane_medians, ["lane"]).select("lane_id", "lane", *star.lane_medians.columns[1:])

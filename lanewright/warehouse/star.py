@@ -188,6 +188,11 @@ class StoredStar(Star):
 
     measured_loads = loads
 
+    @cached_property
+    def settings(self) -> Settings:
+        """The thresholds that the star was built with; the defaults if none were stored."""
+        return Settings(**self.stored["settings"].first().asDict()) if "settings" in self.stored else DEFAULTS
+
 
 class DerivedStar(Star):
     """A star computed from staged loads. Each relation is only built when it is first asked for.

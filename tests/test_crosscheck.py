@@ -21,12 +21,16 @@ AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 CHANGE_METHOD_WHEN_HUGE = [
+    "build_fact_load",
     "duplicate_id_rows",
     "enrich_loads",
+    "incremental_fact_refresh",
     "ingest_load_export",
     "lane_price_stats",
     "merge_load_updates",
     "refresh_report_extract",
+    "stream_monthly_kpis",
+    "stream_screen_updates",
 ]
 
 # Reports whose rows are there even without any data.

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewright.schema import FLAG, NUMBER, TIME
@@ -63,6 +64,7 @@ def test_a_table_can_be_read_by_catalog_name(spark):
 
 
 def test_scratch_lies_in_shared_storage_and_removes_only_itself(spark):
+    checkpoints = spark.sparkContext.getCheckpointDir()
     with Scratch(spark) as outer:
         kept = outer.keep(spark.range(3))
         with Scratch(spark) as inner:
@@ -70,6 +72,7 @@ def test_scratch_lies_in_shared_storage_and_removes_only_itself(spark):
         assert inner.path.startswith(shared_root(spark))
         assert not Path(inner.path.removeprefix("file:")).exists()
         assert kept.count() == 3
+    assert spark.sparkContext.getCheckpointDir() == checkpoints
 
 
 def test_records_are_judged_strictly(spark):
@@ -155,6 +158,13 @@ def test_one_unfit_value_rules_a_type_out(spark):
     ]
 
 
+def test_inferred_reading_loses_no_column_and_no_digit(spark):
+    texts = ["a,a,a_1,A,cents,long", f"1,2,3,4,1234567890123456.78,{'9' * 39}", "5,6,7,8,-0.125,1"]
+    inferred = read_csv_inferred(frame(spark, LINES, ((1, number, line) for number, line in enumerate(texts, start=1))))
+    assert inferred.columns == ["a", "a_1", "a_1_", "A_", "cents", "long"]
+    assert rows_of(inferred) == [(1, 2, 3, 4, Decimal("1234567890123456.78"), "9" * 39), (5, 6, 7, 8, -0.125, "1")]
+
+
 def test_csv_output_survives_reading_back_and_is_replaced_by_a_rerun(spark, tmp_path):
     texts = [*VALUES["text"], "a\\", "a\r\nb", '""', ',\0"']
     rows = [(text, "2024-03-10 02:30:00.000001", Decimal("-0.50")) for text in texts]
@@ -180,6 +190,13 @@ def test_database_ranges_follow_the_rows_and_not_the_calendar():
     ]
 
 
+def test_undated_quotes_and_a_busy_day_are_spread_over_the_connections(spark, database_url):
+    rows = [{"quote_date": None, "book_date": f"2024-01-01 {hour:02}:30:00"} for hour in range(12)]
+    loads(spark, *rows).write.jdbc(database_url, "loads")
+    source = database.read_database(spark, database_url, "loads", connections=4)
+    assert rows_of(source.groupBy(F.spark_partition_id()).count(), "count") == [(3,)] * 4
+
+
 def test_credentials_come_from_the_environment(monkeypatch):
     # This account is made up for the test.
     monkeypatch.setenv("LANEWRIGHT_DB_USER", "reader")
@@ -189,10 +206,8 @@ def test_credentials_come_from_the_environment(monkeypatch):
     assert "password" not in properties
 
 
-def test_a_database_table_is_copied_row_for_row(spark, tmp_path):
-    # Derby runs inside the session's own process, without a server or a port.
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    url, location = "jdbc:derby:memory:copy_test;create=true", str(tmp_path / "raw")
+def test_a_database_table_is_copied_row_for_row(spark, database_url, tmp_path):
+    url, location = database_url, str(tmp_path / "raw")
     raw = loads(
         spark,
         *({"quote_date": time} for time in VALUES["timestamp"]),
