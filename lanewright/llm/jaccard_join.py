@@ -9,7 +9,8 @@ finds the documents that do so in one order, keeps those that also do in every o
    templates do, they are put into *blocks* of bounded size; every other document is a block of its own. Candidates
    are pairs of blocks, so a crowd never becomes a row for each of its pairs.
 3. Candidates whose prefixes are disjoint in one of the other orders are dropped. No text has been shuffled so far.
-4. A task gets the texts of two blocks, intersects the filters for each pair of documents, and counts exact overlaps.
+4. A task gets a *tile*: the texts of one block and of the lighter blocks that it is paired with. It intersects the
+   filters for each pair of documents, and counts the exact overlaps of what is left.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 """
@@ -18,27 +19,24 @@ from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lanewright.llm.arrays import Ragged, Texts, mix
-from lanewright.llm.batches import column, map_groups, per_text, struct_of, text_of
-from lanewright.llm.components import connected_components, least_reachable
-from lanewright.llm.shingles import TokenOrders, count_shingles, shingle_sets
+from lanewright.functions.logic import all_of
+from lanewright.llm.batches import column, map_groups, per_text, text_of
+from lanewright.llm.components import connected_components
+from lanewright.llm.jaccard_tiles import Measure, sign, verify
+from lanewright.llm.shingles import EXTRA_TOKENS, TokenOrders, count_shingles
 from lanewright.operators.joins import Lookup, salted_join
 from lanewright.sources.filesystem import Scratch, materialize
 from lanewright.tuning import Limit
 
 # How many short documents form a block. Longer ones count as several.
-BLOCK_DOCUMENTS = Limit("spark.lanewright.blockDocuments", 1_024)
+BLOCK_DOCUMENTS = Limit("spark.lanewright.blockDocuments", 512)
 
 _SHORT_DOCUMENT = 512
 _SMALLEST_CROWD = 6
-_BLOCK_PAIRS_PER_TASK = 64
-_MATRIX_COLUMNS = 2_048
+_COPIES_OF_A_BLOCK_PER_TASK = 64
 
 
 class SimilarPairs(NamedTuple):
@@ -53,73 +51,10 @@ class SimilarPairs(NamedTuple):
     copies: DataFrame
 
 
-class _Measure(NamedTuple):
-    """What a task needs to know to turn texts into sets and prefixes."""
-
-    width: int
-    threshold: Fraction
-    orders: Broadcast
-
-
-def _sign(measure: _Measure, texts: Texts) -> pa.StructArray:
-    sets = shingle_sets(texts, measure.width)
-    first, *others = measure.orders.value.prefixes(sets, measure.threshold)
-    # The other orders only confirm candidates, which half a token does as well as a whole one.
-    halves = [Ragged(prefix.values.astype(np.int32), prefix.offsets).to_arrow() for prefix in others]
-    return struct_of(
-        size=sets.lengths,
-        sum_1=sets.sums().view(np.int64),
-        sum_2=Ragged(mix(~sets.values), sets.offsets).sums().view(np.int64),
-        prefix=first.to_arrow(),
-        **{f"prefix_{order}": prefix for order, prefix in enumerate(halves, 1)},
-    )
-
-
-def _overlaps(left: Ragged, right: Ragged) -> np.ndarray:
-    """The number of values that each left row shares with each right row, as products of incidence matrices."""
-    distinct, codes = np.unique(np.concatenate([left.values, right.values]), return_inverse=True)
-    sides = codes[: len(left.values)], codes[len(left.values) :]
-    shared = np.logical_and(*(np.bincount(side, minlength=len(distinct)) for side in sides))
-    places, n_shared = np.where(shared, np.cumsum(shared) - 1, -1), int(shared.sum())
-    entries = [(len(rows), rows.owners, places[side]) for rows, side in zip((left, right), sides)]
-    overlaps = np.zeros((len(left), len(right)), np.int64)
-    for start in range(0, n_shared, _MATRIX_COLUMNS):
-        end = min(start + _MATRIX_COLUMNS, n_shared)
-        matrices = []
-        for n_rows, owners, place in entries:
-            inside = (place >= start) & (place < end)
-            matrices.append(np.zeros((n_rows, end - start), np.float32))
-            matrices[-1][owners[inside], place[inside] - start] = 1
-        overlaps += (matrices[0] @ matrices[1].T).astype(np.int64)
-    return overlaps
-
-
-def _verify(measure: _Measure, spanning: bool, documents: pa.Table) -> pa.Table:
-    """The links between the documents of two blocks or, if ``spanning``, just enough edges to connect the same."""
-    ids, blocks = documents["id"].to_numpy(), documents["block"].to_numpy()
-    left_block, right_block = documents["left"][0].as_py(), documents["right"][0].as_py()
-    left, right = np.flatnonzero(blocks == left_block), np.flatnonzero(blocks == right_block)
-    sets = shingle_sets(Texts.of(documents["text"]), measure.width)
-
-    candidates = (np.less if left_block == right_block else np.not_equal).outer(ids[left], ids[right])
-    for prefixes in measure.orders.value.prefixes(sets, measure.threshold):
-        candidates &= _overlaps(prefixes.take(left), prefixes.take(right)) > 0
-        rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-        left, right, candidates = left[rows], right[columns], candidates[rows][:, columns]
-
-    common = _overlaps(sets.take(left), sets.take(right))
-    union = np.add.outer(sets.lengths[left], sets.lengths[right]) - common
-    linked = np.nonzero(candidates & (common * measure.threshold.denominator >= union * measure.threshold.numerator))
-    a, b = left[linked[0]], right[linked[1]]
-    if spanning:
-        roots = ids[least_reachable(len(ids), a, b)]
-        return pa.table({"a": roots[roots != ids], "b": ids[roots != ids]})
-    jaccard = common[linked] / union[linked]
-    return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b]), "jaccard": jaccard})
-
-
-def _as_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return rows.select(F.least(one, other).alias("left"), F.greatest(one, other).alias("right")).distinct()
+def _host_and_guest(one: Column, other: Column) -> list[Column]:
+    """Of two blocks, each as its weight and number, the heavier hosts the other."""
+    host, guest = F.greatest(one, other), F.least(one, other)
+    return [host["block"].alias("host"), guest["block"].alias("guest"), guest["weight"].alias("weight")]
 
 
 class _Join:
@@ -131,14 +66,14 @@ class _Join:
         spark = texts.sparkSession
         token_orders = TokenOrders.from_counts(count_shingles(texts, width), orders)
         exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
-        self.measure = _Measure(width, exact_threshold, spark.sparkContext.broadcast(token_orders))
+        self.measure = Measure(width, exact_threshold, spark.sparkContext.broadcast(token_orders))
         self.texts = texts
         self.keep = scratch.keep
         self.other_prefixes = [f"prefix_{order}" for order in range(1, orders)]
 
         others = "".join(f", {name} array<int>" for name in self.other_prefixes)
         fields = f"size long, sum_1 long, sum_2 long, prefix array<long>{others}"
-        signature = per_text(spark, partial(_sign, self.measure), fields)(F.col("text"))
+        signature = per_text(spark, partial(sign, self.measure), fields)(F.col("text"))
         self.signatures = self.keep(texts.select("id", signature.alias("signature")).select("id", "signature.*"))
         usable = self.signatures.where(F.col("id").isNotNull() & (F.col("size") > 0))
         self.copies = self._copies(usable)
@@ -156,18 +91,22 @@ class _Join:
         return self.keep(members.where(F.col("id") != F.col("representative")))
 
     def _shared_postings(self, signatures: DataFrame, first_common_token: int) -> DataFrame:
-        """One row per document and prefix token of the first order, without the tokens of one document alone.
+        """One row per document and prefix token of the first order, if a document of like size has that token too.
 
-        ``reach`` is the largest set that can be similar if this token is the first that the two share. That covers
-        both the length and the position filter. Common tokens are kept uncounted, so none is gathered in one task.
+        ``reach`` is the largest set that can be similar if this token is among the first that the two share, which
+        covers the length and the position filter. ``needed`` is how many such tokens there must be. Common tokens are
+        kept without a look at their other holders, so that none is gathered in one task.
         """
         numerator, denominator = self.measure.threshold.as_integer_ratio()
         postings = signatures.select("id", "size", F.posexplode("prefix").alias("place", "token"))
-        common = F.col("token") >= first_common_token
-        spread = postings.withColumn("spread", F.when(common, F.col("id")).otherwise(0))
-        counted = spread.withColumn("holders", F.count("*").over(Window.partitionBy("token", "spread")))
-        reach = F.expr(f"(size - place) * {numerator + denominator} div {numerator} - size")
-        return self.keep(counted.where(common | (F.col("holders") > 1)).select("token", "id", "size", reach.alias("reach")))
+        common, size = F.col("token") >= first_common_token, F.col("size")
+        holders = Window.partitionBy("token", F.when(common, F.col("id")).otherwise(0)).orderBy("size")
+        has_smaller = F.lag(size).over(holders) * denominator >= size * numerator
+        has_larger = size * denominator >= F.lead(size).over(holders) * numerator
+        shared = postings.withColumn("shared", common | has_smaller | has_larger).where("shared")
+        reach = f"least(size, size - place + {EXTRA_TOKENS}) * {numerator + denominator} div {numerator} - size AS reach"
+        needed = f"least({EXTRA_TOKENS + 1}, size - size * {denominator - numerator} div {denominator}) AS needed"
+        return self.keep(shared.selectExpr("token", "id", "size", reach, needed))
 
     def _anchored_documents(self) -> DataFrame:
         """The documents that have postings, with the size of their largest ``crowd`` and an ``anchor``.
@@ -196,50 +135,67 @@ class _Join:
         weight = F.sum(F.greatest(F.col("size") / _SHORT_DOCUMENT, F.lit(1)))
         sizes = documents.where(F.col("crowd").isNotNull()).groupBy("anchor").agg(weight.alias("weight"))
         sized = Lookup(self.keep(sizes), "anchor").join(documents, spread_by="id").fillna({"weight": 1})
-        piece = F.pmod(F.xxhash64("id"), F.ceil(F.col("weight") / BLOCK_DOCUMENTS.of(documents)))
-        return self.keep(sized.select("id", "group", "weight", F.xxhash64("anchor", piece).alias("block")))
+        pieces = F.ceil(F.col("weight") / BLOCK_DOCUMENTS.of(documents))
+        block = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), pieces))
+        return self.keep(sized.select("id", "group", (F.col("weight") / pieces).alias("weight"), block.alias("block")))
 
     def chained_pairs(self, blocks: DataFrame) -> DataFrame:
-        """For each token, each block with itself and with the next larger one: few pairs that connect most of a crowd."""
-        holders = self.postings.join(blocks, "id").select("token", "block", "weight").distinct()
-        previous = F.lag("block").over(Window.partitionBy("token").orderBy(F.desc("weight"), "block"))
-        chained = holders.withColumn("previous", previous)
-        return _as_pairs(chained.withColumn("other", F.explode(F.array("block", "previous"))), "block", "other")
+        """For each token, each block with the next heavier one: few pairs that connect most of a crowd."""
+        holders = self.postings.join(blocks, "id").select("token", F.struct("weight", "block").alias("own")).distinct()
+        chained = holders.withColumn("next", F.lead("own").over(Window.partitionBy("token").orderBy("own")))
+        return chained.select(_host_and_guest(F.col("own"), F.col("next"))).distinct()
 
     def open_pairs(self, blocks: DataFrame) -> DataFrame:
-        """All pairs of blocks that meet on a token within each other's reach, unless they are of one group.
+        """All pairs of blocks that meet on enough tokens within each other's reach, unless they are of one group.
 
         The blocks of a token's largest group are only looked up, so that group is never joined with itself.
         """
-        extent = F.min("size").alias("size"), F.max("reach").alias("reach"), F.count("*").alias("documents")
-        holders = self.keep(self.postings.join(blocks, "id").groupBy("token", "block", "group").agg(*extent))
+        placed = self.postings.join(blocks, "id").groupBy("token", "block", "weight", "group")
+        extent = "min(size) AS size", "max(reach) AS reach", "min(needed) AS needed", "count(*) AS documents"
+        holders = self.keep(placed.agg(*map(F.expr, extent)))
         grouped = holders.where(F.col("group").isNotNull())
         largest = grouped.groupBy("token").agg(F.mode("group", deterministic=True).alias("group"))
-        probes = holders.where(F.col("group").isNull()).unionByName(grouped.join(largest, ["token", "group"], "left_anti"))
-        met = probes.alias("a").join(holders.alias("b"), "token").where("a.size <= b.reach AND b.size <= a.reach")
-        undecided = met.where("(a.group = b.group) IS NOT TRUE AND (a.block <> b.block OR a.documents > 1)")
-        return _as_pairs(undecided, "a.block", "b.block")
+        outsiders = grouped.join(largest, ["token", "group"], "left_anti")
+        met = (
+            holders.where(F.col("group").isNull())
+            .unionByName(outsiders)
+            .alias("a")
+            .join(holders.alias("b"), "token")
+            .where("a.size <= b.reach AND b.size <= a.reach AND (a.block <> b.block OR a.documents > 1)")
+            .where("IF(b.group IS NULL, a.group IS NULL AND a.block <= b.block, NOT a.group <=> b.group)")
+        )
+        pairs = met.groupBy(_host_and_guest(F.struct("a.weight", "a.block"), F.struct("b.weight", "b.block")))
+        return pairs.agg(F.expr("count(*) >= min(greatest(a.needed, b.needed)) AS enough")).where("enough").drop("enough")
 
     def links(self, pairs: DataFrame, blocks: DataFrame, spanning: bool) -> DataFrame:
-        """Filter pairs of blocks by the other orders, then verify their documents."""
+        """Filter pairs of blocks by the other orders, then verify their documents in tiles."""
+        filled = F.sum("weight").over(Window.partitionBy("host").orderBy("weight", "guest")) - F.col("weight")
+        tiled = self._confirmed(pairs, blocks).withColumn("tile", F.floor(filled / BLOCK_DOCUMENTS.of(pairs)))
+        schema = "a long, b long" if spanning else "a long, b long, jaccard double"
+        documents = self._gather(self.keep(tiled), blocks, self.texts)
+        return map_groups(documents, ["host", "tile"], partial(verify, self.measure, spanning), schema)
 
-        def tokens_of(side: str, prefix: str) -> Column:
-            return F.flatten(F.collect_list(F.when(F.col("block") == F.col(side), F.col(prefix))))
+    def _confirmed(self, pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+        """The pairs of blocks that share a prefix token in each of the other orders too."""
 
-        prefixes = self._gather(pairs, blocks, self.signatures.select("id", *self.other_prefixes))
-        meets = [F.arrays_overlap(tokens_of("left", name), tokens_of("right", name)) for name in self.other_prefixes]
-        filtered = prefixes.groupBy("left", "right").agg(F.array_min(F.array(*meets)).alias("meet")).where("meet")
-        documents = self._gather(filtered.drop("meet"), blocks, self.texts)
-        schema = "a long, b long" if spanning else "a long, b long, jaccard double"
-        return map_groups(documents, ["left", "right"], partial(_verify, self.measure, spanning), schema)
+        def tokens_of(side: Column, prefix: str) -> Column:
+            return F.flatten(F.collect_list(F.when(side, F.col(prefix))))
 
-    def _gather(self, pairs: DataFrame, blocks: DataFrame, table: DataFrame) -> DataFrame:
-        """For each pair of blocks, the rows that ``table`` has for the documents of either."""
-        either = F.explode(F.array_distinct(F.array("left", "right"))).alias("block")
-        sides = self.keep(pairs).select("left", "right", F.xxhash64("left", "right").alias("pair"), either)
-        wanted = self.keep(blocks.join(sides.select("block").distinct(), "block", "left_semi").select("id", "block"))
+        pairs = self.keep(pairs.withColumn("tile", F.col("guest")))
+        prefixes = self._gather(pairs, blocks, self.signatures.select("id", *self.other_prefixes))
+        host, guest = F.col("block") == F.col("host"), F.col("is_guest")
+        meet = all_of(F.arrays_overlap(tokens_of(host, name), tokens_of(guest, name)) for name in self.other_prefixes)
+        confirmed = prefixes.groupBy("host", "tile").agg(meet.alias("meet")).where("meet")
+        return pairs.join(confirmed, ["host", "tile"], "left_semi")
+
+    def _gather(self, tiled: DataFrame, blocks: DataFrame, table: DataFrame) -> DataFrame:
+        """For each tile, the rows that ``table`` has for the documents of its host and of its guests."""
+        either = tiled.select("host", "tile", F.posexplode(F.array("host", "guest")).alias("side", "block"))
+        members = either.groupBy("host", "tile", "block").agg((F.max("side") == 1).alias("is_guest"))
+        wanted = self.keep(blocks.join(either.select("block").distinct(), "block", "left_semi").select("id", "block"))
         rows = Lookup(wanted, "id").join(table, "inner", spread_by="id").distinct()
-        return salted_join(sides, rows, ["block"], "inner", "pair", _BLOCK_PAIRS_PER_TASK).drop("pair")
+        numbered = members.withColumn("number", F.xxhash64("host", "tile"))
+        return salted_join(numbered, rows, ["block"], "inner", "number", _COPIES_OF_A_BLOCK_PER_TASK).drop("number")
 
 
 def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

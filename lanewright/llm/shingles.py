@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from lanewright.llm.arrays import NOT_SPACE, Ragged, Texts, hash_ranges, mix, offsets_of, ranges
 from lanewright.llm.batches import chunks, map_partitions
 
+# Prefixes of the first order are longer by so many tokens, and similar sets then share as many more.
+EXTRA_TOKENS = 2
+
 _PAGES, _PAGE_SIZE = 1024, 4096
 _COUNTERS = _PAGES * _PAGE_SIZE
 _LEVEL_SHIFT = 56
@@ -119,4 +122,5 @@ class TokenOrders:
         for order in range(self.count):
             level = np.maximum(levels, self.usual_level) if order else levels
             tokens = level.astype(np.uint64) << _LEVEL_SHIFT | mix(sets.values + order) >> 64 - _LEVEL_SHIFT
-            yield Ragged(tokens.view(np.int64), sets.offsets).sorted().heads(np.minimum(sizes, spare + 1))
+            lengths = np.minimum(sizes, spare + 1 + (0 if order else EXTRA_TOKENS))
+            yield Ragged(tokens.view(np.int64), sets.offsets).sorted().heads(lengths)
