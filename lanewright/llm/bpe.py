@@ -219,7 +219,8 @@ def encode(
     A null or empty text has no ids, and texts and words of any length are encoded whole. Of equal ranks the leftmost
     merges first. Every row stays, repeated or not, and so does every column except one named like ``ids_column``.
     """
-    return docs.withColumn(ids_column, _with_vocabulary(docs, vocabulary, _encode_batch, "binary")(text_of(text_column)))
+    encoded = _with_vocabulary(docs, vocabulary, _encode_batch, "binary")
+    return docs.withColumn(ids_column, encoded(text_of(text_column)))
 
 
 def decode(

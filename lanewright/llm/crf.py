@@ -42,7 +42,8 @@ class Chains:
 
     def moves(self) -> list[tuple[slice, slice]]:
         """For each step but the first, the places that lead to it and its own places."""
-        return [(slice(last, last + end - start), slice(start, end)) for (last, _), (start, end) in pairwise(self.steps)]
+        adjacent = pairwise(self.steps)
+        return [(slice(last, last + end - start), slice(start, end)) for (last, _), (start, end) in adjacent]
 
 
 @dataclass(frozen=True)

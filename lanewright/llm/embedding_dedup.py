@@ -87,7 +87,8 @@ def _search(placed: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
         F.ceil(F.count_if(resident) / limit).alias("rows"), F.ceil(F.count_if(~resident) / (4 * limit)).alias("columns")
     )
     inhabited = Lookup(scratch.keep(grids.where("rows > 0")), "cell").join(entries, "inner", spread_by="id")
-    tiled = inhabited.withColumn("tile", tiles(F.col("id"), resident, F.col("rows"), F.col("columns"))).drop("rows", "columns")
+    tile = tiles(F.col("id"), resident, F.col("rows"), F.col("columns"))
+    tiled = inhabited.withColumn("tile", tile).drop("rows", "columns")
     return map_groups(tiled, ["cell", "tile"], partial(_compare, threshold), "id long, root long, links long")
 
 

@@ -1,4 +1,4 @@
-"""An inverted multi-index (Babenko and Lempitsky, 2012): a codebook for each half of a vector, and their product grid."""
+"""An inverted multi-index (Babenko and Lempitsky, 2012): the product grid of a codebook for each vector half."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -49,7 +49,7 @@ class MultiIndex:
     def fit(cls, sample: np.ndarray, centroids: int, seed: int = 0) -> Self:
         """Learn both codebooks, independently, from unit vectors."""
         chance = np.random.default_rng(seed)
-        return cls(*(_codebook(np.ascontiguousarray(half), centroids, chance) for half in np.array_split(sample, 2, axis=1)))
+        return cls(*(_codebook(half.copy(), centroids, chance) for half in np.array_split(sample, 2, axis=1)))
 
     def traverse(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """Each vector's nearest cell, then each one's second nearest, and so on: the multi-sequence algorithm.

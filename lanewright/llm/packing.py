@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
 from lanewright.llm.batches import column, map_groups, text_of
 from lanewright.llm.bpe import ID_BYTES, Vocabulary, count_ids, encode
@@ -47,7 +47,8 @@ def _pack_group(capacity: int, n_groups: int, group: pa.Table) -> pa.Table:
     group = group.sort_by([("length", "descending"), ("lot", "ascending")])
     tree = TournamentTree(group.num_rows, capacity)
     bins, offsets = np.array([tree.place(length) for length in group["length"].to_pylist()], np.int64).T
-    return pa.table({"piece": group["piece"], "sequence_id": bins * n_groups + group["group"].to_numpy(), "offset": offsets})
+    sequence_ids = bins * n_groups + group["group"].to_numpy()
+    return pa.table({"piece": group["piece"], "sequence_id": sequence_ids, "offset": offsets})
 
 
 def _id_bytes(token_id: int) -> bytes:
@@ -63,7 +64,8 @@ def cut_pieces(
     A document with null or no ids is the end token alone.
     """
     ended = F.concat(F.coalesce(column(ids_column), F.lit(b"")), F.lit(_id_bytes(end_id)))
-    docs = encoded.select(column(id_column).alias("id"), ended.alias("ids")).withColumn("doc_tokens", count_ids(F.col("ids")))
+    docs = encoded.select(column(id_column).alias("id"), ended.alias("ids"))
+    docs = docs.withColumn("doc_tokens", count_ids(F.col("ids")))
     start = F.explode(F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(capacity)))
     own_ids = F.substring("ids", (F.col("start") * ID_BYTES + 1).cast("int"), F.lit(capacity * ID_BYTES))
     return docs.withColumn("start", start).select(
@@ -97,7 +99,7 @@ def pack_pieces(
         lot.alias("lot"),
         F.pmod(lot, F.lit(n_groups)).alias("group"),
     )
-    schema = StructType([dealt.schema["piece"], StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    schema = StructType([dealt.schema["piece"]]).add("sequence_id", LongType()).add("offset", LongType())
     packed = map_groups(dealt, ["group"], partial(_pack_group, capacity, n_groups), schema)
     return packed.select("piece.*", "sequence_id", "offset")
 
@@ -124,7 +126,9 @@ def pack_documents(
     return pack_pieces(pieces, max_pieces, capacity, group_pieces, seed, "id").withColumnRenamed("id", id_column)
 
 
-def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY, id_column: str = "doc_id") -> DataFrame:
+def assemble_sequences(
+    packed: DataFrame, pad_id: int, capacity: int = CAPACITY, id_column: str = "doc_id"
+) -> DataFrame:
     """Join packed pieces into rows of ``sequence_id``, ``n_tokens``, ``doc_ids``, their ``offsets`` and ``token_ids``.
 
     The ids are padded to ``capacity``, unless their number is a power of two and so batches with others as it is.

@@ -76,7 +76,7 @@ class Tagger:
         seen no span marks nothing. ``caution`` is added to each word's log-odds of being harmless, since personal data
         is far rarer in a corpus than in a table of examples.
         """
-        spans = F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+        spans = F.expr("transform(spans, span -> struct(span.kind AS kind, span.start AS start, span.end AS end))")
         whole = F.filter(spans, lambda span: span["kind"].isNotNull() & span["start"].between(0, span["end"] - 1))
         rows = labelled.select(text_of("text").alias("text"), F.coalesce(whole, F.array()).alias("spans"))
         short = rows.where(F.octet_length("text") <= max_text_bytes).distinct()

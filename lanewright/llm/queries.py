@@ -48,13 +48,16 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pattern findings, counted by kind and digested, and all its spans as ``kind:start:end``."""
 
+    def count_of(kind: str, spans: Column) -> Column:
+        return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long")
+
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     docs = corpus_table(spark, data_dir)
     found = find_personal_data(docs, Tagger.fit(default_examples(docs)))
     matched = F.filter("spans", lambda span: span.by_pattern)
-    counts = [(F.size(matched) - F.size(F.array_remove(matched.kind, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [count_of(kind, matched).alias(f"n_{kind}") for kind in KINDS]
     digest = F.sha2(listed(matched), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))
 
@@ -62,7 +65,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = packing.cut_pieces(bpe.encode(corpus_table(spark, data_dir), bpe.Vocabulary.load()), END_OF_DOCUMENT)
-    digested = materialize(pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    digested = materialize(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
     return packing.pack_pieces(digested, digested.count())
 
 
@@ -110,7 +114,8 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length(content).cast("long") + _RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(content).alias("text_crc32"),
     )
-    placed = number_slots(materialize(assign_shards(assign_shards(records, _SHARDS), _SHARDS + 1, shard_column="grown_shard")))
+    sharded = assign_shards(assign_shards(records, _SHARDS), _SHARDS + 1, shard_column="grown_shard")
+    placed = number_slots(materialize(sharded))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 

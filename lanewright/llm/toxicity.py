@@ -66,9 +66,10 @@ def _count(sample: DataFrame, scratch: Scratch) -> Iterator[Counts]:
     pairs = scratch.keep(seen.groupBy("context", "token").agg(*columns))
 
     ends = pairs.select("*", F.posexplode(F.array("context", "token")).alias("second", "key"))
-    statistics = [F.sum(F.sign(f"n_{name}") * F.col("second")).cast("int").alias(f"after_{name}") for name in documents]
-    statistics += [F.sum(F.col(f"n_{name}") * (1 - F.col("second"))).cast("int").alias(f"n_{name}") for name in documents]
-    tokens = ends.groupBy("key").agg(*statistics).toArrow()
+    statistics = {f"after_{name}": F.sign(f"n_{name}") * F.col("second") for name in documents}
+    statistics |= {f"n_{name}": F.col(f"n_{name}") * (1 - F.col("second")) for name in documents}
+    sums = [F.sum(value).cast("int").alias(name) for name, value in statistics.items()]
+    tokens = ends.groupBy("key").agg(*sums).toArrow()
     frequent = pairs.where(F.col(f"n_{_FOLDS}_0") + F.col(f"n_{_FOLDS}_1") >= _MIN_PAIR_DOCUMENTS).toArrow()
 
     def by_label(table: pa.Table, prefix: str) -> np.ndarray:
@@ -189,6 +190,8 @@ def score_toxicity(
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_column: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_column: str = "text"
+) -> DataFrame:
     """Keep, with their columns unchanged, the documents that score below ``threshold``."""
     return docs.where(_score(docs, model, text_column) < threshold)

@@ -57,6 +57,9 @@ def resolve(base: Column, link: Column) -> Column:
 
 def alias_links(html: Column) -> Column:
     """The targets of a page's canonical links and refresh redirects, as written."""
-    tags = F.regexp_extract_all(html, F.lit(_TAGS), 1)
-    links = F.transform(tags, lambda tag: F.concat(F.regexp_extract(tag, _CANONICAL, 1), F.regexp_extract(tag, _REFRESH, 1)))
-    return F.transform(F.array_remove(links, ""), lambda link: F.replace(link, F.lit("&amp;"), F.lit("&")))
+
+    def target(tag: Column) -> Column:
+        link = F.concat(F.regexp_extract(tag, _CANONICAL, 1), F.regexp_extract(tag, _REFRESH, 1))
+        return F.replace(link, F.lit("&amp;"), F.lit("&"))
+
+    return F.array_remove(F.transform(F.regexp_extract_all(html, F.lit(_TAGS), 1), target), "")

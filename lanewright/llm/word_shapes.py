@@ -22,7 +22,7 @@ _LONGEST_SHAPE = 64
 
 @lru_cache(maxsize=1 << 16)
 def _shape_features(shape: bytes) -> tuple[Feature, ...]:
-    """``(999)`` gives the exact shape ``999``, the rough shape ``9`` and both brackets; ``Aaaa,`` gives ``Aa`` twice."""
+    """``(999)`` gives the exact shape ``999``, the rough shape ``9`` and both brackets; ``Aaaa`` gives ``Aa``."""
     core = shape.strip(_MARKS) or shape
     return (
         ("bias", b""),

@@ -4,7 +4,8 @@ import random
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings as examples
+from hypothesis import given
+from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from lanewright.llm.arrays import NOT_SPACE, Texts, hash_ranges
@@ -54,4 +55,5 @@ def test_components_of_a_chain_a_hub_and_scattered_edges(spark, kind, edges_per_
     edges = frame(spark, f"a {kind}, b {kind}", [*links, (None, links[0][0])])
     with settings(spark, {EDGES_PER_TASK.key: str(edges_per_task)}), Scratch(spark) as scratch:
         found = by_key(connected_components(edges, scratch), "node", "component")
-    assert found == components({node for a, b in links if a != b for node in (a, b)}, (e for e in links if e[0] != e[1]))
+    proper = [(a, b) for a, b in links if a != b]
+    assert found == components({node for link in proper for node in link}, proper)

@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -67,7 +68,8 @@ def test_pairs_and_copies_hold_every_link(spark, texts):
     copies, expected = by_key(found.copies, "id", "representative"), all_links(texts, 2, 0.7)
     equal = components(range(len(texts)), (pair for pair, similarity in expected.items() if similarity == 1))
     assert copies == {n: least for n, least in equal.items() if n != least}
-    assert rows_of(found.links) == sorted((a, b, float(j)) for (a, b), j in expected.items() if not {a, b} & copies.keys())
+    links = [(a, b, float(similarity)) for (a, b), similarity in expected.items() if not {a, b} & copies.keys()]
+    assert rows_of(found.links) == sorted(links)
 
 
 def test_further_orders_drop_candidates_that_meet_by_chance(spark):
@@ -106,7 +108,7 @@ def test_odd_rows(spark):
     ]
     ids, odd_texts, _, _ = zip(*rows)
     found = similarity_groups(with_clashing_columns(documents(spark, odd_texts, ids)), width=3, threshold=0.9)
-    assert sorted(map(tuple, found.collect()), key=str) == sorted(((n, size, group) for n, _, size, group in rows), key=str)
+    assert Counter(map(tuple, found.collect())) == Counter((n, size, group) for n, _, size, group in rows)
 
 
 def test_an_empty_table_has_no_groups(spark):
@@ -114,7 +116,8 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    docs = with_clashing_columns(documents(spark, ["a b", "A B", "a b", "c", None, None, "c"], [4, 2, 2, 3, 5, 6, None]))
+    ids = [4, 2, 2, 3, 5, 6, None]
+    docs = with_clashing_columns(documents(spark, ["a b", "A B", "a b", "c", None, None, "c"], ids))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "id") == [(n, "mine") for n in (2, 3, 5, 6, None)]

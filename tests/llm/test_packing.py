@@ -81,7 +81,8 @@ def test_every_token_of_odd_rows_comes_back_from_the_sequences(spark, vocabulary
     ]
     assert sorted(read_back, key=str) == sorted(expected, key=str)
     for row in sequences.values():
-        assert ids_of(row.token_ids)[row.n_tokens :] == ([] if row.n_tokens.bit_count() == 1 else [7] * (64 - row.n_tokens))
+        padding = 0 if row.n_tokens.bit_count() == 1 else 64 - row.n_tokens
+        assert ids_of(row.token_ids)[row.n_tokens :] == [7] * padding
     assert pack_documents(docs.limit(0), vocabulary, end_id=1).isEmpty()
 
 

@@ -33,9 +33,12 @@ def plain_spans(text):
         luhn = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits))
         if kind == "ip":
             return max(map(int, match.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
-    found = [(kind, *m.span()) for kind, pattern in PATTERNS.items() for m in re.finditer(pattern, text) if valid(kind, m[0])]
+    matches = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text)]
+    found = [(kind, *match.span()) for kind, match in matches if valid(kind, match[0])]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -115,7 +118,7 @@ def test_a_tagger_learns_the_kinds_of_its_own_table(spark):
 
 def test_odd_rows(spark, tagger):
     runs = "a" * 500_000 + " " + "7" * 500_000 + " " + "@" * 100_000 + " " + "0" * 9_000 + ".1.1.1" + " so" * 30_000
-    found = findings(spark, tagger, [None, "", " \n", "10.0.0.1@a.example", "10.0.0.1@a.example", runs + " z@a.example"])
+    found = findings(spark, tagger, [None, "", " \n", *["10.0.0.1@a.example"] * 2, runs + " z@a.example"])
     assert found[:5] == [[], [], [], *[[("email", "10.0.0.1@a.example"), ("ip", "10.0.0.1")]] * 2]
     assert [kind for kind, _ in found[5]] == ["ip", "email"]
     assert findings(spark, tagger, [None]) == [[]]

@@ -40,7 +40,7 @@ def test_each_stage_takes_effect_and_the_rest_is_packed(spark, small_dir, tmp_pa
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).orderBy("start").collect()
     stages = [read_table(spark, f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.columns == columns for stage in stages)
-    in_language, harmless, unique, redacted = ({row.doc_id for row in stage.select("doc_id").collect()} for stage in stages)
+    in_language, harmless, unique, redacted = ({row.doc_id for row in stage.collect()} for stage in stages)
     assert in_language == {*texts, 1002, 1003, 1004, 1005, None}
     assert {*clean, 1003, 1004, 1005} <= harmless <= in_language - {1002}
     assert {1003, 1005, None} <= unique == redacted <= harmless - {1004}

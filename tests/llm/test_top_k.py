@@ -19,7 +19,8 @@ def best_of_all(vectors, query_ids, k):
 
 
 @pytest.mark.parametrize(
-    ("largest", "kind", "block_rows"), [(2, "bigint", 40), (300, "int", 10_000), (10**9, "bigint", 150), (9, "double", 90)]
+    ("largest", "kind", "block_rows"),
+    [(2, "bigint", 40), (300, "int", 10_000), (10**9, "bigint", 150), (9, "double", 90)],
 )
 def test_results_equal_a_full_scan_with_ties_by_id(spark, largest, kind, block_rows):
     vectors = np.random.default_rng(1).integers(-largest, largest + 1, (400, 4)).tolist()
@@ -38,7 +39,7 @@ def test_a_search_stops_early_where_the_bound_allows():
 
 
 def test_odd_rows(spark):
-    vectors = [[1.0, 0.5], [1.0, 0.5], None, [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0], [], [-0.001], [9.0]]
+    vectors = [[1.0, 0.5], [1.0, 0.5], None, [1.0, None], [np.nan, 1.0], [-np.inf, 1.0], [], [-0.001], [9.0]]
     table = quantize(with_clashing_columns(embeddings(spark, vectors, [0, 0, 2, 3, 4, 5, 6, 7, None], "float")), 256)
     assert rows_of(top_k_search(table, table, k=5)) == [
         (0, 1, 6, 0),
@@ -59,4 +60,5 @@ def test_a_score_beyond_a_long_is_held_at_the_limit(spark):
 
 
 def test_the_job_matches_its_sql(spark, small_dir):
-    assert_matches_statement(queries.nearest_embeddings(spark, small_dir), small_dir, "embeddings", "nearest_embeddings")
+    result = queries.nearest_embeddings(spark, small_dir)
+    assert_matches_statement(result, small_dir, "embeddings", "nearest_embeddings")

@@ -27,7 +27,8 @@ def evaluated(spark, expression, texts):
 def test_links_resolve_as_in_a_browser(spark):
     base = "https://a.test/x/y/page?q=1"
     links = ["http://b.test/z", "//b.test/z", "/z", "z", "./z", "../z", "../../../z", "?p=2", ""]
-    assert evaluated(spark, lambda link: resolve(F.lit(base), link), links) == {link: urljoin(base, link) for link in links}
+    resolved = evaluated(spark, lambda link: resolve(F.lit(base), link), links)
+    assert resolved == {link: urljoin(base, link) for link in links}
 
 
 def test_spellings_of_an_address_agree_and_other_addresses_do_not(spark):
@@ -79,8 +80,8 @@ def test_a_block_reaches_every_alias_but_an_allowed_one(spark):
         ("http://new.test/", ""),
         ("http://mirror.test/other", canonical("http://trusted.test/other")),
     ]
-    hops = [(f"http://short.test/{n}", f"/{n + 1}") for n in range(40)]
-    redirects = frame(spark, "source string, target string", [*hops, ("http://short.test/40", pages[0][0]), (None, "/")])
+    hops = [(f"http://short.test/{n}", f"/{n + 1}") for n in range(40)] + [("http://short.test/40", pages[0][0])]
+    redirects = frame(spark, "source string, target string", [*hops, (None, "/")])
     rules = rule_table(spark, [Rule("block", "bad.test"), Rule("allow", "trusted.test")])
     with settings(spark, {EDGES_PER_TASK.key: "30", tuning.BROADCAST_BYTES.key: "0"}):
         judged = judge_urls(frame(spark, PAGES, ((n, *page) for n, page in enumerate(pages))), rules, redirects)
