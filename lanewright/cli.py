@@ -240,7 +240,7 @@ def _parser() -> argparse.ArgumentParser:
         for field in fields(Settings):
             build.add_argument(f"--{field.name.replace('_', '-')}", type=float, help=f"by default {field.default}")
     for reader in (copy, spread, write_back):
-        reader.add_argument("--split-on", default=DEFAULT_SPLIT, help="a time, in the database's SQL, to split the read")
+        reader.add_argument("--split-on", default=DEFAULT_SPLIT, help="SQL for the time that splits the read")
         reader.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS)
 
     check = command("check", _check, "source", "warehouse", "output")

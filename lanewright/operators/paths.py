@@ -39,7 +39,8 @@ def shortest_paths(links: DataFrame, pairs: DataFrame) -> DataFrame:
         found = _Graph(edges.withColumn("step", step).drop("length"), cost_type, scratch).least_costs(pairs)
 
         length = F.expr(f"(cost - cost % {unit}) / CAST({unit * 100} AS DECIMAL(18,0))").cast(TOTAL)
-        return materialize(found.select("a", "b", length.alias("length"), (F.col("cost") % unit).cast("int").alias("legs")))
+        legs = (F.col("cost") % unit).cast("int")
+        return materialize(found.select("a", "b", length.alias("length"), legs.alias("legs")))
 
 
 def _both_directions(links: DataFrame) -> DataFrame:
@@ -106,9 +107,11 @@ class _Graph:
             steps = self._steps_from(known).selectExpr("a", "b", "goal", "next AS node", "cost + step AS cost")
             before = known.selectExpr("a", "b", "goal", "node", "cost", "cost AS before")
             merged = before.unionByName(steps, allowMissingColumns=True).groupBy("a", "b", "goal", "node")
+            improved = F.expr("node <> goal AND NOT min(cost) <=> min(before)")
+            bounds = known.where("node = goal").selectExpr("a", "b", "cost AS best").join(goals, ["a", "b"])
             return (
-                merged.agg(F.min("cost").alias("cost"), F.expr("node <> goal AND NOT min(cost) <=> min(before) AS fresh"))
-                .join(known.where("node = goal").selectExpr("a", "b", "cost AS best").join(goals, ["a", "b"]), ["a", "b"])
+                merged.agg(F.min("cost").alias("cost"), improved.alias("fresh"))
+                .join(bounds, ["a", "b"])
                 .join(nodes.select("node", "shards", "hubs"), "node")
                 .where((F.col("node") == F.col("goal")) | ~hopeless.eqNullSafe(True))
                 .drop("best", "hubs", "goal_hubs")

@@ -41,7 +41,8 @@ def reporting_errors() -> Iterator[None]:
 def expose_star(star: Star, names: Sequence[str] = ANALYTICS_TABLES, for_many_queries: bool = False) -> None:
     """Make analytics tables addressable by their plain names in the star's session."""
     for name, table in star.tables(names).items():
-        (star.for_many_passes(table) if for_many_queries and name == "fact_load" else table).createOrReplaceTempView(name)
+        rows = star.for_many_passes(table) if for_many_queries and name == "fact_load" else table
+        rows.createOrReplaceTempView(name)
 
 
 def prepare_query(spark: SparkSession, statement: str) -> DataFrame:

@@ -59,4 +59,5 @@ def answer_questions(
     answered = number_across_slices(written, ["question_id"]).join(F.broadcast(asked), "question_id")
     unanswered = asked.join(written.select("question_id").distinct(), "question_id", "left_anti")
     rows = answered.unionByName(unanswered, allowMissingColumns=True).withColumnRenamed("position", "row_no")
-    return rows.select("question_id", "question", "statement", "row_no", "answer", "error").orderBy("question_id", "row_no")
+    ordered = rows.orderBy("question_id", "row_no")
+    return ordered.select("question_id", "question", "statement", "row_no", "answer", "error")

@@ -119,8 +119,8 @@ class Request:
         order = self.ranking or self.shown
         groups = self._select(self.groups, [self.shown, order], self.minimum)
         if self.groups:
-            direction = "ASC" if self.ascending else "DESC"
-            groups += " ORDER BY " + ", ".join(f"{key} NULLS LAST" for key in [f"{order.name} {direction}", *self.groups])
+            terms = [f"{order.name} {'ASC' if self.ascending else 'DESC'}", *self.groups]
+            groups += " ORDER BY " + ", ".join(f"{term} NULLS LAST" for term in terms)
         if self.size is not None:
             groups += f" LIMIT {self.size}"
         if not self.period:
@@ -152,7 +152,7 @@ class Request:
         filtered = [columns[0] for columns in self.conditions if columns[0] in _DIMENSION_OF]
         used = dict.fromkeys([*keys, *filtered, *(measure.attribute for measure in measures if measure.attribute)])
         joins = dict(_DIMENSION_OF[name] for name in used if name in _DIMENSION_OF)
-        own = [f"{_DERIVED[name]} AS {name}" if name in _DERIVED else name for name in used if name not in _DIMENSION_OF]
+        own = [f"{_DERIVED.get(name, name)} AS {name}" for name in used if name not in _DIMENSION_OF]
         inner = ", ".join([*joins.values(), *own, *(f"{part} AS part_{n}" for n, part in enumerate(parts))])
         rows = f"(SELECT {inner} FROM fact_load{where(False)} GROUP BY ALL)"
         rows += "".join(f" LEFT JOIN {table} USING ({key})" for table, key in joins.items()) + where(True)

@@ -110,9 +110,14 @@ class _Reading:
             request.require("delivery_date", _LAST_FULL_MONTH)
         if when := self._take(rf"(?:in|during|for) (?:({_any_of(_MONTHS)}) |q([1-4]) )?([12]\d\d\d)"):
             month, quarter, year = when.groups()
-            first, length = (_MONTHS.index(month.lower()), 1) if month else (3 * int(quarter) - 3, 3) if quarter else (0, 12)
+            first, length = 0, 12
+            if month:
+                first, length = _MONTHS.index(month.lower()), 1
+            elif quarter:
+                first, length = 3 * int(quarter) - 3, 3
             start = f"TIMESTAMP_NTZ '{year}-{first + 1:02}-01'"
-            request.require("delivery_date", f"delivery_date >= {start} AND delivery_date < {start} + INTERVAL {length} MONTH")
+            end = f"{start} + INTERVAL {length} MONTH"
+            request.require("delivery_date", f"delivery_date >= {start} AND delivery_date < {end}")
         if self._take("trend|changed?|over time"):
             self._take("over (?:time|the (?:whole )?period(?: covered)?)")
             request.period, request.trend = "month", True

@@ -122,7 +122,7 @@ def test_another_translator_gets_whole_answers_to_read_only_statements(star):
 
 
 def test_the_analysts_are_refused_only_what_the_star_cannot_say(spark, small_dir):
-    outcomes = queries.answer_plain_language_questions(spark, small_dir).select("question", "error").distinct().collect()
-    for question, error in outcomes:
+    answers = queries.answer_plain_language_questions(spark, small_dir)
+    for question, error in answers.select("question", "error").distinct().collect():
         beyond = not question.strip() or any(word in question for word in ("on time", "fuel", "rating", "Delete"))
         assert (error is not None) == beyond, (question, error)

@@ -109,19 +109,19 @@ def test_the_wide_matrix_holds_the_cells_of_the_long_one(spark, awkward_dir):
 
 @pytest.mark.parametrize("axis", kpis.AXES)
 def test_the_pages_of_a_wide_matrix_hold_every_cell_of_any_column_axis(spark, tmp_path, axis):
+    members = [("van", "ME", None), ("VAN", "TX", "2024-02-01"), ("total", "OH", "2025-03-01")]
     rows = [
         {"lane": f"{name},TX -> {name},{state}", "delivery_date": day, "book_price": 2**number}
         | dict.fromkeys(["equipment_type", "shipper_name", "carrier_name"], name)
-        for number, (name, state, day) in enumerate(
-            [("van", "ME", None), ("VAN", "TX", "2024-02-01"), ("total", "OH", "2025-03-01"), (None, "ME", "2026-04-01")]
-        )
+        for number, (name, state, day) in enumerate([*members, (None, "ME", "2026-04-01")])
     ]
     row_axis = "year" if axis == "delivery_state" else "delivery_state"
     with settings(spark, {"spark.sql.pivotMaxValues": "2"}):
         tables = write_matrix(derive_star(loads(spark, *rows)), [row_axis], axis, str(tmp_path), page_width=3)
     places = by_key(tables["headings"], "value", "page", "heading")
     wide = {(*row[:2], row.page): row for row in tables["wide"].collect()}
-    for level, member, is_total, value, amount in rows_of(tables["cells"], *tables["cells"].columns[:4], "total_book_price"):
+    cells = rows_of(tables["cells"], *tables["cells"].columns[:4], "total_book_price")
+    for level, member, is_total, value, amount in cells:
         if is_total:
             assert {row.total for key, row in wide.items() if key[:2] == (level, member)} == {amount}
         else:
@@ -182,13 +182,15 @@ def test_a_harmless_statement_is_not_mistaken_for_another(star):
 
 def test_standing_questions_get_the_answers_of_the_dedicated_reports(star, awkward_dir):
     def plain(rows):
-        return {tuple(value if isinstance(value, str | None) else f"{float(value):.12g}" for value in row) for row in rows}
+        return {tuple(x if isinstance(x, str | None) else f"{float(x):.12g}" for x in row) for row in rows}
 
     mean = "avg(nullif(book_price, 0)) FILTER (NOT price_analysis_exclude_flag)"
     priced = "FROM build_fact_load JOIN build_dim_lane USING (lane_id) GROUP BY 1"
     statements = {
         "How many loads were delivered in the last full month?": "SELECT loads FROM delivered_last_full_month",
-        "Which shipper has the highest total revenue?": "SELECT shipper_name, total_book_price FROM top_shipper_by_revenue",
+        "Which shipper has the highest total revenue?": (
+            "SELECT shipper_name, total_book_price FROM top_shipper_by_revenue"
+        ),
         "What is the average book price by pickup state?": f"SELECT pickup_state, {mean} {priced}",
         "What are the top 5 lanes by delivered loads?": "SELECT lane, delivered_loads FROM top_lanes_by_volume",
         "Which carrier hauled the most loads into TX?": "SELECT carrier_name, total_loads FROM top_carrier_into_state",
@@ -207,4 +209,5 @@ def test_standing_questions_get_the_answers_of_the_dedicated_reports(star, awkwa
     answers = plain_language.answer_questions(star, dict(enumerate(statements))).collect()
     for question, sql in statements.items():
         given = (json.loads(row.answer).values() for row in answers if row.question == question)
-        assert plain(given) == plain(row.values() for row in duck(awkward_dir, crosscheck.with_dependencies(sql))), question
+        expected = (row.values() for row in duck(awkward_dir, crosscheck.with_dependencies(sql)))
+        assert plain(given) == plain(expected), question
