@@ -104,7 +104,8 @@ class _Join:
         has_smaller = F.lag(size).over(holders) * denominator >= size * numerator
         has_larger = size * denominator >= F.lead(size).over(holders) * numerator
         shared = postings.withColumn("shared", common | has_smaller | has_larger).where("shared")
-        reach = f"least(size, size - place + {EXTRA_TOKENS}) * {numerator + denominator} div {numerator} - size AS reach"
+        most_overlap = f"least(size, size - place + {EXTRA_TOKENS})"
+        reach = f"{most_overlap} * {numerator + denominator} div {numerator} - size AS reach"
         needed = f"least({EXTRA_TOKENS + 1}, size - size * {denominator - numerator} div {denominator}) AS needed"
         return self.keep(shared.selectExpr("token", "id", "size", reach, needed))
 
@@ -126,7 +127,7 @@ class _Join:
         return self.keep(documents.select("id", "size", "crowd", anchor.alias("anchor")))
 
     def blocks(self, documents: DataFrame, groups: DataFrame | None = None) -> DataFrame:
-        """Give each document a ``block``. Documents known to be connected share a ``group``, and blocks of their own."""
+        """Give each document a ``block``. Those known to be connected share a ``group`` and blocks of their own."""
         if groups is None:
             documents = documents.withColumn("group", F.lit(None).cast("long"))
         else:
@@ -165,7 +166,8 @@ class _Join:
             .where("IF(b.group IS NULL, a.group IS NULL AND a.block <= b.block, NOT a.group <=> b.group)")
         )
         pairs = met.groupBy(_host_and_guest(F.struct("a.weight", "a.block"), F.struct("b.weight", "b.block")))
-        return pairs.agg(F.expr("count(*) >= min(greatest(a.needed, b.needed)) AS enough")).where("enough").drop("enough")
+        enough = F.expr("count(*) >= min(greatest(a.needed, b.needed))")
+        return pairs.agg(enough.alias("enough")).where("enough").drop("enough")
 
     def links(self, pairs: DataFrame, blocks: DataFrame, spanning: bool) -> DataFrame:
         """Filter pairs of blocks by the other orders, then verify their documents in tiles."""
