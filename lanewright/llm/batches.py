@@ -19,12 +19,24 @@ from lanewright.functions.text import quoted
 from lanewright.llm.arrays import Texts, offsets_of
 from lanewright.sources.filesystem import Scratch, write_bytes
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _equipped: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the executors this library and, unless the session has chosen a size, small Arrow batches.
+
+    A batch is held outside the heap both by the executor and by its Python worker, and neither returns that memory.
+    Long texts fill Spark's default size, which gains no speed here and costs hundreds of megabytes per executor.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application.
 
     A library that runs from an archive came through ``--py-files``, and is there already.
@@ -63,39 +75,36 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Texts]:
         start = end
 
 
-def per_text(
-    spark: SparkSession, compute: Callable[[Texts], pa.Array], returns: str, max_bytes: int = CHUNK_BYTES
-) -> Callable[[Column], Column]:
+def per_text(spark: SparkSession, compute: Callable[[Texts], pa.Array], returns: str) -> Callable[[Column], Column]:
     """Turn a function that gives one value per text of a batch into a function of a column without nulls.
 
-    Only that column travels to Python. Working memory follows ``max_bytes`` or the longest text, not Spark's batches.
+    Only that column travels to Python. Working memory follows ``CHUNK_BYTES`` or the longest text.
     """
-    ship_library(spark)
+    prepare_workers(spark)
 
     def evaluate(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(chunk) for chunk in chunks(texts, max_bytes)])
+        return pa.concat_arrays([compute(chunk) for chunk in chunks(texts)])
 
     return F.arrow_udf(evaluate, returns)
 
 
 def map_partitions(
-    df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
     return df.mapInArrow(compute, schema)
 
 
-def map_groups(
-    df: DataFrame, by: list[str], compute: Callable[[pa.Table], pa.Table], schema: StructType | str
-) -> DataFrame:
-    """``applyInArrow`` for a function of this library, on groups that the caller has bounded.
+def map_groups(df: DataFrame, by: list[str], compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` for a function of this library, on groups that the caller has bounded."""
+    prepare_workers(df.sparkSession)
+    return deal_out(df, by).groupBy(*by).applyInArrow(lambda table: compute(table), schema)
 
-    Such groups are much work for their bytes, so their partitions are kept from being merged by size.
-    """
-    ship_library(df.sparkSession)
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(partitions, *by).groupBy(*by).applyInArrow(lambda table: compute(table), schema)
+
+def deal_out(df: DataFrame, by: list[str]) -> DataFrame:
+    """Shuffle groups that are much work for their bytes, keeping Spark from merging their partitions by size."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
 
 
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:

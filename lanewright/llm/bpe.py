@@ -32,7 +32,6 @@ ID_TYPE = np.dtype("<u4")
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _SHORT_WORD = 96
-_CHUNK_BYTES = 2 << 20
 _NO_MERGE = np.iinfo(np.uint32).max
 
 
@@ -193,7 +192,7 @@ def _with_vocabulary(
     df: DataFrame, vocabulary: Vocabulary, compute: Callable[[Vocabulary, Texts], pa.Array], returns: str
 ) -> Callable[[Column], Column]:
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-    return per_text(df.sparkSession, lambda texts: compute(shared.value, texts), returns, _CHUNK_BYTES)
+    return per_text(df.sparkSession, lambda texts: compute(shared.value, texts), returns)
 
 
 def _encode_batch(vocabulary: Vocabulary, texts: Texts) -> pa.Array:

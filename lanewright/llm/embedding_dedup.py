@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.llm.arrays import Ragged, offsets_of
-from lanewright.llm.batches import column, map_groups, map_partitions, ship_library
+from lanewright.llm.batches import column, map_groups, map_partitions, prepare_workers
 from lanewright.llm.components import connected_components, least_reachable
 from lanewright.llm.multi_index import MultiIndex
 from lanewright.llm.training import lot
@@ -55,7 +55,7 @@ def _visits(vectors: DataFrame, threshold: float, recall: float, cell_rows: int,
     index = MultiIndex.fit(sample, ceil(sqrt(n_vectors / cell_rows)))
     count = index.cells_for_recall(sample, threshold, recall)
     shared = vectors.sparkSession.sparkContext.broadcast(index)
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
 
     @F.arrow_udf("array<long>")
     def cells_of(batch: pa.Array) -> pa.Array:

@@ -5,7 +5,9 @@ which also mixes the sources, and each group is packed on its own: longest piece
 has room. A tournament tree over the free room of the sequences finds that one in logarithmic time.
 """
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from lanewright.llm.batches import column, map_groups, text_of
+from lanewright.llm.batches import column, deal_out, map_partitions, text_of
 from lanewright.llm.bpe import ID_BYTES, Vocabulary, count_ids, encode
 
 CAPACITY = 2_048
@@ -22,33 +24,39 @@ GROUP_PIECES = 8_192
 
 
 class TournamentTree:
-    """The free room of a row of bins. Each inner node holds the greater room of its two children."""
+    """The free room of an endless row of bins. Each inner node holds the greater room of its two children."""
 
-    def __init__(self, bins: int, capacity: int):
+    def __init__(self, capacity: int):
         self._capacity = capacity
-        self._first_leaf = 1 << max(bins - 1, 0).bit_length()
-        self._room = [capacity] * (2 * self._first_leaf)
+        self._levels = [[capacity]]
 
     def place(self, size: int) -> tuple[int, int]:
         """Put an item into the first bin with room for it. Returns that bin and how full it was before."""
-        room, node = self._room, 1
-        if room[node] < size:
+        if size > self._capacity:
             raise ValueError(f"No bin of capacity {self._capacity} has room for an item of size {size}.")
-        while node < self._first_leaf:
-            node = 2 * node + (room[2 * node] < size)
-        placed = node - self._first_leaf, self._capacity - room[node]
-        room[node] -= size
-        while node := node // 2:
-            room[node] = max(room[2 * node], room[2 * node + 1])
+        if self._levels[-1][0] < size:
+            self._levels = [*(level + [self._capacity] * len(level) for level in self._levels), [self._capacity]]
+        node = 0
+        for level in reversed(self._levels[:-1]):
+            node = 2 * node + (level[2 * node] < size)
+        placed = node, self._capacity - self._levels[0][node]
+        self._levels[0][node] -= size
+        for children, parents in pairwise(self._levels):
+            node //= 2
+            parents[node] = max(children[2 * node], children[2 * node + 1])
         return placed
 
 
-def _pack_group(capacity: int, n_groups: int, group: pa.Table) -> pa.Table:
-    group = group.sort_by([("length", "descending"), ("lot", "ascending")])
-    tree = TournamentTree(group.num_rows, capacity)
-    bins, offsets = np.array([tree.place(length) for length in group["length"].to_pylist()], np.int64).T
-    sequence_ids = bins * n_groups + group["group"].to_numpy()
-    return pa.table({"piece": group["piece"], "sequence_id": sequence_ids, "offset": offsets})
+def _first_fit(capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place pieces that arrive group by group. Only a group's tree is held, never its tokens."""
+    tree, current = TournamentTree(capacity), None
+    for batch in batches:
+        places = np.zeros((2, batch.num_rows), np.int64)
+        for row, (group, length) in enumerate(zip(batch["group"].to_pylist(), batch["length"].to_pylist())):
+            if group != current:
+                tree, current = TournamentTree(capacity), group
+            places[:, row] = tree.place(length)
+        yield pa.record_batch({"piece": batch["piece"], "group": batch["group"], "bin": places[0], "offset": places[1]})
 
 
 def _id_bytes(token_id: int) -> bytes:
@@ -99,9 +107,10 @@ def pack_pieces(
         lot.alias("lot"),
         F.pmod(lot, F.lit(n_groups)).alias("group"),
     )
-    schema = StructType([dealt.schema["piece"]]).add("sequence_id", LongType()).add("offset", LongType())
-    packed = map_groups(dealt, ["group"], partial(_pack_group, capacity, n_groups), schema)
-    return packed.select("piece.*", "sequence_id", "offset")
+    decreasing = deal_out(dealt, ["group"]).sortWithinPartitions("group", F.desc("length"), "lot")
+    schema = StructType([dealt.schema["piece"], *StructType.fromDDL("group long, bin long, offset long")])
+    packed = map_partitions(decreasing, partial(_first_fit, capacity), schema)
+    return packed.select("piece.*", (F.col("bin") * n_groups + F.col("group")).alias("sequence_id"), "offset")
 
 
 def pack_documents(

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.llm.batches import column, ship_library
+from lanewright.llm.batches import column, prepare_workers
 from lanewright.operators.ranking import rank_rows
 from lanewright.sources.tables import Output
 
@@ -37,7 +37,7 @@ def assign_shards(df: DataFrame, n_shards: int, key_column: str = "doc_id", shar
     """
     if not 0 < n_shards < 2**31:
         raise ValueError("The number of shards must be a positive 32-bit integer.")
-    ship_library(df.sparkSession)
+    prepare_workers(df.sparkSession)
 
     @F.arrow_udf("int")
     def shard_of(hashes: pa.Array) -> pa.Array:

@@ -67,10 +67,10 @@ def count_shingles(texts: DataFrame, width: int) -> np.ndarray:
     """The document frequencies of all shingles of the column ``text``, hashed into a fixed number of counters."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(_COUNTERS, np.int64)
+        counters = np.zeros(_COUNTERS, np.uint32)
         for batch in batches:
             for chunk in chunks(batch["text"]):
-                np.add.at(counters, _counter_of(shingle_sets(chunk, width).values), 1)
+                np.add.at(counters, _counter_of(shingle_sets(chunk, width).values), np.uint32(1))
         yield _pack({page: counts for page, counts in enumerate(counters.reshape(_PAGES, -1)) if counts.any()})
 
     schema = "page int, counts binary"

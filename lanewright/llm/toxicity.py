@@ -5,8 +5,9 @@ toxic document is ordinary text, so the toxic model is a mixture in which the to
 logistic curve, fitted on documents that the counts have not seen, turns evidence into a probability.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Self
 
 import numpy as np
@@ -20,6 +21,7 @@ from lanewright.llm.arrays import Ragged, Texts
 from lanewright.llm.batches import chunks, column, map_partitions, per_text, text_of
 from lanewright.llm.kneser_ney import Counts, KneserNey, pair_keys, token_pairs
 from lanewright.llm.training import sample_per_class
+from lanewright.operators.reshape import union_all
 from lanewright.sources.filesystem import Scratch
 
 THRESHOLD = 0.7
@@ -89,20 +91,17 @@ def _count(sample: DataFrame, scratch: Scratch) -> Iterator[Counts]:
         )
 
 
-def _unseen_evidence(sample: DataFrame, fold_models: list[KneserNey]) -> pa.Table:
+def _unseen_evidence(sample: DataFrame, fold_models: Iterable[KneserNey]) -> pa.Table:
     """The evidence of each sampled document under the models that were counted without its fold."""
-    shared = sample.sparkSession.sparkContext.broadcast(fold_models)
+    spark = sample.sparkSession
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for fold in pc.unique(batch["fold"]).to_pylist():
-                rows = batch.filter(pc.equal(batch["fold"], fold))
-                found = np.concatenate([evidence(shared.value[fold], chunk) for chunk in chunks(rows["text"])])
-                yield pa.record_batch({"label": rows["label"], "class_rows": rows["class_rows"], "evidence": found})
+    def judged(fold: int, models: KneserNey) -> DataFrame:
+        shared = spark.sparkContext.broadcast(models)
+        found = per_text(spark, lambda texts: pa.array(evidence(shared.value, texts)), "double")(F.col("text"))
+        return sample.where(F.col("fold") == fold).select("label", "class_rows", found.alias("evidence"))
 
-    judged = map_partitions(sample, judge, "label int, class_rows long, evidence double").toArrow()
-    shared.destroy()
-    return judged.sort_by([("label", "ascending"), ("evidence", "ascending")])
+    folds = union_all(judged(fold, models) for fold, models in enumerate(fold_models))
+    return folds.toArrow().sort_by([("label", "ascending"), ("evidence", "ascending")])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -163,9 +162,9 @@ class ToxicityModel:
         tasks = docs.sparkSession.sparkContext.defaultParallelism
         with Scratch(docs.sparkSession) as scratch:
             sample = scratch.keep(folded.withColumn("cell", 2 * F.col("fold") + F.col("label")).repartition(tasks))
-            *fold_models, models = map(KneserNey, _count(sample, scratch))
-            judged = _unseen_evidence(sample, fold_models)
-        return cls(models, *_calibrate(*(values.to_numpy() for values in judged.columns)))
+            models = map(KneserNey, _count(sample, scratch))
+            judged = _unseen_evidence(sample, islice(models, _FOLDS))
+        return cls(next(models), *_calibrate(*(values.to_numpy() for values in judged.columns)))
 
     def scores(self, texts: Texts) -> np.ndarray:
         """The probability that each text is toxic."""

@@ -33,7 +33,7 @@ def sequence_lengths(pieces, capacity):
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 10), max_size=40))
 def test_the_tree_finds_the_bin_that_a_scan_finds(sizes):
-    tree, filled = TournamentTree(len(sizes), 10), [0] * len(sizes)
+    tree, filled = TournamentTree(10), [0] * len(sizes)
     for size in sizes:
         first = next(n for n, used in enumerate(filled) if used + size <= 10)
         assert tree.place(size) == (first, filled[first])
@@ -42,7 +42,7 @@ def test_the_tree_finds_the_bin_that_a_scan_finds(sizes):
 
 def test_an_item_larger_than_a_bin_is_refused():
     with pytest.raises(ValueError, match="No bin"):
-        TournamentTree(1, 10).place(11)
+        TournamentTree(10).place(11)
 
 
 def test_the_longest_piece_goes_first(spark):
