@@ -161,10 +161,13 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None, text_column: str
     return docs.withColumn("spans", spans(text_of(text_column)))
 
 
-def redact_personal_data(docs: DataFrame, tagger: Tagger | None, text_column: str = "text") -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, tagger: Tagger | None, text_column: str = "text", length_column: str | None = None
+) -> DataFrame:
     """Replace what ``find_personal_data`` finds by its kind, as in ``<EMAIL>``. Overlapping spans become one mark.
 
-    A text without findings, null included, is left as it is, and so are all rows and all other columns.
+    A changed text gets its new number of code points in ``length_column``, if one is named. A row without findings,
+    such as one with a null text, is left as it is, and so are all other columns.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
@@ -172,4 +175,5 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger | None, text_column: st
         return pa.array(map(_redacted, texts, _spans(shared.value, texts)), pa.string())
 
     changed = per_text(docs.sparkSession, redact, "string")(text_of(text_column))
-    return docs.withColumn(text_column, F.coalesce(changed, column(text_column)))
+    news = {text_column: changed, length_column: F.length(changed)}
+    return docs.withColumns({name: F.coalesce(new, column(name)) for name, new in news.items() if name})

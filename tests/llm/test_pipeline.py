@@ -46,7 +46,7 @@ def test_each_stage_takes_effect_and_the_rest_is_packed(spark, small_dir, tmp_pa
     assert {1003, 1005, None} <= unique == redacted <= harmless - {1004}
 
     final = by_key(stages[-1], "doc_id", "text", "n_chars")
-    assert final[1003] == (original, len(original)) and final[1005][0] == f"{other} <EMAIL>"
+    assert (final[1003], final[1005]) == ((original, None), (f"{other} <EMAIL>", len(other) + 8))
     for doc_id, (text, _) in final.items():
         *ids, end = np.frombuffer(b"".join(piece.token_ids for piece in pieces if piece.doc_id == doc_id), "<u4")
         assert (tokenizer.decode(ids), end) == (text, 1)
