@@ -5,6 +5,9 @@
 ``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``, from which the stages fit their models. Each stage
 takes all documents that the one before it kept. Its result is written as Parquet and read again, so a lost executor
 costs at most a part of one stage. All stages but the last return the columns of ``documents``.
+
+Every stage reads texts whole, however long, and gives no rows for an empty table. Only ``doc_id`` and ``text`` decide
+anything, so nulls in other columns and extra columns of any name do no harm.
 """
 
 import argparse
@@ -26,28 +29,42 @@ from lanewright.sources.tables import write_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or that no learned language fits better than all others together."""
+    """Drop the documents whose likeliest language has a probability below 0.5.
+
+    Texts that are null, empty or without letters go. A tie of two languages stays, and repeated rows fare alike.
+    """
     return keep_languages(docs, LanguageModel.fit(corpus_table(spark, sf_dir)))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are toxic with a probability of 0.7 or more."""
+    """Drop the documents that are toxic with a probability of 0.7 or more.
+
+    Null and empty texts are scored as giving no evidence, and repeated rows fare alike.
+    """
     return drop_toxic(docs, ToxicityModel.fit(corpus_table(spark, sf_dir), corpus_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of documents connected by a similarity of 0.8 on five-word shingles."""
+    """Keep the least id of each group of documents connected by a similarity of 0.8 on five-word shingles.
+
+    Exactly 0.8 links, and of repeated rows one stays. Rows without an id or without words all stay.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``<EMAIL>``, and bring ``n_chars`` up to date."""
-    redacted = redact_personal_data(docs, Tagger.fit(default_examples(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by marks such as ``<EMAIL>``, and bring ``n_chars`` of the changed texts up to date.
+
+    Every row stays, repeated or not. Null and empty texts are unchanged, and overlapping findings become one mark.
+    """
+    return redact_personal_data(docs, Tagger.fit(default_examples(docs)), length_column="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack into sequences of 2,048 tokens: one row per piece, with its ids, checksum and place."""
+    """Tokenize and pack into sequences of 2,048 tokens: one row per piece, with its ids, checksum and place.
+
+    A null or empty text is the end token alone. Repeated rows are each packed, and a hash orders equal lengths.
+    """
     return pack_documents(docs, Vocabulary.load(), END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
