@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanewright.functions.logic import any_of
 from lanewright.functions.numbers import non_zero, to_cents
 from lanewright.operators.quantiles import group_medians
-from lanewright.operators.reshape import named, stack
+from lanewright.operators.reshape import stack
 from lanewright.schema import PRICE_METRICS
 from lanewright.warehouse.outliers import OUTLIER_FLAGS, flag_price_outliers
 from lanewright.warehouse.star import Star
@@ -50,7 +50,7 @@ def nonzero_stats(df: DataFrame, key: str, metrics: Sequence[str]) -> DataFrame:
             f"{metric}_max": F.max(metric),
             f"{metric}_avg": to_cents(F.try_divide(F.sum(metric), F.count(metric))),
         }
-    stats = values.groupBy(key).agg(*named(aggregates)).join(group_medians(values, key, metrics), key)
+    stats = group_medians(values, key, metrics, aggregates=aggregates)
     return stats.withColumns({f"{metric}_median": to_cents(F.col(f"{metric}_median")) for metric in metrics})
 
 

@@ -112,33 +112,44 @@ def quantile_row(df: DataFrame, columns: Mapping[str, Column], probabilities: Ma
     return column_quantiles(df, columns, list(probabilities.values())).agg(*named(cells))
 
 
-def group_medians(df: DataFrame, key: str, columns: Sequence[str], spread_by: str = "load_id") -> DataFrame:
+def group_medians(
+    df: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    spread_by: str = "load_id",
+    aggregates: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """One row per non-null key with the exact ``<column>_median`` of each column; null for a column without values.
 
-    Groups are counted first. Small ones, usually nearly all, are sorted in place after a single shuffle. Only the
-    large ones take the banded route. The input is read more than once, so it should be cheap to read.
+    Groups are counted first. Small ones, usually nearly all, are sorted in place after a single shuffle, which also
+    gives any further ``aggregates``. Only the large ones take the banded route. The input is read more than once, so
+    it should be cheap to read.
     """
+    aggregates = aggregates or {}
     large = materialize(df.groupBy(key).count().where(F.col("count") > SMALL_GROUP_ROWS.of(df)).select(key))
     if large.isEmpty():
-        return _small_group_medians(df, key, columns)
+        return _small_group_medians(df, key, columns, aggregates)
     large_groups = Lookup(large, key)
     small_rows = large_groups.join(df, "left_anti", spread_by)
     large_rows = materialize(large_groups.join(df, "left_semi", spread_by).select(key, *columns))
 
-    medians = large
+    medians = large_rows.groupBy(key).agg(*named(aggregates)) if aggregates else large
     for data_type in dict.fromkeys(df.schema[name].dataType for name in columns):
         alike = [name for name in columns if df.schema[name].dataType == data_type]
         medians = medians.join(_large_group_medians(large_rows, key, alike), key, "left")
-    return _small_group_medians(small_rows, key, columns).unionByName(medians)
+    return _small_group_medians(small_rows, key, columns, aggregates).unionByName(medians)
 
 
-def _small_group_medians(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def _small_group_medians(
+    df: DataFrame, key: str, columns: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
     def middle(name: str) -> Column:
         size = F.size(name)
         return (F.get(name, F.shiftright(size - 1, 1)) + F.get(name, F.shiftright(size, 1))) / 2
 
-    ordered = df.groupBy(key).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in columns))
-    return ordered.select(key, *(middle(name).alias(f"{name}_median") for name in columns))
+    lists = (F.sort_array(F.collect_list(name)).alias(name) for name in columns)
+    ordered = df.groupBy(key).agg(*named(aggregates), *lists)
+    return ordered.select(key, *aggregates, *(middle(name).alias(f"{name}_median") for name in columns))
 
 
 def _large_group_medians(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -58,11 +58,14 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def iqr_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """Per column: how many of its non-zero values lie over ``k`` interquartile ranges beyond their quartiles."""
-    values = df.select(*named({name: non_zero(_in_smallest_steps(df, name)) for name in columns}))
-    quartiles = quantile_row(values, {name: F.col(name) for name in columns}, {"q1": 0.25, "q3": 0.75})
+    values = beside_quartiles = df.select(*named({name: non_zero(F.col(name)) for name in columns}))
+    # Money keeps its own type, for which the quartiles take a single scan.
+    for data_type in dict.fromkeys(field.dataType for field in values.schema):
+        alike = {field.name: F.col(field.name) for field in values.schema if field.dataType == data_type}
+        beside_quartiles = with_summary(beside_quartiles, quantile_row(values, alike, {"q1": 0.25, "q3": 0.75}))
 
     def outliers(name: str) -> dict:
-        value, q1, q3 = F.col(name), F.col(f"{name}_q1"), F.col(f"{name}_q3")
+        value, q1, q3 = ((F.col(name + suffix) * _units(df, name)).cast("double") for suffix in ("", "_q1", "_q3"))
         lower, upper = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
         outside = F.count_if((value < lower) | (value > upper))
         return {
@@ -75,7 +78,7 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataF
             "outlier_pct": percent(outside, F.count(value), 1),
         }
 
-    return aggregate_rows(with_summary(values, quartiles), map(outliers, columns))
+    return aggregate_rows(beside_quartiles, map(outliers, columns))
 
 
 def price_iqr_outliers(raw: DataFrame) -> DataFrame:
