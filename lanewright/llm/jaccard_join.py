@@ -28,6 +28,7 @@ from lanewright.llm.components import connected_components
 from lanewright.llm.jaccard_tiles import Measure, sign, verify
 from lanewright.llm.shingles import EXTRA_TOKENS, TokenOrders, count_shingles
 from lanewright.operators.joins import Lookup, salted_join
+from lanewright.operators.reshape import named
 from lanewright.sources.filesystem import Scratch, materialize
 from lanewright.tuning import Limit
 
@@ -36,6 +37,7 @@ BLOCK_DOCUMENTS = Limit("spark.lanewright.blockDocuments", 512)
 
 _SHORT_DOCUMENT = 512
 _SMALLEST_CROWD = 6
+_SMALL_BLOCKS_PER_BLOCK = 8
 _COPIES_OF_A_BLOCK_PER_TASK = 64
 
 
@@ -54,7 +56,7 @@ class SimilarPairs(NamedTuple):
 def _host_and_guest(one: Column, other: Column) -> list[Column]:
     """Of two blocks, each as its weight and number, the heavier hosts the other."""
     host, guest = F.greatest(one, other), F.least(one, other)
-    return [host["block"].alias("host"), guest["block"].alias("guest"), guest["weight"].alias("weight")]
+    return named({"host": host.block, "host_weight": host.weight, "guest": guest.block, "weight": guest.weight})
 
 
 class _Join:
@@ -112,7 +114,7 @@ class _Join:
     def _anchored_documents(self) -> DataFrame:
         """The documents that have postings, with the size of their largest ``crowd`` and an ``anchor``.
 
-        Documents of like size with the same two most crowded tokens have the same anchor, and may share a block.
+        Documents of like size with the same two most crowded ``tokens`` have the same anchor and may share a block.
         """
         holders = self.postings.groupBy("token").agg(F.count("*").alias("crowd"))
         crowds = Lookup(self.keep(holders.where(F.col("crowd") >= _SMALLEST_CROWD)), "token")
@@ -124,10 +126,14 @@ class _Join:
         )
         alike = F.xxhash64("tokens", F.floor(F.log2("size")))
         anchor = F.when(F.col("crowd").isNull(), F.xxhash64("id")).otherwise(alike)
-        return self.keep(documents.select("id", "size", "crowd", anchor.alias("anchor")))
+        return self.keep(documents.select("id", "size", "crowd", "tokens", anchor.alias("anchor")))
 
-    def blocks(self, documents: DataFrame, groups: DataFrame | None = None) -> DataFrame:
-        """Give each document a ``block``. Those known to be connected share a ``group`` and blocks of their own."""
+    def blocks(self, documents: DataFrame, groups: DataFrame | None = None, chained: bool = False) -> DataFrame:
+        """Give each document a ``block``. Those known to be connected share a ``group`` and blocks of their own.
+
+        Large blocks save shuffling where every block meets every other. Those of a chain or of a group meet few, and
+        are made smaller so that more tasks share them.
+        """
         if groups is None:
             documents = documents.withColumn("group", F.lit(None).cast("long"))
         else:
@@ -136,13 +142,15 @@ class _Join:
         weight = F.sum(F.greatest(F.col("size") / _SHORT_DOCUMENT, F.lit(1)))
         sizes = documents.where(F.col("crowd").isNotNull()).groupBy("anchor").agg(weight.alias("weight"))
         sized = Lookup(self.keep(sizes), "anchor").join(documents, spread_by="id").fillna({"weight": 1})
-        pieces = F.ceil(F.col("weight") / BLOCK_DOCUMENTS.of(documents))
+        finer = F.when(F.lit(chained) | F.col("group").isNotNull(), _SMALL_BLOCKS_PER_BLOCK).otherwise(1)
+        pieces = F.ceil(F.col("weight") * finer / BLOCK_DOCUMENTS.of(documents))
         block = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), pieces))
         return self.keep(sized.select("id", "group", (F.col("weight") / pieces).alias("weight"), block.alias("block")))
 
     def chained_pairs(self, blocks: DataFrame) -> DataFrame:
-        """For each token, each block with the next heavier one: few pairs that connect most of a crowd."""
-        holders = self.postings.join(blocks, "id").select("token", F.struct("weight", "block").alias("own")).distinct()
+        """On each anchoring token, each block with the next heavier one: few pairs that connect most of a crowd."""
+        anchored = self.documents.select("id", F.explode("tokens.token").alias("token")).join(blocks, "id")
+        holders = anchored.select("token", F.struct("weight", "block").alias("own")).distinct()
         chained = holders.withColumn("next", F.lead("own").over(Window.partitionBy("token").orderBy("own")))
         return chained.select(_host_and_guest(F.col("own"), F.col("next"))).distinct()
 
@@ -170,9 +178,13 @@ class _Join:
         return pairs.agg(enough.alias("enough")).where("enough").drop("enough")
 
     def links(self, pairs: DataFrame, blocks: DataFrame, spanning: bool) -> DataFrame:
-        """Filter pairs of blocks by the other orders, then verify their documents in tiles."""
+        """Filter pairs of blocks by the other orders, then verify their documents in tiles.
+
+        The guests of a tile weigh about as much as its host, so repeating the host at most doubles what is shuffled.
+        """
+        room = F.greatest("host_weight", F.lit(BLOCK_DOCUMENTS.of(pairs) / _SMALL_BLOCKS_PER_BLOCK))
         filled = F.sum("weight").over(Window.partitionBy("host").orderBy("weight", "guest")) - F.col("weight")
-        tiled = self._confirmed(pairs, blocks).withColumn("tile", F.floor(filled / BLOCK_DOCUMENTS.of(pairs)))
+        tiled = self._confirmed(pairs, blocks).withColumn("tile", F.floor(filled / room))
         schema = "a long, b long" if spanning else "a long, b long, jaccard double"
         documents = self._gather(self.keep(tiled), blocks, self.texts)
         return map_groups(documents, ["host", "tile"], partial(verify, self.measure, spanning), schema)
@@ -247,7 +259,7 @@ def similarity_groups(
 
         crowded = join.documents.where(F.col("crowd") > BLOCK_DOCUMENTS.of(docs))
         if not crowded.isEmpty():
-            blocks = join.blocks(crowded)
+            blocks = join.blocks(crowded, chained=True)
             known = connected_components(join.links(join.chained_pairs(blocks), blocks, spanning=True), scratch)
             sizes = known.groupBy("component").count()
             large = scratch.keep(sizes.where(2 * F.col("count") > BLOCK_DOCUMENTS.of(docs)).drop("count"))

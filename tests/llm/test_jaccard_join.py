@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from lanewright import tuning
-from lanewright.llm import queries
+from lanewright.llm import jaccard_join, queries
 from lanewright.llm.arrays import Texts
 from lanewright.llm.jaccard_join import BLOCK_DOCUMENTS, drop_near_duplicates, similar_pairs, similarity_groups
 from lanewright.llm.shingles import TokenOrders, count_shingles, shingle_sets
@@ -72,6 +72,23 @@ def test_pairs_and_copies_hold_every_link(spark, texts):
     assert rows_of(found.links) == sorted(links)
 
 
+def test_a_crowd_of_near_copies_is_connected_with_work_in_proportion(spark, monkeypatch):
+    chance = random.Random(4)
+    base = words(chance, 100)
+    crowd = [" ".join([*base[: n % 100], f"edit{n}", *base[n % 100 + 1 :]]) for n in range(1500)]
+    deal, verified = jaccard_join.map_groups, []
+
+    def count_and_deal(rows, *arguments):
+        verified.append(rows.count())
+        return deal(rows, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", count_and_deal)
+    with settings(spark, {BLOCK_DOCUMENTS.key: "64"}):
+        found = similarity_groups(documents(spark, crowd), width=3, threshold=0.8)
+    assert set(rows_of(found, "component_id")) == {(0,)}
+    assert sum(verified) < 3 * len(crowd)
+
+
 def test_further_orders_drop_candidates_that_meet_by_chance(spark):
     chance = random.Random(2)
     texts = [" ".join(words(chance, 60, "ka lo mi nu pe ra")) for _ in range(150)]
