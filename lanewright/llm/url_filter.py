@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from lanewright.llm.batches import column
 from lanewright.llm.components import connected_components
 from lanewright.llm.urls import address_of, alias_links, host_of, path_of, resolve
-from lanewright.operators.joins import Lookup
+from lanewright.operators.joins import Lookup, salted_join
 from lanewright.sources.filesystem import Scratch
+from lanewright.tuning import ROWS_PER_TASK
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -36,21 +37,34 @@ def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
 
 
 def _apply_rules(urls: DataFrame, rules: DataFrame, scratch: Scratch) -> DataFrame:
-    """The winning ``rule`` and its ``verdict`` for each distinct ``url`` that any rule fits."""
-    usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
-        host_of(F.concat(F.lit("://"), "host")).alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"), "verdict"
-    )
-    table = scratch.keep(usable.distinct())
+    """The winning ``rule`` and its ``verdict`` for each distinct ``url`` that any rule fits.
+
+    A URL looks up each of its parent domains, and there its path cut to each length that the domain's rules have. It
+    is never compared with all rules of a site.
+    """
+    usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")).fillna({"path": ""})
+    domain = host_of(F.concat(F.lit("://"), "host"))
+    table = scratch.keep(usable.select(domain.alias("domain"), F.col("path").alias("prefix"), "verdict").distinct())
+    lengths = table.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
     deepest = table.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+
     parsed = urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, deepest + 1))))
-    tried = Lookup(table, "domain").join(parsed.withColumn("domain", F.explode(domains)), "inner", spread_by="url")
+    known = Lookup(lengths, "domain").join(parsed.withColumn("domain", F.explode(domains)), "inner", spread_by="url")
+    tried = known.selectExpr("url", "domain", "explode(transform(lengths, length -> left(path, length))) AS prefix")
+    fitting = Lookup(table, ["domain", "prefix"]).join(tried, "inner", spread_by="url")
+
     rule = F.concat("domain", "prefix")
     precedence = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict")
-    winners = tried.where(F.startswith("path", "prefix")).groupBy("url").agg(F.max(precedence).alias("winner"))
+    winners = fitting.groupBy("url").agg(F.max(precedence).alias("winner"))
     return scratch.keep(winners.select("url", "winner.rule", "winner.verdict"))
 
 
+def _attach(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join a table that grows with the crawl, and so is shuffled with its busy keys spread."""
+    return salted_join(rows, table.hint("merge"), [key], "left", spread_by, ROWS_PER_TASK.of(rows))
+
+
 def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
@@ -71,7 +85,8 @@ def judge_urls(
     """
     scratch = Scratch(pages.sparkSession)
     html = column(html_column) if html_column else F.lit("")
-    pages = scratch.keep(pages.select(column(id_column), column(url_column), alias_links(html)).toDF("id", "url", "links"))
+    read = pages.select(column(id_column), column(url_column), alias_links(html))
+    pages = scratch.keep(read.toDF("id", "url", "links"))
     links = pages.select(F.col("url").alias("source"), F.explode("links").alias("target"))
     if redirects is not None:
         links = links.union(redirects.select("source", "target"))
@@ -80,15 +95,16 @@ def judge_urls(
     urls = pages.select("url").union(edges.select("source")).union(edges.select("target"))
     ruled = _apply_rules(urls.distinct(), rules, scratch)
     ends = edges.select(address_of(F.col("source")).alias("a"), address_of(F.col("target")).alias("b"))
-    components = Lookup(connected_components(ends, scratch), "node")
+    components = connected_components(ends, scratch)
 
     def with_resource(rows: DataFrame, spread_by: str) -> DataFrame:
-        labelled = components.join(rows.withColumn("node", address_of(F.col("url"))), spread_by=spread_by)
-        return labelled.withColumn("resource", F.coalesce("component", "node"))
+        labelled = _attach(rows.withColumn("node", address_of(F.col("url"))), components, "node", spread_by)
+        return labelled.select(*rows.columns, F.coalesce("component", "node").alias("resource"))
 
-    blocked = with_resource(ruled.where(F.col("verdict") == BLOCK), "url").groupBy("resource").agg(F.min("url").alias("cause"))
-    judged = Lookup(ruled, "url").join(pages.drop("links"), spread_by="id")
-    judged = Lookup(scratch.keep(blocked), "resource").join(with_resource(judged, "id"), spread_by="id")
+    blocked = with_resource(ruled.where(F.col("verdict") == BLOCK), "url")
+    causes = blocked.groupBy("resource").agg(F.min("url").alias("cause"))
+    placed = scratch.keep(_attach(with_resource(pages.drop("links"), "id"), ruled, "url", "id"))
+    judged = _attach(placed, causes, "resource", "id")
     return judged.select(
         F.col("id").alias(id_column),
         host_of(F.col("url")).alias("host"),
