@@ -57,11 +57,12 @@ def collapse_copies(df: DataFrame, key: str = "load_id", reusable: bool = False)
     settle = materialize if reusable else lambda rows: rows
     counts = repeated_keys(df, key)
     if estimated_bytes(df) > SMALL_INPUT_BYTES.of(df):
-        counts = materialize(counts)
-        repeated = Lookup(counts, key)
+        repeated = Lookup(materialize(counts), key)
         if repeated.fits_broadcast:
             single = repeated.join(df, "left_anti").withColumn("copies", F.lit(1).cast("bigint"))
             return single.unionByName(settle(dedupe_by_id(repeated.join(df, "inner"), key)))
+        # Grouping the written counts shares the join's shuffle, and tells Spark that their keys are unique.
+        counts = repeated.table.groupBy(key).agg(F.max("copies").alias("copies"))
     # Counting in the window would drag every copy through one task. Spark drops this join if the count is not used.
     return settle(dedupe_by_id(df, key)).join(counts, key, "left").fillna({"copies": 1})
 
