@@ -34,10 +34,15 @@ _SIDES = {"from": "pickup", "out of": "pickup", "into": "delivery", "to": "deliv
 _MONTHS = "january february march april may june july august september october november december".split()
 _PERIODS = {"year": "yearly|annual", "quarter": "quarterly", "month": "monthly"}
 _FILLER = frozenset(
-    "a across all among are available by data did do does each every for give had has have how in is list load loads "
-    "many me number of on over per show the there total volume was we were what which with".split()
+    "a across all among are by did do does each every for had has have how is list load loads of on over per s show "
+    "that the there total volume was we were what which with".split()
 )
-_SYNONYMS = {"cities": "citys", "rate per mile": "price per mile"}
+# Wordings that are replaced by a plainer one, or by nothing, before a question is read.
+_REWORDINGS = {
+    "cities": "citys",
+    "rate per mile": "price per mile",
+    "(?:show|give|tell) me|in total|(?:available )?in the data|covered by the data": "",
+}
 _NEXT = " (?:versus|vs|and|or) "
 _NAME = r"_\d+"
 _LAST_FULL_MONTH = (
@@ -68,8 +73,8 @@ class _Reading:
         self._names: list[str] = []
         unquoted = re.sub(r"(?s)(?<!\w)'(.*?)'(?!\w)", self._set_aside, text)
         self._text = _words(unquoted)
-        for phrase, synonym in _SYNONYMS.items():
-            self._text = re.sub(rf"(?i)\b{phrase}\b", synonym, self._text)
+        for wording, plainer in _REWORDINGS.items():
+            self._text = _words(re.sub(rf"(?i)\b(?:{wording})\b", plainer, self._text))
         self._codes = {_words(name).lower(): code for code, name in states.items()}
         self._request = Request()
 
@@ -85,14 +90,16 @@ class _Reading:
 
         self._read_periods()
         self._read_members(compared)
-        self._read_ranking(without_outliers)
-        self._read_measure(without_outliers)
+        ranks_by_shown = self._read_ranking(without_outliers)
+        says_what = self._read_measure(without_outliers)
+        if ranks_by_shown:
+            self._request.ranking = self._request.shown
         self._read_flags()
         self._read_groups()
         if unknown := [word for word in self._text.replace(";", " ").lower().split() if word not in _FILLER]:
             raise ValueError(f"The star's glossary has nothing for: {' '.join(unknown)}")
-        if compared and not (self._request.groups or self._request.period):
-            raise ValueError("A comparison needs sides, such as two states or the lane types.")
+        if (compared or not says_what) and not (self._request.groups or self._request.period):
+            raise ValueError("The question names no number to give, or no sides to compare.")
         return self._request
 
     def _set_aside(self, quoted: re.Match) -> str:
@@ -106,7 +113,7 @@ class _Reading:
 
     def _read_periods(self) -> None:
         request = self._request
-        if self._take("(?:during (?:the )?)?last (?:full )?month"):
+        if self._take("(?:(?:in|during) (?:the )?)?last (?:full )?month"):
             request.require("delivery_date", _LAST_FULL_MONTH)
         if when := self._take(rf"(?:in|during|for) (?:({_any_of(_MONTHS)}) |q([1-4]) )?([12]\d\d\d)"):
             month, quarter, year = when.groups()
@@ -118,11 +125,13 @@ class _Reading:
             start = f"TIMESTAMP_NTZ '{year}-{first + 1:02}-01'"
             end = f"{start} + INTERVAL {length} MONTH"
             request.require("delivery_date", f"delivery_date >= {start} AND delivery_date < {end}")
-        if self._take("trend|changed?|over time"):
-            self._take("over (?:time|the (?:whole )?period(?: covered)?)")
+        if self._take("(?:trend|changed?)(?: in)?|over time"):
+            self._take("(?:over|across) (?:time|the (?:whole )?period)")
             request.period, request.trend = "month", True
-        asked = (unit for unit, words in _PERIODS.items() if self._take(f"{words}|(?:by|per|each) {unit}"))
-        request.period = next(asked, request.period)
+        for unit, adjective in _PERIODS.items():
+            if found := self._take(f"({adjective})|(?:by|per|each) {unit}"):
+                request.period, request.trend = unit, request.trend or bool(found[1])
+                break
 
     def _read_members(self, compared: bool) -> None:
         """Read the firms, places, lane types and statuses that are named. Several of a kind may be the sides."""
@@ -157,8 +166,8 @@ class _Reading:
     def _value(self, word: str) -> str:
         return self._names[int(word[1:])] if re.fullmatch(_NAME, word) and int(word[1:]) < len(self._names) else word
 
-    def _read_ranking(self, without_outliers: bool) -> None:
-        """Read the measure that ranks, which need not be the one that is shown."""
+    def _read_ranking(self, without_outliers: bool) -> bool:
+        """Read the measure that ranks, which need not be the one that is shown. True if a ranking leaves it open."""
         request = self._request
         if minimum := self._take(rf"at least (\d+) (?:({_FLAG}) )?loads"):
             request.minimum = requests.count_of(_FLAGS.get((minimum[2] or "").lower())), int(minimum[1])
@@ -178,25 +187,30 @@ class _Reading:
             request.groups.append(_ATTRIBUTES[subject[1].lower()])
             request.ascending = bool(ranked["low"] if ranked else end[1])
             request.size = int(size[0]) if size else None if subject[2] else 1
+            if request.period and not request.trend:
+                raise ValueError("A ranking by period is ambiguous: name one period, or ask for the leader's trend.")
+        return bool(end and not by)
 
-    def _read_measure(self, without_outliers: bool) -> None:
-        request = self._request
+    def _read_measure(self, without_outliers: bool) -> bool:
+        """Read the measure that is shown. False if none is named, and the ranking or a count stands in."""
+        request, named = self._request, True
         if self._take("percentage|percent|share"):
             if not (part := self._take(f"(?:was|were|is|are|has|have) ({_FLAG})(?!.* (?:{_FLAG}))")):
                 raise ValueError("A share needs something that loads are, such as cancelled.")
             request.shown = requests.share_of(_FLAGS[part[1].lower()])
         elif counted := self._take(f"(?:how many|number of) (?:different |distinct )?({_ATTRIBUTE})s"):
             request.shown = requests.distinct_count_of(_ATTRIBUTES[counted[1].lower()])
-        elif self._take(rf"(?:how many|number of)(?=[ ;]+(?:(?:{_FLAG}) )?loads)"):
+        elif self._take(rf"(?:how many|number of|count of|total)(?=[ ;]+(?:(?:{_FLAG}) )?loads)"):
             request.shown = requests.count_of(None)
         elif amount := self._take(_AMOUNT):
             request.shown = _amount(amount, without_outliers)
-        elif self._take("volume") or not request.ranking:
+        elif self._take("volume"):
             request.shown = requests.count_of(None)
         else:
-            request.shown = request.ranking
+            request.shown, named = request.ranking or requests.count_of(None), False
         if without_outliers and not any("outlier" in part for part in request.shown.parts):
             request.require("outliers", " AND ".join(f"NOT {metric}_outlier_flag" for metric in PRICE_METRICS))
+        return named
 
     def _read_flags(self) -> None:
         while found := self._take(_FLAG):

@@ -62,6 +62,7 @@ ANSWERS = {
     "Which customer had the most revenue in 2024?": [("Core", 1100)],
     "Show the 2 shippers with the least total profit on delivered loads.": [("Acme", 170), ("Bolt", 1300)],
     "Which 3 origin cities had the fewest cancelled loads?": [("Cor", 0), ("Aby", 2)],
+    "What is the total revenue of the top 2 shippers?": [("Bolt", 4900), ("Core", 1100)],
     "List the top routes by delivered loads": [(LOCAL, 3), (NORTH, 2), (BACK, 0)],
     "Total margin for shipper 'Nobody' by lane type": [],
 }
@@ -101,6 +102,9 @@ def test_the_answer_is_the_one_worked_out_by_hand(answered, question):
         "What is the total revenue and cost?",
         "What is the average carrier rating by lane type?",
         "Compare the loads",
+        "List all cancelled loads",
+        "How many loads do we have in me?",
+        "Which shipper had the most loads by year?",
         "Delete all cancelled loads.",
     ],
 )
