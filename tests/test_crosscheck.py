@@ -5,21 +5,12 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from lanewright import crosscheck, tuning
-from tests.support import INPUT_TABLES, assert_matches_sql, library_queries, plan_of, settings
+from lanewright import crosscheck
+from tests.support import AS_IF_HUGE, INPUT_TABLES, assert_matches_sql, library_queries, plan_of, settings
 
 QUERIES = library_queries()
 STATED_IN_SQL = sorted(set(QUERIES) & set(crosscheck.definitions()))
 
-# Limits under which the small test tables are treated as a very large table would be.
-AS_IF_HUGE = {
-    tuning.BROADCAST_BYTES.key: "0",
-    tuning.SMALL_INPUT_BYTES.key: "0",
-    tuning.ROWS_PER_TASK.key: "20",
-    tuning.SMALL_GROUP_ROWS.key: "20",
-    tuning.LINES_PER_PIECE.key: "50",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
 CHANGE_METHOD_WHEN_HUGE = [
     "build_fact_load",
     "duplicate_id_rows",
