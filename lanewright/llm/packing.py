@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from lanewright.llm.batches import column, deal_out, map_partitions, text_of
 from lanewright.llm.bpe import ID_BYTES, Vocabulary, count_ids, encode
+from lanewright.llm.crowded_ids import fold_crowded_ids, unfold
+from lanewright.sources.filesystem import materialize
 
 CAPACITY = 2_048
 GROUP_PIECES = 8_192
@@ -113,6 +115,23 @@ def pack_pieces(
     return packed.select("piece.*", (F.col("bin") * n_groups + F.col("group")).alias("sequence_id"), "offset")
 
 
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
+
+
+def _keyed_pieces(texts: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int) -> DataFrame:
+    """The pieces of all texts under a ``key``: the id, with a salt that deals a crowded id's rows over all groups."""
+    if (folded := fold_crowded_ids(texts)) is None:
+        keyed = texts.select(F.struct("id").alias("key"), "text")
+    else:
+        keyed = unfold(folded).select(F.struct("id", "version", "copy").alias("key"), "text")
+    return cut_pieces(encode(keyed, vocabulary), end_id, capacity, "key")
+
+
+def _under_ids(packed: DataFrame, id_column: str) -> DataFrame:
+    return packed.withColumn("key", F.col("key.id")).withColumnRenamed("key", id_column)
+
+
 def pack_documents(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -128,11 +147,31 @@ def pack_documents(
     Every token of every row lies in exactly one piece, also for very long texts, repeated rows and null ids. A null
     or empty text is the end token alone. Other columns are ignored, and an empty table gives no pieces.
     """
-    texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
+    texts = _texts(docs, id_column, text_column)
     # A token has at least one byte, so the number of pieces is bounded without encoding twice.
     max_pieces = texts.agg(F.sum(F.floor(F.octet_length("text") / capacity) + 1)).first()[0] or 0
-    pieces = cut_pieces(encode(texts, vocabulary), end_id, capacity, "id")
-    return pack_pieces(pieces, max_pieces, capacity, group_pieces, seed, "id").withColumnRenamed("id", id_column)
+    pieces = _keyed_pieces(texts, vocabulary, end_id, capacity)
+    return _under_ids(pack_pieces(pieces, max_pieces, capacity, group_pieces, seed, "key"), id_column)
+
+
+def plan_packing(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    end_id: int,
+    capacity: int = CAPACITY,
+    group_pieces: int = GROUP_PIECES,
+    seed: int = 0,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Place the pieces without shuffling their tokens, for a loader that encodes the texts itself.
+
+    Columns and odd rows are as in ``pack_documents``, with the checksum ``ids_crc32`` in place of ``token_ids``.
+    """
+    pieces = _keyed_pieces(_texts(docs, id_column, text_column), vocabulary, end_id, capacity)
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    digested = materialize(pieces.select("key", "start", "length", checksum, "doc_tokens"))
+    return _under_ids(pack_pieces(digested, digested.count(), capacity, group_pieces, seed, "key"), id_column)
 
 
 def assemble_sequences(

@@ -7,10 +7,11 @@ that two runs are cheap to compare.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewright.llm import bpe, packing
+from lanewright.llm import bpe
 from lanewright.llm.embedding_dedup import near_duplicate_vectors
 from lanewright.llm.jaccard_join import similarity_groups
 from lanewright.llm.language_id import LanguageModel, identify_languages
+from lanewright.llm.packing import plan_packing
 from lanewright.llm.pii import Tagger, find_personal_data
 from lanewright.llm.pii_examples import default_examples
 from lanewright.llm.pii_patterns import KINDS
@@ -64,10 +65,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = packing.cut_pieces(bpe.encode(corpus_table(spark, data_dir), bpe.Vocabulary.load()), END_OF_DOCUMENT)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    digested = materialize(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
-    return packing.pack_pieces(digested, digested.count())
+    return plan_packing(corpus_table(spark, data_dir), bpe.Vocabulary.load(), END_OF_DOCUMENT)
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,17 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lanewright.llm import queries
-from lanewright.llm.packing import TournamentTree, assemble_sequences, pack_documents, pack_pieces
+from lanewright.llm.packing import TournamentTree, assemble_sequences, pack_documents, pack_pieces, plan_packing
 from tests.llm.support import documents, with_clashing_columns, words
 from tests.support import frame, rows_of
 
@@ -86,6 +87,17 @@ def test_every_token_of_odd_rows_comes_back_from_the_sequences(spark, vocabulary
     assert pack_documents(docs.limit(0), vocabulary, end_id=1).isEmpty()
 
 
+@pytest.mark.parametrize(("pack", "crowded_id"), [(pack_documents, None), (plan_packing, 7)])
+def test_the_rows_of_a_crowded_id_are_all_packed_and_dealt_over_the_tasks(spark, vocabulary, pack, crowded_id):
+    texts = [" a" * 3] * 900 + [" a" * 4, " a" * 5, " a"]
+    packed = pack(documents(spark, texts, [crowded_id] * 902 + [8]), vocabulary, 1, capacity=64, group_pieces=20)
+    pieces = packed.withColumn("task", F.spark_partition_id()).collect()
+    expected = {(crowded_id, 4): 900, (crowded_id, 5): 1, (crowded_id, 6): 1, (8, 2): 1}
+    assert Counter((piece.doc_id, piece.length) for piece in pieces) == expected
+    assert sum(sequence_lengths(pieces, 64).values()) == 3613
+    assert max(Counter(piece.task for piece in pieces).values()) < 450
+
+
 def test_the_job_covers_every_document_with_little_padding(spark, medium_dir, tokenizer):
     docs = pq.read_table(f"{medium_dir}/documents.parquet").to_pydict()
     encoded = tokenizer.encode_batch(docs["text"], add_special_tokens=False)
