@@ -15,6 +15,7 @@ finds the documents that do so in one order, keeps those that also do in every o
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from lanewright.functions.logic import all_of
 from lanewright.llm.batches import column, map_groups, per_text, text_of
 from lanewright.llm.components import connected_components
+from lanewright.llm.crowded_ids import fold_crowded_ids, unfold
 from lanewright.llm.jaccard_tiles import Measure, sign, verify
 from lanewright.llm.shingles import EXTRA_TOKENS, TokenOrders, count_shingles
 from lanewright.operators.joins import Lookup, salted_join
@@ -216,6 +218,46 @@ def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(column(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
 
 
+def _connecting_edges(join: _Join, scratch: Scratch) -> DataFrame:
+    """Edges ``a - b`` that connect the same documents as all links do.
+
+    Large crowds are first connected along a chain of their blocks. Pairs that this has put into one group are not
+    compared again.
+    """
+    edges, groups, limit = join.copies.select("id", "representative"), None, BLOCK_DOCUMENTS.of(join.texts)
+    crowded = join.documents.where(F.col("crowd") > limit)
+    if not crowded.isEmpty():
+        blocks = join.blocks(crowded, chained=True)
+        known = connected_components(join.links(join.chained_pairs(blocks), blocks, spanning=True), scratch)
+        large = scratch.keep(known.groupBy("component").count().where(2 * F.col("count") > limit).drop("count"))
+        members = Lookup(large, "component").join(known, "left_semi", spread_by="node")
+        edges, groups = edges.union(known), members.select("node", "component").toDF("id", "group")
+
+    blocks = join.blocks(join.documents, groups)
+    return edges.union(join.links(join.open_pairs(blocks), blocks, spanning=True)).toDF("a", "b")
+
+
+def _labelled(join: _Join, edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each row's ``id``, ``size`` and ``component``. Rows without an id stay out of the join."""
+    components = connected_components(edges, scratch).withColumnRenamed("node", "id")
+    rows = join.signatures.select("id", "size")
+    found = Lookup(components, "id").join(rows.where("id IS NOT NULL"), spread_by="id")
+    everyone = found.unionByName(rows.where("id IS NULL"), allowMissingColumns=True)
+    return everyone.withColumn("component", F.coalesce("component", "id"))
+
+
+def _labelled_by_version(folded: DataFrame, start_join: Callable[[DataFrame], _Join], scratch: Scratch) -> DataFrame:
+    """Like ``_labelled``, with each text of a crowded id joined as a document of its own that is tied to the id."""
+    versions = scratch.keep(folded.where("version IS NOT NULL").selectExpr("version AS id", "id AS owner", "copies"))
+    join = start_join(folded.select(F.coalesce("version", "id").alias("id"), "text"))
+    labelled = _labelled(join, _connecting_edges(join, scratch).union(versions.select("id", "owner")), scratch)
+    owned = Lookup(versions, "id").join(labelled, spread_by="id").fillna({"copies": 1})
+    rows = scratch.keep(owned.withColumn("owner", F.coalesce("owner", "id")))
+    least = scratch.keep(rows.groupBy("component").agg(F.min("owner").alias("least")).where("least <> component"))
+    renamed = Lookup(least, "component").join(rows, spread_by="id")
+    return unfold(renamed).selectExpr("owner AS id", "size", "coalesce(least, component) AS component")
+
+
 def similar_pairs(
     docs: DataFrame,
     width: int = 5,
@@ -246,31 +288,21 @@ def similarity_groups(
     """Group the documents that are connected by a Jaccard similarity of at least ``threshold``.
 
     Returns, for each input row, its integer id, ``n_shingles`` and ``component_id``, the least id of its group.
-    Shingles have ``width`` words, and candidates must pass the prefix filters of so many ``orders``. Large crowds are
-    first connected along a chain of their blocks; pairs that this has put into one group are not compared again.
+    Shingles have ``width`` words, and candidates must pass the prefix filters of so many ``orders``.
 
     A null or blank text has no shingles and stays alone. Texts of any length are read whole, and a similarity equal
-    to the threshold links. Rows with the same id share a group, and a row without an id has none. Other columns are
-    ignored, and an empty table gives an empty result.
+    to the threshold links. Rows with the same id share a group, however many they are, and a row without an id has
+    none. Other columns are ignored, and an empty table gives an empty result.
     """
+    texts = _texts(docs, id_column, text_column)
     with Scratch(docs.sparkSession) as scratch:
-        join = _Join(_texts(docs, id_column, text_column), width, threshold, orders, scratch)
-        edges, groups = join.copies.select("id", "representative"), None
-
-        crowded = join.documents.where(F.col("crowd") > BLOCK_DOCUMENTS.of(docs))
-        if not crowded.isEmpty():
-            blocks = join.blocks(crowded, chained=True)
-            known = connected_components(join.links(join.chained_pairs(blocks), blocks, spanning=True), scratch)
-            sizes = known.groupBy("component").count()
-            large = scratch.keep(sizes.where(2 * F.col("count") > BLOCK_DOCUMENTS.of(docs)).drop("count"))
-            members = Lookup(large, "component").join(known, "left_semi", spread_by="node")
-            edges, groups = edges.union(known), members.select("node", "component").toDF("id", "group")
-
-        blocks = join.blocks(join.documents, groups)
-        edges = edges.union(join.links(join.open_pairs(blocks), blocks, spanning=True))
-        components = connected_components(edges.toDF("a", "b"), scratch).withColumnRenamed("node", "id")
-        labelled = Lookup(components, "id").join(join.signatures.select("id", "size"), spread_by="id")
-        result = labelled.select("id", "size", F.coalesce("component", "id").alias("component"))
+        start_join = partial(_Join, width=width, threshold=threshold, orders=orders, scratch=scratch)
+        if (folded := fold_crowded_ids(texts.where("id IS NOT NULL"))) is None:
+            join = start_join(texts)
+            result = _labelled(join, _connecting_edges(join, scratch), scratch)
+        else:
+            everyone = folded.unionByName(texts.where("id IS NULL"), allowMissingColumns=True)
+            result = _labelled_by_version(everyone, start_join, scratch)
         return materialize(result).toDF(id_column, "n_shingles", "component_id")
 
 
@@ -290,9 +322,10 @@ def drop_near_duplicates(
     fates = groups.dropna().groupBy("id").agg(F.count("*").alias("rows"), F.min("component").alias("component"))
     special = materialize(fates.where("id <> component OR rows > 1"))
     rows = docs.select(column(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
-    kept = Lookup(special.select("id"), "id").join(rows, "left_anti", spread_by="id")
-    if not (repeated := special.where("id = component").select("id")).isEmpty():
-        copies = Lookup(repeated, "id").join(rows, "left_semi", spread_by="id")
+    repeated = Lookup(special.where("rows > 1").select("id"), "id")
+    if not repeated.table.isEmpty():
         least = F.min_by("row", F.struct(F.col("row")[text_column]))
-        kept = kept.union(copies.groupBy("id").agg(least))
-    return kept.select("row.*")
+        chosen = repeated.join(rows, "left_semi", spread_by="id").groupBy("id").agg(least)
+        rows = repeated.join(rows, "left_anti", spread_by="id").union(chosen)
+    outranked = Lookup(special.where("id <> component").select("id"), "id")
+    return outranked.join(rows, "left_anti", spread_by="id").select("row.*")

@@ -12,6 +12,7 @@ import pytest
 from lanewright import tuning
 from lanewright.llm import jaccard_join, queries
 from lanewright.llm.arrays import Texts
+from lanewright.llm.crowded_ids import ROWS_PER_ID
 from lanewright.llm.jaccard_join import BLOCK_DOCUMENTS, drop_near_duplicates, similar_pairs, similarity_groups
 from lanewright.llm.shingles import TokenOrders, count_shingles, shingle_sets
 from tests.llm.support import assert_matches_statement, components, documents, with_clashing_columns, words
@@ -128,6 +129,26 @@ def test_odd_rows(spark):
     assert Counter(map(tuple, found.collect())) == Counter((n, size, group) for n, _, size, group in rows)
 
 
+def test_the_texts_of_a_crowded_id_are_joined_in_small_tiles_and_share_a_group(spark, monkeypatch):
+    chance = random.Random(5)
+    own = [" ".join(words(chance, 40)) for _ in range(60)]
+    rows = [(50, text) for text in own] + [(50, own[0])] * 30 + [(50, None)] + [(60, "alone")] * 20
+    rows += [(100 + n, f"{text} more") for n, text in enumerate(own)] + [(7, own[1]), (8, "other"), (None, own[2])]
+    deal, tile_sizes = jaccard_join.map_groups, []
+
+    def measure_and_deal(tiled, by, *arguments):
+        tile_sizes.extend(row["count"] for row in tiled.groupBy(by).count().collect())
+        return deal(tiled, by, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", measure_and_deal)
+    ids, crowded_texts = zip(*rows)
+    with settings(spark, {ROWS_PER_ID.key: "10"}):
+        found = similarity_groups(documents(spark, crowded_texts, ids))
+    expected = ((n, len(shingles(text, 5)), n if n in (8, 60, None) else 7) for n, text in rows)
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+    assert max(tile_sizes) == 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(similarity_groups(documents(spark, []))) == []
 
