@@ -144,7 +144,7 @@ def top_k_search(
     n_queries, n_rows, width = rows.agg(F.count_if("is_query"), F.count("*"), F.max(F.size("vector"))).first()
     block_rows = ceil(BLOCK_COMPONENTS.of(rows) / max(width or 0, _NARROWEST))
     grid = (F.lit(max(1, ceil(count / block_rows))) for count in (n_queries, n_rows - n_queries))
-    tiled = rows.withColumn("tile", tiles(F.col("id"), F.col("is_query"), *grid))
+    tiled = rows.withColumn("tile", tiles(F.struct("id", "vector"), F.col("is_query"), *grid))
     found = map_groups(tiled, ["tile"], partial(_search_tile, k, skip_own), f"query_id long, id long, score {number}")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", rank.alias("rank"), F.col("id").alias(id_column), "score").where(F.col("rank") <= k)
