@@ -1,10 +1,11 @@
 """From raw documents to packed training sequences.
 
-    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR [--resume]
 
 ``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``, from which the stages fit their models. Each stage
 takes all documents that the one before it kept. Its result is written as Parquet and read again, so a lost executor
-costs at most a part of one stage. All stages but the last return the columns of ``documents``.
+costs at most a part of one stage, and a run that was stopped can be resumed. All stages but the last return the
+columns of ``documents``.
 
 Every stage reads texts whole, however long, and gives no rows for an empty table. Only ``doc_id`` and ``text`` decide
 anything, so nulls in other columns and extra columns of any name do no harm.
@@ -23,9 +24,10 @@ from lanewright.llm.pii import Tagger, redact_personal_data
 from lanewright.llm.pii_examples import default_examples
 from lanewright.llm.queries import END_OF_DOCUMENT, corpus_table
 from lanewright.llm.toxicity import ToxicityModel, drop_toxic
+from lanewright.operators.reshape import named, union_all
 from lanewright.session import create_session
 from lanewright.sources.filesystem import scratch_path
-from lanewright.sources.tables import write_table
+from lanewright.sources.tables import VERSION, Output, read_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,18 +79,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each replaces its table below ``output_dir``, by default in scratch space."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to ``documents``. Each replaces its table below ``output_dir``, by default in scratch space.
+
+    With ``resume``, the latest run goes on after its last finished stage; the input must not have changed since. The
+    tables of one run share a version number, so those left by an earlier run are never taken for its own.
+    """
     output_dir = output_dir or scratch_path(spark)
+    tables = [Output(spark, f"{output_dir}/{name}") for name, _ in STAGES]
+    latest = max(tables[0].committed(VERSION), default=-1)
+    number = max(latest, 0) if resume else latest + 1
     docs = corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
+    for table, (_, stage) in zip(tables, STAGES):
+        finished = number in table.committed(VERSION)
+        docs = table.read() if finished else table.replace(stage(spark, docs, sf_dir), number)
     return docs
 
 
+def stage_sizes(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """How many ``documents`` the input has and each ``stage`` of a finished run has left. No text is read."""
+    tables = {"input": corpus_table(spark, sf_dir)}
+    tables |= {name: read_table(spark, f"{output_dir}/{name}") for name, _ in STAGES}
+    tables["packing"] = tables["packing"].where("start = 0")
+    return union_all(
+        table.agg(*named({"position": position, "stage": name, "documents": F.count("*")}))
+        for position, (name, table) in enumerate(tables.items())
+    ).orderBy("position")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="folder for one table per stage")
-    arguments = parser.parse_args()
-    run(create_session(), arguments.data_dir, arguments.output_dir)
+    parser.add_argument("--resume", action="store_true", help="go on after the latest run's last finished stage")
+    arguments, session = parser.parse_args(), create_session()
+    run(session, arguments.data_dir, arguments.output_dir, arguments.resume)
+    stage_sizes(session, arguments.data_dir, arguments.output_dir).show()

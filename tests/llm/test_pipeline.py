@@ -3,11 +3,13 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lanewright.sources.tables import read_table
 from tests.llm.support import CLASHING
-from tests.support import by_key
+from tests.support import by_key, rows_of
 
 
 def write_corpus(folder, docs, labels):
@@ -51,6 +53,30 @@ def test_each_stage_takes_effect_and_the_rest_is_packed(spark, small_dir, tmp_pa
         *ids, end = np.frombuffer(b"".join(piece.token_ids for piece in pieces if piece.doc_id == doc_id), "<u4")
         assert (tokenizer.decode(ids), end) == (text, 1)
 
+    sizes = corpus_pipeline.stage_sizes(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    counts = [len(texts) + len(planted), *(stage.count() for stage in stages), len(final)]
+    assert [row.documents for row in sizes] == counts
+
+
+def test_a_resumed_run_keeps_its_own_finished_stages_and_none_of_an_older_run(spark, small_dir, tmp_path, monkeypatch):
+    def appending(mark):
+        return lambda _, docs, __: docs.withColumn("source", F.concat("source", F.lit(mark)))
+
+    def stopped(*_):
+        raise InterruptedError
+
+    def run(*stages, resume=False):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(["first", "second"], stages)))
+        result = corpus_pipeline.run(spark, small_dir, str(tmp_path), resume)
+        return rows_of(result.selectExpr("right(source, 2)").distinct())
+
+    assert run(appending("a"), appending("b"), resume=True) == [("ab",)]
+    with pytest.raises(InterruptedError):
+        run(appending("c"), stopped)
+    assert run(stopped, appending("d"), resume=True) == [("cd",)]
+    assert run(stopped, stopped, resume=True) == [("cd",)]
+    assert run(appending("e"), appending("f")) == [("ef",)]
+
 
 def test_an_empty_corpus_gives_no_pieces(spark, small_dir, tmp_path):
     write_corpus(tmp_path, *(pq.read_table(f"{small_dir}/{name}.parquet")[:0] for name in ("documents", "labels")))
