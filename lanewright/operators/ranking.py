@@ -16,13 +16,15 @@ def top_rows(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k).select(position.alias("position"), "*")
 
 
-def number_across_slices(df: DataFrame, by: Sequence[str]) -> DataFrame:
+def number_across_slices(df: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
     """Turn the counters that separate tasks gave their rows into one ``position`` from 1 per group.
 
     ``_slice`` orders the slices of a group, and ``_counter`` is consecutive within a slice. The input must be a
     written table, so that both columns are the same each time it is read. Only one row per slice enters a window.
+    A row may stand for several, with the least of their counters and their number in the column ``weight``.
     """
-    slices = df.groupBy(*by, "_slice").agg(F.count("*").alias("_rows"), F.min("_counter").alias("_first"))
+    rows = F.sum(weight) if weight else F.count("*")
+    slices = df.groupBy(*by, "_slice").agg(rows.alias("_rows"), F.min("_counter").alias("_first"))
     earlier = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_slice")) - F.col("_rows")
     offsets = slices.select(*by, "_slice", (earlier - F.col("_first") + 1).alias("_offset"))
     numbered = Lookup(offsets, [*by, "_slice"]).join(df, "inner", spread_by="_counter")

@@ -26,9 +26,9 @@ def ingest_exports(folder: str, zone: RawZone) -> DataFrame:
     Every other line but the headers is set aside with its file, line number and text.
     """
     with Scratch(zone.spark) as scratch:
-        records = exports.read_records(exports.scan_files(zone.spark.read, folder), scratch)
-        zone.rejects.replace(exports.malformed(records))
-        return zone.loads.replace(exports.well_formed(records))
+        loads, rejects = exports.split_records(exports.scan_files(zone.spark.read, folder), scratch)
+        zone.rejects.replace(rejects)
+        return zone.loads.replace(loads)
 
 
 def ingest_whole_files(lines: DataFrame, zone: RawZone) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructType
 
 from lanewright.functions.fields import has_fields, has_typed_fields, read_as, says_true, split_fields
-from lanewright.functions.logic import add_up, any_of
+from lanewright.functions.logic import add_up
 from lanewright.functions.text import quoted
+from lanewright.operators.joins import Lookup
 from lanewright.operators.ranking import number_across_slices
-from lanewright.schema import FLAG, RAW_SCHEMA, TIME
+from lanewright.schema import FLAG, RAW_SCHEMA
 from lanewright.sources.filesystem import Scratch
 from lanewright.tuning import LINES_PER_PIECE
 
@@ -53,16 +54,25 @@ def scan_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
+def _file_id() -> Column:
+    return F.coalesce(_number_in_path("file_id"), F.xxhash64("source_file"))
+
+
+def _counted(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumn("_counter", F.monotonically_increasing_id())
+
+
+def _placed(counted: DataFrame, scratch: Scratch, weight: str | None = None) -> DataFrame:
+    # The hash stands in for the path in the table of offsets, which keeps it broadcastable for a million splits.
+    stored = scratch.keep(counted.withColumn("_file", F.xxhash64("source_file")))
+    line_no = F.coalesce(_number_in_path("first_line"), F.lit(1)) + F.col("position") - 1
+    numbered = number_across_slices(stored, ["_file"], weight)
+    return numbered.withColumns({"file_id": _file_id(), "line_no": line_no}).drop("_file", "position")
+
+
 def number_lines(scanned: DataFrame, scratch: Scratch) -> DataFrame:
     """Give the rows of :func:`scan_files` their ``file_id`` and ``line_no``, without shuffling them."""
-    # The hash stands in for the path in the table of offsets, which keeps it broadcastable for a million splits.
-    marks = {"_file": F.xxhash64("source_file"), "_counter": F.monotonically_increasing_id()}
-    counted = scratch.keep(scanned.withColumns(marks))
-    places = {
-        "file_id": F.coalesce(_number_in_path("file_id"), F.col("_file")),
-        "line_no": F.coalesce(_number_in_path("first_line"), F.lit(1)) + F.col("position") - 1,
-    }
-    return number_across_slices(counted, ["_file"]).withColumns(places).drop("_file", "position")
+    return _placed(_counted(scanned), scratch)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,30 +84,29 @@ def _field(position: int) -> Column:
     return F.expr(f"_fields._{position}")
 
 
+def _is_well_formed(schema: StructType) -> Column:
+    return has_typed_fields(F.col("line"), [field.dataType for field in schema])
+
+
+def _kind_of_fault(schema: StructType) -> Column:
+    return F.when(has_fields(F.col("line"), len(schema)), BAD_VALUE).otherwise(BAD_STRUCTURE)
+
+
+def _with_values(lines: DataFrame, fields: Column, schema: StructType) -> DataFrame:
+    typed = {field.name: _field(position).try_cast(field.dataType) for position, field in enumerate(schema)}
+    return lines.withColumn("_fields", fields).withColumns(typed)
+
+
 def parse_records(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
     """Add the schema's columns by position, and a ``fault`` that is null for a well-formed record.
 
     The fault is ``structure`` for broken quoting or a wrong number of fields, and ``value`` for an unreadable time,
     number or flag. ``line`` is kept for faulty records only.
     """
-    line = F.col("line")
-    fields = F.when(has_typed_fields(line, [field.dataType for field in schema]), split_fields(line, len(schema)))
-    typed = {field.name: _field(position).try_cast(field.dataType) for position, field in enumerate(schema)}
-    # A time can be well written and still not exist.
-    impossible_time = any_of(
-        _field(position).isNotNull() & F.isnull(quoted(field.name))
-        for position, field in enumerate(schema)
-        if field.dataType == TIME
-    )
-    kind = F.when(has_fields(line, len(schema)), BAD_VALUE).otherwise(BAD_STRUCTURE)
-    faulty = F.isnull("_fields") | impossible_time
-    records = lines.withColumn("_fields", fields).withColumns(typed)
-    return records.withColumns({"fault": F.when(faulty, kind), "line": F.when(faulty, line)}).drop("_fields")
-
-
-def read_records(scanned: DataFrame, scratch: Scratch, schema: StructType = RAW_SCHEMA) -> DataFrame:
-    """Parse scanned lines once and return all records but the headers, cheap to read again."""
-    return number_lines(parse_records(scanned, schema), scratch).where("line_no <> 1")
+    line, faulty = F.col("line"), F.isnull("_fields")
+    records = _with_values(lines, F.when(_is_well_formed(schema), split_fields(line, len(schema))), schema)
+    verdict = {"fault": F.when(faulty, _kind_of_fault(schema)), "line": F.when(faulty, line)}
+    return records.withColumns(verdict).drop("_fields")
 
 
 def well_formed(records: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
@@ -105,14 +114,41 @@ def well_formed(records: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFram
     return records.where("fault IS NULL").selectExpr("file_id", *map(quoted, schema.names))
 
 
-def malformed(records: DataFrame) -> DataFrame:
-    """Where each faulty record lies, what is wrong with it, and its text."""
-    return records.where("fault IS NOT NULL").select("file_id", "source_file", "line_no", "fault", "line")
+def split_records(scanned: DataFrame, scratch: Scratch, schema: StructType = RAW_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """The typed rows of the well-formed records, and the place, fault and text of all other lines but the headers.
+
+    A first scan parses nothing and stores only the malformed lines and a count of the others in each split, which is
+    enough to number them. The typed rows come straight from the files, so writing them is their only copy.
+    """
+    reject = F.when(~_is_well_formed(schema), F.struct("_counter", "line")).alias("reject")
+    alike = _counted(scanned).groupBy("source_file", "_slice", reject)
+    judged = _placed(alike.agg(F.count("*").alias("lines"), F.min("_counter").alias("_counter")), scratch, "lines")
+    # A header is malformed as a record. What stands out is a later line that is too, or a first line that is not.
+    unusual = judged.where(F.isnull("reject") == (F.col("line_no") == 1))
+    unusual = scratch.keep(unusual.select("file_id", "source_file", "line_no", "reject.line"))
+
+    headless = unusual.where("line_no = 1").select("source_file")
+    lines = scanned if headless.isEmpty() else _without_first_lines(scanned, headless, scratch)
+    typed = _with_values(lines.where(_is_well_formed(schema)), split_fields(F.col("line"), len(schema)), schema)
+    rejects = unusual.where("line_no <> 1").withColumn("fault", _kind_of_fault(schema))
+    return (
+        typed.select(_file_id().alias("file_id"), *map(quoted, schema.names)),
+        rejects.select("file_id", "source_file", "line_no", "fault", "line"),
+    )
+
+
+def _without_first_lines(scanned: DataFrame, files: DataFrame, scratch: Scratch) -> DataFrame:
+    """Drop line 1 of the listed files, numbering the lines of those files alone."""
+    listed = Lookup(files, "source_file")
+    numbered = _placed(listed.join(_counted(scanned), "left_semi", spread_by="_counter"), scratch)
+    others = listed.join(scanned, "left_anti", spread_by="_slice").select("source_file", "line")
+    return others.union(numbered.where("line_no <> 1").select(others.columns))
 
 
 def read_loads_csv(spark: SparkSession, folder: str, schema: StructType = RAW_SCHEMA) -> DataFrame:
-    """The well-formed records of all files below a folder, typed by position."""
-    return well_formed(read_records(scan_files(spark.read, folder), Scratch(spark), schema), schema)
+    """The well-formed records of all files below a folder, typed by position. They are cheap to read again."""
+    records = number_lines(parse_records(scan_files(spark.read, folder), schema), Scratch(spark))
+    return well_formed(records.where("line_no <> 1"), schema)
 
 
 def text_records(lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:

@@ -24,9 +24,9 @@ def start_export_ingest(
 
     def load(lines: DataFrame, number: int) -> None:
         with Scratch(lines.sparkSession) as scratch:
-            records = exports.read_records(lines, scratch)
-            zone.rejects.append(exports.malformed(records), number)
-            zone.loads.append(exports.well_formed(records), number)
+            loads, rejects = exports.split_records(lines, scratch)
+            zone.rejects.append(rejects, number)
+            zone.loads.append(loads, number)
 
     lines = exports.scan_files(runner.file_stream(zone.spark, files_per_batch), folder)
     return runner.start(lines, load, zone.location, every)

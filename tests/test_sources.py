@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lanewright.functions.fields import has_typed_fields
 from lanewright.schema import FLAG, NUMBER, TIME
 from lanewright.sources import database, exports
 from lanewright.sources.csv_output import read_csv, write_csv
@@ -119,6 +120,15 @@ def test_random_lines_are_split_as_a_strict_hand_parser_splits_them(spark):
     assert by_key(parsed, "line_no", "fault", "a", "b", "c") == dict(enumerate(map(by_hand, texts)))
 
 
+def test_a_time_is_well_formed_exactly_when_it_exists(spark):
+    days = [f"{year}-{month:02}-{day:02}" for year in (1582, 2023, 2024) for month in range(14) for day in range(33)]
+    days += [f"{year:04}-02-29" for year in range(1, 10_000)]
+    clock = [f"{hour:02}:{minute:02}:{second:02}" for hour in range(26) for minute in (0, 59, 60) for second in (59, 60)]
+    texts = [f"{day} 08:00:00" for day in days] + [f"2024-01-01 {time}" for time in clock]
+    lines, line = frame(spark, "line string", zip(texts)), F.col("line")
+    assert rows_of(lines.where(has_typed_fields(line, [TIME]) != line.try_cast(TIME).isNotNull())) == []
+
+
 def test_lines_keep_their_numbers_when_files_are_cut_and_split(spark, tmp_path):
     rows = [(7, n, "" if n % 50 == 0 else f"line {n}") for n in range(1, 1001)] + [(8, 1, "alone"), (9, 2, "headless")]
     with settings(spark, {LINES_PER_PIECE.key: "400", "spark.sql.files.maxPartitionBytes": "700"}):
