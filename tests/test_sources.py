@@ -4,6 +4,7 @@ import random
 import re
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -123,7 +124,8 @@ def test_random_lines_are_split_as_a_strict_hand_parser_splits_them(spark):
 def test_a_time_is_well_formed_exactly_when_it_exists(spark):
     days = [f"{year}-{month:02}-{day:02}" for year in (1582, 2023, 2024) for month in range(14) for day in range(33)]
     days += [f"{year:04}-02-29" for year in range(1, 10_000)]
-    clock = [f"{hour:02}:{minute:02}:{second:02}" for hour in range(26) for minute in (0, 59, 60) for second in (59, 60)]
+    edges = (0, 59, 60)
+    clock = [f"{hour:02}:{minute:02}:{second:02}" for hour, minute, second in product(range(26), edges, edges)]
     texts = [f"{day} 08:00:00" for day in days] + [f"2024-01-01 {time}" for time in clock]
     lines, line = frame(spark, "line string", zip(texts)), F.col("line")
     assert rows_of(lines.where(has_typed_fields(line, [TIME]) != line.try_cast(TIME).isNotNull())) == []
