@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.functions.logic import add_up
-from lanewright.operators.joins import Lookup
+from lanewright.operators.key_sets import KeySet
 from lanewright.operators.reshape import named
 from lanewright.plans.merge import newest_states
 from lanewright.plans.publish import Release, Warehouse
@@ -47,20 +47,23 @@ def refresh_star(warehouse: Warehouse, updates: DataFrame, base: StoredStar | No
     """
     spark, old, draft = warehouse.spark, base or warehouse.current(), warehouse.draft()
     with Scratch(spark) as scratch:
-        winners = scratch.keep(newest_states(updates))
-        updated = Lookup(winners.select("load_id"), "load_id")
-        history = newest_states(old.stored[_APPLIED].unionByName(winners)) if _APPLIED in old.stored else winners
-        restaged = scratch.keep(stage_with_keys(updated.join(draft.keep(_APPLIED, history), "left_semi")))
-        staged = updated.join(old.stg_loads, "left_anti").unionByName(restaged)
-        touched = scratch.keep(updated.join(old.stg_loads, "left_semi").unionByName(restaged).select(*KEY_SOURCES))
+        if _APPLIED in old.stored:
+            winners = scratch.keep(newest_states(updates))
+            updated = KeySet(winners, "load_id", scratch.keep)
+            newest = updated.inside(draft.keep(_APPLIED, newest_states(old.stored[_APPLIED].unionByName(winners))))
+        else:
+            newest = draft.keep(_APPLIED, newest_states(updates))
+            updated = KeySet(newest, "load_id", scratch.keep)
+        restaged = scratch.keep(stage_with_keys(newest))
+        staged = draft.keep("stg_loads", updated.outside(old.stg_loads).unionByName(restaged))
+        touched = scratch.keep(updated.inside(old.stg_loads).unionByName(restaged).select(*KEY_SOURCES))
 
         def renewed(name: str, key: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-            members = Lookup(touched.select(key).distinct(), key)
-            kept = members.join(old.stored[name], "left_anti", spread_by=key)
-            return kept.unionByName(build(members.join(staged, "left_semi")))
+            # An untouched member that passes the filter is built again from all its loads, and comes out as it was.
+            members = KeySet(touched, key, scratch.keep)
+            return members.ruled_out(old.stored[name]).unionByName(build(members.candidates(staged)))
 
         tables = {
-            "stg_loads": lambda: staged,
             "int_price_outlier_bounds": lambda: price_outlier_bounds(staged, old.settings),
             "lane_medians": lambda: renewed("lane_medians", "lane_id", lane_median_mileage),
             "dim_lane": lambda: renewed("dim_lane", "lane_id", partial(dimensions.dim_lane, states=old.state_names)),
@@ -71,7 +74,9 @@ def refresh_star(warehouse: Warehouse, updates: DataFrame, base: StoredStar | No
             "state_names": lambda: old.state_names,
         }
         concurrently(spark, lambda name: draft.keep(name, tables[name]()), tables)
-        medians, bounds = draft["lane_medians"], draft["int_price_outlier_bounds"]
+        unmeasured = staged.where("zero_mileage_active_flag").select("lane_id").distinct().hint("merge")
+        medians = scratch.keep(draft["lane_medians"].join(unmeasured, "lane_id", "left_semi"))
+        bounds = draft["int_price_outlier_bounds"]
         draft.keep_all(_renew_fact(old.fact_load, updated, restaged, medians, bounds, scratch))
 
     checks = [check for check in all_checks(StoredStar(draft), updates, old.settings) if check.relation != "raw_loads"]
@@ -81,14 +86,15 @@ def refresh_star(warehouse: Warehouse, updates: DataFrame, base: StoredStar | No
 
 
 def _renew_fact(
-    fact: DataFrame, updated: Lookup, restaged: DataFrame, medians: DataFrame, bounds: DataFrame, scratch: Scratch
+    fact: DataFrame, updated: KeySet, restaged: DataFrame, medians: DataFrame, bounds: DataFrame, scratch: Scratch
 ) -> dict[str, DataFrame]:
     """The new fact and its differences from the old. Rows that neither an update nor rescoring changes are copied."""
-    rescored = _rescore(updated.join(fact, "left_anti"), medians, bounds)
-    moved = scratch.keep(rescored.where("NOT old <=> new").select(*FACT_COLUMNS, "old", "new"))
+    rescored = _rescore(fact, medians, bounds).where("NOT old <=> new").select(*FACT_COLUMNS, "old", "new")
+    # Written before the join, which Spark would otherwise move ahead of the filter and so shuffle the whole fact.
+    moved = scratch.keep(updated.outside(scratch.keep(rescored)))
     fresh = fact_load(impute_mileage(restaged, medians), bounds)
-    unchanged = Lookup(updated.table.union(moved.select("load_id")), "load_id").join(fact, "left_anti")
-    replaced = _packed(updated.join(fact, "left_semi"), "old").join(_packed(fresh, "new"), "load_id", "full")
+    unchanged = KeySet(restaged.select("load_id").union(moved.select("load_id")), "load_id", scratch.keep).outside(fact)
+    replaced = _packed(updated.inside(fact), "old").join(_packed(fresh, "new"), "load_id", "full")
     return {
         "fact_load": unchanged.unionByName(in_delivery_order(moved.select(*FACT_COLUMNS).unionByName(fresh))),
         "fact_changes": _changes(moved, has_update=False).unionByName(_changes(replaced, has_update=True)),

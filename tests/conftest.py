@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from lanewright.session import local_session
 from tests.awkward import write_awkward_tables
@@ -49,3 +49,16 @@ def database_url(spark: SparkSession, tmp_path: Path) -> str:
     """A new, empty database. Derby runs inside the session's own process, without a server or a port."""
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     return f"jdbc:derby:memory:{tmp_path.name};create=true"
+
+
+@pytest.fixture
+def written(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Fills with every frame that is written as Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames

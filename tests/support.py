@@ -3,6 +3,7 @@
 import heapq
 import inspect
 import math
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -180,3 +181,9 @@ def settings(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
 def plan_of(df: DataFrame) -> str:
     """The physical plan; for a frame that has been collected, the plan as it was run."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def inputs_of(df: DataFrame, operator: str) -> list[set[str]]:
+    """The columns that enter each of the plan's operators of one kind, such as ``Exchange``."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#\d+", found)) for found in re.findall(rf"\(\d+\) {operator}\nInput.*", plan)]
