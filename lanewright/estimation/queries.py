@@ -25,7 +25,8 @@ def approx_lane_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_unresolved_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest chain of known lanes for each lane without a mileage."""
-    return routes.route_unresolved_mileage(_star(spark, data_dir).int_loads_unique)
+    star = _star(spark, data_dir)
+    return routes.route_unresolved_mileage(star.imputed_loads, star.lane_medians)
 
 
 def expected_book_price_model(spark: SparkSession, data_dir: str) -> DataFrame:

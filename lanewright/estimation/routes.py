@@ -8,23 +8,25 @@ from lanewright.operators.paths import shortest_paths
 from lanewright.sources.filesystem import materialize
 
 
-def route_unresolved_mileage(enriched: DataFrame) -> DataFrame:
+def route_unresolved_mileage(enriched: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """Per lane with unresolved loads: the miles and legs of the shortest chain of lanes between its two places.
 
     Every valid lane with a median mileage links its places in both directions. Without a chain, both are null.
+    Given the lanes' ``medians``, the loads need not carry ``lane_median_mileage``, which saves joining them all to it.
     """
     in_fact = ~F.col("exclude_from_fact_flag")
     ends = [F.concat_ws(",", f"{side}_city", f"{side}_state").alias(side) for side in ("pickup", "delivery")]
-    lanes = materialize(
+    lanes = (
         enriched.where("NOT lane_format_invalid_flag")
-        .groupBy(*ends)
+        .groupBy("lane_id", *ends)
         .agg(
             F.min(F.when(in_fact, F.col("lane"))).alias("lane"),
             F.count_if(in_fact & F.col("mileage_unresolved_flag")).alias("unresolved_loads"),
-            F.max("lane_median_mileage").alias("length"),
         )
     )
-    numbered = _number_places(lanes)
+    lengths = (enriched if medians is None else medians).groupBy("lane_id")
+    lanes = lanes.join(lengths.agg(F.max("lane_median_mileage").alias("length")), "lane_id", "left")
+    numbered = _number_places(materialize(lanes.drop("lane_id")))
     unresolved = numbered.where("unresolved_loads > 0").drop("length")
     routes = shortest_paths(numbered.where("length IS NOT NULL"), unresolved)
     return unresolved.join(routes, ["a", "b"], "left").select(

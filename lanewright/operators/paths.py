@@ -3,25 +3,31 @@
 Every node first learns its distance to a fixed number of *hubs*, the nodes with the most links. That work is in
 proportion to the graph. It tells which pairs are connected, and gives each of those a first path, through a hub.
 Each pair then searches for a better one, and drops a node as soon as the triangle inequality over the hubs shows that
-no better path leads through it (Goldberg and Harrelson, 2005). Every pass is written to shared storage, so plans stay
-short and a lost executor repeats at most one pass.
+no better path leads through it (Goldberg and Harrelson, 2005). Nearly all steps end that way, so they are judged in the
+task that takes them, before any shuffle. Every pass is written to shared storage, so plans stay short and a lost
+executor repeats at most one pass.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewright.functions.logic import holds
 from lanewright.operators.joins import Lookup
 from lanewright.operators.ranking import top_rows
 from lanewright.operators.reshape import stack, union_all
 from lanewright.schema import TOTAL
 from lanewright.sources.filesystem import Scratch, materialize
-from lanewright.tuning import LINKS_PER_SHARD, ROUTING_HUBS
+from lanewright.tuning import BROADCAST_BYTES, LINKS_PER_SHARD, ROUTING_HUBS
 
 # Once the hubs reach fewer nodes than this each, the parts of the graph that are left need none.
 _SMALL_PART = 8
 
+# What a node, and each of its costs by type, takes up in a broadcast.
+_BYTES_PER_NODE = 80
+_BYTES_PER_COST = {"bigint": 8, "decimal(38,0)": 24}
+
 
 def shortest_paths(links: DataFrame, pairs: DataFrame) -> DataFrame:
     """The least total ``length`` between ``a`` and ``b`` of each pair, and the fewest ``legs`` at that length.
@@ -54,10 +60,13 @@ class _Graph:
 
     def __init__(self, edges: DataFrame, cost_type: str, scratch: Scratch):
         self._keep, self._zero, self._hubs = scratch.keep, F.lit(0).cast(cost_type), ROUTING_HUBS.of(edges)
+        self._cost_type = cost_type
         shards = F.ceil(F.count("*") / LINKS_PER_SHARD.of(edges))
         self._nodes = self._keep(edges.groupBy("node").agg(F.count("*").alias("degree"), shards.alias("shards")))
         sharded = Lookup(self._nodes, "node").join(edges, "inner", spread_by="next")
-        self._edges = self._keep(sharded.select(*edges.columns, F.pmod(F.xxhash64("next"), "shards").alias("shard")))
+        sharded = sharded.select(*edges.columns, F.pmod(F.xxhash64("next"), "shards").alias("shard"))
+        # Edges into the same node lie together, so that the steps to it are merged before they are shuffled.
+        self._edges = self._keep(sharded.repartitionByRange("next", "node"))
 
     def least_costs(self, pairs: DataFrame) -> DataFrame:
         """The ``cost`` of each connected pair. Large parts of the graph that no hub reaches get hubs of their own."""
@@ -70,25 +79,25 @@ class _Graph:
             for end in ("origin", "goal"):
                 pairs = pairs.join(reached.selectExpr(f"node AS {end}", f"hubs AS {end}_hubs"), end, "left")
             bounded = pairs.withColumn("best", F.array_min(F.zip_with("origin_hubs", "goal_hubs", lambda x, y: x + y)))
-            found.append(self._search(self._keep(bounded.where("best IS NOT NULL").drop("origin_hubs")), reached))
+            connected = self._keep(bounded.where("best IS NOT NULL").drop("origin_hubs", "goal_hubs"))
+            size = reached.count()
+            found.append(self._search(connected, self._guides(reached, size)))
 
-            pairs = pairs.where("origin_hubs IS NULL AND goal_hubs IS NULL")
+            pairs = pairs.where("origin_hubs IS NULL AND goal_hubs IS NULL").drop("origin_hubs", "goal_hubs")
             nodes = nodes.join(reached, "node", "left_anti")
-            if reached.count() < _SMALL_PART * self._hubs:
-                unbounded = self._keep(pairs.withColumn("best", F.get("goal_hubs", 0)))
-                found.append(self._search(unbounded, nodes.unionByName(reached.limit(0), allowMissingColumns=True)))
+            if size < _SMALL_PART * self._hubs:
+                found.append(self._search(pairs.withColumn("best", F.lit(None).cast(self._cost_type)), guides=[]))
                 break
-            pairs = pairs.drop("origin_hubs", "goal_hubs")
         return union_all(found or [pairs.withColumn("cost", self._zero)])
 
     def _hub_distances(self, nodes: DataFrame) -> DataFrame:
         """The nodes that the busiest of ``nodes`` reach, with their cost to each of those ``hubs``, or null."""
         places = range(self._hubs)
+        nearest = F.array(*(F.expr(f"min(hubs[{place}] + step)") for place in places))
 
         def relax(known: DataFrame) -> DataFrame:
-            offers = self._steps_from(known).selectExpr("next AS node", "transform(hubs, cost -> cost + step) AS hubs")
-            before = known.select("node", "hubs", _digest(F.col("hubs")).alias("before"))
-            nearest = F.array(*(F.min(F.col("hubs")[place]) for place in places))
+            offers = self._steps_from(known, "hubs").selectExpr("next AS node", "hubs", "step")
+            before = known.select("node", "hubs", self._zero.alias("step"), _digest(F.col("hubs")).alias("before"))
             merged = before.unionByName(offers, allowMissingColumns=True).groupBy("node")
             improved = merged.agg(nearest.alias("hubs"), F.min("before").alias("before")).join(self._nodes, "node")
             return improved.withColumn("fresh", ~_digest(F.col("hubs")).eqNullSafe(F.col("before")))
@@ -97,36 +106,57 @@ class _Graph:
         hubs = top_rows(nodes, [F.desc("degree"), F.col("node")], self._hubs)
         return self._until_settled(hubs.withColumns({"hubs": own, "fresh": F.lit(True)}), relax)
 
-    def _search(self, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Improve on each pair's ``best`` from its end with fewer links. The row of its goal holds the best so far."""
-        goals = pairs.select("a", "b", "goal_hubs")
-        at_least = F.array_max(F.zip_with("hubs", "goal_hubs", lambda here, there: F.abs(here - there)))
-        hopeless = F.col("cost") + F.coalesce(at_least, self._zero) >= F.col("best")
+    def _guides(self, reached: DataFrame, size: int) -> list[DataFrame]:
+        """The tables of hub distances by which steps are judged, one after the other.
+
+        The first has as many hubs as fit a broadcast. If those are not all, the steps it leaves are joined to the rest.
+        """
+        fitting = (BROADCAST_BYTES.of(reached) // max(size, 1) - _BYTES_PER_NODE) // _BYTES_PER_COST[self._cost_type]
+        fitting = min(max(fitting, 0), self._hubs)
+        guides = [F.broadcast(reached.select("node", F.slice("hubs", 1, fitting)))] if fitting else []
+        if fitting < self._hubs:
+            guides.append(reached.select("node", F.slice("hubs", fitting + 1, self._hubs)))
+        return guides
+
+    def _search(self, pairs: DataFrame, guides: Sequence[DataFrame]) -> DataFrame:
+        """Improve on each pair's ``best`` from its end with fewer links. The row of its goal holds the best so far.
+
+        ``rest`` is the least that the way on from a node can cost. A pair that has settled keeps only its goal's row.
+        """
+        at_goal, pair = F.col("node") == F.col("goal"), Window.partitionBy("a", "b")
+        hopeful = ~holds(F.col("cost") + F.col("rest") >= F.col("best"))
+        improved = F.expr("node <> goal AND NOT min(cost) <=> min(before)")
 
         def relax(known: DataFrame) -> DataFrame:
-            steps = self._steps_from(known).selectExpr("a", "b", "goal", "next AS node", "cost + step AS cost")
-            before = known.selectExpr("a", "b", "goal", "node", "cost", "cost AS before")
-            merged = before.unionByName(steps, allowMissingColumns=True).groupBy("a", "b", "goal", "node")
-            improved = F.expr("node <> goal AND NOT min(cost) <=> min(before)")
-            bounds = known.where("node = goal").selectExpr("a", "b", "cost AS best").join(goals, ["a", "b"])
+            steps = self._steps_from(known, "a", "b", "goal", "best", "cost")
+            steps = steps.selectExpr("a", "b", "goal", "best", "next AS node", "cost + step AS cost")
+            steps = steps.withColumn("rest", self._zero).where(hopeful)
+            for guide in guides:
+                steps = _within_bounds(steps, guide)
+            before = known.selectExpr("a", "b", "goal", "node", "cost", "rest", "cost AS before")
             return (
-                merged.agg(F.min("cost").alias("cost"), improved.alias("fresh"))
-                .join(bounds, ["a", "b"])
-                .join(nodes.select("node", "shards", "hubs"), "node")
-                .where((F.col("node") == F.col("goal")) | ~hopeless.eqNullSafe(True))
-                .drop("best", "hubs", "goal_hubs")
+                before.unionByName(steps.drop("best"), allowMissingColumns=True)
+                .groupBy("a", "b", "goal", "node")
+                .agg(F.min("cost").alias("cost"), F.max("rest").alias("rest"), improved.alias("fresh"))
+                .withColumn("best", F.min(F.when(at_goal, F.col("cost"))).over(pair))
+                .where(at_goal | hopeful)
+                .withColumn("unsettled", F.bool_or("fresh").over(pair))
+                .where(at_goal | F.col("unsettled"))
+                .join(self._nodes, "node")
+                .drop("unsettled", "degree")
             )
 
         ends = (
-            {"node": F.col("origin"), "cost": self._zero, "fresh": True},
-            {"node": F.col("goal"), "cost": F.col("best"), "fresh": False},
+            {"node": F.col("origin"), "cost": self._zero, "rest": self._zero, "fresh": True},
+            {"node": F.col("goal"), "cost": F.col("best"), "rest": self._zero, "fresh": False},
         )
-        start = stack(pairs, ends, keep=["a", "b", "goal"]).join(self._nodes, "node")
+        start = stack(pairs, ends, keep=["a", "b", "goal", "best"]).join(self._nodes, "node")
         return self._until_settled(start, relax).where("node = goal AND cost IS NOT NULL").select("a", "b", "cost")
 
-    def _steps_from(self, rows: DataFrame) -> DataFrame:
+    def _steps_from(self, rows: DataFrame, *columns: str) -> DataFrame:
         shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        return rows.where("fresh").withColumn("shard", shard).join(self._edges, ["node", "shard"])
+        frontier = rows.where("fresh").select("node", *columns, shard.alias("shard"))
+        return Lookup(frontier, ["node", "shard"]).join(self._edges, "inner", spread_by="shard")
 
     def _until_settled(self, rows: DataFrame, relax: Callable[[DataFrame], DataFrame]) -> DataFrame:
         while not (rows := self._keep(rows)).where("fresh").isEmpty():
@@ -134,6 +164,14 @@ class _Graph:
         return rows
 
 
+def _within_bounds(steps: DataFrame, guide: DataFrame) -> DataFrame:
+    """The steps that none of the guide's hubs rules out, with their ``rest`` raised to what those hubs prove."""
+    placed = steps.join(guide.toDF("node", "hubs"), "node").join(guide.toDF("goal", "goal_hubs"), "goal")
+    ruled_out = F.expr("exists(sequence(0, size(hubs) - 1), hub -> cost + abs(hubs[hub] - goal_hubs[hub]) >= best)")
+    at_least = F.expr("array_max(zip_with(hubs, goal_hubs, (here, there) -> abs(here - there)))")
+    return placed.where(~holds(ruled_out)).withColumn("rest", F.greatest("rest", at_least)).drop("hubs", "goal_hubs")
+
+
 def _digest(costs: Column) -> Column:
     """A number that changes when any cost does. Unlike the array, it fits the buffer of a hash aggregate."""
     return F.xxhash64(costs)
