@@ -8,10 +8,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewright.functions.logic import add_up
+from lanewright.functions.logic import add_up, any_of
 from lanewright.operators.key_sets import KeySet
 from lanewright.operators.reshape import named
 from lanewright.plans.merge import newest_states
@@ -20,14 +20,16 @@ from lanewright.quality.suite import all_checks, quality_report, update_checks
 from lanewright.session import concurrently
 from lanewright.sources.filesystem import Scratch
 from lanewright.warehouse import dimensions
-from lanewright.warehouse.enrichment import KEY_SOURCES, impute_mileage, lane_median_mileage, usable
+from lanewright.warehouse.enrichment import impute_mileage, lane_median_mileage, usable
 from lanewright.warehouse.fact import FACT_COLUMNS, derive_load_measures, fact_load, in_delivery_order
 from lanewright.warehouse.outliers import OUTLIER_FLAGS, flag_price_outliers, price_outlier_bounds
 from lanewright.warehouse.star import StoredStar, stage_with_keys
 
 _APPLIED = "applied_updates"
-# What decides whether a load without an update has changed. Its price per mile follows from the first two.
-_RESCORED = ("book_price", "mileage", "mileage_imputed_flag", "mileage_unresolved_flag", *OUTLIER_FLAGS)
+_RENEWED_KEYS = ("lane_id", "shipper_id", "carrier_id")
+# What decides whether a load without an update has changed. Its price per mile follows from the mileage.
+_COMPARED = ("mileage", "mileage_imputed_flag", "mileage_unresolved_flag", *OUTLIER_FLAGS)
+_RESCORED = (*_COMPARED, "book_price_per_mile")
 
 
 @dataclass(frozen=True)
@@ -56,12 +58,15 @@ def refresh_star(warehouse: Warehouse, updates: DataFrame, base: StoredStar | No
             updated = KeySet(newest, "load_id", scratch.keep)
         restaged = scratch.keep(stage_with_keys(newest))
         staged = draft.keep("stg_loads", updated.outside(old.stg_loads).unionByName(restaged))
-        touched = scratch.keep(updated.inside(old.stg_loads).unionByName(restaged).select(*KEY_SOURCES))
+        touched = scratch.keep(updated.inside(old.stg_loads).unionByName(restaged).select(*_RENEWED_KEYS))
+        filters = concurrently(spark, lambda key: KeySet(touched, key, scratch.keep), _RENEWED_KEYS)
+        members = dict(zip(_RENEWED_KEYS, filters))
+        unmeasured_lane = F.when(F.col("zero_mileage_active_flag"), F.col("lane_id")).alias("lane_id")
+        kinds = scratch.keep(dimensions.kinds_of_load(staged, unmeasured_lane))
 
         def renewed(name: str, key: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
             # An untouched member that passes the filter is built again from all its loads, and comes out as it was.
-            members = KeySet(touched, key, scratch.keep)
-            return members.ruled_out(old.stored[name]).unionByName(build(members.candidates(staged)))
+            return members[key].ruled_out(old.stored[name]).unionByName(build(members[key].candidates(staged)))
 
         tables = {
             "int_price_outlier_bounds": lambda: price_outlier_bounds(staged, old.settings),
@@ -69,12 +74,12 @@ def refresh_star(warehouse: Warehouse, updates: DataFrame, base: StoredStar | No
             "dim_lane": lambda: renewed("dim_lane", "lane_id", partial(dimensions.dim_lane, states=old.state_names)),
             "dim_shipper": lambda: renewed("dim_shipper", "shipper_id", dimensions.dim_shipper),
             "dim_carrier": lambda: renewed("dim_carrier", "carrier_id", dimensions.dim_carrier),
-            "dim_equipment": lambda: dimensions.dim_equipment(staged),
-            "dim_date": lambda: dimensions.dim_date(usable(staged)),
+            "dim_equipment": lambda: dimensions.dim_equipment(kinds),
+            "dim_date": lambda: dimensions.dim_date(usable(kinds), dimensions.MILESTONE_SPAN),
             "state_names": lambda: old.state_names,
         }
         concurrently(spark, lambda name: draft.keep(name, tables[name]()), tables)
-        unmeasured = staged.where("zero_mileage_active_flag").select("lane_id").distinct().hint("merge")
+        unmeasured = kinds.select("lane_id").distinct().hint("merge")
         medians = scratch.keep(draft["lane_medians"].join(unmeasured, "lane_id", "left_semi"))
         bounds = draft["int_price_outlier_bounds"]
         draft.keep_all(_renew_fact(old.fact_load, updated, restaged, medians, bounds, scratch))
@@ -88,16 +93,26 @@ def refresh_star(warehouse: Warehouse, updates: DataFrame, base: StoredStar | No
 def _renew_fact(
     fact: DataFrame, updated: KeySet, restaged: DataFrame, medians: DataFrame, bounds: DataFrame, scratch: Scratch
 ) -> dict[str, DataFrame]:
-    """The new fact and its differences from the old. Rows that neither an update nor rescoring changes are copied."""
-    rescored = _rescore(fact, medians, bounds).where("NOT old <=> new").select(*FACT_COLUMNS, "old", "new")
-    # Written before the join, which Spark would otherwise move ahead of the filter and so shuffle the whole fact.
-    moved = scratch.keep(updated.outside(scratch.keep(rescored)))
+    """The new fact and its differences from the old, in two passes over the old.
+
+    The first settles the rows that an update or rescoring may change. The second copies all others, unshuffled.
+    """
+    rows = updated.mark_candidates(_rescore(fact, medians, bounds), "may_have_update")
+    in_doubt = F.col("may_have_update") | F.col("moved")
+    as_stored = [F.col(f"old_{name}" if name in _RESCORED else name).alias(name) for name in FACT_COLUMNS]
     fresh = fact_load(impute_mileage(restaged, medians), bounds)
-    unchanged = KeySet(restaged.select("load_id").union(moved.select("load_id")), "load_id", scratch.keep).outside(fact)
-    replaced = _packed(updated.inside(fact), "old").join(_packed(fresh, "new"), "load_id", "full")
+
+    # A load that its update excludes has no fresh row, so only the updated ids tell it from one without an update.
+    doubted = rows.where(in_doubt).join(updated.keys.withColumn("replaced", F.lit(True)), "load_id", "left")
+    versions = {"old": F.struct(*as_stored), "rescored": F.when(F.isnull("replaced"), F.struct(*FACT_COLUMNS))}
+    paired = doubted.select("load_id", *named(versions)).join(_packed(fresh, "fresh"), "load_id", "full")
+    differences = _changes(F.col("old"), F.coalesce("rescored", "fresh"), has_update=F.isnull("rescored"))
+    settled = scratch.keep(paired.select("load_id", *differences, "rescored"))
+
+    rewritten = settled.where("NOT has_update").select("rescored.*").unionByName(fresh)
     return {
-        "fact_load": unchanged.unionByName(in_delivery_order(moved.select(*FACT_COLUMNS).unionByName(fresh))),
-        "fact_changes": _changes(moved, has_update=False).unionByName(_changes(replaced, has_update=True)),
+        "fact_load": rows.where(~in_doubt).select(*as_stored).unionByName(in_delivery_order(rewritten)),
+        "fact_changes": settled.where("change IS NOT NULL").drop("rescored"),
     }
 
 
@@ -106,23 +121,23 @@ def _packed(fact: DataFrame, name: str) -> DataFrame:
 
 
 def _rescore(fact: DataFrame, medians: DataFrame, bounds: DataFrame) -> DataFrame:
-    """The fact rows under other medians and bounds, with what can move as it was (``old``) and is (``new``)."""
+    """The fact rows under other medians and bounds, with their ``old_`` values and whether they ``moved``."""
     was_filled = F.col("mileage_imputed_flag")
     as_exported = {
-        "old": F.struct(*_RESCORED),
+        **{f"old_{name}": F.col(name) for name in _RESCORED},
         "mileage": F.when(was_filled, 0).otherwise(F.col("mileage")),
         "zero_mileage_active_flag": was_filled | F.col("mileage_unresolved_flag"),
     }
     rescored = flag_price_outliers(derive_load_measures(impute_mileage(fact.withColumns(as_exported), medians)), bounds)
-    return rescored.withColumn("new", F.struct(*_RESCORED))
+    return rescored.withColumn("moved", any_of(F.expr(f"NOT {name} <=> old_{name}") for name in _COMPARED))
 
 
-def _changes(pairs: DataFrame, has_update: bool) -> DataFrame:
-    old, new = F.col("old"), F.col("new")
-    kind = F.when(old.isNull(), "inserted").when(new.isNull(), "removed").otherwise("updated")
+def _changes(old: Column, new: Column, has_update: Column) -> list[Column]:
+    """How two versions of a fact row differ. The ``change`` is null if they do not."""
+    kind = F.when(old.isNull(), "inserted").when(new.isNull(), "removed").when(~old.eqNullSafe(new), "updated")
     shown = {"change": kind, "has_update": has_update}
     for column in ("book_price", "mileage"):
         shown |= {f"old_{column}": old[column], f"new_{column}": new[column]}
     for side, row in {"old": old, "new": new}.items():
         shown[f"{side}_outlier_flags"] = add_up(row[flag].cast("int") for flag in OUTLIER_FLAGS)
-    return pairs.where(~old.eqNullSafe(new)).select("load_id", *named(shown))
+    return named(shown)

@@ -183,6 +183,12 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_of(frames: Iterable[DataFrame], path: str) -> int:
+    """How often the frames' plans, taken together, read the table at a path."""
+    plans = (df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted") for df in frames)
+    return sum(plan.count(f"{path}]") for plan in plans)
+
+
 def inputs_of(df: DataFrame, operator: str) -> list[set[str]]:
     """The columns that enter each of the plan's operators of one kind, such as ``Exchange``."""
     plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
