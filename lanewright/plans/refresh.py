@@ -15,7 +15,7 @@ from lanewright.functions.logic import add_up, any_of
 from lanewright.operators.key_sets import KeySet
 from lanewright.operators.reshape import named
 from lanewright.plans.merge import newest_states
-from lanewright.plans.publish import Release, Warehouse
+from lanewright.plans.publish import Release, Warehouse, keep_busy_lanes
 from lanewright.quality.suite import all_checks, quality_report, update_checks
 from lanewright.session import concurrently
 from lanewright.sources.filesystem import Scratch
@@ -61,25 +61,26 @@ def refresh_star(warehouse: Warehouse, updates: DataFrame, base: StoredStar | No
         touched = scratch.keep(updated.inside(old.stg_loads).unionByName(restaged).select(*_RENEWED_KEYS))
         filters = concurrently(spark, lambda key: KeySet(touched, key, scratch.keep), _RENEWED_KEYS)
         members = dict(zip(_RENEWED_KEYS, filters))
-        unmeasured_lane = F.when(F.col("zero_mileage_active_flag"), F.col("lane_id")).alias("lane_id")
-        kinds = scratch.keep(dimensions.kinds_of_load(staged, unmeasured_lane))
+        kinds = dimensions.kinds_of_load(staged, scratch)
 
-        def renewed(name: str, key: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        def renewed(name: str, key: str, build: Callable[[DataFrame], DataFrame], loads: DataFrame) -> DataFrame:
             # An untouched member that passes the filter is built again from all its loads, and comes out as it was.
-            return members[key].ruled_out(old.stored[name]).unionByName(build(members[key].candidates(staged)))
+            return members[key].ruled_out(old.stored[name]).unionByName(build(members[key].candidates(loads)))
 
+        dim_lane = partial(dimensions.dim_lane, states=old.state_names)
         tables = {
             "int_price_outlier_bounds": lambda: price_outlier_bounds(staged, old.settings),
-            "lane_medians": lambda: renewed("lane_medians", "lane_id", lane_median_mileage),
-            "dim_lane": lambda: renewed("dim_lane", "lane_id", partial(dimensions.dim_lane, states=old.state_names)),
-            "dim_shipper": lambda: renewed("dim_shipper", "shipper_id", dimensions.dim_shipper),
-            "dim_carrier": lambda: renewed("dim_carrier", "carrier_id", dimensions.dim_carrier),
-            "dim_equipment": lambda: dimensions.dim_equipment(kinds),
-            "dim_date": lambda: dimensions.dim_date(usable(kinds), dimensions.MILESTONE_SPAN),
+            "lane_medians": lambda: renewed("lane_medians", "lane_id", lane_median_mileage, staged),
+            "dim_lane": lambda: renewed("dim_lane", "lane_id", dim_lane, staged),
+            "dim_shipper": lambda: renewed("dim_shipper", "shipper_id", dimensions.dim_shipper, kinds["shipper_id"]),
+            "dim_carrier": lambda: renewed("dim_carrier", "carrier_id", dimensions.dim_carrier, kinds["carrier_id"]),
+            "dim_equipment": lambda: dimensions.dim_equipment(kinds["equipment_id"]),
+            "dim_date": lambda: dimensions.dim_date(usable(kinds["equipment_id"]), dimensions.MILESTONE_SPAN),
             "state_names": lambda: old.state_names,
         }
         concurrently(spark, lambda name: draft.keep(name, tables[name]()), tables)
-        unmeasured = kinds.select("lane_id").distinct().hint("merge")
+        keep_busy_lanes(draft, kinds["lane_id"])
+        unmeasured = kinds["lane_id"].where("needs_median").select("lane_id").hint("merge")
         medians = scratch.keep(draft["lane_medians"].join(unmeasured, "lane_id", "left_semi"))
         bounds = draft["int_price_outlier_bounds"]
         draft.keep_all(_renew_fact(old.fact_load, updated, restaged, medians, bounds, scratch))
