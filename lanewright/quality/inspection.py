check_published_star: let the quality checks share their passes

Symptom: Every check that fired read its whole table again to list what it had just counted.
Evidence: On 1,272,746 raw rows the query read 62.3 million rows; twelve row checks each rescanned the fact, and the three raw rules scanned the raw table twelve times in all.
Fix: One pass per table picks out the suspect rows, and the row checks count and list from those. Checks that count by listing are worked out once and counted in one job.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2039 -> 2048 s, shuffle 3.61 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 30.47 -> 15.82 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 9120 -> 8178 s, shuffle 26.24 -> 25.08 GB, spill 0.00 -> 0.00 GB, read 191.73 -> 105.40 GB, longest task 62 -> 34 s, peak JVM execution memory of a task 877 -> 877 MB; with hot keys, at 1 GB of input CPU 1921 -> 1985 s, shuffle 3.58 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 29.53 -> 15.42 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -1,15 +1,16 @@
 """Running the checks on a star that is already stored, and keeping every violating row."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewright.operators.reshape import literal_rows, named, union_all
-from lanewright.quality.suite import ERROR, Check, all_checks, quality_report
+from lanewright.quality.suite import ERROR, Check, all_checks, quality_report, share_passes
 from lanewright.session import concurrently
 from lanewright.settings import DEFAULTS, Settings
+from lanewright.sources.filesystem import Scratch
 from lanewright.sources.tables import Output, TableSet
 from lanewright.warehouse.star import Star
 
@@ -53,9 +54,20 @@ def inspect_star(
 
     output = Output(raw.sparkSession, location)
     tables = TableSet(output.spark, output.begin())
-    report = tables.keep("report", quality_report(output.spark, chosen))
-    fired = {row.check_name for row in report.where("violations > 0").collect()}
-    violated = [check for check in chosen if check.name in fired]
-    concurrently(output.spark, lambda check: tables.keep(check.name, check.violating_rows()), violated)
+    with Scratch(output.spark) as scratch:
+        shared = share_passes(chosen, scratch.keep)
+        prepared = concurrently(output.spark, lambda check: _listed_once(check, scratch), shared)
+        report = tables.keep("report", quality_report(output.spark, prepared))
+        fired = {row.check_name for row in report.where("violations > 0").collect()}
+        to_write = [check for check in prepared if check.name in fired]
+        concurrently(output.spark, lambda check: tables.keep(check.name, check.violating_rows()), to_write)
     output.commit(tables.folder)
-    return Inspection(tables, violated)
+    return Inspection(tables, [check for check in chosen if check.name in fired])
+
+
+def _listed_once(check: Check, scratch: Scratch) -> Check:
+    """Keep the violations of a check that can only count by listing them, so that writing them repeats no work."""
+    if check.counted:
+        return check
+    rows = scratch.keep(check.violating_rows())
+    return replace(check, violating_rows=lambda: rows)
