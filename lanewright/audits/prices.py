@@ -39,8 +39,11 @@ def mask_price_metrics(fact: DataFrame, outliers_mode: str = "include") -> DataF
     return fact.withColumns({column: masked[metric] for metric, (column, _) in _METRICS.items()})
 
 
-def nonzero_stats(df: DataFrame, key: str, metrics: Sequence[str]) -> DataFrame:
-    """Per key: ``row_count``, and count, extremes, mean and exact median of each metric's non-zero values."""
+def nonzero_stats(df: DataFrame, key: str, metrics: Sequence[str], busiest: DataFrame | None = None) -> DataFrame:
+    """Per key: ``row_count``, and count, extremes, mean and exact median of each metric's non-zero values.
+
+    Knowing the ``busiest`` keys saves a pass, as in :func:`group_medians`.
+    """
     values = df.withColumns({metric: non_zero(F.col(metric)) for metric in metrics})
     aggregates = {"row_count": F.count("*")}
     for metric in metrics:
@@ -50,7 +53,7 @@ def nonzero_stats(df: DataFrame, key: str, metrics: Sequence[str]) -> DataFrame:
             f"{metric}_max": F.max(metric),
             f"{metric}_avg": to_cents(F.try_divide(F.sum(metric), F.count(metric))),
         }
-    stats = group_medians(values, key, metrics, aggregates=aggregates)
+    stats = group_medians(values, key, metrics, aggregates=aggregates, busiest=busiest)
     return stats.withColumns({f"{metric}_median": to_cents(F.col(f"{metric}_median")) for metric in metrics})
 
 
@@ -61,7 +64,7 @@ def lane_price_stats(star: Star, outliers_modes: Sequence[str] = OUTLIER_MODES)
     }
     inputs = dict.fromkeys(name for column_and_flag in _METRICS.values() for name in column_and_flag)
     fact = star.for_many_passes(star.fact_load.select("load_id", "lane_id", "price_analysis_exclude_flag", *inputs))
-    stats = nonzero_stats(fact.withColumns(series), "lane_id", list(series))
+    stats = nonzero_stats(fact.withColumns(series), "lane_id", list(series), star.busiest_lanes())
     columns = [f"{metric}_{statistic}" for metric in _METRICS for statistic in _STATISTICS]
     return stack(
         star.label(stats, ["lane"]),

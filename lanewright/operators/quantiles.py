@@ -118,22 +118,28 @@ def group_medians(
     columns: Sequence[str],
     spread_by: str = "load_id",
     aggregates: Mapping[str, Column] | None = None,
+    busiest: DataFrame | None = None,
 ) -> DataFrame:
     """One row per non-null key with the exact ``<column>_median`` of each column; null for a column without values.
 
     Groups are counted first. Small ones, usually nearly all, are sorted in place after a single shuffle, which also
     gives any further ``aggregates``. Only the large ones take the banded route. The input is read more than once, so
     it should be cheap to read.
+
+    ``busiest`` lists the most frequent keys with their ``count``, in these rows or in a table that they were taken
+    from. If it reaches down to a small group, it names all large ones, and the rows are not counted again.
     """
     aggregates = aggregates or {}
-    large = materialize(df.groupBy(key).count().where(F.col("count") > SMALL_GROUP_ROWS.of(df)).select(key))
+    is_large = F.col("count") > SMALL_GROUP_ROWS.of(df)
+    sizes = df.groupBy(key).count() if busiest is None or busiest.where(~is_large).isEmpty() else busiest
+    large = materialize(sizes.where(is_large).select(key))
     if large.isEmpty():
         return _small_group_medians(df, key, columns, aggregates)
     large_groups = Lookup(large, key)
     small_rows = large_groups.join(df, "left_anti", spread_by)
     large_rows = materialize(large_groups.join(df, "left_semi", spread_by).select(key, *columns))
 
-    medians = large_rows.groupBy(key).agg(*named(aggregates)) if aggregates else large
+    medians = large_rows.groupBy(key).agg(*named(aggregates)) if aggregates else large_rows.select(key).distinct()
     for data_type in dict.fromkeys(df.schema[name].dataType for name in columns):
         alike = [name for name in columns if df.schema[name].dataType == data_type]
         medians = medians.join(_large_group_medians(large_rows, key, alike), key, "left")

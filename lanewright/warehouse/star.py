@@ -94,6 +94,10 @@ class Star:
         """Some columns of one of this star's relations, in a form that is cheap to read again and again."""
         return rows
 
+    def busiest_lanes(self) -> DataFrame | None:
+        """The lanes with the most staged loads and their ``count``, if they have been counted already."""
+        return None
+
     def attach(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
         """Add attributes to fact rows, joining only the dimensions that are needed. No row is lost or repeated."""
         rows = _with_calendar(rows, attributes)
@@ -188,6 +192,11 @@ class StoredStar(Star):
 
     measured_loads = loads
 
+    def busiest_lanes(self) -> DataFrame | None:
+        if "busy_lanes" not in self.stored:
+            return None
+        return self.stored["busy_lanes"].selectExpr("lane_id", "lane_loads AS count")
+
     @cached_property
     def settings(self) -> Settings:
         """The thresholds that the star was built with; the defaults if none were stored."""

@@ -1,9 +1,14 @@
 """Audits and checks keep their slow steps away from the bulk of the loads."""
 
+from lanewright import tuning
+from lanewright.audits.prices import lane_price_stats
+from lanewright.operators.quantiles import group_medians
+from lanewright.plans.publish import Warehouse
 from lanewright.quality.rules import check_duplicates_identical
 from lanewright.schema import PRICE_METRICS
 from lanewright.warehouse.outliers import BOUND_COLUMNS, OUTLIER_FLAGS, flag_price_outliers
-from tests.support import frame, inputs_of, loads, plan_of, rows_of
+from lanewright.warehouse.star import derive_star
+from tests.support import frame, inputs_of, loads, plan_of, rows_of, scans_of, settings
 
 
 def test_ids_are_counted_by_hash_before_any_rows_are_compared(spark):
@@ -23,3 +28,24 @@ def test_bounds_between_two_cents_flag_the_cents_beyond_them(spark):
     beyond, between, within = (True, True, True), (False, False, True), (False, False, False)
     flags = [row[1:] for row in rows_of(flagged, "pnl", *OUTLIER_FLAGS)]
     assert flags == [beyond, between, within, between, beyond, within]
+
+
+def test_price_statistics_take_the_large_lanes_from_the_stored_star(spark, tmp_path, written):
+    # The faults are made up for the test. The busiest lane is null and has no load in the fact.
+    odd = [{"load_id": None}, {"load_id": "twice", "pnl": None}, {"lane": "Cor,TX -> Bel,TX", "book_price": 0}] * 2
+    raw = loads(spark, *odd, *({"book_price": 900 + n} for n in range(7)), *[{"lane": None}] * 9)
+    star = Warehouse(spark, str(tmp_path), prefix="counted").publish(raw).star
+    written.clear()
+    with settings(spark, {tuning.SMALL_GROUP_ROWS.key: "5"}):
+        stats = lane_price_stats(star, ["exclude"])
+    assert scans_of([*written, stats], star.stored.path("fact_load")) == 2
+    assert rows_of(stats) == rows_of(lane_price_stats(derive_star(raw), ["exclude"]))
+
+
+def test_groups_are_counted_if_the_list_of_the_busiest_may_lack_a_large_one(spark, written):
+    df = frame(spark, "key string, value decimal(18,2)", [(key, n) for n, key in enumerate("aaaabbbc")])
+    busiest = frame(spark, "key string, count int", [("a", 4)])
+    with settings(spark, {tuning.SMALL_GROUP_ROWS.key: "2"}):
+        medians = group_medians(df, "key", ["value"], "value", busiest=busiest)
+    assert rows_of(written[0]) == [("a",), ("b",)]
+    assert rows_of(medians) == [("a", 1.5), ("b", 5), ("c", 7)]
